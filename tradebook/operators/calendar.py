@@ -1,0 +1,51 @@
+"""The business days that a table covers."""
+
+import re
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tradebook.functions.literals import constant
+
+Day = date | str
+
+
+def parse_day(day: Day) -> date:
+    """A caller's day as a date. Anything but a real date written YYYY-MM-DD raises ``ValueError``."""
+    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", str(day)):
+        try:
+            return date.fromisoformat(str(day))
+        except ValueError:
+            pass
+    raise ValueError(f"{day!r} is not a real date written YYYY-MM-DD")
+
+
+def day_range(start: Day | None, end: Day | None) -> tuple[date, date]:
+    """The first and last day of an inclusive range in which either end may be left open."""
+    return date.min if start is None else parse_day(start), date.max if end is None else parse_day(end)
+
+
+def within_days(rows: DataFrame, start: Day | None, end: Day | None, column: str = "trade_date") -> DataFrame:
+    """The rows from ``start`` to ``end``. The column may hold dates or YYYY-MM-DD text."""
+    if start is not None:
+        rows = rows.where(F.col(column) >= parse_day(start).isoformat())
+    if end is not None:
+        rows = rows.where(F.col(column) <= parse_day(end).isoformat())
+    return rows
+
+
+def on_days(rows: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The rows whose ``trade_date`` is one of ``days``."""
+    return rows.where(F.col("trade_date").isin(list(days)))
+
+
+def trading_days(rows: DataFrame, column: str = "trade_date") -> list[date]:
+    """The distinct days of a table, ascending. The calendar bounds their number, not the table's size."""
+    return sorted(rows.agg(F.collect_set(column)).first()[0])
+
+
+def day_array(days: Iterable[date]) -> Column:
+    """``days`` as a constant array."""
+    return constant(list(days), "array<date>")
