@@ -14,6 +14,7 @@ OPENING_MINUTE = 9 * 60 + 30
 SESSION_MINUTES = 390
 TRADING_DAYS_PER_YEAR = 252
 
+MINUTES_PER_DAY = 24 * 60
 MICROS_PER_MINUTE = 60_000_000
 
 
@@ -29,8 +30,10 @@ def session_time(minute: Column | int = 0) -> Column:
 
 def minutes_since_open(ts: str) -> Column:
     """Fractional minutes from the open of the row's ``trade_date`` to ``ts``; negative before it."""
-    elapsed = F.col(ts) - session_time()
-    return F.call_function("div", elapsed, F.expr("INTERVAL 1 MICROSECOND")) / MICROS_PER_MINUTE
+    since_epoch = F.col(ts) - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    micros = F.call_function("div", since_epoch, F.expr("INTERVAL 1 MICROSECOND"))
+    opening_minute = F.unix_date("trade_date").cast("long") * MINUTES_PER_DAY + OPENING_MINUTE
+    return (micros - opening_minute * MICROS_PER_MINUTE) / MICROS_PER_MINUTE
 
 
 def next_bar(ts: str, bar_minutes: int = 1) -> Column:

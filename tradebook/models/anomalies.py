@@ -23,7 +23,8 @@ REVIEW_SCORE = 6.0
 # Each measured trait, with the least deviation assumed for it however regular a client has been:
 # in log shares, minutes and basis points.
 _LEAST_DEVIATIONS = {"size": 0.25, "time": 15.0, "limit": 5.0}
-_SUMS = [f"{trait}_{moment}" for trait in _LEAST_DEVIATIONS for moment in ("count", "sum", "squares")]
+_MOMENTS = ("count", "sum", "squares")
+_SUMS = [f"{trait}_{moment}" for trait in _LEAST_DEVIATIONS for moment in _MOMENTS]
 # The segment's behaviour weighs as much as this many of the client's own orders.
 _SEGMENT_ORDERS = 5
 _DEGREES_OF_FREEDOM = 5
@@ -46,20 +47,23 @@ def score_unusual_orders(
         named.dropna(subset="symbol").groupBy("client_id", "symbol").agg(F.min("trade_date").alias("first_day")),
         ["client_id", "symbol"],
     )
-    habits = Lookup(_habits(first_orders.attach(named), accounts), ["client_id", "trade_date"])
+    habits = Lookup(_habits(named, first_orders.table, accounts), ["client_id", "trade_date"])
 
-    chance_of_new_symbol = (F.col("n_novel") + 1) / (F.col("n_orders") + 1)
+    is_new_symbol = F.col("trade_date") == F.col("first_day")
+    chance_of_new_symbol = (F.col("n_symbols") + 1) / (F.col("n_orders") + 1)
     measured = habits.attach(first_orders.attach(traits)).select(
         "seq",
         "trade_date",
         "order_id",
         "client_id",
         *(((F.col(t) - F.col(f"{t}_mean")) / F.col(f"{t}_deviation")).alias(f"{t}_z") for t in _LEAST_DEVIATIONS),
-        F.when(_is_novel(), F.ln(1 / chance_of_new_symbol)).otherwise(0.0).alias("symbol_surprise"),
+        F.when(is_new_symbol, F.ln(1 / chance_of_new_symbol)).otherwise(0.0).alias("symbol_surprise"),
     )
     surprises = {trait.upper(): _surprise(F.col(f"{trait}_z")) for trait in _LEAST_DEVIATIONS}
     surprises["SYMBOL"] = F.col("symbol_surprise")
-    greatest = F.greatest(*(F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in surprises.items()))
+    greatest = F.greatest(
+        *(F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in surprises.items())
+    )
     score = F.col("score")
     return measured.withColumn("score", sum(surprises.values())).withColumns(
         {"main_reason": F.when(score > 0, greatest["name"]), "needs_review": score > review_score}
@@ -79,21 +83,25 @@ def _order_traits(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def _habits(traits: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per client and day, from earlier days: each trait's mean and deviation, ``n_orders`` and ``n_novel``."""
+def _habits(traits: DataFrame, first_orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per client and day, from earlier days: each trait's mean and deviation, ``n_orders`` and ``n_symbols``."""
     moments = [
-        aggregate.alias(f"{trait}_{moment}")
+        F.sum(F.col(trait) ** power).alias(f"{trait}_{moment}")
         for trait in _LEAST_DEVIATIONS
-        for moment, aggregate in (("count", F.count(trait)), ("sum", F.sum(trait)), ("squares", F.sum(F.col(trait) ** 2)))
+        for power, moment in enumerate(_MOMENTS)
     ]
+    new_symbols = first_orders.groupBy("client_id", F.col("first_day").alias("trade_date"))
     client_days = (
         traits.groupBy("client_id", "trade_date")
-        .agg(F.count("*").alias("n_orders"), F.count_if(_is_novel()).alias("n_novel"), *moments)
+        .agg(F.count("*").alias("n_orders"), *moments)
+        .join(new_symbols.agg(F.count("*").alias("n_symbols")), ["client_id", "trade_date"], "left")
         .join(accounts, "client_id", "left")
         .fillna("", "segment")
     )
     segment_days = client_days.groupBy("segment", "trade_date").agg(*(F.sum(name).alias(name) for name in _SUMS))
-    peers = _before_each_day(segment_days, "segment", _SUMS).select("segment", "trade_date", F.struct(*_SUMS).alias("peers"))
+    peers = _before_each_day(segment_days, "segment", _SUMS).select(
+        "segment", "trade_date", F.struct(*_SUMS).alias("peers")
+    )
 
     def blended(trait: str, moment: str) -> Column:
         usual = F.try_divide(F.col("peers")[f"{trait}_{moment}"], F.col("peers")[f"{trait}_count"])
@@ -103,9 +111,9 @@ def _habits(traits: DataFrame, accounts: DataFrame) -> DataFrame:
     for trait, least in _LEAST_DEVIATIONS.items():
         mean = habits[f"{trait}_mean"] = blended(trait, "sum")
         habits[f"{trait}_deviation"] = F.sqrt(F.greatest(blended(trait, "squares") - mean * mean, F.lit(least * least)))
-    own = _before_each_day(client_days, "client_id", ["n_orders", "n_novel", *_SUMS])
+    own = _before_each_day(client_days, "client_id", ["n_orders", "n_symbols", *_SUMS])
     with_peers = Lookup(peers, ["segment", "trade_date"]).attach(own)
-    return with_peers.withColumns(habits).select("client_id", "trade_date", "n_orders", "n_novel", *habits)
+    return with_peers.withColumns(habits).select("client_id", "trade_date", "n_orders", "n_symbols", *habits)
 
 
 def _before_each_day(daily: DataFrame, key: str, sums: Sequence[str]) -> DataFrame:
@@ -114,10 +122,6 @@ def _before_each_day(daily: DataFrame, key: str, sums: Sequence[str]) -> DataFra
     return daily.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums})
 
 
-def _is_novel() -> Column:
-    return F.col("trade_date") == F.col("first_day")
-
-
 def _surprise(z: Column) -> Column:
     """The negative log density of Student's t relative to its peak. Its heavy tails keep one trait from ruling."""
     return F.coalesce(F.log1p(z * z / _DEGREES_OF_FREEDOM) * ((_DEGREES_OF_FREEDOM + 1) / 2), F.lit(0.0))

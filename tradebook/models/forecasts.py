@@ -33,14 +33,22 @@ def forecast_volatility(quotes: DataFrame, decay: float = 0.9, prior_days: float
     history = vols.where(~is_test_day(days))
     age = len(days) - TEST_DAYS - F.array_position(day_array(days), F.col("trade_date"))
     weight = F.pow(decay, age) * F.col("n_returns") / (SESSION_MINUTES - 1)
-    own = history.groupBy("symbol").agg(F.sum(weight).alias("weight"), F.sum(weight * F.col("annual_vol")).alias("total"))
+    own = history.groupBy("symbol").agg(
+        F.sum(weight).alias("weight"), F.sum(weight * F.col("annual_vol")).alias("total")
+    )
     forecast = (F.col("total") + prior_days * F.col("baseline_vol")) / (F.col("weight") + prior_days)
     return (
         vols.where(is_test_day(days))
         .join(own, "symbol", "left")
         .fillna(0.0, ["weight", "total"])
         .withColumn("baseline_vol", F.coalesce(history.agg(F.avg("annual_vol")).scalar(), F.lit(DEFAULT_VOLATILITY)))
-        .select("trade_date", "symbol", F.col("annual_vol").alias("actual_vol"), forecast.alias("forecast_vol"), "baseline_vol")
+        .select(
+            "trade_date",
+            "symbol",
+            F.col("annual_vol").alias("actual_vol"),
+            forecast.alias("forecast_vol"),
+            "baseline_vol",
+        )
     )
 
 
@@ -61,9 +69,13 @@ def forecast_client_orders(accounts: DataFrame, orders: DataFrame, segments: Dat
         enrich_clients(accounts, segments)
         .join(counts, "client_id", "left")
         .fillna(0, ["actual_orders", "earlier_orders"])
-        .withColumns({"baseline_orders": F.col("orders_per_day") * TEST_DAYS, "peers": F.coalesce("segment", F.lit(""))})
+        .withColumns(
+            {"baseline_orders": F.col("orders_per_day") * TEST_DAYS, "peers": F.coalesce("segment", F.lit(""))}
+        )
+    )
+    peers = clients.groupBy("peers").agg(
+        F.avg("earlier_orders").alias("mean"), F.var_pop("earlier_orders").alias("variance")
     )
-    peers = clients.groupBy("peers").agg(F.avg("earlier_orders").alias("mean"), F.var_pop("earlier_orders").alias("variance"))
 
     if earlier_volumes:
         noise = F.least(F.try_divide("mean", "variance"), F.lit(1.0))

@@ -10,20 +10,23 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tradebook.functions.literals import constant
 from tradebook.models.evaluation import parameter_rows
 from tradebook.operators.calendar import trading_days
 from tradebook.operators.clients import order_behaviour
 from tradebook.session import materialize
+from tradebook.sources.schemas import DOUBLE, TEXT, record
 
 TEST_ID_ENDINGS = ("0", "1", "2", "3")
 
-_COMPONENTS = "array<struct<segment string, weight double, mean_orders_per_day double, size_mu double, size_sigma double>>"
+_COMPONENTS = ArrayType(
+    record(segment=TEXT, weight=DOUBLE, mean_orders_per_day=DOUBLE, size_mu=DOUBLE, size_sigma=DOUBLE)
+)
 _LOWEST_SETTING = 0.01
 _LEAST_EVIDENCE = 1e-9
-# The share of a segment's clients at either end whose counts and spreads a fit from labels ignores.
-_TRIMMED_DECILES = [decile / 10 for decile in range(1, 10)]
+_DECILES = [decile / 10 for decile in range(1, 10)]
 
 
 def fit_segment_mixture(accounts: DataFrame, orders: DataFrame, segments: DataFrame, iterations: int = 10) -> DataFrame:
@@ -55,8 +58,9 @@ def predict_client_segments(accounts: DataFrame, orders: DataFrame, segments: Da
     behaviour = materialize(_account_behaviour(accounts, orders).withColumn("data_split", data_split))
 
     def typical(value: Column, default: float) -> Column:
-        deciles = F.percentile_approx(value, _TRIMMED_DECILES)
-        return F.coalesce(F.aggregate(deciles, F.lit(0.0), lambda a, x: a + x / len(_TRIMMED_DECILES)), F.lit(default))
+        """The mean of the deciles. Rounding leaves few distinct values, so they are exact in little memory."""
+        deciles = F.percentile(F.round(value, 2), _DECILES)
+        return F.coalesce(F.aggregate(deciles, F.lit(0.0), lambda a, x: a + x / len(_DECILES)), F.lit(default))
 
     n_sized = F.col("n_sized")
     sample_variance = F.when(n_sized > 1, F.col("log_qty_variance") * n_sized / (n_sized - 1))
@@ -94,7 +98,9 @@ def cluster_clients(orders: DataFrame, n_clusters: int = 4, seed: int = 0) -> Da
     sized = order_behaviour(orders).where(F.col("n_sized") > 0)
     # Rounding makes clients who order alike the very same point, in whatever order their sums were taken.
     clients = materialize(
-        sized.select("client_id", F.log1p("n_orders").alias("activity"), F.round("mean_log_qty", 12).alias("mean_log_qty"))
+        sized.select(
+            "client_id", F.log1p("n_orders").alias("activity"), F.round("mean_log_qty", 12).alias("mean_log_qty")
+        )
     )
     few_points = sorted(map(list, clients.select(*point).distinct().take(n_clusters + 1)))
     if len(few_points) <= n_clusters:

@@ -13,7 +13,9 @@ from tradebook.session import materialize
 _ROUNDING_MARGIN = 1e-12
 
 
-def fit_slippage_robust(trades: DataFrame, quotes: DataFrame, deviations: float = 3.0, max_passes: int = 20) -> DataFrame:
+def fit_slippage_robust(
+    trades: DataFrame, quotes: DataFrame, deviations: float = 3.0, max_passes: int = 20
+) -> DataFrame:
     """Each desk's slippage mean and deviation once misprints are clipped away.
 
     A pass drops for good the values more than ``deviations`` from the mean of those still kept,

@@ -1,7 +1,7 @@
 """Checks on published output: is a day folder whole, and does a rerun say the same as the first run?"""
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter, or_
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tradebook.functions.ids import canonical_text
 from tradebook.functions.parsing import filled_lines, json_field, real_date
+from tradebook.functions.trading import cash_flow
 from tradebook.operators.ledger import book_positions
 from tradebook.operators.ordered import OrderedGroups, earliest
 from tradebook.sources.archive import DATA_FILES, FOLDER, MANIFEST_FILE, parse_lines
@@ -22,6 +23,7 @@ from tradebook.sources.schemas import LONG, TEXT
 AMOUNT_TOLERANCE = 0.001
 
 _BOOK_DAY = ("book_id", "folder_name")
+_FOLDER_DIGESTS = "book_id long, run_no long, folder_name string, n_files long, digest string"
 _DIGESTS_PER_BATCH = 10_000
 
 
@@ -59,7 +61,7 @@ def folder_fingerprints(files: DataFrame) -> DataFrame:
     Equal digests prove that a rerun is byte-identical; ``same_as_first`` says whether it is.
     """
     in_order = files.repartition(*FOLDER).sortWithinPartitions(*FOLDER, "file_name")
-    digests = in_order.mapInArrow(_hash_folders, "book_id long, run_no long, folder_name string, n_files long, digest string")
+    digests = in_order.mapInArrow(_hash_folders, _FOLDER_DIGESTS)
     return _compare_with_first_run(digests, OrderedGroups.of(files, _BOOK_DAY, ["run_no"]))
 
 
@@ -89,6 +91,25 @@ def table_fingerprints(rows: DataFrame, by: Sequence[str] = ("trade_date",), exc
     )
 
 
+def compare_datasets(stored: Mapping[str, DataFrame], rerun: Mapping[str, DataFrame]) -> DataFrame:
+    """Per day and dataset, both row counts and whether the rerun is ``identical`` in the stored columns."""
+
+    def fingerprints(datasets: Mapping[str, DataFrame], label: str) -> DataFrame:
+        each = (
+            table_fingerprints(datasets[name].select(*rows.columns)).withColumn("dataset", F.lit(name))
+            for name, rows in stored.items()
+        )
+        return reduce(DataFrame.unionByName, each).withColumnsRenamed({"n_rows": f"n_{label}", "digest": label})
+
+    identical = F.col("stored").eqNullSafe(F.col("rerun"))
+    return (
+        fingerprints(stored, "stored")
+        .join(fingerprints(rerun, "rerun"), ["trade_date", "dataset"], "full")
+        .select("trade_date", "dataset", "n_stored", "n_rerun", identical.alias("identical"))
+        .fillna(0)
+    )
+
+
 def diff_tables(first: DataFrame, rerun: DataFrame) -> DataFrame:
     """The rows of which two tables hold different numbers of copies: ``n_first`` and ``n_rerun``."""
     both = first.withColumn("in_first", F.lit(True)).unionByName(rerun.withColumn("in_first", F.lit(False)))
@@ -118,10 +139,7 @@ def diff_runs(files: DataFrame) -> DataFrame:
 
 def replay_day_folders(files: DataFrame, tolerance: float = AMOUNT_TOLERANCE) -> DataFrame:
     """Rebook each folder's trade file and list the symbols on which its position file disagrees."""
-    needed = files.where(F.col("file_name").isin(DATA_FILES["trades"], DATA_FILES["positions"]))
-    replayable = needed.groupBy(*FOLDER).count().where(F.col("count") == 2)
     position = [*FOLDER, "symbol"]
-
     # A position's trades all come from one file, which is one row of the archive: none needs slicing.
     trades = parse_lines(files, "trades").dropna(subset=["symbol", "side", "qty_exec", "px_exec"])
     booked = book_positions(trades, OrderedGroups(position, ["line_no"]))
@@ -145,10 +163,45 @@ def replay_day_folders(files: DataFrame, tolerance: float = AMOUNT_TOLERANCE) ->
         booked.join(stored, position, "full")
         .select(*position, problem.alias("problem"))
         .where(F.col("problem").isNotNull())
-        .join(replayable, list(FOLDER), "left_semi")
+        .join(_folders_with(files, "trades", "positions"), list(FOLDER), "left_semi")
     )
 
 
+def audit_day_pnl(files: DataFrame, tolerance: float = AMOUNT_TOLERANCE) -> DataFrame:
+    """One row per folder and ``figure`` of its P&L file that is not what the folder's own rows imply.
+
+    Cash follows from the trades, realised P&L and the position count from the positions, and the
+    total from the file's other figures. ``stated`` is null if the file has no readable value.
+    """
+
+    def sums(dataset: str, **amounts: Column) -> DataFrame:
+        lines = parse_lines(files, dataset).where("is_whole")
+        return lines.groupBy(*FOLDER).agg(
+            *(F.sum(amount.cast("double")).alias(name) for name, amount in amounts.items())
+        )
+
+    stated = {name: F.col(name) for name in ("cash", "realised_pnl", "num_positions", "total_pnl")}
+    folders = _folders_with(files, "trades", "positions", "pnl")
+    for totals in (
+        sums("pnl", **stated, implied_total_pnl=F.col("cash") + F.col("unreal_pnl") + F.col("realised_pnl")),
+        sums("trades", implied_cash=cash_flow()),
+        sums("positions", implied_realised_pnl=F.col("realised_pnl"), implied_num_positions=F.lit(1)),
+    ):
+        folders = folders.join(totals, list(FOLDER), "left")
+    figures = (
+        F.struct(F.lit(name).alias("figure"), value.alias("stated"), F.zeroifnull(f"implied_{name}").alias("implied"))
+        for name, value in stated.items()
+    )
+    return folders.select(*FOLDER, F.inline(F.array(*figures))).where(
+        F.col("stated").isNull() | (F.abs(F.col("stated") - F.col("implied")) > tolerance)
+    )
+
+
+def _folders_with(files: DataFrame, *datasets: str) -> DataFrame:
+    present = files.where(F.col("file_name").isin([DATA_FILES[name] for name in datasets]))
+    return present.groupBy(*FOLDER).count().where(F.col("count") == len(datasets))
+
+
 def _data_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_name").isin(*DATA_FILES.values()))
 

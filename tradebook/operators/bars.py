@@ -9,7 +9,6 @@ from tradebook.functions.clock import SESSION_MINUTES, minutes_since_open, next_
 from tradebook.functions.prices import is_usable
 from tradebook.operators.calendar import day_array, trading_days
 from tradebook.operators.marks import SYMBOL_DAY
-from tradebook.operators.ordered import OrderedGroups, highest
 from tradebook.operators.skew import find_hot_keys
 
 
@@ -19,9 +18,10 @@ def quote_spans(quotes: DataFrame, bar_minutes: int = 1, n_bars: int = SESSION_M
     This is the grid without its repetitions. Rows that cannot price anything are reduced to one
     span from bar -1 with a null ``mid``, so every symbol and day with a row is still present.
     """
-    bar = next_bar("ts", bar_minutes)
-    counts = is_usable() & (F.col("ts") <= session_time((n_bars - 1) * bar_minutes))
-    placed = quotes.select(*SYMBOL_DAY, F.when(counts, bar).otherwise(-1).alias("first_bar"), "ts", "seq", "mid")
+    first_bar = F.when(is_usable() & (F.col("bar") < n_bars), F.col("bar")).otherwise(-1)
+    placed = quotes.withColumn("bar", next_bar("ts", bar_minutes)).select(
+        *SYMBOL_DAY, first_bar.alias("first_bar"), "ts", "seq", "mid"
+    )
 
     hot = find_hot_keys(quotes, SYMBOL_DAY)
     if hot is not None:
@@ -80,26 +80,19 @@ def session_bars(quotes: DataFrame, bar_minutes: int = 1, n_bars: int = SESSION_
 
 def quote_coverage(quotes: DataFrame) -> DataFrame:
     """For every symbol on every day: its quotes, the session minutes they cover and the longest gap."""
-    minute = F.floor(minutes_since_open("ts"))
-    usable = F.coalesce(is_usable(), F.lit(False))
-    placed = quotes.select(
-        *SYMBOL_DAY,
-        "seq",
-        usable.alias("usable"),
-        F.when(usable & minute.between(0, SESSION_MINUTES - 1), minute).alias("minute"),
+    minute = F.when(is_usable(), F.floor(minutes_since_open("ts")))
+    placed = quotes.select(*SYMBOL_DAY, "seq", minute.alias("minute")).distinct()
+    # One bit per minute and one word per hour, which tasks can combine before they shuffle.
+    hours = (
+        F.expr(f"bit_or(if(minute BETWEEN {first} AND {first + 59}, shiftleft(1L, int({first + 59} - minute)), 0))")
+        for first in range(0, SESSION_MINUTES, 60)
     )
-    groups = OrderedGroups.of(placed, SYMBOL_DAY, ("minute", "seq"))
-    gap_before = F.col("minute") - F.coalesce("previous", F.lit(-1)) - 1
-    gap_at_close = SESSION_MINUTES - 1 - F.coalesce(F.max("minute"), F.lit(-1))
-    quoted = (
-        groups.running(groups.distinct(placed), previous=highest(F.col("minute"), inclusive=False))
-        .groupBy(*SYMBOL_DAY)
-        .agg(
-            F.count("*").alias("n_quotes"),
-            F.count_if(~F.col("usable")).alias("n_unusable"),
-            F.count_if(gap_before >= 0).alias("covered_minutes"),
-            F.greatest(F.max(gap_before), gap_at_close).alias("longest_gap"),
-        )
+    covered = F.left(F.concat(*(F.lpad(F.bin(hour), 60, "0") for hour in hours)), F.lit(SESSION_MINUTES))
+    quoted = placed.groupBy(*SYMBOL_DAY).agg(
+        F.count("*").alias("n_quotes"),
+        F.count_if(F.col("minute").isNull()).alias("n_unusable"),
+        F.length(F.replace(covered, F.lit("0"))).cast("long").alias("covered_minutes"),
+        F.length(F.array_max(F.split(covered, "1+"))).cast("long").alias("longest_gap"),
     )
     expected = quotes.select("symbol").distinct().withColumn("trade_date", F.explode(day_array(trading_days(quotes))))
     return expected.join(quoted, ["trade_date", "symbol"], "left").fillna(
@@ -147,7 +140,9 @@ def price_rows(sheets: DataFrame) -> DataFrame:
 def ragged_sheet_rows(sheets: DataFrame) -> DataFrame:
     """The sheet rows that do not have one price per symbol. ``n_mids`` is null if the list is."""
     return (
-        sheets.select("sheet_id", "ts", F.array_size("symbols").alias("n_symbols"), F.array_size("mids").alias("n_mids"))
+        sheets.select(
+            "sheet_id", "ts", F.array_size("symbols").alias("n_symbols"), F.array_size("mids").alias("n_mids")
+        )
         .where(~F.col("n_symbols").eqNullSafe(F.col("n_mids")))
         .distinct()
     )

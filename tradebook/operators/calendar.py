@@ -43,7 +43,7 @@ def on_days(rows: DataFrame, days: Iterable[date]) -> DataFrame:
 
 def trading_days(rows: DataFrame, column: str = "trade_date") -> list[date]:
     """The distinct days of a table, ascending. The calendar bounds their number, not the table's size."""
-    return sorted(rows.agg(F.collect_set(column)).first()[0])
+    return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
 def day_array(days: Iterable[date]) -> Column:

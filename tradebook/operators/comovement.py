@@ -20,8 +20,8 @@ SYMBOLS_PER_TILE = 2048
 def return_profiles(quotes: DataFrame, bar_minutes: int = 30) -> DataFrame:
     """Each symbol's returns as one centred unit vector, ``profile``, so a dot product is a correlation.
 
-    A return that lacks a price is 0, and symbols whose returns never vary are left out. The
-    vector's length depends on the calendar alone.
+    ``mean`` and ``norm`` are what was taken out. A return that lacks a price is 0, and symbols whose
+    returns never vary are left out. The vector's length depends on the calendar alone.
     """
     days, per_day = trading_days(quotes), SESSION_MINUTES // bar_minutes
     length = len(days) * per_day
@@ -62,7 +62,9 @@ def correlated_symbols(profiles: DataFrame, top: int = 5, symbols_per_tile: int
     candidates = (
         symbols.groupBy("tile_row", "tile_column")
         .cogroup(peers.groupBy("tile_row", "tile_column"))
-        .applyInArrow(lambda left, right: _best_peers(left, right, top), "symbol string, peer string, correlation double")
+        .applyInArrow(
+            lambda left, right: _best_peers(left, right, top), "symbol string, peer string, correlation double"
+        )
     )
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer"))
     return (

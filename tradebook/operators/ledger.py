@@ -214,9 +214,10 @@ def _fold_parts(effects: DataFrame, groups: OrderedGroups, totals: Totals, perio
 def _fold_groups(effects: DataFrame, groups: OrderedGroups, totals: Totals, *periods: str) -> DataFrame:
     """One effect per group and period."""
     by = [*groups.keys, *periods]
-    if not groups.is_split:
+    if not groups.may_be_long:
         return _fold(effects, by, ["step"], totals)
-    return _fold(_fold_parts(effects, groups, totals, periods), by, [groups.slice_column], totals)
+    parts = _fold_parts(effects, groups, totals, periods)
+    return _fold(parts, by, [groups.slice_column], totals) if groups.is_split else parts
 
 
 def _with_earlier_effect(folded: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

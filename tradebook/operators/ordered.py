@@ -10,15 +10,18 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tradebook.functions.literals import constant
-from tradebook.operators.skew import find_hot_keys, hot_key_rows
+from tradebook.operators.skew import find_hot_keys, is_small
 
 MAX_SLICES = 20_000
+# A key that is just hot gets this many slices, and a busier one more in proportion.
+_SLICES_PER_HOT_KEY = 4
 _DRAWS_PER_SLICE = 8
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -70,27 +73,36 @@ class OrderedGroups:
 
     keys: Sequence[str]
     order: Sequence[str]
+    may_be_long: bool = False
     is_hot: Column | None = None
-    slice_number: Column | None = None
+    cut_levels: Sequence[Column] = ()
     has_heavy_ties: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Find the hot groups of ``rows`` and choose where to cut them.
 
-        The cuts are constants, so a retried task slices as before, and they also serve any table
-        derived from ``rows`` that has the same key and order columns.
+        As in a range partitioning, a small random draw only places the cuts. They become constants,
+        so a retried task slices as before, and they also serve any table derived from ``rows``
+        that has the same key and order columns.
         """
+        if is_small(rows):
+            return cls(keys, order)
         hot = find_hot_keys(rows, keys)
         if hot is None:
-            return cls(keys, order)
-        position = F.struct(F.xxhash64(*keys).alias("group_hash"), *order)
-        positions = rows.where(hot.matches).select(position.alias("position"))
-        n_slices = min(MAX_SLICES, 4 * hot.n_rows // hot_key_rows(rows.sparkSession))
-        cuts = _even_cuts(positions, hot.n_rows, n_slices)
-        cuts_passed = _rank_among(position, constant(cuts, ArrayType(positions.schema[0].dataType)), len(cuts))
-        heavy_ties = any(cut == following for cut, following in zip(cuts, cuts[1:]))
-        return cls(keys, order, hot.matches, F.when(hot.matches, cuts_passed).otherwise(0), heavy_ties)
+            return cls(keys, order, may_be_long=True)
+        n_slices = min(MAX_SLICES, _SLICES_PER_HOT_KEY * hot.n_rows // hot.limit)
+        draw = rows.sample(min(1.0, n_slices * _DRAWS_PER_SLICE / hot.n_rows), seed=0)
+        positions = draw.where(hot.matches).select(_position(keys, order).alias("position"))
+        cuts, cut_type = _even_cuts(positions, n_slices), ArrayType(positions.schema["position"].dataType)
+        return cls(
+            keys,
+            order,
+            may_be_long=True,
+            is_hot=hot.matches,
+            cut_levels=[constant(level, cut_type) for level in _search_tree(cuts)],
+            has_heavy_ties=any(cut == following for cut, following in pairwise(cuts)),
+        )
 
     @property
     def is_split(self) -> bool:
@@ -116,7 +128,15 @@ class OrderedGroups:
         """``rows`` with every column of :attr:`parts`."""
         if not self.is_split or self.slice_column in rows.columns:
             return rows
-        return rows.withColumn(self.slice_column, self.slice_number)
+        number, position = F.col(self.slice_column), F.col("hot_position")
+        sought = F.when(self.is_hot, _position(self.keys, self.order))
+        # With the very type of the cuts, the position needs no conversion at each level.
+        cut_type = rows.select(sought).schema.toNullable()[0].dataType
+        rows = rows.withColumns({"hot_position": sought.cast(cut_type), self.slice_column: F.lit(0)})
+        for cuts in self.cut_levels:
+            passed = F.when(F.get(cuts, number) <= position, 1).otherwise(0)
+            rows = rows.withColumn(self.slice_column, 2 * number + passed)
+        return rows.drop("hot_position")
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle ``rows`` by part, so that an aggregation and the window after it share one shuffle.
@@ -170,22 +190,18 @@ class OrderedGroups:
         return rows.join(F.broadcast(per_slice.withColumnsRenamed(renamed)), same_part, "left").drop(*renamed.values())
 
 
-def _even_cuts(positions: DataFrame, n_rows: int, n_slices: int) -> list[dict]:
-    """At most ``n_slices`` ascending positions with about equally many rows between them."""
-    drawn = positions.sample(min(1.0, n_slices * _DRAWS_PER_SLICE / n_rows), seed=0)
-    ascending = json.loads(drawn.agg(F.to_json(F.sort_array(F.collect_list("position")), _EXACT_TIMES)).first()[0])
-    return ascending[:: len(ascending) // n_slices + 1]
-
+def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """A row's place on one line along which the groups lie end to end."""
+    return F.struct(F.xxhash64(*keys).alias("group_hash"), *order)
 
-def _rank_among(value: Column, ascending: Column, length: int) -> Column:
-    """How many elements of a sorted array are at most ``value``, by bisection."""
-    strides = constant([1 << power for power in reversed(range(length.bit_length()))], "array<int>")
 
-    def bisect(sought: Column) -> Column:
-        def advance(rank: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(ascending, rank + stride) <= sought, rank + stride).otherwise(rank)
+def _even_cuts(drawn: DataFrame, n_slices: int) -> list[dict]:
+    """At most ``n_slices`` of the drawn positions, ascending and evenly spaced."""
+    ascending = json.loads(drawn.agg(F.to_json(F.sort_array(F.collect_list("position")), _EXACT_TIMES)).first()[0])
+    return ascending[:: len(ascending) // n_slices + 1]
 
-        return F.aggregate(strides, F.lit(0), advance)
 
-    # Going through a one-element array evaluates ``value`` once instead of once per stride.
-    return F.coalesce(F.transform(F.array(value), bisect)[0], F.lit(0))
+def _search_tree(ascending: list) -> list[list]:
+    """The levels of a binary search tree, root first. A value's path down it spells its rank in binary."""
+    strides = (1 << power for power in reversed(range(len(ascending).bit_length())))
+    return [ascending[stride - 1 :: 2 * stride] for stride in strides]

@@ -58,7 +58,11 @@ def order_mix(orders: DataFrame) -> DataFrame:
         normalize_orders(orders)
         .select(is_buy().alias("is_buy"), (F.col("order_type") == "MKT").alias("is_market"), F.inline(F.array(*places)))
         .groupBy("dimension", "bucket")
-        .agg(F.count("*").alias("n_orders"), F.count_if("is_buy").alias("n_buys"), F.count_if("is_market").alias("n_market"))
+        .agg(
+            F.count("*").alias("n_orders"),
+            F.count_if("is_buy").alias("n_buys"),
+            F.count_if("is_market").alias("n_market"),
+        )
         .select(
             "dimension",
             "bucket",

@@ -1,4 +1,4 @@
-"""Views of the ledger beyond the daily close: across days, in another order, and while short."""
+"""Views of the ledger beyond the daily close: across days, in another order, by another rule, and while short."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,9 @@ def carry_positions(trades: DataFrame, accounting: str = "signed") -> DataFrame:
     """
     holding = ("symbol", "desk_id")
     groups = OrderedGroups.of(trades, holding, ("trade_date", "seq"))
-    traded = book_periods(trades.withColumn("n_trades", F.lit(1)), groups, "trade_date", accounting, {"n_trades": F.sum})
+    traded = book_periods(
+        trades.withColumn("n_trades", F.lit(1)), groups, "trade_date", accounting, {"n_trades": F.sum}
+    )
 
     traded_on, next_traded = F.col("trade_date"), F.col("next_traded")
     days_held = F.filter(
@@ -64,6 +66,25 @@ def booking_order_impact(trades: DataFrame) -> DataFrame:
     return moved.select("trade_date", "desk_id", "symbol", *moved.columns[len(POSITION) :])
 
 
+def accounting_gap(trades: DataFrame) -> DataFrame:
+    """Realised P&L per desk and day under both accounting rules, which part ways once a position is short."""
+    groups = OrderedGroups.of(trades, POSITION, BOOKING_ORDER)
+    long_biased, signed = (
+        book_positions(trades, groups, rule).select(*POSITION, F.col("realised_pnl").alias(rule))
+        for rule in ("long_biased", "signed")
+    )
+    return (
+        long_biased.join(signed, list(POSITION))
+        .groupBy("trade_date", "desk_id")
+        .agg(
+            F.count("*").alias("num_positions"),
+            F.sum("long_biased").alias("realised_long_biased"),
+            F.sum("signed").alias("realised_signed"),
+            F.sum(F.col("long_biased") - F.col("signed")).alias("overstatement"),
+        )
+    )
+
+
 def short_spells(trades: DataFrame) -> DataFrame:
     """One row per unbroken run of trades that leave a position short, with the trade that covers it."""
     changes = trades.select(*POSITION, "seq", "ts_exec", signed_quantity().alias("change"))

@@ -17,7 +17,9 @@ FEE_TOLERANCE = 0.006
 def reconcile_orders_trades(orders: DataFrame, trades: DataFrame) -> DataFrame:
     """One row per order id in either table, with the ``status`` of its trades against its latest version."""
     terms = F.struct("trade_date", "desk_id", "symbol", "side").alias("terms")
-    ordered = latest_versions(normalize_orders(orders).select("order_id", "seq", terms, F.col("qty").alias("ordered_qty")))
+    ordered = latest_versions(
+        normalize_orders(orders).select("order_id", "seq", terms, F.col("qty").alias("ordered_qty"))
+    )
     executed = (
         trades.where(F.col("order_id").isNotNull())
         .select("order_id", "seq", terms, "qty_exec")

@@ -40,7 +40,9 @@ def resting_limit_fills(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     found = searches.groupBy(*groups.parts).cogroup(prices.groupBy(*groups.parts)).applyInArrow(_search, _RESULT)
     if not groups.is_split:
         return found
-    return found.groupBy(*_ORDER).agg(F.min("fill_ts").alias("fill_ts"), F.min_by("fill_px", "fill_ts").alias("fill_px"))
+    return found.groupBy(*_ORDER).agg(
+        F.min("fill_ts").alias("fill_ts"), F.min_by("fill_px", "fill_ts").alias("fill_px")
+    )
 
 
 def _also_in_later_slice(searches: DataFrame, prices: DataFrame, groups: OrderedGroups) -> DataFrame:

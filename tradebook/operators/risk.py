@@ -81,7 +81,7 @@ def desk_drawdown(trades: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
-def scenario_results(
+def scenario_pnl(
     trades: DataFrame, marks: DataFrame, shocks: DataFrame, annual_vol: float = DEFAULT_VOLATILITY
 ) -> DataFrame:
     """What each desk's closing positions would earn (``pnl``) under each scenario.
@@ -109,7 +109,7 @@ def stress_pnl(
     desk_day = Window.partitionBy(*DESK_DAY)
     rank = F.col("rank")
     tails = (
-        scenario_results(trades, marks, shocks, annual_vol)
+        scenario_pnl(trades, marks, shocks, annual_vol)
         .withColumn("rank", F.row_number().over(desk_day.orderBy("pnl", "scenario_id")))
         .withColumn("tail_rank", F.ceil(F.count("*").over(desk_day) / 20))
         .groupBy(*DESK_DAY)

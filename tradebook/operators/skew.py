@@ -3,7 +3,8 @@
 Two session settings steer this. Neither changes a result.
 
 ``spark.tradebook.hotKeyRows``
-    A key with more rows than this is *hot* and is spread over several tasks.
+    A key with up to this many rows stays in one task, and one with ten times as many is *hot* and
+    is spread over several. In between it is hot if it exceeds a quarter of a task's fair share.
 ``spark.tradebook.broadcastBytes``
     The largest lookup table, by measured size, that is sent to every executor.
 """
@@ -27,14 +28,15 @@ _STORED_BYTES_PER_ROW = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """``matches`` is true for the rows of hot keys; there are ``n_rows`` of them."""
+    """The keys with over ``limit`` rows each. ``matches`` is true for their rows, ``n_rows`` in all."""
 
     matches: Column
     n_rows: int
+    limit: int
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key is hot."""
+    """The number of rows up to which a key is never hot."""
     return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
 
 
@@ -48,17 +50,23 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Count rows per key, reading the key columns only. None if no key is hot."""
     if is_small(rows):
         return None
+    spark, least = rows.sparkSession, hot_key_rows(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    busiest = dict(
-        rows.groupBy(F.expr(key_hash))
+    # The light keys are pooled under null, so that the same pass also tells the size of the whole.
+    counts = dict(
+        rows.groupBy(F.expr(key_hash).alias("key"))
         .count()
-        .where(F.col("count") > hot_key_rows(rows.sparkSession))
-        .orderBy(F.desc("count"))
+        .groupBy(F.when(F.col("count") > least, F.col("key")))
+        .agg(F.sum("count").alias("n_rows"))
+        .orderBy(F.desc("n_rows"))
         .take(MAX_HOT_KEYS)
     )
-    if not busiest:
+    fair_share = sum(counts.values()) // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = min(max(least, fair_share // 4), 10 * least)
+    hot = {key: n_rows for key, n_rows in counts.items() if key is not None and n_rows > limit}
+    if not hot:
         return None
-    return HotKeys(F.expr(f"{key_hash} IN ({', '.join(f'{h}L' for h in busiest)})"), sum(busiest.values()))
+    return HotKeys(F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"), sum(hot.values()), limit)
 
 
 class Lookup:

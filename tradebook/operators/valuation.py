@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebook.functions.clock import SESSION_MINUTES, next_bar, session_time
+from tradebook.functions.sums import ascending_sum, money_sum
 from tradebook.functions.trading import cash_flow
 from tradebook.operators.bars import session_bars
 from tradebook.operators.ledger import POSITION, TIME_ORDER, book_periods, book_positions
@@ -15,10 +16,12 @@ from tradebook.operators.ordered import OrderedGroups
 DESK_DAY = ("trade_date", "desk_id")
 
 
-def book_with_cash(trades: DataFrame, groups: OrderedGroups | None = None, accounting: str = "long_biased") -> DataFrame:
+def book_with_cash(
+    trades: DataFrame, groups: OrderedGroups | None = None, accounting: str = "long_biased"
+) -> DataFrame:
     """Positions with the ``cash`` and ``n_trades`` behind each, from a single pass over the trades."""
     flows = trades.withColumns({"cash": cash_flow(), "n_trades": F.lit(1)})
-    return book_positions(flows, groups, accounting, {"cash": F.sum, "n_trades": F.sum})
+    return book_positions(flows, groups, accounting, {"cash": ascending_sum, "n_trades": F.sum})
 
 
 def mark_positions(positions: DataFrame, marks: DataFrame, on: Sequence[str] = SYMBOL_DAY) -> DataFrame:
@@ -50,16 +53,16 @@ def value_books(
     further aggregates to take along.
     """
     if expected is not None:
-        marked = marked.unionByName(expected.select(*by), allowMissingColumns=True)
-    cash, unrealised, realised = (_sum_or_zero(F.col(name)) for name in ("cash", "unreal_pnl", "realised_pnl"))
+        marked = marked.unionByName(expected.select(*by).distinct(), allowMissingColumns=True)
+    cash, unrealised, realised = (money_sum(F.col(name)) for name in ("cash", "unreal_pnl", "realised_pnl"))
     return marked.groupBy(*by).agg(
         cash.alias("cash"),
         unrealised.alias("unreal_pnl"),
         realised.alias("realised_pnl"),
         (cash + unrealised + realised).alias("total_pnl"),
-        _sum_or_zero(F.col("exposure")).alias("gross_exposure"),
+        money_sum(F.col("exposure")).alias("gross_exposure"),
         F.count("shares").alias("num_positions"),
-        _sum_or_zero(F.col("cash") + F.col("mark") * F.col("shares")).alias("net_pnl"),
+        money_sum(F.col("cash") + F.col("mark") * F.col("shares")).alias("net_pnl"),
         *also,
     )
 
@@ -72,12 +75,13 @@ def desk_snapshot(trades: DataFrame, marks: DataFrame, accounting: str = "long_b
 def day_summary(orders: DataFrame, trades: DataFrame, marks: DataFrame) -> DataFrame:
     """The firm's order and trade counts, P&L and cash for each day with an order or a trade."""
     ordered = orders.groupBy("trade_date").agg(F.count("*").alias("n_orders"))
-    measures = ("n_orders", "n_trades", "realised_pnl", "unreal_pnl", "cash")
+    counts = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_orders", "n_trades"))
+    amounts = (money_sum(F.col(name)).alias(name) for name in ("realised_pnl", "unreal_pnl", "cash"))
     return (
         mark_positions(book_with_cash(trades), marks)
         .unionByName(ordered, allowMissingColumns=True)
         .groupBy("trade_date")
-        .agg(*(_sum_or_zero(F.col(name)).alias(name) for name in measures))
+        .agg(*counts, *amounts)
     )
 
 
@@ -105,7 +109,3 @@ def intraday_pnl(trades: DataFrame, quotes: DataFrame, every_minutes: int = 30)
     schedule = trades.select(*DESK_DAY).distinct().withColumn("bar", F.explode(F.sequence(F.lit(1), F.lit(last_bar))))
     valued = value_books(mark_positions(held, marks, [*SYMBOL_DAY, "bar"]), [*DESK_DAY, "bar"], schedule)
     return valued.withColumn("as_of", session_time(F.col("bar") * every_minutes)).drop("bar")
-
-
-def _sum_or_zero(value: Column) -> Column:
-    return F.coalesce(F.sum(value), F.lit(0))

@@ -14,6 +14,13 @@ from tradebook.sources.reports import report_rows
 from tradebook.sources.schemas import PNL_LINE
 
 
+def read_day_orders(
+    spark: SparkSession, data_dir: str, start: Day | None = None, end: Day | None = None, out: str | None = None
+) -> DataFrame:
+    """The archived orders as one typed table. Broken lines and misnamed folders are reported under ``out``."""
+    return _read_and_report(spark, data_dir, "orders", start, end, out)
+
+
 def read_day_trades(
     spark: SparkSession, data_dir: str, start: Day | None = None, end: Day | None = None, out: str | None = None
 ) -> DataFrame:
@@ -68,6 +75,11 @@ def replay_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.replay_day_folders(Inputs(spark, data_dir).day_files)
 
 
+def audit_day_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the figures of an archived P&L file that do not follow from its folder's trades and positions."""
+    return audits.audit_day_pnl(Inputs(spark, data_dir).day_files)
+
+
 def _read_and_report(
     spark: SparkSession, data_dir: str, dataset: str, start: Day | None, end: Day | None, out: str | None
 ) -> DataFrame:

@@ -48,6 +48,11 @@ def booking_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.booking_order_impact(Inputs(spark, data_dir).trades)
 
 
+def accounting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the default ledger overstates each desk's realised P&L against conventional average cost."""
+    return positions.accounting_gap(Inputs(spark, data_dir).trades)
+
+
 def short_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch in which a desk was short a symbol, where the default ledger's P&L needs a second look."""
     return positions.short_spells(Inputs(spark, data_dir).trades)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tradebook.functions.trading import COMMISSION_PER_SHARE, MINIMUM_COMMISSION
 from tradebook.operators import fills, valuation
+from tradebook.operators.audits import compare_datasets
 from tradebook.operators.calendar import Day, on_days, parse_day, trading_days, within_days
 from tradebook.operators.ledger import BOOKING_ORDER, POSITION, TIME_ORDER, book_positions
 from tradebook.operators.marks import SYMBOL_DAY, closing_marks, opening_marks
@@ -22,9 +23,10 @@ from tradebook.sources.inputs import Inputs
 _FIRST_RUN, _SECOND_RUN = 1, 2
 
 
-def run_days(orders: DataFrame, quotes: DataFrame) -> dict[str, DataFrame]:
-    """The four datasets of a trading day, for every day in ``orders``, filled and valued at the open."""
-    marks = Lookup(opening_marks(quotes), SYMBOL_DAY, reused=True)
+def run_days(orders: DataFrame, quotes: DataFrame, days: list[date]) -> dict[str, DataFrame]:
+    """The four datasets of a trading day, for each of ``days``, filled and valued at the open."""
+    orders = on_days(orders, days)
+    marks = Lookup(opening_marks(on_days(quotes, days)), SYMBOL_DAY, reused=True)
     trades = fills.fill_orders(orders, marks)
     positions = materialize(book_with_cash(trades, OrderedGroups.of(orders, POSITION, BOOKING_ORDER)))
     pnl = value_books(mark_positions(positions, marks.table), expected=orders)
@@ -50,7 +52,7 @@ def end_of_day(
     if not overwrite:
         store.require_unpublished(days)
     if days:
-        store.publish(days, run_days(on_days(inputs.orders, days), on_days(inputs.quotes, days)), run_tag, overwrite)
+        store.publish(days, run_days(inputs.orders, inputs.quotes, days), run_tag, overwrite)
     return on_days(store.read("pnl", min(days, default=None), max(days, default=None)), days)
 
 
@@ -93,6 +95,17 @@ def resume_backfill(
     return counts.select("trade_date", completed_by.alias("completed_by"), *(f"n_{name}" for name in DATASETS))
 
 
+def verify_rerun(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Run the days again and say, per day and dataset, whether that gives exactly the rows stored under ``out``.
+
+    Days that are not yet there are published first. Rows are compared by digest, in any order.
+    """
+    inputs, store = Inputs(spark, data_dir), DayStore(spark, output_folder(spark, out, "days"))
+    backfill(spark, data_dir, store.root)
+    rerun = run_days(inputs.orders, inputs.quotes, store.days())
+    return compare_datasets({name: store.read(name) for name in DATASETS}, rerun)
+
+
 def publish_days(
     spark: SparkSession, data_dir: str, out: str | None = None, run_tag: int | None = 42, overwrite: bool = False
 ) -> DataFrame:
@@ -112,7 +125,9 @@ def publish_days(
     return store.manifests().select("trade_date", *counts, "run_tag")
 
 
-def rebook_days(store: DayStore, trades: DataFrame, days: list[date], run_tag: int | None = None, overwrite: bool = False) -> None:
+def rebook_days(
+    store: DayStore, trades: DataFrame, days: list[date], run_tag: int | None = None, overwrite: bool = False
+) -> None:
     """Publish the trades and positions of ``days``, reading no other day's trades."""
     chosen = on_days(trades, days)
     store.publish(days, {"trades": chosen.distinct(), "positions": book_positions(chosen)}, run_tag, overwrite)
@@ -162,8 +177,10 @@ def end_of_day_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the days on moving prices: fill at the current mid, book in time order and value at the close."""
     inputs = Inputs(spark, data_dir)
     orders, quotes = inputs.orders, inputs.quotes
+    trades = fills.fill_at_current_mid(orders, quotes).drop("trade_id", "order_id")
     in_time_order = OrderedGroups.of(orders.withColumnRenamed("ts_created", "ts_exec"), POSITION, TIME_ORDER)
-    positions = book_with_cash(fills.fill_at_current_mid(orders, quotes), in_time_order)
+    # Booking hot positions reads the trades twice, which should not price the orders twice.
+    positions = book_with_cash(materialize(trades) if in_time_order.is_split else trades, in_time_order)
     n_trades = F.coalesce(F.sum("n_trades"), F.lit(0)).alias("n_trades")
     return value_books(mark_positions(positions, closing_marks(quotes)), expected=orders, also=[n_trades]).select(
         "trade_date", "desk_id", "n_trades", "cash", "unreal_pnl", "realised_pnl", "gross_exposure", "net_pnl"

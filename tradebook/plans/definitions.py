@@ -8,8 +8,15 @@ stands for the text of ``name.sql``.
 import re
 from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+
+
+def defined_names() -> set[str]:
+    """The jobs, and the parts of jobs, that have a definition."""
+    return set(_FILES)
+
 
 def sql_definition(name: str) -> str:
     """The statement in ``<name>.sql``, with the statements it uses filled in."""
-    (path,) = Path(__file__).parent.glob(f"*/{name}.sql")
-    return re.sub(r"\{\{(\w+)\}\}", lambda used: "\n" + sql_definition(used[1]), path.read_text(encoding="utf-8"))
+    statement = _FILES[name].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda used: "\n" + sql_definition(used[1]), statement)

@@ -12,6 +12,11 @@ from tradebook.sources.inputs import Inputs
 from tradebook.sources.reports import report_figures, report_rows
 
 
+def opening_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price at which the daily run fills and values each symbol: its first usable mid of the day."""
+    return marks.opening_marks(Inputs(spark, data_dir).quotes).select("trade_date", "symbol", "mark")
+
+
 def daily_marks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store each symbol's open, close and overnight return by day."""
     table = marks.daily_marks(Inputs(spark, data_dir).quotes)

@@ -36,7 +36,9 @@ def ingest_order_feed(spark: SparkSession, data_dir: str, out: str | None = None
     parsed = materialize(parse_order_feed(Inputs(spark, data_dir).table("order_feed")))
     accepted, rejected = accepted_orders(parsed), rejected_lines(parsed)
     run_together(
-        spark, partial(PARQUET.write, accepted, f"{folder}/orders"), partial(report_rows, rejected, folder, "quarantine")
+        spark, partial(PARQUET.write, accepted, f"{folder}/orders"), partial(
+            report_rows, rejected, folder, "quarantine"
+        )
     )
     fields = (F.when(F.col("status") == "OK", F.col(name)).alias(name) for name in ORDERS.names if name != "seq")
     return parsed.select("seq", "status", *fields)

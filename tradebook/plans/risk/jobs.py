@@ -26,6 +26,12 @@ def desk_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.desk_drawdown(inputs.trades, closing_marks(inputs.quotes))
 
 
+def scenario_pnl(spark: SparkSession, data_dir: str, annual_vol: float = DEFAULT_VOLATILITY) -> DataFrame:
+    """Each desk's result under every supplied scenario: the whole distribution behind its value at risk."""
+    inputs = Inputs(spark, data_dir)
+    return risk.scenario_pnl(inputs.trades, closing_marks(inputs.quotes), inputs.table("stress_shocks"), annual_vol)
+
+
 def stress_pnl(spark: SparkSession, data_dir: str, annual_vol: float = DEFAULT_VOLATILITY) -> DataFrame:
     """Each desk's worst case and value at risk over all supplied scenarios."""
     inputs = Inputs(spark, data_dir)

@@ -8,13 +8,20 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Incremental and streaming jobs build and compile the same plans for every load.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for running the jobs. They work in any other session too, whatever its time zone."""
-    builder = SparkSession.builder.appName("tradebook").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """A session tuned for the jobs. They work in any other session too, whatever its time zone."""
+    builder = SparkSession.builder.appName("tradebook").config(map={**_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -74,7 +74,8 @@ def parse_lines(files: DataFrame, dataset: str) -> DataFrame:
         cells = evaluate_once(lines.where(F.col("position") > 0), cells=F.split(line, ","))
         parsed = evaluate_once(cells, **{each.name: parse_text(_cell(each.name), each.dataType) for each in schema})
         parsed = parsed.withColumn("is_whole", F.array_size("cells").eqNullSafe(F.array_size("header")))
-    return parsed.select(*FOLDER, (F.col("position") + 1).cast("long").alias("line_no"), line, "is_whole", *schema.names)
+    line_no = (F.col("position") + 1).cast("long").alias("line_no")
+    return parsed.select(*FOLDER, line_no, line, "is_whole", *schema.names)
 
 
 def read_dataset(files: DataFrame | str, dataset: str, start: Day | None = None, end: Day | None = None) -> DataFrame:
@@ -97,7 +98,8 @@ def read_dataset(files: DataFrame | str, dataset: str, start: Day | None = None,
 def unread_parts(files: DataFrame, dataset: str, start: Day | None = None, end: Day | None = None) -> DataFrame:
     """What :func:`read_dataset` leaves out, as a ``problem``: each BROKEN_LINE and each folder with a BAD_NAME."""
     is_dated = real_date("folder_name").isNotNull()
-    broken = parse_lines(within_days(files, start, end, "folder_name").where(is_dated), dataset).where(~F.col("is_whole"))
+    in_range = within_days(files, start, end, "folder_name").where(is_dated)
+    broken = parse_lines(in_range, dataset).where(~F.col("is_whole"))
     misnamed = files.where(~is_dated).select(*FOLDER, F.lit("BAD_NAME").alias("problem")).distinct()
     return broken.select(*FOLDER, F.lit("BROKEN_LINE").alias("problem"), "line_no", "line_text").unionByName(
         misnamed, allowMissingColumns=True

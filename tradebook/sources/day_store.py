@@ -25,7 +25,7 @@ from tradebook.operators.calendar import Day, day_range, on_days, parse_day
 from tradebook.session import run_together
 from tradebook.sources import schemas
 from tradebook.sources.folder import Folder
-from tradebook.sources.formats import CSV, JSON_LINES, empty_table
+from tradebook.sources.formats import CSV, JSON_LINES, PLAIN_TEXT, empty_table
 
 DATASETS = {
     "orders": (JSON_LINES, schemas.ORDERS),
@@ -33,6 +33,7 @@ DATASETS = {
     "positions": (CSV, schemas.POSITIONS),
     "pnl": (CSV, schemas.PNL),
 }
+_TEXT_LINES = schemas.record(value=schemas.TEXT, trade_date=schemas.DATE)
 
 
 def count_rows_by_day(datasets: Mapping[str, DataFrame]) -> DataFrame:
@@ -64,7 +65,9 @@ class DayStore:
     def read(self, dataset: str, start: Day | None = None, end: Day | None = None) -> DataFrame:
         """One dataset of the days from ``start`` to ``end`` as a typed table."""
         file_format, schema = DATASETS[dataset]
-        return file_format.read_folders(self.spark, f"{self.root}/{dataset}", self._folders(dataset, start, end), schema)
+        return file_format.read_folders(
+            self.spark, f"{self.root}/{dataset}", self._folders(dataset, start, end), schema
+        )
 
     def require_unpublished(self, days: Iterable[date]) -> None:
         """Raise ``FileExistsError`` if any of ``days`` is already published."""
@@ -73,7 +76,9 @@ class DayStore:
             raise FileExistsError(f"{self.root} already holds {', '.join(map(str, taken))}; pass overwrite to replace")
 
     def publish(
-        self, days: Iterable[Day], datasets: Mapping[str, DataFrame], run_tag: int | None = None, overwrite: bool = False
+        self, days: Iterable[Day], datasets: Mapping[
+            str, DataFrame
+        ], run_tag: int | None = None, overwrite: bool = False
     ) -> None:
         """Publish the rows of ``datasets`` that fall on ``days``. A dataset that is not given is empty.
 
@@ -83,7 +88,7 @@ class DayStore:
         if not overwrite:
             self.require_unpublished(days)
         if days:
-            self._write_manifests(days, self.write_edition(days, datasets), datasets, run_tag)
+            self._write_manifests(days, self.write_edition(days, datasets), run_tag)
 
     def write_edition(self, days: Iterable[date], datasets: Mapping[str, DataFrame]) -> str:
         """Write data files only and return their edition. No reader sees them until a manifest names it."""
@@ -99,21 +104,14 @@ class DayStore:
 
     def obsolete_folders(self) -> list[str]:
         """The day folders that no current manifest names: replaced days and unfinished runs."""
-        obsolete = []
-        for dataset in DATASETS:
-            current = set(self._folders(dataset))
-            for edition in Folder(self.spark, f"{self.root}/{dataset}").partition_values():
-                folder = Folder(self.spark, self._edition_folder(dataset, edition))
-                obsolete += [path for name in folder.names() if (path := f"{folder.path}/{name}") not in current]
-        return obsolete
-
-    def _write_manifests(self, days: list[date], edition: str, written: Iterable[str], run_tag: int | None) -> None:
+        current = {folder for dataset in DATASETS for folder in self._folders(dataset)}
+        editions = [path for dataset in DATASETS for path in Folder(self.spark, f"{self.root}/{dataset}").paths()]
+        return [day for edition in editions for day in Folder(self.spark, edition).paths() if day not in current]
+
+    def _write_manifests(self, days: list[date], edition: str, run_tag: int | None) -> None:
         """Count what the files of ``edition`` really hold and make it the current edition of ``days``."""
-        stored = {name: empty_table(self.spark, schema) for name, (_, schema) in DATASETS.items() if name not in written}
-        for name in written:
-            file_format, schema = DATASETS[name]
-            stored[name] = file_format.read(self.spark, self._edition_folder(name, edition), schema)
-        counts = {row["trade_date"]: row.asDict() for row in count_rows_by_day(stored).collect()}
+        stored = count_rows_by_day({name: self._countable_rows(name, edition) for name in DATASETS})
+        counts = {row["trade_date"]: row.asDict() for row in stored.collect()}
         previous = self._latest_manifests()
         for day in days:
             revision = int(previous[day].split(".")[1]) + 1 if day in previous else 1
@@ -127,6 +125,12 @@ class DayStore:
             }
             self._manifests.write_json(f"{day}.{revision:06d}.json", manifest)
 
+    def _countable_rows(self, dataset: str, edition: str) -> DataFrame:
+        """JSON Lines can be counted without being parsed, while a CSV row may span lines."""
+        file_format, schema = (PLAIN_TEXT, _TEXT_LINES) if DATASETS[dataset][0] is JSON_LINES else DATASETS[dataset]
+        folder = Folder(self.spark, self._edition_folder(dataset, edition))
+        return file_format.read_folders(self.spark, folder.path, folder.paths(), schema)
+
     def _latest_manifests(self) -> dict[date, str]:
         return {parse_day(name.split(".")[0]): name for name in self._manifests.names()}
 

@@ -48,7 +48,7 @@ class DayTable:
             return
         version = f"v{uuid.uuid4().hex}"
         folder = Folder(self.spark, f"{self._data}/version={version}")
-        PARQUET.write(rows.to(self.schema), folder.path, compact=True, day_column=self.day_column)
+        PARQUET.write(rows.to(self.schema), folder.path, day_column=self.day_column)
 
         dropped = set(self._versions if days is None else map(str, days))
         versions = {day: kept for day, kept in self._versions.items() if day not in dropped}
@@ -72,21 +72,22 @@ class DayTable:
         """
         if load in self.loads:
             return
-        concerned = changes.select(self.day_column)
+        changes = changes.select(*self.schema.names)
+        changed_keys, concerned = changes.select(*keys).distinct(), changes.select(self.day_column)
         if self.day_column not in keys:
-            concerned = concerned.union(self.read().join(changes, list(keys), "left_semi").select(self.day_column))
+            superseded = self.read().join(changed_keys, list(keys), "left_semi")
+            concerned = concerned.union(superseded.select(self.day_column))
         days = trading_days(concerned, self.day_column)
         stored = self.read(days)
         if combine is None:
-            self.replace(load, stored.join(changes, list(keys), "left_anti").unionByName(changes), days)
+            self.replace(load, stored.join(changed_keys, list(keys), "left_anti").unionByName(changes), days)
         else:
             self.replace(load, combine(stored.unionByName(changes)), days)
 
     def obsolete_folders(self) -> list[str]:
         """The day folders that the table no longer uses, for a retention job to remove."""
-        current = set(self._folders())
-        versions = [Folder(self.spark, f"{self._data}/{name}") for name in Folder(self.spark, self._data).names()]
-        return [path for each in versions for name in each.names() if (path := f"{each.path}/{name}") not in current]
+        current, versions = set(self._folders()), Folder(self.spark, self._data).paths()
+        return [day for version in versions for day in Folder(self.spark, version).paths() if day not in current]
 
     def _folders(self, days: Iterable[date] | None = None) -> list[str]:
         return [

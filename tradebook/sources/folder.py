@@ -26,6 +26,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def paths(self) -> list[str]:
+        """The paths of :meth:`names`."""
+        return [f"{self.path}/{name}" for name in self.names()]
+
     def partition_values(self) -> list[str]:
         """The values in the names of the ``column=value`` folders that a partitioned write made here."""
         return [name.partition("=")[2] for name in self.names() if "=" in name]

@@ -50,6 +50,7 @@ class Format:
 
 
 PARQUET = Format("parquet")
+PLAIN_TEXT = Format("text")
 
 # Orders and trades: compact UTF-8 lines with explicit nulls and ISO wall times.
 JSON_LINES = Format("json", {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})

@@ -15,14 +15,16 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (F.try_variant_get("sealed", "$[1]", "string") == seal)
-    document = F.when(is_object, F.try_variant_get("sealed", "$[0]", "variant"))
+    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    is_alone = F.try_variant_get("sealed", "$[1]", "string") == seal
+    document = F.when(is_object & is_alone, F.try_variant_get("sealed", "$[0]", "variant"))
     return evaluate_once(evaluate_once(rows, sealed=sealed), document=document).drop("sealed")
 
 
 def with_fields(rows: DataFrame, schema: StructType) -> DataFrame:
     """Add the fields of ``schema`` from ``document``; null where absent or unreadable."""
-    return evaluate_once(rows, **{each.name: json_field(F.col("document"), each.name, each.dataType) for each in schema})
+    fields = {each.name: json_field(F.col("document"), each.name, each.dataType) for each in schema}
+    return evaluate_once(rows, **fields)
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

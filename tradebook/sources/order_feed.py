@@ -10,10 +10,11 @@ from tradebook.sources.schemas import DATE, INPUT_TABLES, ORDER_LINE, ORDERS, TE
 REJECTED_LINES = record(INPUT_TABLES["order_feed"], status=TEXT, trade_date=DATE)
 
 
-def parse_order_feed(feed: DataFrame) -> DataFrame:
+def parse_order_feed(feed: DataFrame, require_id: bool = False) -> DataFrame:
     """Every line of a table or stream with its typed fields and a ``status``: OK or its first fault.
 
-    An absent or null field is no fault. No line can fail the job.
+    An absent or null field is no fault, except for the order id with ``require_id``. Only a faulty
+    line keeps its ``raw_line``, and no line can fail the job.
     """
 
     def unreadable(name: str) -> Column:
@@ -24,11 +25,13 @@ def parse_order_feed(feed: DataFrame) -> DataFrame:
         .when(F.col("trade_date").isNull(), "BAD_DATE")
         .when(unreadable("qty") | unreadable("limit_px"), "BAD_NUMBER")
         .when(unreadable("ts_created"), "BAD_TIME")
+        .when(F.col("order_id").isNull() & require_id, "NO_ID")
         .otherwise("OK")
     )
     dated = feed.withColumn("trade_date", real_date("batch_date"))
     parsed = with_fields(with_document(dated, F.col("raw_line")), ORDER_LINE)
-    return parsed.withColumn("status", status).drop("document")
+    raw_line = F.when(F.col("status") != "OK", F.col("raw_line"))
+    return parsed.withColumn("status", status).withColumn("raw_line", raw_line).drop("document")
 
 
 def accepted_orders(parsed: DataFrame) -> DataFrame:

@@ -180,4 +180,6 @@ def _cash_totals(flows: DataFrame, *also_by: str) -> DataFrame:
 
 def _fullest_totals(totals: DataFrame) -> DataFrame:
     """Per desk and day, the total over the most trades, so the stream never undoes a repair."""
-    return totals.groupBy(*DESK_DAY).agg(F.max("n_trades").alias("n_trades"), F.max_by("cash", "n_trades").alias("cash"))
+    return totals.groupBy(*DESK_DAY).agg(
+        F.max("n_trades").alias("n_trades"), F.max_by("cash", "n_trades").alias("cash")
+    )

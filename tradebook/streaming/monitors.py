@@ -17,7 +17,9 @@ from tradebook.sources.schemas import DATE, DOUBLE, LONG, ORDERS, TEXT, TIME, re
 from tradebook.streaming.job import TableJob
 
 LATEST_MARKS = record(symbol=TEXT, trade_date=DATE, ts=TIME, seq=LONG, mid=DOUBLE)
-ORDER_FLOW = record(day=DATE, desk_id=TEXT, minute_start=TIME, n_orders=LONG, n_buys=LONG, n_market=LONG, total_qty=LONG)
+ORDER_FLOW = record(
+    day=DATE, desk_id=TEXT, minute_start=TIME, n_orders=LONG, n_buys=LONG, n_market=LONG, total_qty=LONG
+)
 LATE_TRADES = record(seq=LONG, trade_date=DATE, desk_id=TEXT, trade_id=TEXT, ts_exec=TIME, high_water=TIME)
 DESK_PROGRESS = record(desk_id=TEXT, last_day=DATE, last_seq=LONG, last_time=TIME)
 
@@ -119,15 +121,15 @@ class LiveOrderFeed(TableJob):
         self._quarantine = self.table("quarantine", REJECTED_LINES)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        lacks_id = (F.col("status") == "OK") & F.col("order_id").isNull()
-        return parse_order_feed(feed).withColumn("status", F.when(lacks_id, "NO_ID").otherwise(F.col("status")))
+        return parse_order_feed(feed, require_id=True)
 
     def apply(self, batch: DataFrame, load: str) -> None:
         parsed = materialize(batch)
         accepted = accepted_orders(parsed)
-        # Narrowing the stored ids to the batch's first lets Spark scan them instead of shuffling them.
-        known = self._orders.read().select("order_id").join(accepted, "order_id", "left_semi")
         first_lines = accepted.groupBy("order_id").agg(F.min_by(F.struct(*ORDERS.names), "seq").alias("first"))
+        # The stored ids are narrowed to the batch's, which for a small batch takes a scan and no shuffle.
+        batch_ids = Lookup(accepted.select("order_id").distinct(), ["order_id"])
+        known = batch_ids.attach(self._orders.read().select("order_id"), "left_semi")
         run_together(
             self.spark,
             partial(self._orders.append, load, first_lines.join(known, "order_id", "left_anti").select("first.*")),

@@ -52,7 +52,9 @@ def replay(job: LiveJob, *tables: DataFrame, batches: int = BATCHES) -> DataFram
     again for the same root goes on where an interrupted replay ended.
     """
     feeds = run_together(
-        job.spark, *(partial(Feed, table, f"{job.root}/replay/{number}", batches) for number, table in enumerate(tables))
+        job.spark, *(
+            partial(Feed, table, f"{job.root}/replay/{number}", batches) for number, table in enumerate(tables)
+        )
     )
     writer = job.writer(*(feed.stream() for feed in feeds)).trigger(availableNow=True)
     more = True
