@@ -12,10 +12,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tradebook.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
 from tradebook.sources.schemas import INPUT_TABLES
 
 DAY = date(2025, 1, 2)
 NEXT_DAY = DAY + timedelta(1)
+SPLIT_EVERYTHING = {HOT_KEY_ROWS: 4, BROADCAST_BYTES: 0}
 
 
 def at(clock: str, day: date = DAY) -> datetime:
