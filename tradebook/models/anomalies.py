@@ -72,14 +72,15 @@ def score_unusual_orders(
 
 def _order_traits(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     identity = ("seq", "trade_date", "order_id", "client_id", "symbol")
-    terms = normalize_orders(orders).select(*identity, "side", "order_type", "qty", "limit_px", "ts_created")
-    has_limit = (F.col("order_type") == "LMT") & is_finite("limit_px") & F.col("mid").isNotNull()
+    terms = normalize_orders(orders)
+    has_limit = ((F.col("order_type") == "LMT") & is_finite("limit_px")).eqNullSafe(True)
+    priced = attach_current_mid(terms.where(has_limit), quotes, "ts_created")
     offset = F.least(F.greatest(limit_offset(F.col("mid")), F.lit(-_FARTHEST_LIMIT)), F.lit(_FARTHEST_LIMIT))
-    return attach_current_mid(terms, quotes, "ts_created").select(
+    return priced.unionByName(terms.where(~has_limit), allowMissingColumns=True).select(
         *identity,
         log_size().alias("size"),
         minutes_since_open("ts_created").alias("time"),
-        F.when(has_limit, offset * BASIS_POINTS).alias("limit"),
+        F.when(F.col("mid").isNotNull(), offset * BASIS_POINTS).alias("limit"),
     )
 
 

@@ -95,7 +95,8 @@ def limit_fill_model(orders: DataFrame, trades: DataFrame, quotes: DataFrame) ->
     from the mid at creation and on the order's size.
     """
     terms = ("order_id", "seq", "trade_date", "symbol", "side", "order_type", "qty", "limit_px", "ts_created")
-    priced = attach_current_mid(limit_orders(latest_versions(orders.select(*terms))), quotes, "ts_created")
+    limits = materialize(limit_orders(latest_versions(orders.select(*terms))))
+    priced = attach_current_mid(limits, quotes, "ts_created")
     executed = trades.select("order_id", F.lit(True).alias("filled")).distinct()
     # Near the mid every basis point matters and far from it none does, hence saturating features.
     reach = limit_offset(F.col("mid")) * BASIS_POINTS

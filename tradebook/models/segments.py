@@ -36,11 +36,11 @@ def fit_segment_mixture(accounts: DataFrame, orders: DataFrame, segments: DataFr
     """
     n_days = len(trading_days(orders))
     behaviour = materialize(_account_behaviour(accounts, orders).drop("client_id", "segment"))
-    settings = parameter_rows(segments.select("segment", "mean_orders_per_day", "size_mu", "size_sigma"))
-    components = [_component(weight=1 / len(settings), **each.asDict()) for each in sorted(settings)]
+    equal_weight = 1 / segments.agg(F.count("*")).scalar()
+    components = _as_components(segments.withColumn("weight", equal_weight))
     for _ in range(iterations):
-        components = _refit(behaviour, components, n_days)
-    return accounts.sparkSession.range(1).select(F.inline(constant(components, _COMPONENTS)))
+        components = _refit(behaviour, _as_constant(components), n_days)
+    return components
 
 
 def predict_client_segments(accounts: DataFrame, orders: DataFrame, segments: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def predict_client_segments(accounts: DataFrame, orders: DataFrame, segments: Da
         typical(F.when(n_sized > 0, F.col("mean_log_qty")), 0.0).alias("size_mu"),
         F.sqrt(typical(sample_variance, 1.0)).alias("size_sigma"),
     )
-    components = constant([_component(**each.asDict()) for each in sorted(parameter_rows(learnt))], _COMPONENTS)
+    components = _as_constant(_as_components(learnt))
     # The rates were learnt over the whole period, which therefore counts as one day.
     scores = _log_posteriors(components, n_days=1)
     best = F.array_max(F.arrays_zip(scores.alias("score"), components["segment"].alias("segment")))
@@ -117,14 +117,14 @@ def _account_behaviour(accounts: DataFrame, orders: DataFrame) -> DataFrame:
     return accounts.join(order_behaviour(orders), "client_id", "left").fillna(0)
 
 
-def _component(segment: str, weight: float, mean_orders_per_day: float, size_mu: float, size_sigma: float) -> dict:
-    return {
-        "segment": segment,
-        "weight": weight,
-        "mean_orders_per_day": max(mean_orders_per_day, _LOWEST_SETTING),
-        "size_mu": size_mu,
-        "size_sigma": max(size_sigma, _LOWEST_SETTING),
-    }
+def _as_components(settings: DataFrame) -> DataFrame:
+    """Raise rates and deviations to a floor, below which a component could explain nothing or everything."""
+    floored = {name: F.greatest(name, F.lit(_LOWEST_SETTING)) for name in ("mean_orders_per_day", "size_sigma")}
+    return settings.withColumns(floored).select(*_COMPONENTS.elementType.names)
+
+
+def _as_constant(components: DataFrame) -> Column:
+    return constant([each.asDict() for each in sorted(parameter_rows(components))], _COMPONENTS)
 
 
 def _squared_deviations(size_mu: Column) -> Column:
@@ -144,33 +144,34 @@ def _log_posteriors(components: Column, n_days: int) -> Column:
     return F.transform(components, log_posterior)
 
 
-def _refit(behaviour: DataFrame, components: list[dict], n_days: int) -> list[dict]:
+def _refit(behaviour: DataFrame, components: Column, n_days: int) -> DataFrame:
     """One step of expectation-maximisation. Sizes are summed about the old mean, which keeps them precise."""
-    current = constant(components, _COMPONENTS)
-    share, size_mu = F.col("odds") / F.col("all_odds"), F.col("component.size_mu")
-    sums = (
-        behaviour.withColumn("scores", _log_posteriors(current, n_days))
+    memberships = (
+        behaviour.withColumn("scores", _log_posteriors(components, n_days))
         .withColumn("odds", F.expr("transform(scores, score -> exp(score - array_max(scores)))"))
         .withColumn("all_odds", F.expr("aggregate(odds, 0D, (so_far, next) -> so_far + next)"))
-        .select(*behaviour.columns, "all_odds", F.inline(F.arrays_zip(current.alias("component"), "odds")))
-        .groupBy("component.segment")
+        .select(*behaviour.columns, "all_odds", F.inline(F.arrays_zip(components.alias("old"), "odds")))
+        .withColumn("share", F.col("odds") / F.col("all_odds"))
+    )
+    # One row without an account per component keeps it in the result even if there are no accounts.
+    placeholders = behaviour.sparkSession.range(1).select(F.explode(components).alias("old"))
+    old, n_sized = F.col("old"), F.col("n_sized")
+
+    def weighted_ratio(amount: Column, per: Column | int) -> Column:
+        divisor = F.sum(F.col("share") * per)
+        return F.when(divisor >= _LEAST_EVIDENCE, F.sum(F.col("share") * amount) / divisor)
+
+    rate = weighted_ratio(F.col("n_orders"), n_days)
+    moved = weighted_ratio(n_sized * (F.col("mean_log_qty") - old["size_mu"]), n_sized)
+    variance = weighted_ratio(_squared_deviations(old["size_mu"]), n_sized) - moved * moved
+    return _as_components(
+        memberships.unionByName(placeholders, allowMissingColumns=True)
+        .groupBy(old)
         .agg(
-            F.avg(share).alias("weight"),
-            F.sum(share * n_days).alias("client_days"),
-            F.sum(share * F.col("n_orders")).alias("orders"),
-            F.sum(share * F.col("n_sized")).alias("sizes"),
-            F.sum(share * F.col("n_sized") * (F.col("mean_log_qty") - size_mu)).alias("deviations"),
-            F.sum(share * _squared_deviations(size_mu)).alias("squares"),
+            old["segment"].alias("segment"),
+            F.coalesce(F.avg("share"), old["weight"]).alias("weight"),
+            F.coalesce(rate, old["mean_orders_per_day"]).alias("mean_orders_per_day"),
+            (old["size_mu"] + F.zeroifnull(moved)).alias("size_mu"),
+            F.coalesce(F.sqrt(F.abs(variance)), old["size_sigma"]).alias("size_sigma"),
         )
     )
-    refitted = {each["segment"]: dict(each) for each in components}
-    for found in parameter_rows(sums):
-        component = refitted[found.segment]
-        component["weight"] = found.weight
-        if found.client_days >= _LEAST_EVIDENCE:
-            component["mean_orders_per_day"] = found.orders / found.client_days
-        if found.sizes >= _LEAST_EVIDENCE:
-            moved = found.deviations / found.sizes
-            component["size_mu"] += moved
-            component["size_sigma"] = math.sqrt(max(found.squares / found.sizes - moved * moved, 0.0))
-    return [_component(**each) for each in refitted.values()]

@@ -15,6 +15,7 @@ from tradebook.functions.parsing import filled_lines, json_field, real_date
 from tradebook.functions.trading import cash_flow
 from tradebook.operators.ledger import book_positions
 from tradebook.operators.ordered import OrderedGroups, earliest
+from tradebook.operators.skew import skewed_join
 from tradebook.sources.archive import DATA_FILES, FOLDER, MANIFEST_FILE, parse_lines
 from tradebook.sources.json_text import with_document
 from tradebook.sources.schemas import LONG, TEXT
@@ -124,9 +125,10 @@ def diff_runs(files: DataFrame) -> DataFrame:
         *FOLDER, F.explode(F.array("first_run", "run_no")).alias("source_run")
     )
     in_first, text = F.col("source_run") != F.col("run_no"), F.col("file_text")
+    sources = _data_files(files).withColumnRenamed("run_no", "source_run")
     # Most reruns repeat most files exactly, and those are dropped before they are cut into lines.
     changed_files = (
-        compared.join(_data_files(files).withColumnRenamed("run_no", "source_run"), [*_BOOK_DAY, "source_run"])
+        skewed_join(compared, sources, [*_BOOK_DAY, "source_run"])
         .groupBy(*FOLDER, "file_name")
         .agg(F.max(F.when(in_first, text)).alias("first_text"), F.max(F.when(~in_first, text)).alias("rerun_text"))
         .where(~F.col("first_text").eqNullSafe(F.col("rerun_text")))

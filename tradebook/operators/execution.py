@@ -13,12 +13,10 @@ from tradebook.operators.fills import limit_orders
 from tradebook.operators.marks import attach_current_mid, attach_mark, closing_marks
 from tradebook.operators.valuation import DESK_DAY
 
-_TRADE_TERMS = ("seq", *DESK_DAY, "symbol", "side", "qty_exec", "px_exec")
 
-
-def trades_at_mid(trades: DataFrame, quotes: DataFrame, *keep: str) -> DataFrame:
-    """Each distinct trade's terms and ``keep`` columns, with the ``mid`` when it executed, or null."""
-    return attach_current_mid(trades.select(*_TRADE_TERMS, "ts_exec", *keep), quotes, "ts_exec")
+def trades_at_mid(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each distinct trade with the ``mid`` when it executed, or null."""
+    return attach_current_mid(trades, quotes, "ts_exec")
 
 
 def slippage_stats(trades: DataFrame, quotes: DataFrame, by: Sequence[str] = (*DESK_DAY, "side")) -> DataFrame:
@@ -41,7 +39,7 @@ def trade_markouts(trades: DataFrame, quotes: DataFrame, horizons: Sequence[int]
     later = (
         trades.where((F.col("qty_exec") > 0) & (F.col("px_exec") > 0))
         .withColumn("horizon_minutes", F.explode(constant(list(horizons), "array<bigint>")))
-        .select(*_TRADE_TERMS, "horizon_minutes", (F.col("ts_exec") + minutes(F.col("horizon_minutes"))).alias("due"))
+        .withColumn("due", F.col("ts_exec") + minutes(F.col("horizon_minutes")))
     )
     notional = F.sum(F.col("px_exec") * F.col("qty_exec"))
     earned = F.sum(signed_quantity() * (F.col("mid") - F.col("px_exec")))
@@ -64,7 +62,7 @@ def pnl_attribution(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """
     current, close = F.coalesce("mid", "px_exec"), F.coalesce("mark", "px_exec")
     return (
-        attach_mark(trades_at_mid(trades, quotes, "fee"), closing_marks(quotes))
+        attach_mark(trades_at_mid(trades, quotes), closing_marks(quotes))
         .groupBy(*DESK_DAY)
         .agg(
             F.count("*").alias("n_trades"),

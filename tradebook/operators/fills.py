@@ -20,21 +20,6 @@ from tradebook.operators.skew import Lookup
 
 PEG_OFFSET = 0.001
 
-# What the fill rules read of an order.
-FILL_INPUTS = (
-    "seq",
-    "trade_date",
-    "order_id",
-    "desk_id",
-    "symbol",
-    "side",
-    "order_type",
-    "qty",
-    "limit_px",
-    "ts_created",
-    "slippage",
-)
-
 
 def normalize_orders(orders: DataFrame) -> DataFrame:
     """Upper-case side and type. An order that says nothing is a market purchase of no shares."""
@@ -104,8 +89,7 @@ def fill_orders(
 
 def fill_at_current_mid(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     """Fill each order at the mid that held when it was created."""
-    needed = [name for name in FILL_INPUTS if name in orders.columns]
-    return execute(attach_current_mid(orders.select(*needed), quotes, "ts_created"), F.col("mid"))
+    return execute(attach_current_mid(orders, quotes, "ts_created"), F.col("mid"))
 
 
 def unpriced_orders(orders: DataFrame, quotes: DataFrame) -> DataFrame:

@@ -52,8 +52,8 @@ def attach_current_mid(events: DataFrame, quotes: DataFrame, at: str) -> DataFra
     """An as-of join: add the ``mid`` and ``quote_ts`` that held at each event's time ``at``.
 
     That is the latest usable quote of the event's symbol and day at or before it, a correction
-    winning over the quote it corrects. Both are null if there is none. Events need a ``seq``, and
-    repeated events count once.
+    winning over the quote it corrects. Both are null if there is none. Events need a ``seq``;
+    those equal in it and in their time are copies and count once.
 
     Events and quotes are merged into one timeline along which the price is carried forward, so
     the work is a sort and never a comparison of every event with every quote.
@@ -70,4 +70,5 @@ def attach_current_mid(events: DataFrame, quotes: DataFrame, at: str) -> DataFra
     carried = groups.running(
         timeline, quote_ts=latest(F.when(~F.col("is_event"), F.col("moment"))), mid=latest(F.col("quoted"))
     )
-    return carried.where("is_event").distinct().select(*events.columns, "quote_ts", "mid")
+    first_copies = carried.withColumn("is_copy", groups.ties_with_previous).where("is_event AND NOT is_copy")
+    return first_copies.select(*events.columns, "quote_ts", "mid")

@@ -9,8 +9,9 @@ the cuts fall never changes a result. Without a hot group this is a plain window
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -124,6 +125,12 @@ class OrderedGroups:
         """The ordered window over one part."""
         return Window.partitionBy(*self.parts).orderBy(*self.order)
 
+    @property
+    def ties_with_previous(self) -> Column:
+        """Whether a row has the same place in the order as the row before it. A cut never parts the two."""
+        same = (F.lag(name).over(self.window).eqNullSafe(F.col(name)) for name in self.order)
+        return reduce(and_, same, F.row_number().over(self.window) > 1)
+
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """``rows`` with every column of :attr:`parts`."""
         if not self.is_split or self.slice_column in rows.columns:
@@ -163,10 +170,11 @@ class OrderedGroups:
         if not self.is_split:
             return rows.withColumns(own)
 
+        place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         summaries = (
             rows.where(self.is_hot)
             .groupBy(*self.parts)
-            .agg(*(each.summary(F.struct(*self.order)).alias(name) for name, each in columns.items()))
+            .agg(*(each.summary(place).alias(name) for name, each in columns.items()))
         )
         earlier_slices = (
             Window.partitionBy(*self.keys).orderBy(self.slice_column).rowsBetween(Window.unboundedPreceding, -1)

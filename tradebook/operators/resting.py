@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tradebook.functions.trading import limit_is_met
 from tradebook.operators.fills import limit_orders
-from tradebook.operators.marks import SYMBOL_DAY, attach_current_mid, usable_quotes
+from tradebook.operators.marks import SYMBOL_DAY, usable_quotes
 from tradebook.operators.ordered import OrderedGroups
 from tradebook.operators.returns import apply_corrections
+from tradebook.sources.schemas import DOUBLE, LONG, TEXT, TIME, record
 
 _ORDER = ["seq", "order_id", "side", "limit_px"]
-_RESULT = "seq long, order_id string, side string, limit_px double, fill_ts timestamp_ntz, fill_px double"
+_FOUND = record(seq=LONG, order_id=TEXT, side=TEXT, limit_px=DOUBLE, mid=DOUBLE, fill_ts=TIME, fill_px=DOUBLE)
 
 
 def resting_limit_fills(orders: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -26,65 +27,73 @@ def resting_limit_fills(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     ``fill_ts`` and ``fill_px`` are null if none does. Orders do not compete for size.
     """
     # ``order_seq`` lets slices part orders of the same moment while a quote stays with its corrections.
-    limits = limit_orders(orders).select(
+    limits = limit_orders(orders.dropna(subset=["symbol", "ts_created"])).select(
         *_ORDER, *SYMBOL_DAY, F.col("ts_created").alias("ts"), F.col("seq").alias("order_seq")
     )
     prices = usable_quotes(quotes).withColumn("order_seq", F.lit(None).cast("long"))
     groups = OrderedGroups.of(limits.unionByName(prices, allowMissingColumns=True), SYMBOL_DAY, ("ts", "order_seq"))
     prices = apply_corrections(prices, groups, "mid")
 
-    resting = attach_current_mid(limits, quotes, "ts").where(F.col("mid").isNotNull() & ~limit_is_met(F.col("mid")))
-    searches = groups.with_slice(resting).select(*groups.parts, *_ORDER, "ts")
+    searches = groups.with_slice(limits).withColumn("earlier_mid", F.lit(None).cast("double"))
     if groups.is_split:
-        searches = _also_in_later_slice(searches, prices, groups)
-    found = searches.groupBy(*groups.parts).cogroup(prices.groupBy(*groups.parts)).applyInArrow(_search, _RESULT)
-    if not groups.is_split:
-        return found
-    return found.groupBy(*_ORDER).agg(
-        F.min("fill_ts").alias("fill_ts"), F.min_by("fill_px", "fill_ts").alias("fill_px")
-    )
+        searches = _look_beyond_slice(searches, prices, groups)
+    found = searches.groupBy(*groups.parts).cogroup(prices.groupBy(*groups.parts)).applyInArrow(_search, _FOUND)
+    if groups.is_split:
+        found = found.groupBy(*_ORDER).agg(
+            F.max("mid").alias("mid"),
+            F.min("fill_ts").alias("fill_ts"),
+            F.min_by("fill_px", "fill_ts").alias("fill_px"),
+        )
+    return found.where(F.col("mid").isNotNull() & ~limit_is_met(F.col("mid"))).drop("mid")
 
 
-def _also_in_later_slice(searches: DataFrame, prices: DataFrame, groups: OrderedGroups) -> DataFrame:
-    """Repeat each order in the first later slice whose price range meets it, in case its own does not.
+def _look_beyond_slice(searches: DataFrame, prices: DataFrame, groups: OrderedGroups) -> DataFrame:
+    """Tell each order the last mid before its slice, and repeat it in the first later slice that meets it.
 
-    The ranges are one row per slice, so their number is bounded.
+    Both come from one summary row per slice, so their number is bounded.
     """
-    ranges = (
+    summaries = (
         prices.where(groups.is_hot)
         .groupBy(*SYMBOL_DAY, F.col(groups.slice_column).alias("number"))
-        .agg(F.min("mid").alias("low"), F.max("mid").alias("high"))
+        .agg(F.min("mid").alias("low"), F.max("mid").alias("high"), F.max_by("mid", "ts").alias("last"))
         .toPandas()
         .sort_values("number")
     )
     shared = searches.sparkSession.sparkContext.broadcast(
-        {key: rows[["number", "low", "high"]].to_numpy().T for key, rows in ranges.groupby(list(SYMBOL_DAY))}
+        {key: rows[["number", "low", "high", "last"]].to_numpy().T for key, rows in summaries.groupby(list(SYMBOL_DAY))}
     )
 
-    @F.pandas_udf("int")
-    def later_slice(orders: pd.DataFrame) -> pd.Series:
-        targets = np.full(len(orders), np.nan)
+    @F.pandas_udf("earlier_mid double, later_slice double")
+    def surroundings(orders: pd.DataFrame) -> pd.DataFrame:
+        earlier_mid, later_slice = np.full((2, len(orders)), np.nan)
         for key, at in orders.groupby(list(SYMBOL_DAY)).indices.items():
             if key in shared.value:
-                (numbers, lows, highs), own = shared.value[key], orders.iloc[at]
+                (numbers, lows, highs, lasts), own = shared.value[key], orders.iloc[at]
                 starts = np.searchsorted(numbers, own["number"], side="right")
                 found = _first_meeting(lows, highs, starts, own["side"].to_numpy(), own["limit_px"].to_numpy())
-                targets[at] = np.append(numbers, np.nan)[found]
-        return pd.Series(targets, dtype="Int32")
-
-    own_slice = F.col(groups.slice_column)
-    later = later_slice(F.struct(*SYMBOL_DAY, own_slice.alias("number"), "side", "limit_px"))
-    return searches.withColumn(groups.slice_column, F.explode(F.array_compact(F.array(own_slice, later))))
+                later_slice[at] = np.append(numbers, np.nan)[found]
+                earlier_mid[at] = np.append(np.nan, lasts)[np.searchsorted(numbers, own["number"])]
+        return pd.DataFrame({"earlier_mid": earlier_mid, "later_slice": later_slice})
+
+    own_slice, around, visited = F.col(groups.slice_column), F.col("around"), F.col("visited")
+    order = F.struct(*SYMBOL_DAY, own_slice.alias("number"), "side", "limit_px")
+    return (
+        searches.withColumn("around", surroundings(order))
+        .withColumn("visited", F.explode(F.array_compact(F.array(own_slice, around["later_slice"].cast("int")))))
+        .withColumns({"earlier_mid": F.when(visited == own_slice, around["earlier_mid"]), groups.slice_column: visited})
+        .select(*searches.columns)
+    )
 
 
 def _search(orders: pa.Table, prices: pa.Table) -> pa.Table:
-    """Each order with the first of ``prices`` that is later than it and meets it."""
+    """Each order with the ``mid`` at its creation and the first of ``prices`` that is later and meets it."""
     prices = prices.select(["ts", "mid"]).sort_by("ts")
     mids = prices["mid"].to_numpy()
     starts = np.searchsorted(prices["ts"].to_numpy(), orders["ts"].to_numpy(), side="right")
     found = _first_meeting(mids, mids, starts, orders["side"].to_numpy(), orders["limit_px"].to_numpy())
+    at_creation = prices["mid"].take(pa.array(starts - 1, mask=starts == 0)).fill_null(orders["earlier_mid"])
     fills = prices.take(pa.array(found, mask=found == len(mids)))
-    return orders.select(_ORDER).append_column("fill_ts", fills["ts"]).append_column("fill_px", fills["mid"])
+    return pa.table([*orders.select(_ORDER).columns, at_creation, *fills.columns], names=_FOUND.names)
 
 
 def _first_meeting(

@@ -24,6 +24,7 @@ BROADCAST_BYTES = "spark.tradebook.broadcastBytes"
 # the ordinary route.
 MAX_HOT_KEYS = 10_000
 _STORED_BYTES_PER_ROW = 100
+_MEMORY_PER_STORED_BYTE = 8
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether file sizes alone show that one task could take all of ``rows``. Runs no job."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= hot_key_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    return _stored_bytes(rows) <= hot_key_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -69,31 +69,45 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"), sum(hot.values()), limit)
 
 
+def skewed_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table of any size, with a fixed few rows per key, to rows in which one key may dominate.
+
+    The table's rows for the at most ``MAX_HOT_KEYS`` hot keys are broadcast and the rest is joined
+    by shuffle, so no task receives all the rows of a hot key.
+    """
+    hot = None if rows.isStreaming else find_hot_keys(rows, keys)
+    if hot is None:
+        return rows.join(table, list(keys), how)
+    busy = rows.where(hot.matches).join(F.broadcast(table.where(hot.matches)), list(keys), how)
+    return rows.where(~hot.matches).join(table, list(keys), how).unionByName(busy)
+
+
 class Lookup:
     """A table with one row per key, to be joined to rows in which one key may dominate.
 
     A table that may be large is computed once and measured. If it fits, it is broadcast and the
-    rows stay where they are. If not, only its hot keys are broadcast and the rest is joined by
-    shuffle, so no task receives a hot key's rows.
+    rows stay where they are. If not, it is joined by :func:`skewed_join`.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], reused: bool = False):
         """``reused`` computes even a small table once, for callers that join it several times."""
-        small = is_small(table)
+        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(64 << 20)))
+        small = _stored_bytes(table) * _MEMORY_PER_STORED_BYTE <= limit
         self.keys = list(keys)
         self.table = table if small and not reused else materialize(table)
-        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(64 << 20)))
         self._fits = small or _measured_bytes(self.table) <= limit
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table to ``rows``; ``how`` is left, inner, left_semi or left_anti."""
         if self._fits:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = None if rows.isStreaming else find_hot_keys(rows, self.keys)
-        if hot is None:
-            return rows.join(self.table, self.keys, how)
-        busy = rows.where(hot.matches).join(F.broadcast(self.table.where(hot.matches)), self.keys, how)
-        return rows.where(~hot.matches).join(self.table, self.keys, how).unionByName(busy)
+        return skewed_join(rows, self.table, self.keys, how)
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` is computed from, as Spark knows it without reading any of it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(number).computeStats().sizeInBytes()) for number in range(sources.size()))
 
 
 def _measured_bytes(table: DataFrame) -> int:

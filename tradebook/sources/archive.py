@@ -61,11 +61,12 @@ def parse_lines(files: DataFrame, dataset: str) -> DataFrame:
     if dataset not in DATA_FILES:
         raise ValueError(f"dataset must be one of {list(DATA_FILES)}, not {dataset!r}")
     schema, line = _LINE_SCHEMAS[dataset], F.col("line_text")
+    # For a plain explode Spark would add an emptiness filter that splits every file again.
     lines = (
         files.where(F.col("file_name") == DATA_FILES[dataset])
         .withColumn("lines", split_lines(F.col("file_text")))
         .withColumn("header", F.split(F.nullif(F.col("lines")[0], F.lit("")), ","))
-        .select(*FOLDER, "header", F.posexplode("lines").alias("position", "line_text"))
+        .select(*FOLDER, "header", F.posexplode_outer("lines").alias("position", "line_text"))
         .where(line != "")
     )
     if DATA_FILES[dataset].endswith(".jsonl"):
