@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import SPLIT_EVERYTHING, settings, write_tables
-from tradebook.session import build_session
+from tests.support import SPLIT_EVERYTHING, write_tables
+from tradebook.session import build_session, settings
 
 
 def pytest_addoption(parser):

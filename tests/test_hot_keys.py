@@ -8,11 +8,12 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, settings, values
+from tests.support import assert_same_table, values
 from tradebook.operators import skew
 from tradebook.operators.ordered import OrderedGroups, earliest, highest, latest, total
 from tradebook.operators.resting import first_at_or_below
 from tradebook.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS, Lookup, find_hot_keys
+from tradebook.session import settings
 
 N_ROWS = 30_000
 

@@ -41,7 +41,7 @@ def test_compounding_undoes_log_returns(spark):
 def test_peers_are_exact_however_the_matrix_is_tiled(spark, small_data):
     profiles = return_profiles(Inputs(spark, small_data).quotes)
     expected = run_sql(small_data, sql_definition("correlated_symbols"))
-    assert_same_table(correlated_symbols(profiles, symbols_per_tile=3), expected)
+    assert_same_table(correlated_symbols(profiles, symbols_per_band=3), expected)
 
 
 def test_equal_peers_rank_in_byte_order_and_flat_symbols_are_left_out(spark):

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DAY, NEXT_DAY, assert_close, assert_same_table, at, run_sql, table, values
+from tradebook.days import trading_days
 from tradebook.models import anomalies, forecasts, segments, slippage
 from tradebook.models.evaluation import is_test_day
-from tradebook.operators.calendar import trading_days
 from tradebook.plans.clients import jobs as clients
 from tradebook.plans.definitions import sql_definition
 from tradebook.plans.execution.jobs import limit_fill_model

@@ -12,6 +12,7 @@ from tradebook.operators.audits import diff_tables, table_fingerprints
 from tradebook.plans.daily.jobs import backfill, end_of_day, overwrite_late_days, verify_rerun
 from tradebook.plans.orders.jobs import export_orders, validate_orders
 from tradebook.sources.day_store import DayStore
+from tradebook.sources.folder import Folder
 from tradebook.sources.formats import JSON_LINES
 from tradebook.sources.schemas import ORDERS
 
@@ -84,6 +85,9 @@ def test_a_day_is_replaced_whole_or_not_at_all(spark, root):
         store.publish([DAY], {"orders": orders.withColumn("seq", F.lit(9)), "trades": failing}, overwrite=True)
     assert values(store.read("orders"), "seq", by="seq") == [1, 2]
 
+    with pytest.raises(ValueError, match="without its orders"):
+        store.publish([DAY], {"trades": failing}, overwrite=True)
+
     store.publish([DAY], {"orders": orders.limit(0)}, overwrite=True)
     assert values(store.read("orders"), "seq") == [2]
     assert values(store.manifests(), "rows.orders", by="trade_date") == [0, 1]
@@ -99,6 +103,23 @@ def test_files_without_a_manifest_are_not_a_day(spark, data, root):
     assert values(store.read("orders"), "seq", by="seq") == [1, 2, 3]
 
 
+def test_a_backfill_that_fails_keeps_the_steps_it_finished(spark, data, root, monkeypatch):
+    write_json = Folder.write_json
+
+    def fail_on_second_day(folder, name, content):
+        if name.startswith(str(NEXT_DAY)):
+            raise OSError("stopped")
+        write_json(folder, name, content)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "write_json", fail_on_second_day)
+        backfill(spark, data, str(root), days_per_step=1)
+    finished = files(root, DAY)
+    assert backfill(spark, data, str(root)) == [NEXT_DAY]
+    assert files(root, DAY) == finished
+    assert values(DayStore(spark, root).read("orders"), "seq", by="seq") == [1, 2, 3, 4]
+
+
 def test_late_trades_rewrite_their_day_only(spark, data, root):
     expected = [(DAY, True, 2, 1, 100.0), (NEXT_DAY, False, 1, 1, 0.0)]
     assert sorted(map(tuple, overwrite_late_days(spark, data, str(root)).collect())) == expected

@@ -7,11 +7,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradebook.days import day_array, trading_days
 from tradebook.functions.clock import SESSION_MINUTES
 from tradebook.functions.prices import BASIS_POINTS, DEFAULT_VOLATILITY
 from tradebook.functions.trading import limit_offset
 from tradebook.models.evaluation import TEST_DAYS, is_test_day
-from tradebook.operators.calendar import day_array, trading_days
 from tradebook.operators.clients import enrich_clients
 from tradebook.operators.fills import limit_orders
 from tradebook.operators.marks import attach_current_mid

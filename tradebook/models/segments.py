@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tradebook.days import trading_days
 from tradebook.functions.literals import constant
 from tradebook.models.evaluation import parameter_rows
-from tradebook.operators.calendar import trading_days
 from tradebook.operators.clients import order_behaviour
 from tradebook.session import materialize
 from tradebook.sources.schemas import DOUBLE, TEXT, record

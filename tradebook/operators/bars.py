@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradebook.days import day_array, trading_days
 from tradebook.functions.clock import SESSION_MINUTES, minutes_since_open, next_bar, session_time
 from tradebook.functions.prices import is_usable
-from tradebook.operators.calendar import day_array, trading_days
 from tradebook.operators.marks import SYMBOL_DAY
 from tradebook.operators.skew import find_hot_keys
 

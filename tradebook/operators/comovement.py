@@ -9,12 +9,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradebook.days import day_array, trading_days
 from tradebook.functions.clock import SESSION_MINUTES
 from tradebook.operators.bars import span_returns
-from tradebook.operators.calendar import day_array, trading_days
 from tradebook.session import materialize
 
-SYMBOLS_PER_TILE = 2048
+SYMBOLS_PER_BAND = 2048
 
 
 def return_profiles(quotes: DataFrame, bar_minutes: int = 30) -> DataFrame:
@@ -43,33 +43,23 @@ def return_profiles(quotes: DataFrame, bar_minutes: int = 30) -> DataFrame:
     return materialize(profiles)
 
 
-def correlated_symbols(profiles: DataFrame, top: int = 5, symbols_per_tile: int = SYMBOLS_PER_TILE) -> DataFrame:
+def correlated_symbols(profiles: DataFrame, top: int = 5, symbols_per_band: int = SYMBOLS_PER_BAND) -> DataFrame:
     """Each symbol's ``top`` most correlated peers among all symbols, exactly. Ties go by byte order.
 
-    The correlation matrix is multiplied out tile by tile, and only each symbol's best peers leave
-    a tile, so neither the matrix nor a row per pair of symbols ever exists.
+    Half of the symmetric correlation matrix is multiplied out tile by tile, and only each symbol's
+    best peers leave a tile, so neither the matrix nor a row per pair of symbols ever exists.
     """
-    n_tiles = max(1, math.ceil(profiles.count() / symbols_per_tile))
-    own_tile = F.pmod(F.hash("symbol"), F.lit(n_tiles))
-    every_tile = F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1)))
-    symbols = profiles.select(own_tile.alias("tile_row"), every_tile.alias("tile_column"), "symbol", "profile")
-    peers = profiles.select(
-        every_tile.alias("tile_row"),
-        own_tile.alias("tile_column"),
-        F.col("symbol").alias("peer"),
-        F.col("profile").alias("peer_profile"),
-    )
+    n_bands = max(1, math.ceil(profiles.count() / symbols_per_band))
+    own, other = F.pmod(F.hash("symbol"), F.lit(n_bands)), F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1)))
     candidates = (
-        symbols.groupBy("tile_row", "tile_column")
-        .cogroup(peers.groupBy("tile_row", "tile_column"))
-        .applyInArrow(
-            lambda left, right: _best_peers(left, right, top), "symbol string, peer string, correlation double"
-        )
+        profiles.select("symbol", "profile", own.alias("band"), other.alias("other_band"))
+        .withColumns({"tile_row": F.least("band", "other_band"), "tile_column": F.greatest("band", "other_band")})
+        .groupBy("tile_row", "tile_column")
+        .applyInArrow(lambda tile: _peers_in_tile(tile, top), "symbol string, peer string, correlation double")
     )
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer"))
     return (
-        candidates.where(F.col("symbol") != F.col("peer"))
-        .withColumn("peer_rank", rank)
+        candidates.withColumn("peer_rank", rank)
         .where(F.col("peer_rank") <= top)
         .select("symbol", F.col("peer_rank").cast("long"), "peer", "correlation")
     )
@@ -111,22 +101,28 @@ def _dense(entries: Column, length: int) -> Column:
     return F.concat(F.flatten(F.transform(entries, after_gap)), trailing)
 
 
-def _best_peers(symbols: pa.Table, peers: pa.Table, top: int) -> pa.Table:
-    """Each symbol's best peers in one tile: one more than ``top``, as one may be the symbol itself."""
-    peers = peers.sort_by("peer")
-    rows, n_best = np.arange(len(symbols)), min(top + 1, len(peers))
-    best, values = np.zeros((n_best, len(rows)), int), np.zeros((n_best, len(rows)))
-    if best.size:
-        correlations = np.stack(symbols["profile"].to_numpy()) @ np.stack(peers["peer_profile"].to_numpy()).T
-        correlations.clip(-1, 1, out=correlations)
-        for place in range(n_best):
-            best[place] = correlations.argmax(axis=1)
-            values[place] = correlations[rows, best[place]]
-            correlations[rows, best[place]] = -np.inf
+def _peers_in_tile(tile: pa.Table, top: int) -> pa.Table:
+    """Each symbol's best peers in the tile's other band, or in its own band for a tile on the diagonal."""
+    tile = tile.sort_by("symbol")
+    symbols, profiles = tile["symbol"], np.stack(tile["profile"].to_numpy())
+    in_rows, in_columns = (tile["band"].to_numpy() == tile[side].to_numpy() for side in ("tile_row", "tile_column"))
+    rows, columns = symbols.filter(in_rows), symbols.filter(in_columns)
+    correlations = (profiles[in_rows] @ profiles[in_columns].T).clip(-1, 1)
+    if tile["tile_row"][0] == tile["tile_column"][0]:
+        np.fill_diagonal(correlations, -np.inf)
+        return _best_peers(rows, columns, correlations, min(top, len(columns) - 1))
+    mirrored = _best_peers(columns, rows, correlations.T.copy(), min(top, len(rows)))
+    return pa.concat_tables([mirrored, _best_peers(rows, columns, correlations, min(top, len(columns)))])
+
+
+def _best_peers(symbols: pa.ChunkedArray, peers: pa.ChunkedArray, correlations: np.ndarray, count: int) -> pa.Table:
+    """Take the ``count`` highest entries out of each row of ``correlations``, the leftmost on ties."""
+    rows = np.arange(len(symbols))
+    best, values = np.zeros((count, len(rows)), int), np.zeros((count, len(rows)))
+    for place in range(count):
+        best[place] = correlations.argmax(axis=1)
+        values[place] = correlations[rows, best[place]]
+        correlations[rows, best[place]] = -np.inf
     return pa.table(
-        {
-            "symbol": symbols["symbol"].take(np.tile(rows, n_best)),
-            "peer": peers["peer"].take(best.ravel()),
-            "correlation": values.ravel(),
-        }
+        {"symbol": symbols.take(np.tile(rows, count)), "peer": peers.take(best.ravel()), "correlation": values.ravel()}
     )

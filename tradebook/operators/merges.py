@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradebook.days import trading_days
 from tradebook.functions.parsing import real_date
-from tradebook.operators.calendar import trading_days
 from tradebook.operators.ledger import Totals, book_positions
 from tradebook.operators.orders import latest_versions
 from tradebook.session import materialize

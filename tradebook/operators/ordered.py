@@ -29,7 +29,11 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Running:
-    """A value accumulated along a group. Make one with ``total``, ``highest``, ``latest`` or ``earliest``."""
+    """A value accumulated along a group. Make one with ``total``, ``highest``, ``latest`` or ``earliest``.
+
+    ``accumulate`` is the window aggregate, and ``combine`` merges what earlier slices carry over with
+    a slice's own result. ``pick`` replaces ``accumulate`` in a summary if that depends on row order.
+    """
 
     value: Column
     accumulate: Callable[[Column], Column]
@@ -70,6 +74,10 @@ class OrderedGroups:
     """Rows grouped by ``keys`` and ordered by ``order``, with hot groups cut into slices.
 
     Build it with :meth:`of`. The plain constructor is for groups whose size is known to be bounded.
+
+    ``may_be_long`` says that a group may be too long for one array even if it is not hot. ``is_hot``
+    is true for the rows of hot groups, and ``cut_levels`` is the search tree of the cuts.
+    ``has_heavy_ties`` says that a slice's worth of rows share one place in the order.
     """
 
     keys: Sequence[str]

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradebook.days import day_array, trading_days
 from tradebook.functions.trading import signed_quantity
-from tradebook.operators.calendar import day_array, trading_days
 from tradebook.operators.ledger import BOOKING_ORDER, POSITION, TIME_ORDER, book_periods, book_positions
 from tradebook.operators.ordered import OrderedGroups, latest, total
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradebook.days import day_array, trading_days
 from tradebook.functions.prices import DEFAULT_VOLATILITY, scale_return
 from tradebook.functions.trading import signed_quantity
-from tradebook.operators.calendar import day_array, trading_days
 from tradebook.operators.marks import SYMBOL_DAY, attach_mark
 from tradebook.operators.positions import net_shares
 from tradebook.operators.valuation import DESK_DAY

@@ -43,7 +43,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether file sizes alone show that one task could take all of ``rows``. Runs no job."""
-    return _stored_bytes(rows) <= hot_key_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    return stored_bytes(rows) <= hot_key_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -92,7 +92,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], reused: bool = False):
         """``reused`` computes even a small table once, for callers that join it several times."""
         limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(64 << 20)))
-        small = _stored_bytes(table) * _MEMORY_PER_STORED_BYTE <= limit
+        small = stored_bytes(table) * _MEMORY_PER_STORED_BYTE <= limit
         self.keys = list(keys)
         self.table = table if small and not reused else materialize(table)
         self._fits = small or _measured_bytes(self.table) <= limit
@@ -104,7 +104,7 @@ class Lookup:
         return skewed_join(rows, self.table, self.keys, how)
 
 
-def _stored_bytes(rows: DataFrame) -> int:
+def stored_bytes(rows: DataFrame) -> int:
     """The size of everything that ``rows`` is computed from, as Spark knows it without reading any of it."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(number).computeStats().sizeInBytes()) for number in range(sources.size()))

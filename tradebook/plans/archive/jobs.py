@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradebook.days import Day
 from tradebook.operators import audits
-from tradebook.operators.calendar import Day
 from tradebook.operators.merges import PNL_HISTORY, merge_runs
 from tradebook.session import output_folder
 from tradebook.sources.archive import read_dataset, unread_parts

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradebook.days import Day
 from tradebook.models import anomalies, forecasts, segments
 from tradebook.models.evaluation import error_figures
 from tradebook.operators import clients, reconciliation, sketches
-from tradebook.operators.calendar import Day
 from tradebook.session import output_folder
 from tradebook.sources.formats import PARQUET
 from tradebook.sources.inputs import Inputs

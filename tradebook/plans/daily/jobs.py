@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradebook.days import Day, on_days, parse_day, trading_days, within_days
 from tradebook.functions.trading import COMMISSION_PER_SHARE, MINIMUM_COMMISSION
 from tradebook.operators import fills, valuation
 from tradebook.operators.audits import compare_datasets
-from tradebook.operators.calendar import Day, on_days, parse_day, trading_days, within_days
 from tradebook.operators.ledger import BOOKING_ORDER, POSITION, TIME_ORDER, book_positions
 from tradebook.operators.marks import SYMBOL_DAY, closing_marks, opening_marks
 from tradebook.operators.ordered import OrderedGroups
@@ -63,15 +63,18 @@ def backfill(
     start: Day | None = None,
     end: Day | None = None,
     run_tag: int | None = None,
+    days_per_step: int = 10,
 ) -> list[date]:
     """Run the days from ``start`` to ``end`` that have no manifest under ``out``, and return them.
 
-    The stored files are the only record of progress, so calling this again resumes a stopped run.
+    Days are published ``days_per_step`` at a time, so a stop costs at most one step. The stored files
+    are the only record of progress, and calling this again resumes a stopped run.
     """
     finished = set(DayStore(spark, out).days())
     wanted = trading_days(within_days(Inputs(spark, data_dir).orders, start, end))
     pending = [day for day in wanted if day not in finished]
-    end_of_day(spark, data_dir, pending, out, run_tag)
+    for first in range(0, len(pending), days_per_step):
+        end_of_day(spark, data_dir, pending[first : first + days_per_step], out, run_tag)
     return pending
 
 

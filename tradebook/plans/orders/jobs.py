@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradebook.days import Day
 from tradebook.functions.prices import DEFAULT_PRICE
 from tradebook.operators import fills, sketches
 from tradebook.operators import orders as order_log
-from tradebook.operators.calendar import Day
 from tradebook.operators.marks import attach_current_mid, attach_mark, opening_marks
 from tradebook.operators.merges import CURRENT_ORDERS, merge_orders
 from tradebook.session import materialize, output_folder, run_together

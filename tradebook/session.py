@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,28 @@ _SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for the jobs. They work in any other session too, whatever its time zone."""
-    builder = SparkSession.builder.appName("tradebook").config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tradebook").config(map={**_SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 

@@ -7,8 +7,8 @@ The archive is a table with one row per file; :func:`scan_day_folders` makes one
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradebook.days import Day, within_days
 from tradebook.functions.parsing import parse_text, real_date, split_lines
-from tradebook.operators.calendar import Day, within_days
 from tradebook.sources import schemas
 from tradebook.sources.json_text import evaluate_once, with_document, with_fields
 

@@ -13,7 +13,7 @@ leaves it as it was, and none of a replaced day's old rows remain in it. Nothing
 """
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date, datetime, timezone
 from functools import partial, reduce
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradebook import __version__
-from tradebook.operators.calendar import Day, day_range, on_days, parse_day
+from tradebook.days import Day, day_range, on_days, parse_day
 from tradebook.session import run_together
 from tradebook.sources import schemas
 from tradebook.sources.folder import Folder
@@ -82,10 +82,13 @@ class DayStore:
     ) -> None:
         """Publish the rows of ``datasets`` that fall on ``days``. A dataset that is not given is empty.
 
-        Unless ``overwrite`` is set, a day that is already published fails the call before it writes.
+        A day that is already published fails the call before it writes, unless ``overwrite`` is set
+        and every dataset that the day holds is given.
         """
         days = sorted({parse_day(day) for day in days})
-        if not overwrite:
+        if overwrite:
+            self._require_whole_replacement(days, datasets)
+        else:
             self.require_unpublished(days)
         if days:
             self._write_manifests(days, self.write_edition(days, datasets), run_tag)
@@ -108,6 +111,12 @@ class DayStore:
         editions = [path for dataset in DATASETS for path in Folder(self.spark, f"{self.root}/{dataset}").paths()]
         return [day for edition in editions for day in Folder(self.spark, edition).paths() if day not in current]
 
+    def _require_whole_replacement(self, days: list[date], given: Collection[str]) -> None:
+        for day, name in self._latest_manifests().items():
+            held = self._manifests.read_json(name)["rows"] if day in days else {}
+            if dropped := [dataset for dataset, n_rows in held.items() if n_rows and dataset not in given]:
+                raise ValueError(f"replacing {day} would leave it without its {' and '.join(dropped)}")
+
     def _write_manifests(self, days: list[date], edition: str, run_tag: int | None) -> None:
         """Count what the files of ``edition`` really hold and make it the current edition of ``days``."""
         stored = count_rows_by_day({name: self._countable_rows(name, edition) for name in DATASETS})

@@ -18,7 +18,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tradebook.operators.calendar import trading_days
+from tradebook.days import trading_days
 from tradebook.sources.folder import Folder
 from tradebook.sources.formats import PARQUET
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradebook.operators.calendar import Day, within_days
+from tradebook.days import Day, within_days
 
 
 @dataclass(frozen=True)

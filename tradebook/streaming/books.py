@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradebook.days import trading_days
 from tradebook.functions.trading import cash_flow
-from tradebook.operators.calendar import trading_days
 from tradebook.operators.fills import fill_orders
 from tradebook.operators.ledger import BOOKING_ORDER, POSITION, book_positions
 from tradebook.operators.marks import SYMBOL_DAY, usable_quotes

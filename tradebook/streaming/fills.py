@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tradebook.operators.calendar import trading_days
+from tradebook.days import trading_days
 from tradebook.operators.fills import fill_at_current_mid, fill_orders
 from tradebook.operators.marks import SYMBOL_DAY, usable_quotes
 from tradebook.operators.skew import Lookup

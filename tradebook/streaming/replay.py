@@ -5,12 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradebook.session import run_together
+from tradebook.operators.skew import stored_bytes
+from tradebook.session import run_together, settings
 from tradebook.sources.folder import Folder
 from tradebook.streaming.job import LiveJob
 
 BATCHES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_LEAST_PARTITION_BYTES = 1 << 20
+
 
 class Feed:
     """A stored table offered as a file stream, in ``batches`` consecutive ranges of ``seq``."""
@@ -51,14 +55,16 @@ def replay(job: LiveJob, *tables: DataFrame, batches: int = BATCHES) -> DataFram
     The query stops after every batch and resumes from its checkpoint for the next. Calling this
     again for the same root goes on where an interrupted replay ended.
     """
-    feeds = run_together(
-        job.spark, *(
-            partial(Feed, table, f"{job.root}/replay/{number}", batches) for number, table in enumerate(tables)
-        )
-    )
+    staging = (partial(Feed, table, f"{job.root}/replay/{number}", batches) for number, table in enumerate(tables))
+    feeds = run_together(job.spark, *staging)
     writer = job.writer(*(feed.stream() for feed in feeds)).trigger(availableNow=True)
+    # Spark cannot coalesce streaming state, so a short history gets no more partitions than it can fill.
+    enough = 1 + sum(map(stored_bytes, tables)) // _LEAST_PARTITION_BYTES
+    partitions = {_PARTITIONS: min(enough, int(job.spark.conf.get(_PARTITIONS)))}
     more = True
     while more:
         more = any([feed.deliver() for feed in feeds])
-        writer.start().awaitTermination()
+        with settings(job.spark, partitions):
+            query = writer.start()
+        query.awaitTermination()
     return job.result()
