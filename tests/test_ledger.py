@@ -2,6 +2,7 @@ import math
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +126,11 @@ def test_money_sums_lose_nothing_and_survive_huge_amounts(spark):
         money_sum(F.col("amount")).alias("sum")
     )
     assert values(sums, "sum", by="book") == [0.25, 1e300, 0.0, 1.8e26]
+
+
+def test_money_sums_do_not_depend_on_row_order(spark):
+    rng = random.Random(5)
+    amounts = [rng.gauss(0, 10 ** rng.randint(-3, 9)) for _ in range(5000)]
+    rows = spark.createDataFrame(pa.table({"amount": amounts}))
+    sums = {rows.repartition(tasks, "amount").agg(money_sum(F.col("amount"))).first()[0] for tasks in (1, 3, 7)}
+    assert sums == {math.fsum(amounts)}

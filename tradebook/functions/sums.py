@@ -3,15 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_UNITS = (1.0, 2.0**-26, 2.0**-52)
+
 
 def money_sum(amount: Column) -> Column:
-    """The sum of amounts, added as exact decimals; 0 if there are none.
+    """The sum of amounts; 0 if there are none.
 
-    Amounts that are not finite, or too large for a decimal, are added as doubles instead.
+    Each amount is split into whole multiples of three ever finer units. Doubles add such multiples
+    without rounding, for up to a hundred million amounts and totals up to 9e15.
     """
-    exact = amount.try_cast("decimal(38,12)")
-    exact_sum = F.when(F.count(exact) == F.count(amount), F.try_sum(exact).cast("double"))
-    return F.coalesce(exact_sum, F.sum(amount), F.lit(0.0))
+    sums = []
+    for unit in _UNITS:
+        part = F.rint(amount * (1 / unit)) * unit
+        sums.append(F.sum(part))
+        amount = F.nanvl(amount - part, F.lit(0.0))
+    whole, fine, finest = sums
+    return F.coalesce(whole + (fine + finest), F.lit(0.0))
 
 
 def ascending_sum(amount: str) -> Column:

@@ -23,16 +23,11 @@ def quote_spans(quotes: DataFrame, bar_minutes: int = 1, n_bars: int = SESSION_M
         *SYMBOL_DAY, first_bar.alias("first_bar"), "ts", "seq", "mid"
     )
 
-    hot = find_hot_keys(quotes, SYMBOL_DAY)
-    if hot is not None:
-        # A busy symbol is thinned to one quote per bar before its day is brought to one task.
-        thinned = (
-            placed.where(hot.matches)
-            .groupBy("first_bar", *SYMBOL_DAY)
-            .agg(F.max(F.struct("ts", "seq", "mid")).alias("quote"))
-            .select(*SYMBOL_DAY, "first_bar", "quote.*")
-        )
-        placed = placed.where(~hot.matches).unionByName(thinned)
+    # Where a bar has many quotes, they are thinned before a symbol's day is brought to one task.
+    if bar_minutes > 1:
+        placed = _last_per_bar(placed)
+    elif hot := find_hot_keys(quotes, SYMBOL_DAY):
+        placed = placed.where(~hot.matches).unionByName(_last_per_bar(placed.where(hot.matches)))
 
     in_order = Window.partitionBy(*SYMBOL_DAY).orderBy("first_bar", "ts", "seq")
     priced = F.col("first_bar") >= 0
@@ -146,3 +141,8 @@ def ragged_sheet_rows(sheets: DataFrame) -> DataFrame:
         .where(~F.col("n_symbols").eqNullSafe(F.col("n_mids")))
         .distinct()
     )
+
+
+def _last_per_bar(placed: DataFrame) -> DataFrame:
+    last = placed.groupBy("first_bar", *SYMBOL_DAY).agg(F.max(F.struct("ts", "seq", "mid")).alias("quote"))
+    return last.select(*SYMBOL_DAY, "first_bar", "quote.*")
