@@ -32,6 +32,15 @@ def test_a_merge_rewrites_only_the_days_concerned(spark, tmp_path):
     assert [folder.rpartition("=")[2] for folder in stored.obsolete_folders()] == [str(DAY)]
 
 
+def test_many_appends_do_not_scatter_a_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tradebook.sources.day_table.MAX_FOLDERS_PER_DAY", 2)
+    stored = DayTable(spark, tmp_path, ORDERS)
+    for seq in range(5):
+        stored.append(str(seq), table(spark, "client_orders", [{"seq": seq}]))
+        assert len(stored.read().inputFiles()) <= 2
+    assert values(stored.read(), "seq", by="seq") == [0, 1, 2, 3, 4]
+
+
 @pytest.mark.parametrize("order", ["ab", "bab"])
 def test_the_latest_order_version_wins_in_any_order_of_loads(spark, tmp_path, order):
     loads = {"a": [{"seq": 1}, {"seq": 2}], "b": [{"seq": 5, "qty": None, "trade_date": NEXT_DAY}]}

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import random
 
 import pytest
 
@@ -18,10 +19,11 @@ LINES = {
         '{"qty":-9223372036854775808,"limit_px":7}',
         '{"limit_px":1e-3,"QTY":"x","more":{"qty":"x"}}',
         '{"ts_created":"2024-02-29T23:59:59.123456"}',
+        '{"note":1,"note":2,"_seal":[]}',
         json.dumps({"note": '"]é\\' * 20_000}),
     ],
     "BAD_JSON": ["", " ", "null", "[{}]", '"{}"', "{", "{} x", "{}{}", "{},{}", "{},1]", "{}]", "{'a':1}", '{"a":1,}']
-    + ['{"limit_px":NaN}', '{"qty":01}', '{"a":"\t"}', "{a:1}", "{} // note"],
+    + ['{"limit_px":NaN}', '{"qty":01}', '{"a":"\t"}', "{a:1}", "{} // note", '{}],"items":[{},{}'],
     "BAD_NUMBER": ['{"qty":1.0}', '{"qty":1e2}', '{"qty":"1"}', '{"qty":true}', '{"qty":[]}', '{"qty":""}']
     + ['{"qty":9223372036854775808}', '{"limit_px":"NaN"}', '{"limit_px":{}}', '{"qty":0.5,"ts_created":"x"}'],
     "BAD_TIME": [
@@ -39,6 +41,28 @@ def test_each_line_gets_its_first_fault(spark):
     assert list(zip((line for line, _ in cases), values(parsed, "status", by="seq"))) == cases
 
 
+def test_damaged_lines_are_judged_as_a_strict_parser_judges_them(spark):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    rng, lines = random.Random(0), []
+    for _ in range(5000):
+        characters = list(
+            '{"symbol":"A\\u00e9\\"","qty":-10,"limit_px":1.5e1,"side":[true,{}],"note":{"a":["\\n",null,0]}}'
+        )
+        for _ in range(rng.randint(1, 2)):
+            place = rng.randrange(len(characters) + 1)
+            characters[place : place + rng.randint(0, 2)] = rng.choices('{}[],:"\\ \t01.e-x', k=rng.randint(0, 2))
+        lines.append("".join(characters))
+    statuses = values(
+        parse_order_feed(table(spark, "order_feed", [{"raw_line": x} for x in lines])), "status", by="seq"
+    )
+    assert [line for line, status in zip(lines, statuses) if is_object(line) == (status == "BAD_JSON")] == []
+
+
 def test_only_real_dates_in_one_spelling_pass(spark):
     bad = [None, "", "2025-02-29", "2025-1-02", "20250102", " 2025-01-02", "2025-01-02\n", "0000-01-01", "２０２５-01-02"]
     feed = table(spark, "order_feed", [{"raw_line": '{"qty":"x"}', "batch_date": text} for text in bad])

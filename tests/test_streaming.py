@@ -74,15 +74,13 @@ def test_fills_are_appended_once_across_restarts(harness, marks):
 
 
 def test_positions_ignore_redelivery_and_hand_on_what_changed(harness):
-    delivered = []
-    live = harness(
-        LivePositions, "desk_trades", deliver=lambda rows, _: delivered.append(values(rows, "symbol", by="symbol"))
-    )
+    live = harness(LivePositions, "desk_trades")
     first = [{"seq": 1, "px_exec": 10.0}, {"seq": 2, "symbol": "B"}]
     live.run(first)
     live.stop_at("positions", [*first, {"seq": 3, "side": "SELL", "qty_exec": 60, "px_exec": 12.0}], after_commit=True)
     assert values(live.run(), "shares", "realised_pnl", "n_trades", by="symbol") == [(40, 120.0, 2), (100, 0.0, 1)]
-    assert delivered == [["A", "B"], ["A"]]
+    changes = values(live.job.changes(), "symbol", "shares", by=["batch_no", "symbol"])
+    assert changes == [("A", 100), ("B", 100), ("A", 40)]
 
 
 def test_a_stop_between_booking_and_valuing_doubles_nothing(harness, marks):

@@ -14,7 +14,8 @@ def canonical_text(*columns: str) -> Column:
 
 def stable_id(namespace: str, *keys: str) -> Column:
     """A 128-bit id in 8-4-4-4-12 hex that depends only on ``namespace`` and the row's ``keys``."""
-    text = F.md5(F.concat(F.lit(f"{namespace}|"), canonical_text(*keys)))
+    # Inserting into bytes spares Spark from counting characters.
+    digits = F.md5(F.concat(F.lit(f"{namespace}|"), canonical_text(*keys))).cast("binary")
     for position in _HYPHEN_POSITIONS:
-        text = F.overlay(text, F.lit("-"), position, 0)
-    return text
+        digits = F.overlay(digits, F.lit(b"-"), position, 0)
+    return digits.cast("string")

@@ -28,20 +28,6 @@ def real_date(text: str) -> Column:
     return parse_text(F.col(text), DateType())
 
 
-def json_field(document: Column, path: str, data_type: DataType) -> Column:
-    """A field of a parsed JSON object. Numbers must be JSON numbers, and integers whole and 64-bit."""
-    if data_type not in (LongType(), DoubleType()):
-        return parse_text(F.try_variant_get(document, f"$.{path}", "string"), data_type)
-    kind = F.schema_of_variant(F.try_variant_get(document, f"$.{path}", "variant"))
-    fits = kind == "BIGINT" if data_type == LongType() else kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(fits, F.try_variant_get(document, f"$.{path}", data_type.simpleString()))
-
-
-def has_json_field(document: Column, path: str) -> Column:
-    """Whether a parsed JSON object gives the field a value other than null."""
-    return F.try_variant_get(document, f"$.{path}", "string").isNotNull()
-
-
 def split_lines(text: Column) -> Column:
     """The lines of a text without their LF or CRLF ends, empty ones included."""
     return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")

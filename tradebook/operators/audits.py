@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradebook.functions.ids import canonical_text
-from tradebook.functions.parsing import filled_lines, json_field, real_date
+from tradebook.functions.parsing import filled_lines, real_date
 from tradebook.functions.trading import cash_flow
 from tradebook.operators.ledger import book_positions
 from tradebook.operators.ordered import OrderedGroups, earliest
 from tradebook.operators.skew import skewed_join
 from tradebook.sources.archive import DATA_FILES, FOLDER, MANIFEST_FILE, parse_lines
-from tradebook.sources.json_text import with_document
-from tradebook.sources.schemas import LONG, TEXT
+from tradebook.sources.json_text import json_field, with_document
+from tradebook.sources.schemas import DAY_COUNTS, LONG, TEXT
 
 # Positions are published to a few decimals, so a smaller difference is only rounding.
 AMOUNT_TOLERANCE = 0.001
@@ -30,16 +30,16 @@ _DIGESTS_PER_BATCH = 10_000
 
 def audit_manifests(files: DataFrame) -> DataFrame:
     """One row per folder, with the rows counted in each data file and a ``status``: OK or its first fault."""
-    name, document = F.col("file_name"), F.col("document")
+    name = F.col("file_name")
     header_lines = name.endswith(".csv").cast("long")
     n_rows = F.greatest(F.array_size(filled_lines(F.col("file_text"))) - header_lines, F.lit(0))
     folders = (
-        with_document(files, F.when(name == MANIFEST_FILE, F.col("file_text")))
+        with_document(files, F.when(name == MANIFEST_FILE, F.col("file_text")), DAY_COUNTS)
         .groupBy(*FOLDER)
         .agg(
             F.bool_or(name == MANIFEST_FILE).alias("has_manifest"),
-            F.bool_or(json_field(document, "trade_date", TEXT).eqNullSafe(F.col("folder_name"))).alias("names_its_day"),
-            *(F.max(json_field(document, f"rows.{each}", LONG)).alias(f"stated_{each}") for each in DATA_FILES),
+            F.bool_or(json_field("trade_date", TEXT).eqNullSafe(F.col("folder_name"))).alias("names_its_day"),
+            *(F.max(json_field(f"rows.{each}", LONG)).alias(f"stated_{each}") for each in DATA_FILES),
             *(F.max(F.when(name == file, n_rows)).alias(f"n_{each}") for each, file in DATA_FILES.items()),
         )
     )

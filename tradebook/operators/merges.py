@@ -62,7 +62,7 @@ def finished_runs(files: DataFrame) -> DataFrame:
     """
     name = F.col("file_name")
     finished = (
-        with_document(files.where(name == MANIFEST_FILE), F.col("file_text"))
+        with_document(files.where(name == MANIFEST_FILE), F.col("file_text"), record())
         .where(F.col("document").isNotNull())
         .select(*FOLDER, real_date("folder_name").alias("trade_date"))
         .where(F.col("trade_date").isNotNull())

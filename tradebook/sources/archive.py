@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradebook.days import Day, within_days
 from tradebook.functions.parsing import parse_text, real_date, split_lines
 from tradebook.sources import schemas
-from tradebook.sources.json_text import evaluate_once, with_document, with_fields
+from tradebook.sources.json_text import evaluate_once, with_fields
 
 # The file names of a day folder.
 DATA_FILES = {"orders": "orders.jsonl", "trades": "trades.jsonl", "positions": "positions.csv", "pnl": "pnl.csv"}
@@ -70,7 +70,7 @@ def parse_lines(files: DataFrame, dataset: str) -> DataFrame:
         .where(line != "")
     )
     if DATA_FILES[dataset].endswith(".jsonl"):
-        parsed = with_fields(with_document(lines, line), schema).withColumn("is_whole", F.col("document").isNotNull())
+        parsed = with_fields(lines, line, schema).withColumn("is_whole", F.col("document").isNotNull())
     else:
         cells = evaluate_once(lines.where(F.col("position") > 0), cells=F.split(line, ","))
         parsed = evaluate_once(cells, **{each.name: parse_text(_cell(each.name), each.dataType) for each in schema})

@@ -12,16 +12,17 @@ at any point neither loses nor doubles a load. Use one writer at a time.
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tradebook.days import trading_days
+from tradebook.days import Day, trading_days
 from tradebook.sources.folder import Folder
 from tradebook.sources.formats import PARQUET
 
+MAX_FOLDERS_PER_DAY = 64
+
 
 class DayTable:
     """The table under ``root`` as it was when opened, plus the loads applied through this object."""
@@ -34,15 +35,22 @@ class DayTable:
         self.loads = [unquote(name.removesuffix(".json").partition("-")[2]) for name in commits]
         self._versions: dict[str, list[str]] = self._commits.read_json(commits[-1]) if commits else {}
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The current rows of ``days``, by default of all days. Later loads do not change the result."""
         return PARQUET.read_folders(self.spark, self._data, self._folders(days), self.schema)
 
     def append(self, load: str, rows: DataFrame) -> None:
-        """Add ``rows``, unless ``load`` is already applied."""
-        self.replace(load, rows, [])
+        """Add ``rows``, unless ``load`` is already applied.
+
+        Days that appends have scattered over ``MAX_FOLDERS_PER_DAY`` folders are rewritten along
+        with them, so that a long-running stream does not leave ever more small files to read.
+        """
+        scattered = [day for day, versions in self._versions.items() if len(versions) >= MAX_FOLDERS_PER_DAY]
+        if scattered:
+            rows = self.read(scattered).unionByName(rows.select(*self.schema.names)).hint("rebalance", self.day_column)
+        self.replace(load, rows, scattered)
 
-    def replace(self, load: str, rows: DataFrame, days: Iterable[date] | None = None) -> None:
+    def replace(self, load: str, rows: DataFrame, days: Iterable[Day] | None = None) -> None:
         """Put ``rows`` in the place of ``days``, by default of all days, unless ``load`` is already applied."""
         if load in self.loads:
             return
@@ -89,7 +97,7 @@ class DayTable:
         current, versions = set(self._folders()), Folder(self.spark, self._data).paths()
         return [day for version in versions for day in Folder(self.spark, version).paths() if day not in current]
 
-    def _folders(self, days: Iterable[date] | None = None) -> list[str]:
+    def _folders(self, days: Iterable[Day] | None = None) -> list[str]:
         return [
             f"{self._data}/version={version}/{self.day_column}={day}"
             for day in (self._versions if days is None else map(str, days))

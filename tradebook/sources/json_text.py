@@ -1,32 +1,64 @@
-"""Strict parsing of JSON that arrives as text in a column."""
+"""Strict parsing of JSON that arrives as text in a column.
+
+Parsing has two steps, so that one bad field does not cost a line its others: :func:`with_document`
+checks the syntax and picks out the declared fields as written, and :func:`json_field` types one.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+
+from tradebook.functions.parsing import parse_text
+from tradebook.sources.schemas import DOUBLE, LONG, TEXT, record
 
-from tradebook.functions.parsing import json_field
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+# The kinds of JSON value that may stand for each numeric type.
+_NUMBER_KINDS = {LONG: "^BIGINT", DOUBLE: "^(BIGINT|DECIMAL|DOUBLE)"}
 
 
-def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``document``: the parsed text, or null unless it is exactly one complete JSON object.
+def with_document(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
+    """Add ``document``: the fields of ``schema`` as written, or null unless the text is exactly one JSON object.
 
-    Spark's parsers stop after the first value and ignore the rest. So the text is parsed as the
-    first element of a list that ends with the text's hash, and that hash must turn up second.
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed in a
+    list between two seals that hold its hash, and it must turn out to be all that lies between them.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    is_alone = F.try_variant_get("sealed", "$[1]", "string") == seal
-    document = F.when(is_object & is_alone, F.try_variant_get("sealed", "$[0]", "variant"))
-    return evaluate_once(evaluate_once(rows, sealed=sealed), document=document).drop("sealed")
+    text_hash = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"_seal":"'), text_hash, F.lit('"}'))
+    envelope = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    envelope_schema = record(items=ArrayType(record(_as_written(schema), _seal=TEXT)), fault=TEXT)
+
+    before, document, after = (F.get("envelope.items", position) for position in range(3))
+    is_intact = F.col("envelope.fault").isNull() & (before["_seal"] == text_hash) & (after["_seal"] == text_hash)
+    parsed = evaluate_once(rows, envelope=F.from_json(envelope, envelope_schema, _STRICT))
+    return parsed.withColumn("document", F.when(is_intact, document)).drop("envelope")
+
+
+def json_field(path: str, data_type: DataType) -> Column:
+    """A field of ``document``; null if absent or unreadable. Numbers must be JSON numbers, and integers 64-bit."""
+    written = F.col(f"document.{path}")
+    if data_type not in _NUMBER_KINDS:
+        return parse_text(written, data_type)
+    return F.when(F.schema_of_variant(written).rlike(_NUMBER_KINDS[data_type]), written.try_cast(data_type))
 
 
-def with_fields(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Add the fields of ``schema`` from ``document``; null where absent or unreadable."""
-    fields = {each.name: json_field(F.col("document"), each.name, each.dataType) for each in schema}
-    return evaluate_once(rows, **fields)
+def has_json_field(path: str) -> Column:
+    """Whether ``document`` gives the field a value other than null."""
+    return F.col(f"document.{path}").try_cast(TEXT).isNotNull()
+
+
+def with_fields(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
+    """Add ``document`` and, as typed columns, the fields of ``schema``."""
+    fields = {each.name: json_field(each.name, each.dataType) for each in schema}
+    return evaluate_once(with_document(rows, text, schema), **fields)
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns through a generator, which keeps later filters from evaluating them again."""
     return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+
+
+def _as_written(data_type: DataType) -> DataType:
+    """The type that takes any JSON value in place of ``data_type``, remembering a number's kind."""
+    if isinstance(data_type, StructType):
+        return record(**{each.name: _as_written(each.dataType) for each in data_type})
+    return VariantType() if data_type in _NUMBER_KINDS else TEXT

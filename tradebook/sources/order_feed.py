@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradebook.functions.parsing import has_json_field, real_date
-from tradebook.sources.json_text import with_document, with_fields
+from tradebook.functions.parsing import real_date
+from tradebook.sources.json_text import has_json_field, with_fields
 from tradebook.sources.schemas import DATE, INPUT_TABLES, ORDER_LINE, ORDERS, TEXT, record
 
 REJECTED_LINES = record(INPUT_TABLES["order_feed"], status=TEXT, trade_date=DATE)
@@ -18,7 +18,7 @@ def parse_order_feed(feed: DataFrame, require_id: bool = False) -> DataFrame:
     """
 
     def unreadable(name: str) -> Column:
-        return F.col(name).isNull() & has_json_field(F.col("document"), name)
+        return F.col(name).isNull() & has_json_field(name)
 
     status = (
         F.when(F.col("document").isNull(), "BAD_JSON")
@@ -29,7 +29,7 @@ def parse_order_feed(feed: DataFrame, require_id: bool = False) -> DataFrame:
         .otherwise("OK")
     )
     dated = feed.withColumn("trade_date", real_date("batch_date"))
-    parsed = with_fields(with_document(dated, F.col("raw_line")), ORDER_LINE)
+    parsed = with_fields(dated, F.col("raw_line"), ORDER_LINE)
     raw_line = F.when(F.col("status") != "OK", F.col("raw_line"))
     return parsed.withColumn("status", status).withColumn("raw_line", raw_line).drop("document")
 

@@ -67,14 +67,8 @@ ORDERS = record(_ARRIVAL, ORDER_LINE)
 TRADES = record(_ARRIVAL, TRADE_LINE)
 POSITIONS = record(record(trade_date=DATE, desk_id=TEXT), POSITION_LINE)
 PNL = record(record(trade_date=DATE), PNL_LINE, net_pnl=DOUBLE)
-MANIFEST = record(
-    trade_date=DATE,
-    rows=record(orders=LONG, trades=LONG, positions=LONG, pnl=LONG),
-    run_tag=LONG,
-    engine_version=TEXT,
-    written_at=TimestampType(),
-    edition=TEXT,
-)
+DAY_COUNTS = record(trade_date=DATE, rows=record(orders=LONG, trades=LONG, positions=LONG, pnl=LONG))
+MANIFEST = record(DAY_COUNTS, run_tag=LONG, engine_version=TEXT, written_at=TimestampType(), edition=TEXT)
 CLIENT_SKETCHES = record(trade_date=DATE, desk_id=TEXT, n_orders=LONG, clients=BinaryType())
 
 # What the jobs read.

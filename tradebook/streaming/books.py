@@ -4,7 +4,6 @@ Positions are kept in a table instead of per-key streaming state, because state
 a busy position's trades to one task, while the batch ledger spreads them out.
 """
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -24,30 +23,32 @@ from tradebook.sources.day_table import DayTable
 from tradebook.sources.schemas import DATE, DOUBLE, INPUT_TABLES, LONG, PNL, POSITIONS, TEXT, TIME, record
 from tradebook.streaming.job import TableJob, interleave, rows_of
 
-LIVE_POSITIONS = record(POSITIONS, n_trades=LONG, cash=DOUBLE, last_seq=LONG, last_ts=TIME, last_batch=LONG)
+LIVE_POSITIONS = record(POSITIONS, n_trades=LONG, cash=DOUBLE, last_seq=LONG, last_ts=TIME, batch_no=LONG)
 DAILY_CASH = record(trade_date=DATE, desk_id=TEXT, n_trades=LONG, cash=DOUBLE)
 PNL_SERIES = record(record(batch_no=LONG, as_of=TIME), PNL)
 
-_TOTALS = {"n_trades": F.sum, "cash": F.sum, "last_seq": F.max, "last_ts": F.max, "last_batch": F.max}
+_TOTALS = {"n_trades": F.sum, "cash": F.sum, "last_seq": F.max, "last_ts": F.max, "batch_no": F.max}
 
 
 class LivePositions(TableJob):
     """Books a trade stream that comes in ``seq`` order, apart from trades that are delivered again.
 
-    ``deliver`` is called after every batch with the positions it changed and the batch's number. A
-    restart may repeat the last call.
+    After every batch, the positions that it changed are also appended to a change feed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, deliver: Callable[[DataFrame, int], None] | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._positions = self.table("positions", LIVE_POSITIONS)
-        self._deliver = deliver
+        self._changes = self.table("changes", LIVE_POSITIONS)
 
     def apply(self, batch: DataFrame, load: str) -> None:
         days = trading_days(batch)
         _book_new_trades(self._positions, load, batch, days)
-        if self._deliver:
-            self._deliver(self._positions.read(days).where(F.col("last_batch") == int(load)), int(load))
+        self._changes.append(load, self._positions.read(days).where(F.col("batch_no") == int(load)))
+
+    def changes(self) -> DataFrame:
+        """Every state that a position has had at the end of a batch, with that ``batch_no``."""
+        return self._changes.read().select("batch_no", *POSITIONS.names, "n_trades")
 
     def result(self) -> DataFrame:
         return self._positions.read().select(*POSITIONS.names, "n_trades")
@@ -157,7 +158,7 @@ def _book(table: DayTable, load: str, trades: DataFrame, days: list[date], group
             "cash": cash_flow(),
             "last_seq": F.col("seq"),
             "last_ts": F.col("ts_exec"),
-            "last_batch": F.lit(int(load)),
+            "batch_no": F.lit(int(load)),
         }
     )
     table.replace(load, book_positions(entries, groups, totals=_TOTALS, opening=table.read(days)), days)
