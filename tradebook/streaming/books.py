@@ -4,9 +4,12 @@ Positions are kept in a table instead of per-key streaming state, because state
 a busy position's trades to one task, while the batch ledger spreads them out.
 """
 
+from collections.abc import Iterator
 from datetime import date
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,8 +133,14 @@ class LiveDailyCash(TableJob):
     def prepare(self, trades: DataFrame) -> DataFrame:
         # Watermarks need an instant. Counting days from the epoch gives one in any time zone.
         day = F.timestamp_seconds(F.unix_date("trade_date").cast("long") * 86_400)
-        flows = _cash_flows(trades).withColumn("day", day).withWatermark("day", f"{self.lateness_days} days")
-        return _cash_totals(flows.dropDuplicates(["day", "seq"]), "day").drop("day")
+        flows = _cash_flows(trades)
+        first_deliveries = (
+            flows.mapInArrow(_drop_nearby_copies, flows.schema)
+            .withColumn("day", day)
+            .withWatermark("day", f"{self.lateness_days} days")
+            .dropDuplicates(["day", "seq"])
+        )
+        return _cash_totals(first_deliveries, "day").drop("day")
 
     def apply(self, batch: DataFrame, load: str) -> None:
         # The batch is computed even when it is a repeat, since that is what advances Spark's state.
@@ -175,6 +184,13 @@ def _cash_flows(trades: DataFrame) -> DataFrame:
     return trades.select("seq", *DESK_DAY, cash_flow().alias("cash"))
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out copies where they are read. Streaming deduplication would send every one to the same task."""
+    for batch in batches:
+        _, first_of_each = np.unique(batch["seq"].to_numpy(), return_index=True)
+        yield batch.take(first_of_each)
+
+
 def _cash_totals(flows: DataFrame, *also_by: str) -> DataFrame:
     return flows.groupBy(*also_by, *DESK_DAY).agg(F.count("*").alias("n_trades"), F.sum("cash").alias("cash"))
 
