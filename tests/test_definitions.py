@@ -3,12 +3,12 @@
 import pytest
 
 from tests.support import assert_same_table, run_sql
-from tradebook.__main__ import jobs
+from tradebook.plans.catalog import table_jobs
 from tradebook.plans.definitions import defined_names, sql_definition
 
-JOBS = jobs()
+JOBS = table_jobs()
 DEFINED = [name for name in JOBS if name in defined_names()]
-UNDEFINED = [name for name in JOBS if name not in DEFINED and name != "backfill"]
+UNDEFINED = [name for name in JOBS if name not in DEFINED]
 
 
 def thorough(data: str):

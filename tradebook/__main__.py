@@ -1,42 +1,38 @@
-"""Run any job from a shell or with ``spark-submit``: ``python -m tradebook <job> <data_dir> [options]``."""
+"""Run any job from a shell: ``python -m tradebook <job> <data_dir> [options]``."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from importlib import import_module
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tradebook.plans.catalog import all_jobs, table_jobs
 from tradebook.session import build_session
 
-SUBJECTS = ("daily", "orders", "books", "risk", "execution", "market", "clients", "archive", "live")
-
-# How to read the options whose default does not show their type.
-_OPTIONS = {"dates": {"nargs": "+"}, "symbols": {"nargs": "+"}, "run_tag": {"type": int}}
-
-
-def jobs() -> dict[str, Callable]:
-    """Every function in ``tradebook.plans`` that starts from a data folder."""
-    modules = (import_module(f"tradebook.plans.{subject}.jobs") for subject in SUBJECTS)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
-    }
+# The options that have no default to show what they take.
+_OPTIONS = {
+    "out": {"help": "folder to write below; default: a new one below spark.checkpoint.dir"},
+    "start": {"help": "first day, YYYY-MM-DD"},
+    "end": {"help": "last day, YYYY-MM-DD"},
+    "dates": {"nargs": "+", "help": "days to run, YYYY-MM-DD; default: all with orders"},
+    "symbols": {"nargs": "+", "help": "symbols to give a column each"},
+    "run_tag": {"type": int, "help": "number to record in each manifest"},
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's further parameters."""
     parser = argparse.ArgumentParser(prog="tradebook", description="Order, trade and P&L jobs on Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in jobs().items():
+    returning_tables = table_jobs()
+    for name, job in all_jobs().items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, save=None)
         command.add_argument("data_dir", help="folder that holds the input tables")
-        command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
+        if name in returning_tables:
+            command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
     return parser

@@ -83,6 +83,7 @@ def forecast_client_orders(accounts: DataFrame, orders: DataFrame, segments: Dat
         expected = shrunk * (TEST_DAYS * statistics.median(earlier_volumes) / sum(earlier_volumes))
     else:
         expected = F.coalesce("baseline_orders", F.lit(0.0))
+    # A Poisson count has its median at its mean plus about 0.3, rounded down.
     poisson_median = F.floor(expected + 0.3).cast("double")
     with_peers = Lookup(peers, ["peers"]).attach(clients)
     return with_peers.select("client_id", "actual_orders", "baseline_orders", poisson_median.alias("forecast_orders"))

@@ -35,11 +35,13 @@ def fit_slippage_robust(
             F.stddev_samp("kept").alias("std_slippage"),
         )
 
-    intervals, n_kept = {}, None
+    intervals, kept_before = {}, None
     for _ in range(max_passes):
         desks = parameter_rows(fit(intervals))
-        if n_kept == (n_kept := sum(desk.n_kept for desk in desks)):
+        kept_now = sum(desk.n_kept for desk in desks)
+        if kept_now == kept_before:
             break
+        kept_before = kept_now
         for desk in desks:
             if desk.n_kept > 1:
                 reach = deviations * desk.std_slippage + _ROUNDING_MARGIN

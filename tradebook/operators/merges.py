@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradebook.days import trading_days
 from tradebook.functions.parsing import real_date
-from tradebook.operators.ledger import Totals, book_positions
+from tradebook.operators.ledger import book_positions
 from tradebook.operators.orders import latest_versions
 from tradebook.session import materialize
 from tradebook.sources.archive import DATA_FILES, FOLDER, MANIFEST_FILE, parse_lines
@@ -18,17 +18,14 @@ CURRENT_ORDERS = record(ORDERS, first_seq=LONG, n_versions=LONG)
 PNL_HISTORY = record(record(book_id=LONG, trade_date=DATE, run_no=LONG), PNL_LINE)
 
 
-def continue_positions(table: DayTable, load: str, trades: DataFrame, totals: Totals) -> None:
-    """Book ``trades`` on top of the stored positions of their days, opening those that are new."""
-    if load not in table.loads:
-        days = trading_days(trades)
-        table.replace(load, book_positions(trades, totals=totals, opening=table.read(days)), days)
-
-
 def merge_trades(table: DayTable, load: str, trades: DataFrame) -> None:
-    """Apply one night's trades to a ``LOADED_POSITIONS`` table. Late trades change earlier days."""
+    """Book one night's trades on top of a ``LOADED_POSITIONS`` table. Late trades change earlier days."""
+    if load in table.loads:
+        return
+    days = trading_days(trades)
     counted = trades.withColumns({"n_trades": F.lit(1), "last_load": F.col("received_at").cast("date")})
-    continue_positions(table, load, counted, {"n_trades": F.sum, "last_load": F.max})
+    booked = book_positions(counted, totals={"n_trades": F.sum, "last_load": F.max}, opening=table.read(days))
+    table.replace(load, booked, days)
 
 
 def merge_orders(table: DayTable, load: str, orders: DataFrame) -> None:

@@ -3,7 +3,7 @@
 A window puts each group in one task, and here one symbol or desk can hold a third of all rows.
 So a hot group is cut into *slices*, consecutive stretches of its order. Each slice gets a window
 of its own, and one summary row per slice carries the running values from slice to slice. Where
-the cuts fall never changes a result. Without a hot group this is a plain window.
+the cuts fall changes nothing but rounding. Without a hot group this is a plain window.
 """
 
 import json

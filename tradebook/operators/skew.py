@@ -1,6 +1,6 @@
 """Finding the keys that are too busy for one task, and joining in spite of them.
 
-Two session settings steer this. Neither changes a result.
+Two session settings steer this. Neither changes a result beyond floating-point rounding.
 
 ``spark.tradebook.hotKeyRows``
     A key with up to this many rows stays in one task, and one with ten times as many is *hot* and
@@ -23,6 +23,7 @@ BROADCAST_BYTES = "spark.tradebook.broadcastBytes"
 # Only the busiest keys are treated as hot. Any other holds under 1/10,000 of the rows and takes
 # the ordinary route.
 MAX_HOT_KEYS = 10_000
+# Rough sizes by which an input is known to be small without running a job.
 _STORED_BYTES_PER_ROW = 100
 _MEMORY_PER_STORED_BYTE = 8
 
