@@ -1,0 +1,16 @@
+"""Joining on a key that a large part of all rows may share."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Give ``rows`` the columns of ``table``, which has one row per ``key`` and may be of any size.
+
+    The rows of a key are dealt over all tasks by their column ``spread_by``. The table's row is copied
+    only to the tasks that need it, so a rare key costs one copy and a hot key at most one per task.
+    """
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)).cast("int"))
+    copies = salted.select(key, "salt").distinct().join(table, key)
+    return salted.join(copies, [key, "salt"], how).drop("salt")
