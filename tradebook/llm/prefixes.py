@@ -55,12 +55,10 @@ class PrefixScheme:
         return np.concatenate([self._sign(tokens, arities, len(tokens) - overlap + 1, scale) for scale in scales])
 
     def _sign(self, tokens: np.ndarray, arities: np.ndarray, losses: int, scale: int) -> np.ndarray:
-        overlap, n_classes = self.least_overlap(scale), len(self.class_levels) + 1
-        # Each group extends the prefix by up to its arity less one, and the set must be long enough for that.
-        affordable = (overlap - 1) // max(sum(range(n_classes)), 1)
-        n_groups = min((scale - overlap) // 2 + 1, affordable)
-        if n_groups == 0:
-            n_groups, arities = 1, np.ones_like(arities)
+        n_groups = scale * (1 - self.threshold) // (2 * self.threshold) + 1
+        # Each group extends the prefix by up to its arity less one. Short sets can afford only low arities.
+        extensions = n_groups * np.cumsum(np.arange(len(self.class_levels) + 1))
+        arities = np.minimum(arities, np.count_nonzero(extensions < self.least_overlap(scale)))
         groups = arities * n_groups + (tokens % np.uint64(n_groups)).astype(np.int64)
 
         by_group = np.argsort(groups, kind="stable")
