@@ -1,17 +1,25 @@
 """The corpus operators as jobs on a folder with the tables ``documents``, ``labels`` and ``benchmark``."""
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradebook.llm import personal_candidates, secret_scan
 from tradebook.llm.decontamination import find_contamination
+from tradebook.llm.expressions import count_where, span_listing
 from tradebook.llm.jaccard_join import jaccard_groups
 from tradebook.llm.mixing import cycling_weights, mix_sources
+from tradebook.llm.personal_data import find_personal_data, fit_span_model
+from tradebook.llm.personal_examples import example_annotations
+from tradebook.llm.quality_model import fit_quality_model, score_quality
 from tradebook.llm.quality_rules import apply_quality_rules
 from tradebook.llm.token_files import read_token_files, write_token_files
+from tradebook.llm.token_totals import TokenTotals, count_tokens, deleted, estimate_tokens, inserted, revised
 from tradebook.llm.tokenizing import TextEncoder
-from tradebook.session import output_folder
+from tradebook.llm.toxicity import fit_toxicity_model, score_toxicity
+from tradebook.session import materialize, output_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 END_ID = 1
@@ -28,6 +36,57 @@ def load_encoder(tokenizer: str | None = None) -> TextEncoder:
     return TextEncoder.from_file(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spans of personal data in every document, with counts and a digest of the certain ones."""
+    model = fit_span_model(example_annotations(spark))
+    found = find_personal_data(read_table(spark, data_dir, "documents"), model)
+    counted = ("email", "ip", "card", "phone")
+    return found.select("doc_id", *_span_report("spans", "strict", counted, personal_candidates.KINDS))
+
+
+def report_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the credentials in every document. A source is taken as an owner, and a document as a repository."""
+    found = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))
+
+    def judged(verdict: str) -> Column:
+        return count_where(F.col("findings.verdict"), lambda own: own == verdict).alias(f"n_{verdict}")
+
+    report = _span_report("findings", "base", ("assign", "access", "hex"), secret_scan.KINDS)
+    return found.select("doc_id", *report, judged("live"), judged("example"))
+
+
+def total_tokens(spark: SparkSession, data_dir: str, out: str | None = None, tokenizer: str | None = None) -> DataFrame:
+    """Add a delivery of documents to the token totals under ``out``, and return the totals.
+
+    Three batches do it. Estimates are inserted at once, revised when the exact counts are in, and the
+    documents that turn out to have no tokens are deleted. Running it again for a folder changes nothing.
+    """
+    docs, encoder = read_table(spark, data_dir, "documents"), load_encoder(tokenizer)
+    totals = TokenTotals(spark, output_folder(spark, out, "token-totals"))
+    delivery = f"{str(data_dir).rstrip('/')} {encoder.version}"
+    if f"{delivery} prune" not in totals.batches():
+        estimates = estimate_tokens(docs, encoder)
+        totals.commit(f"{delivery} estimate", inserted(estimates))
+        counts = materialize(count_tokens(docs, encoder))
+        totals.commit(f"{delivery} count", revised(estimates, counts))
+        totals.commit(f"{delivery} prune", deleted(counts.where("n_tokens = 0")))
+    return totals.read()
+
+
+def classify_quality(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Score every document's quality. The labels of a quarter are held out, to measure the model by."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(4) == 2
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _decide(score_quality(docs, model), held_out, threshold)
+
+
+def classify_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Score every document's toxicity. The labels of a fifth are held out, to measure the model by."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _decide(score_toxicity(docs, model), held_out, threshold)
+
+
 def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and say whether it is kept once its failing lines are removed."""
     judged = apply_quality_rules(read_table(spark, data_dir, "documents"))
@@ -76,3 +135,22 @@ def export_documents(docs: DataFrame, out: str | None = None, tokenizer: str | N
     write_token_files(docs, root, load_encoder(tokenizer), END_ID)
     stored = read_token_files(docs.sparkSession, root)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _span_report(spans: str, is_base: str, counted: Sequence[str], kinds: Sequence[str]) -> list[Column]:
+    base = F.filter(spans, lambda span: span[is_base])
+
+    def count(kind: str) -> Column:
+        return count_where(base["kind"], lambda own: own == kind).alias(f"n_{kind}")
+
+    digest = F.sha2(span_listing(base, kinds), 256).alias("base_sha256")
+    return [*map(count, counted), digest, span_listing(F.col(spans), kinds).alias("spans")]
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
+
+
+def _decide(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
