@@ -11,12 +11,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tradebook.operators.ledger import STRETCH_TRADES
 from tradebook.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
 from tradebook.sources.schemas import INPUT_TABLES
 
 DAY = date(2025, 1, 2)
 NEXT_DAY = DAY + timedelta(1)
-SPLIT_EVERYTHING = {HOT_KEY_ROWS: 4, BROADCAST_BYTES: 0}
+SPLIT_EVERYTHING = {HOT_KEY_ROWS: 4, BROADCAST_BYTES: 0, STRETCH_TRADES: 16}
 
 
 def at(clock: str, day: date = DAY) -> datetime:
@@ -78,6 +79,11 @@ def values(rows: DataFrame, *columns: str, by: str | list[str] | None = None) ->
     return [tuple(row) if len(columns) > 1 else row[0] for row in picked]
 
 
+def rows_written(folder: Path) -> int:
+    """The rows of all Parquet files below a folder, superseded ones included."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:

@@ -28,8 +28,18 @@ def test_job_matches_its_definition(spark, request, data, name):
     check(spark, name, request.getfixturevalue(data))
 
 
-# One job for each way in which hot keys are handled.
+# Each use of the ledger, and one job for each other way in which hot keys are handled.
 SPLIT_BY_DEFAULT = {
+    "end_of_day",
+    "book_positions",
+    "signed_positions",
+    "position_history",
+    "mark_positions",
+    "desk_snapshot",
+    "day_summary",
+    "accounting_gap",
+    "stream_positions",
+    "stream_fills",
     "end_of_day_current_prices",
     "unpriced_orders",
     "carry_positions",

@@ -9,10 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, values
-from tradebook.operators import skew
 from tradebook.operators.ordered import OrderedGroups, earliest, highest, latest, total
 from tradebook.operators.resting import first_at_or_below
-from tradebook.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS, Lookup, find_hot_keys
+from tradebook.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS, SPLIT_BYTES, Lookup, fits_broadcast, measure_keys
 from tradebook.session import settings
 
 N_ROWS = 30_000
@@ -29,10 +28,32 @@ def rows(spark):
 
 
 def test_only_busy_keys_are_hot(rows):
-    hot = find_hot_keys(rows, ["key"])
-    assert hot.n_rows == 15_000
-    assert set(values(rows.where(hot.matches).select("key").distinct(), "key")) == {-1, None}
-    assert find_hot_keys(rows, ["place"]) is None
+    sizes = measure_keys(rows, ["key"])
+    assert sizes.longest == 10_000 and rows.where(sizes.is_hot).count() == 15_000
+    assert set(values(rows.where(sizes.is_hot).select("key").distinct(), "key")) == {-1, None}
+    assert measure_keys(rows, ["place"]).is_hot is None
+
+
+def test_every_hot_key_is_split_and_only_the_memory_for_them_raises_the_limit(spark):
+    rows = spark.range(60_000).select((F.col("id") % 12_000).alias("key"))
+    with settings(spark, {HOT_KEY_ROWS: 4}):
+        assert rows.where(measure_keys(rows, ["key"]).is_hot).count() == 60_000
+    with settings(spark, {HOT_KEY_ROWS: 4, SPLIT_BYTES: 512 * 100}):
+        assert measure_keys(rows, ["key"]).limit == 600
+
+
+def test_cuts_follow_from_the_rows_alone(spark, rows):
+    sliced = []
+    for tasks in (2, 5):
+        with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+            sliced.append(OrderedGroups.of(rows.repartition(tasks), ["key"], ["place"]).with_slice(rows))
+    assert_same_table(*sliced)
+
+
+def test_a_table_is_measured_with_its_texts_and_lists(spark):
+    one_row = spark.range(1).select("id", F.repeat(F.lit("x"), 2000).alias("text"), F.lit([1000] * 300).alias("list"))
+    with settings(spark, {BROADCAST_BYTES: 1000}):
+        assert [fits_broadcast(one_row.select(name)) for name in one_row.columns] == [True, False, False]
 
 
 def test_no_task_gets_a_large_part_of_a_hot_group(rows):
@@ -40,9 +61,7 @@ def test_no_task_gets_a_large_part_of_a_hot_group(rows):
     assert groups.with_slice(rows).groupBy(*groups.parts).count().agg(F.max("count")).first()[0] < N_ROWS / 30
 
 
-@pytest.mark.parametrize("max_hot_keys", [skew.MAX_HOT_KEYS, 2])
-def test_running_values_equal_a_plain_window(rows, monkeypatch, max_hot_keys):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
+def test_running_values_equal_a_plain_window(rows):
     groups, rare = OrderedGroups.of(rows, ["key"], ["place"]), F.col("rare")
     so_far = Window.partitionBy("key").orderBy("place")
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
@@ -70,12 +89,14 @@ def test_a_heap_of_copies_is_combined_before_it_is_shuffled(rows):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(spark, rows, how):
+@pytest.mark.parametrize("limit, hot_keys_fit", [(1000, True), (0, False)])
+def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(spark, rows, how, limit, hot_keys_fit):
     names = spark.range(-1, 2000).select(F.col("id").alias("key"), F.hex("id").alias("name"))
-    with settings(spark, {BROADCAST_BYTES: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, {BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
         joined = Lookup(names, ["key"]).attach(rows, how)
         plan = joined._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in plan and "BroadcastHashJoin" in plan
+        assert "SortMergeJoin" in plan
+        assert ("BroadcastHashJoin" in plan, "salt" in plan) == (hot_keys_fit, not hot_keys_fit)
         assert_same_table(joined, rows.join(names, "key", how))
 
 

@@ -1,16 +1,20 @@
 import math
 import random
 import re
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, NEXT_DAY, assert_close, table, values
+from tests.support import DAY, NEXT_DAY, assert_close, at, is_close, table, values, write_tables
 from tradebook.functions.sums import money_sum
-from tradebook.operators.ledger import book_positions, position_history
+from tradebook.operators.ledger import STRETCH_TRADES, book_positions, position_history
 from tradebook.operators.marks import opening_marks
-from tradebook.operators.valuation import desk_snapshot
+from tradebook.operators.skew import HOT_KEY_ROWS
+from tradebook.operators.valuation import desk_snapshot, intraday_pnl
+from tradebook.plans.daily.jobs import end_of_day, verify_rerun
+from tradebook.session import settings
 
 STATE = ("shares", "cost_basis", "realised_pnl")
 
@@ -52,7 +56,8 @@ def one_by_one(trades: list[dict]) -> list[tuple]:
     states = [(0, 0.0, 0.0)]
     for trade in trades:
         (n, b, r), q, p = states[-1], trade["qty_exec"], trade["px_exec"]
-        bought, sold = (n + q, (b * n + p * q) / (n + q) if n + q else b, r), (n - q, b * (n != q), r + (p - b) * q)
+        bought = (n + q, (b * n + p * q) / (n + q) if n + q else b, r)
+        sold = (n - q, b if n != q else 0.0, r + (p - b) * q)
         states.append(bought if trade["side"] == "BUY" else sold)
     return states[1:]
 
@@ -84,6 +89,61 @@ def test_a_busy_position_books_as_if_one_by_one(spark, either_way):
     assert_close(values(book_positions(trades.where("seq > 250"), opening=morning), *STATE), expected[-1:])
 
 
+def churned_short(count: int, opening: str = "B100@100 S300@100") -> list[dict]:
+    """A short that is traded back and forth at its basis. Each purchase doubles any error in that basis."""
+    return story(opening + " B100@100 S100@100" * (count // 2 - 1))
+
+
+@pytest.mark.parametrize("changed", [{}, {HOT_KEY_ROWS: 1000}, {HOT_KEY_ROWS: 1000, STRETCH_TRADES: 4096}])
+def test_a_churned_short_keeps_its_basis_exactly(spark, tmp_path, changed):
+    rows = churned_short(9000)
+    trades = [*rows, *({**trade, "desk_id": "E"} for trade in churned_short(4400))]
+    orders = [{"desk_id": each.get("desk_id", "D"), "side": each["side"], "qty": each["qty_exec"]} for each in trades]
+    with settings(spark, changed):
+        booked = book_positions(table(spark, "desk_trades", trades))
+        assert values(booked, *STATE) == [(-200, 100.0, 0.0)] * 2
+        history = position_history(table(spark, "desk_trades", rows))
+        assert values(history, *STATE, by="seq") == one_by_one(rows)
+        assert not re.search("Python|InArrow", history._jdf.queryExecution().executedPlan().toString())
+        pnl = end_of_day(spark, write_tables(tmp_path / "data", client_orders=orders, mid_quotes=[{}]))
+        assert values(pnl, "unreal_pnl", "realised_pnl") == [(0.0, 0.0)] * 2
+
+
+def test_a_churned_short_keeps_its_basis_from_period_to_period(spark):
+    rows = [{**trade, "ts_exec": at("09:45" if nth < 2 else "10:15")} for nth, trade in enumerate(churned_short(122))]
+    valued = intraday_pnl(table(spark, "desk_trades", rows), table(spark, "mid_quotes", [{}]))
+    assert values(valued, "unreal_pnl", "realised_pnl") == [(0.0, 0.0)] * 13
+
+
+def test_stretches_that_magnify_rounding_are_booked_from_their_true_opening(spark):
+    positions = {
+        "misleading first price": churned_short(5000, "B50@90 " + "S0@1 " * 1200 + "B50@110 S300@100"),
+        "overflowing": churned_short(5000, "B100@101 S300@100") + story("B200@1 B10@7 S10@7 B10@5"),
+        "reset in between": churned_short(1500, "B100@101 S300@100") + story("B300@1 S100@1") + churned_short(1500),
+    }
+    rows = [{**trade, "symbol": symbol} for symbol, trades in positions.items() for trade in trades]
+    with settings(spark, {STRETCH_TRADES: 1000}):
+        history = values(position_history(table(spark, "desk_trades", rows)), *STATE, by="seq")
+    for trades in positions.values():
+        expected, found, history = one_by_one(trades), history[: len(trades)], history[len(trades) :]
+        assert_close([state[:2] for state in found], [state[:2] for state in expected])
+        # Realised P&L is a sum, and so is rounded to the largest amount that it has passed through.
+        peaks = accumulate((abs(state[2]) for state in expected), max)
+        for (*_, realised), (*_, due), peak in zip(found, expected, peaks):
+            assert is_close(realised, due) or abs(realised - due) < 1e-12 * peak
+
+
+def test_a_split_position_reruns_bit_for_bit_on_another_cluster(spark, tmp_path):
+    orders = [
+        {"side": each["side"], "qty": each["qty_exec"], "slippage": each["px_exec"] / 1e4} for each in busy_position()
+    ]
+    data, root = write_tables(tmp_path / "data", client_orders=orders, mid_quotes=[{}]), str(tmp_path / "out")
+    with settings(spark, {STRETCH_TRADES: 50, HOT_KEY_ROWS: 40, "spark.sql.shuffle.partitions": 2}):
+        end_of_day(spark, data, out=root)
+    with settings(spark, {STRETCH_TRADES: 50, HOT_KEY_ROWS: 90, "spark.sql.shuffle.partitions": 5}):
+        assert values(verify_rerun(spark, data, root), "identical") == [True] * 4
+
+
 def test_signed_accounting_explains_the_net_result(spark, split):
     marks = opening_marks(table(spark, "mid_quotes", [{"mid": 103.0}]))
     desk = desk_snapshot(table(spark, "desk_trades", busy_position(300)), marks, "signed").first()

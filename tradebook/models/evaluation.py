@@ -6,8 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tradebook.operators.skew import BROADCAST_BYTES, fits_broadcast
+from tradebook.session import materialize
+
 TEST_DAYS = 2
-MAX_PARAMETER_ROWS = 10_000
 
 
 def is_test_day(days: Sequence[date], n_test_days: int = TEST_DAYS) -> Column:
@@ -27,8 +29,8 @@ def error_figures(predictions: DataFrame, actual: str, model: str, baseline: str
 
 
 def parameter_rows(parameters: DataFrame) -> list[Row]:
-    """Fetch a model's parameters, one row per desk or segment, refusing a table too large to be that."""
-    rows = parameters.take(MAX_PARAMETER_ROWS + 1)
-    if len(rows) > MAX_PARAMETER_ROWS:
-        raise ValueError(f"expected at most {MAX_PARAMETER_ROWS} rows of {parameters.columns}")
-    return rows
+    """Fetch the parameters of a model that every task needs whole, once they are measured to fit a broadcast."""
+    parameters = materialize(parameters)
+    if not fits_broadcast(parameters):
+        raise ValueError(f"the rows of {parameters.columns} exceed {BROADCAST_BYTES}")
+    return parameters.collect()

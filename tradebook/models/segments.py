@@ -148,7 +148,8 @@ def _refit(behaviour: DataFrame, components: Column, n_days: int) -> DataFrame:
     """One step of expectation-maximisation. Sizes are summed about the old mean, which keeps them precise."""
     memberships = (
         behaviour.withColumn("scores", _log_posteriors(components, n_days))
-        .withColumn("odds", F.expr("transform(scores, score -> exp(score - array_max(scores)))"))
+        .withColumn("best", F.array_repeat(F.array_max("scores"), F.size("scores")))
+        .withColumn("odds", F.zip_with("scores", "best", lambda score, best: F.exp(score - best)))
         .withColumn("all_odds", F.expr("aggregate(odds, 0D, (so_far, next) -> so_far + next)"))
         .select(*behaviour.columns, "all_odds", F.inline(F.arrays_zip(components.alias("old"), "odds")))
         .withColumn("share", F.col("odds") / F.col("all_odds"))

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradebook.functions.literals import constant
 from tradebook.functions.trading import execution_cost, trade_slippage
-from tradebook.models.evaluation import parameter_rows
 from tradebook.operators.execution import trades_at_mid
+from tradebook.operators.skew import Lookup
 from tradebook.session import materialize
 
 # Keeps values that equal the mean but for rounding when the deviation is zero.
@@ -25,30 +24,26 @@ def fit_slippage_robust(
     priced = trades_at_mid(trades, quotes).where(F.col("mid").isNotNull())
     values = materialize(priced.select("desk_id", trade_slippage().alias("slippage")))
 
-    def fit(intervals: dict[str, tuple[float, float]]) -> DataFrame:
-        ends = F.try_element_at(constant(intervals, "map<string, array<double>>"), F.col("desk_id"))
-        kept = F.when(ends.isNull() | F.col("slippage").between(ends[0], ends[1]), F.col("slippage"))
-        return values.select("desk_id", kept.alias("kept")).groupBy("desk_id").agg(
+    def fit(bounded: DataFrame) -> DataFrame:
+        kept = F.when(F.col("low").isNull() | F.col("slippage").between(F.col("low"), F.col("high")), F.col("slippage"))
+        desks = bounded.groupBy("desk_id", "low", "high").agg(
             F.count("*").alias("n_trades"),
-            F.count("kept").alias("n_kept"),
-            F.avg("kept").alias("mean_slippage"),
-            F.stddev_samp("kept").alias("std_slippage"),
+            F.count(kept).alias("n_kept"),
+            F.avg(kept).alias("mean_slippage"),
+            F.stddev_samp(kept).alias("std_slippage"),
+            F.min(kept).alias("lowest"),
+            F.max(kept).alias("highest"),
         )
+        reach = deviations * F.col("std_slippage") + _ROUNDING_MARGIN
+        low, high = F.greatest("low", F.col("mean_slippage") - reach), F.least("high", F.col("mean_slippage") + reach)
+        return desks.withColumns({"low": low, "high": high})
 
-    intervals, kept_before = {}, None
+    desks = Lookup(fit(values.withColumns({end: F.lit(None).cast("double") for end in ("low", "high")})), ["desk_id"])
     for _ in range(max_passes):
-        desks = parameter_rows(fit(intervals))
-        kept_now = sum(desk.n_kept for desk in desks)
-        if kept_now == kept_before:
+        if desks.table.where("lowest < low OR highest > high").isEmpty():
             break
-        kept_before = kept_now
-        for desk in desks:
-            if desk.n_kept > 1:
-                reach = deviations * desk.std_slippage + _ROUNDING_MARGIN
-                low, high = desk.mean_slippage - reach, desk.mean_slippage + reach
-                old_low, old_high = intervals.get(desk.desk_id, (low, high))
-                intervals[desk.desk_id] = max(low, old_low), min(high, old_high)
-    return fit(intervals)
+        desks = Lookup(fit(desks.attach(values)), ["desk_id"])
+    return desks.table.select("desk_id", "n_trades", "n_kept", "mean_slippage", "std_slippage")
 
 
 def slippage_model(trades: DataFrame, quotes: DataFrame) -> DataFrame:

@@ -1,27 +1,23 @@
 """The position ledger: shares, average cost and realised P&L.
 
-Booking depends on order, yet one position may have too many trades for one task. Two facts make it
-parallel. Shares are a running sum. And once the shares around a trade are known, its *effect* is
-linear in the cost basis ``b`` that it meets::
-
-    new basis     = (b * scale + shift) / divisor
-    realised P&L += (price - b) * closed + realised
-
-Two effects in a row make one effect of the same form. So stretches of trades are folded on
-different executors and their effects folded again, and no task ever holds a hot position whole.
-An accounting rule only has to state the effect of one trade.
+Trades are booked one by one, in the JVM, with the arithmetic of the accounting rule. A position with
+more than ``spark.tradebook.stretchTrades`` trades is cut into *stretches* of that many, which different
+tasks book once ``stretches`` has found where each opens. The cuts are counted from a position's first
+trade, so its result depends on its own trades alone: not on other rows, on files or on the cluster.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tradebook.functions.scans import states_before
 from tradebook.functions.trading import is_buy, signed_quantity
+from tradebook.operators.accounting import Accounting, book_sql
 from tradebook.operators.ordered import OrderedGroups, total
-from tradebook.operators.skew import hot_key_rows
+from tradebook.operators.stretches import with_opening_book
+
+STRETCH_TRADES = "spark.tradebook.stretchTrades"
 
 POSITION = ("symbol", "trade_date", "desk_id")
 BOOKING_ORDER = ("seq",)
@@ -31,48 +27,7 @@ TIME_ORDER = ("ts_exec", "seq")
 # own results, such as ``F.sum`` or ``F.max``.
 Totals = Mapping[str, Callable[[str], Column]]
 
-_TRADES_PER_FOLD = 4096
-
-
-def _effect(scale="1", shift="0", divisor="1", price="0", closed="0", realised="0") -> str:
-    """SQL for an effect. The defaults change nothing."""
-    terms = {"scale": scale, "shift": shift, "divisor": divisor, "price": price, "closed": closed, "realised": realised}
-    return "named_struct(" + ", ".join(f"'{name}', double({term})" for name, term in terms.items()) + ")"
-
-
-# In these rules a trade moves the position by ``change``, from ``held`` to ``shares``.
-_AVERAGE_IN = _effect(scale="held", shift="px_exec * change", divisor="shares")
-ACCOUNTING_RULES = {
-    # Every purchase averages into the basis and every sale realises against it, even when short.
-    "long_biased": f"""
-        CASE WHEN NOT is_buy THEN {_effect(scale="if(shares = 0, 0, 1)", price="px_exec", closed="-change")}
-             WHEN shares = 0 THEN {_effect()}
-             ELSE {_AVERAGE_IN} END""",
-    # Conventional average cost: growing a position averages in, shrinking it realises.
-    "signed": f"""
-        CASE WHEN change = 0 THEN {_effect()}
-             WHEN sign(held) != -sign(change) THEN {_AVERAGE_IN}
-             WHEN sign(held) = sign(shares) THEN {_effect(price="px_exec", closed="-change")}
-             ELSE {_effect(scale="0", shift="if(shares = 0, 0, px_exec)", price="px_exec", closed="held")} END""",
-}
-
-
-def _followed_by(first: str, second: str) -> str:
-    """SQL for the folded effect ``first`` followed by any effect ``second``.
-
-    A zero factor wipes out what it multiplies even if that has overflowed, as a reset must.
-    """
-    return _effect(
-        scale=f"if({second}.scale = 0, 0, {first}.scale * {second}.scale / {second}.divisor)",
-        shift=f"(if({second}.scale = 0, 0, {first}.shift * {second}.scale) + {second}.shift) / {second}.divisor",
-        closed=f"{first}.closed + if({second}.closed = 0, 0, {first}.scale * {second}.closed)",
-        realised=f"{first}.realised + {_gain(second, f'{first}.shift')}",
-    )
-
-
-def _gain(effect: str, basis: str) -> str:
-    """SQL for the P&L that ``effect`` realises when it meets the cost basis ``basis``."""
-    return f"({effect}.realised + if({effect}.closed = 0, 0, ({effect}.price - {basis}) * {effect}.closed))"
+_STATE = ("book.shares", "book.basis AS cost_basis")
 
 
 def book_positions(
@@ -88,16 +43,14 @@ def book_positions(
     and symbol in ``seq`` order. Repeated trades count once, and fees play no part. ``opening`` is
     an earlier result of this function that the trades continue.
     """
+    rule, totals = Accounting.named(accounting), totals or {}
     groups = groups or OrderedGroups.of(trades, POSITION, BOOKING_ORDER)
-    totals = totals or {}
-    effects = _trade_effects(trades, groups, accounting, list(totals), opening)
-    return _fold_groups(effects, groups, totals).select(
-        *groups.keys,
-        F.col("change").alias("shares"),
-        F.col("effect.shift").alias("cost_basis"),
-        F.col("effect.realised").alias("realised_pnl"),
-        *totals,
+    closed = _stretches(_entries(trades, groups, list(totals), opening), groups, rule, [], totals).withColumn(
+        "book", F.expr(f"aggregate(trades, opening, (book, trade) -> {rule.booked})")
     )
+    if "stretch" in closed.columns:
+        closed = closed.groupBy(*groups.keys).agg(F.max_by("book", "stretch").alias("book"), *_aggregates(totals))
+    return closed.selectExpr(*groups.keys, *_STATE, "book.realised AS realised_pnl", *totals)
 
 
 def book_periods(
@@ -110,15 +63,12 @@ def book_periods(
     what the period itself added.
     """
     totals = totals or {}
-    effects = _trade_effects(trades, groups, accounting, [period, *totals])
-    periods = _with_earlier_effect(_fold_groups(effects, groups, totals, period), groups.keys, period)
-    return OrderedGroups(groups.keys, [period]).running(periods, shares=total(F.col("change"))).select(
-        *groups.keys,
-        period,
-        "shares",
-        F.expr(_followed_by("earlier", "effect"))["shift"].alias("cost_basis"),
-        F.expr(_gain("effect", "earlier.shift")).alias("realised_pnl"),
-        *totals,
+    last_book = F.max_by("book", F.struct(*groups.order)).alias("book")
+    return (
+        _steps(trades, groups, Accounting.named(accounting), [period, *totals])
+        .groupBy(*groups.keys, period)
+        .agg(last_book, F.sum("gain").alias("realised_pnl"), *_aggregates(totals))
+        .selectExpr(*groups.keys, period, *_STATE, "realised_pnl", *totals)
     )
 
 
@@ -126,112 +76,61 @@ def position_history(
     trades: DataFrame, groups: OrderedGroups | None = None, accounting: str = "long_biased", keep: Sequence[str] = ()
 ) -> DataFrame:
     """``shares``, ``cost_basis`` and ``realised_pnl`` just after every trade, beside the columns ``keep``."""
+    rule = Accounting.named(accounting)
     groups = groups or OrderedGroups.of(trades, POSITION, BOOKING_ORDER)
-    effects = _trade_effects(trades, groups, accounting, keep)
-    earlier = F.expr(_effect())
-    if groups.is_split:
-        slices = _fold_parts(effects.where(groups.is_hot), groups, {}, [])
-        openings = _with_earlier_effect(slices, groups.keys, groups.slice_column)
-        effects = groups.join_slices(effects, openings.select(*groups.parts, "earlier"))
-        earlier = F.coalesce("earlier", earlier)
-
-    carried = _unique(*groups.keys, *groups.order, *keep, "shares")
-    steps = (
-        effects.repartition(*groups.parts)
-        .sortWithinPartitions(*groups.parts, *groups.order)
-        .select(*carried, F.struct("step", earlier["shift"], earlier["realised"]).alias("start"), "effect")
+    carried = _unique(*groups.keys, *groups.order, *keep)
+    return _steps(trades, groups, rule, keep).selectExpr(*carried, *_STATE, "book.realised AS realised_pnl")
+
+
+def _steps(trades: DataFrame, groups: OrderedGroups, rule: Accounting, keep: Sequence[str]) -> DataFrame:
+    """Each distinct trade with the ``book`` just after it and the ``gain`` that it realises."""
+    met = F.expr(states_before("trades", "opening", f"(book, trade) -> {rule.booked}"))
+    fields = (f"trade.{name}" for name in _unique(*groups.order, *keep) if name not in groups.keys)
+    return (
+        _stretches(_entries(trades, groups, keep), groups, rule, keep, {})
+        .select(*groups.keys, F.inline(F.arrays_zip(F.col("trades").alias("trade"), met.alias("book"))))
+        .selectExpr(*groups.keys, *fields, f"{rule.sql('gain')} AS gain", f"{rule.booked} AS book")
     )
-    states = [StructField("cost_basis", DoubleType()), StructField("realised_pnl", DoubleType())]
-    return steps.mapInArrow(_apply_effects, StructType([*steps.schema.fields[: len(carried)], *states]))
-
-
-def _apply_effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply sorted effects one by one. Spark has no expression for a fold that keeps every step."""
-    basis = realised = 0.0
-    for batch in batches:
-        fields = [field.to_numpy().tolist() for field in (*batch["start"].flatten(), *batch["effect"].flatten())]
-        bases, results = [], []
-        for step, opening_basis, opening_realised, scale, shift, divisor, price, closed, _ in zip(*fields):
-            if step == 1:
-                basis, realised = opening_basis, opening_realised
-            if closed:
-                realised += (price - basis) * closed
-            basis = (basis * scale + shift if scale else shift) / divisor
-            bases.append(basis)
-            results.append(realised)
-        yield (
-            batch.drop_columns(["start", "effect"])
-            .append_column("cost_basis", pa.array(bases, pa.float64()))
-            .append_column("realised_pnl", pa.array(results, pa.float64()))
-        )
-
-
-def _trade_effects(
-    trades: DataFrame, groups: OrderedGroups, accounting: str, keep: Sequence[str], opening: DataFrame | None = None
+
+
+def _entries(
+    trades: DataFrame, groups: OrderedGroups, keep: Sequence[str], opening: DataFrame | None = None
 ) -> DataFrame:
-    """Each distinct trade with the ``shares`` after it, its ``effect`` and its ``step`` within its part."""
-    if accounting not in ACCOUNTING_RULES:
-        raise ValueError(f"accounting must be one of {sorted(ACCOUNTING_RULES)}, not {accounting!r}")
-    effect = F.expr(ACCOUNTING_RULES[accounting])
+    """The distinct trades in the terms of the accounting rules."""
     entries = trades.select(
         *_unique(*groups.keys, *groups.order, *keep, "px_exec"),
         is_buy().alias("is_buy"),
         signed_quantity().alias("change"),
+        F.lit(None).cast("double").alias("brought"),
     )
     if opening is not None:
-        # An opening position is an entry without order columns, which therefore sorts first.
-        restore = F.expr(_effect(scale="0", shift="cost_basis", realised="realised_pnl"))
-        brought_forward = opening.select(*groups.keys, *keep, F.col("shares").alias("change"), restore.alias("restore"))
-        entries = entries.unionByName(brought_forward, allowMissingColumns=True)
-        effect = F.coalesce("restore", effect)
-    return (
-        groups.running(groups.distinct(entries), shares=total(F.col("change")))
-        .withColumn("step", F.row_number().over(groups.window))
-        .withColumn("held", F.expr("shares - change"))
-        .withColumn("effect", effect)
-    )
+        # A position brought forward has no order columns, and therefore sorts first.
+        restored = ("shares AS change", "cost_basis AS px_exec", "realised_pnl AS brought")
+        entries = entries.unionByName(opening.selectExpr(*groups.keys, *keep, *restored), allowMissingColumns=True)
+    return groups.distinct(entries)
 
 
-def _fold(effects: DataFrame, by: Sequence[str], order: Sequence[str], totals: Totals) -> DataFrame:
-    """One row per ``by`` whose effect stands for all of its rows. The caller bounds their number."""
-    in_order = f"sort_array(collect_list(struct({', '.join(order)}, effect))).effect"
-    folded = f"aggregate({in_order}, {_effect()}, (so_far, next) -> {_followed_by('so_far', 'next')})"
-    return effects.groupBy(*by).agg(
-        F.expr(folded).alias("effect"),
-        F.sum("change").alias("change"),
-        *(aggregate(name).alias(name) for name, aggregate in totals.items()),
-    )
-
-
-def _fold_parts(effects: DataFrame, groups: OrderedGroups, totals: Totals, periods: Sequence[str]) -> DataFrame:
-    """One effect per part and period, folded in stretches of fixed length whatever the part's size."""
-    length = min(_TRADES_PER_FOLD, hot_key_rows(effects.sparkSession))
-    by = [*groups.parts, *periods]
-    stretches = effects.withColumn("stretch", F.expr(f"step div {length}"))
-    return _fold(_fold(stretches, [*by, "stretch"], ["step"], totals), by, ["stretch"], totals)
+def _stretches(
+    entries: DataFrame, groups: OrderedGroups, rule: Accounting, keep: Sequence[str], totals: Totals
+) -> DataFrame:
+    """One row per stretch, with its ``trades`` in order and its ``opening`` book.
 
+    If every position is known to be a single stretch, they need no numbers and ``stretch`` is left out.
+    """
+    length = int(entries.sparkSession.conf.get(STRETCH_TRADES, "100000"))
+    trade = F.struct(*_unique(*groups.order, *keep, "px_exec", "is_buy", "change", "brought"))
+    gathered = [F.sort_array(F.collect_list(trade)).alias("trades"), *_aggregates(totals)]
+    if groups.longest <= length:
+        return entries.groupBy(*groups.keys).agg(*gathered).withColumn("opening", F.expr(book_sql()))
 
-def _fold_groups(effects: DataFrame, groups: OrderedGroups, totals: Totals, *periods: str) -> DataFrame:
-    """One effect per group and period."""
-    by = [*groups.keys, *periods]
-    if not groups.may_be_long:
-        return _fold(effects, by, ["step"], totals)
-    parts = _fold_parts(effects, groups, totals, periods)
-    return _fold(parts, by, [groups.slice_column], totals) if groups.is_split else parts
+    counted = groups.running(entries, nth=total(F.col("brought").isNull().cast("int")), shares=total(F.col("change")))
+    stretch = F.expr(f"greatest(nth - 1, 0) div {length}").alias("stretch")
+    held = F.min_by(F.col("shares") - F.col("change"), "nth").alias("held")
+    return with_opening_book(counted.groupBy(*groups.keys, stretch).agg(*gathered, held), groups.keys, length, rule)
 
 
-def _with_earlier_effect(folded: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add ``earlier``, the effect of a group's preceding rows. A group has one row per slice or period."""
-    others = [name for name in folded.columns if name not in (*keys, order)]
-    extended = f"array_append(chain, {_followed_by('element_at(chain, -1)', 'link.effect')})"
-    return (
-        folded.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(order, *others))).alias("link"))
-        .withColumn("earlier", F.expr(f"aggregate(link, array({_effect()}), (chain, link) -> {extended})"))
-        .select(*keys, F.inline(F.arrays_zip("link", "earlier")))
-        .where(F.col("link").isNotNull())
-        .select(*keys, "link.*", "earlier")
-    )
+def _aggregates(totals: Totals) -> list[Column]:
+    return [aggregate(name).alias(name) for name, aggregate in totals.items()]
 
 
 def _unique(*names: str) -> list[str]:

@@ -2,15 +2,15 @@
 
 A window puts each group in one task, and here one symbol or desk can hold a third of all rows.
 So a hot group is cut into *slices*, consecutive stretches of its order. Each slice gets a window
-of its own, and one summary row per slice carries the running values from slice to slice. Where
-the cuts fall changes nothing but rounding. Without a hot group this is a plain window.
+of its own, and one summary row per slice carries the running values from slice to slice. A
+floating-point total is thus added up slice by slice, and may differ from a plain window's in its
+last digits. Without a hot group this is a plain window.
 """
 
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tradebook.functions.literals import constant
-from tradebook.operators.skew import find_hot_keys, is_small
+from tradebook.operators.skew import fits_broadcast, measure_keys
+from tradebook.session import materialize
 
-MAX_SLICES = 20_000
-# A key that is just hot gets this many slices, and a busier one more in proportion.
+# A key that is just hot gets this many slices on average, and a busier one more in proportion.
 _SLICES_PER_HOT_KEY = 4
-_DRAWS_PER_SLICE = 8
+_TIE_PROBES_PER_SLICE = 8
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -75,14 +75,14 @@ class OrderedGroups:
 
     Build it with :meth:`of`. The plain constructor is for groups whose size is known to be bounded.
 
-    ``may_be_long`` says that a group may be too long for one array even if it is not hot. ``is_hot``
-    is true for the rows of hot groups, and ``cut_levels`` is the search tree of the cuts.
-    ``has_heavy_ties`` says that a slice's worth of rows share one place in the order.
+    No group has more than ``longest`` rows. ``is_hot`` is true for the rows of hot groups, and
+    ``cut_levels`` is the search tree of the cuts. ``has_heavy_ties`` says that a slice's worth of rows
+    share one place in the order.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    may_be_long: bool = False
+    longest: int = 0
     is_hot: Column | None = None
     cut_levels: Sequence[Column] = ()
     has_heavy_ties: bool = False
@@ -91,27 +91,18 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Find the hot groups of ``rows`` and choose where to cut them.
 
-        As in a range partitioning, a small random draw only places the cuts. They become constants,
-        so a retried task slices as before, and they also serve any table derived from ``rows``
-        that has the same key and order columns.
+        A place in the order is a cut if its hash says so. The cuts therefore follow from the rows alone,
+        whatever their files and the cluster. They become constants, and also serve any table derived
+        from ``rows`` that has the same key and order columns.
         """
-        if is_small(rows):
-            return cls(keys, order)
-        hot = find_hot_keys(rows, keys)
-        if hot is None:
-            return cls(keys, order, may_be_long=True)
-        n_slices = min(MAX_SLICES, _SLICES_PER_HOT_KEY * hot.n_rows // hot.limit)
-        draw = rows.sample(min(1.0, n_slices * _DRAWS_PER_SLICE / hot.n_rows), seed=0)
-        positions = draw.where(hot.matches).select(_position(keys, order).alias("position"))
-        cuts, cut_type = _even_cuts(positions, n_slices), ArrayType(positions.schema["position"].dataType)
-        return cls(
-            keys,
-            order,
-            may_be_long=True,
-            is_hot=hot.matches,
-            cut_levels=[constant(level, cut_type) for level in _search_tree(cuts)],
-            has_heavy_ties=any(cut == following for cut, following in pairwise(cuts)),
-        )
+        sizes = measure_keys(rows, keys)
+        if sizes.is_hot is None:
+            return cls(keys, order, sizes.longest)
+        positions = rows.where(sizes.is_hot).select(_position(keys, order).alias("position"))
+        cuts, has_heavy_ties = _draw_cuts(positions, sizes.limit // _SLICES_PER_HOT_KEY + 1)
+        cut_type = ArrayType(positions.schema["position"].dataType)
+        levels = [constant(level, cut_type) for level in _search_tree(cuts)]
+        return cls(keys, order, sizes.longest, sizes.is_hot, levels, has_heavy_ties)
 
     @property
     def is_split(self) -> bool:
@@ -191,19 +182,18 @@ class OrderedGroups:
             *(each.accumulate(F.col(name)).over(earlier_slices).alias(name) for name, each in columns.items())
         )
         return (
-            self.join_slices(rows.withColumns(own), summaries.select(*self.parts, carried.alias("carried")))
+            self._join_slices(rows.withColumns(own), summaries.select(*self.parts, carried.alias("carried")))
             .withColumns({name: each.combine(F.col("carried")[name], F.col(name)) for name, each in columns.items()})
             .drop("carried")
         )
 
-    def join_slices(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
-        """Give ``rows`` the other columns of a table with one row per slice of a hot group.
-
-        Such a table never has more than ``MAX_SLICES + MAX_HOT_KEYS`` rows, so it is broadcast.
-        """
+    def _join_slices(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
+        """Give ``rows`` the other columns of a table with one row per slice, which is broadcast if it fits."""
         renamed = {part: f"{part}_of_slice" for part in self.parts}
         same_part = [F.col(part).eqNullSafe(F.col(other)) for part, other in renamed.items()]
-        return rows.join(F.broadcast(per_slice.withColumnsRenamed(renamed)), same_part, "left").drop(*renamed.values())
+        table = materialize(per_slice.withColumnsRenamed(renamed))
+        table = F.broadcast(table) if fits_broadcast(table) else table
+        return rows.join(table, same_part, "left").drop(*renamed.values())
 
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
@@ -211,10 +201,22 @@ def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(F.xxhash64(*keys).alias("group_hash"), *order)
 
 
-def _even_cuts(drawn: DataFrame, n_slices: int) -> list[dict]:
-    """At most ``n_slices`` of the drawn positions, ascending and evenly spaced."""
-    ascending = json.loads(drawn.agg(F.to_json(F.sort_array(F.collect_list("position")), _EXACT_TIMES)).first()[0])
-    return ascending[:: len(ascending) // n_slices + 1]
+def _draw_cuts(positions: DataFrame, slice_rows: int) -> tuple[list[dict], bool]:
+    """One in ``slice_rows`` of the distinct positions, ascending, and whether any is shared by about that many.
+
+    The second answer rests on random probes. It chooses between two plans and never affects a result.
+    """
+    is_cut = F.pmod(F.xxhash64("position"), F.lit(slice_rows)) == 0
+    n_probes = min(_TIE_PROBES_PER_SLICE, slice_rows)
+    cuts, most_probes = (
+        positions.withColumn("is_probe", F.rand(0) < n_probes / slice_rows)
+        .where(is_cut | F.col("is_probe"))
+        .groupBy("position")
+        .agg(F.count_if("is_probe").alias("probes"))
+        .agg(F.to_json(F.sort_array(F.collect_list(F.when(is_cut, F.col("position")))), _EXACT_TIMES), F.max("probes"))
+        .first()
+    )
+    return json.loads(cuts), (most_probes or 0) >= n_probes
 
 
 def _search_tree(ascending: list) -> list[list]:

@@ -1,12 +1,14 @@
 """Finding the keys that are too busy for one task, and joining in spite of them.
 
-Two session settings steer this. Neither changes a result beyond floating-point rounding.
+Every choice rests on counted rows or measured bytes. Three session settings steer them:
 
 ``spark.tradebook.hotKeyRows``
-    A key with up to this many rows stays in one task, and one with ten times as many is *hot* and
-    is spread over several. In between it is hot if it exceeds a quarter of a task's fair share.
+    A key with more rows than this is *hot* and is spread over several tasks.
+``spark.tradebook.splitBytes``
+    The memory for the list of hot keys and of the places where they are cut, which every task gets.
+    On a table so large that the list might outgrow it, the limit for hot keys rises until it cannot.
 ``spark.tradebook.broadcastBytes``
-    The largest lookup table, by measured size, that is sent to every executor.
+    The largest lookup table that is sent to every executor.
 """
 
 from collections.abc import Sequence
@@ -18,99 +20,102 @@ from pyspark.sql import functions as F
 from tradebook.session import materialize
 
 HOT_KEY_ROWS = "spark.tradebook.hotKeyRows"
+SPLIT_BYTES = "spark.tradebook.splitBytes"
 BROADCAST_BYTES = "spark.tradebook.broadcastBytes"
 
-# Only the busiest keys are treated as hot. Any other holds under 1/10,000 of the rows and takes
-# the ordinary route.
-MAX_HOT_KEYS = 10_000
-# Rough sizes by which an input is known to be small without running a job.
-_STORED_BYTES_PER_ROW = 100
-_MEMORY_PER_STORED_BYTE = 8
+# What a just-hot key takes in the list: its hash, and a few cuts of fixed-width columns.
+_BYTES_PER_HOT_KEY = 512
 
 
 @dataclass(frozen=True)
-class HotKeys:
-    """The keys with over ``limit`` rows each. ``matches`` is true for their rows, ``n_rows`` in all."""
+class KeySizes:
+    """No key has more than ``longest`` rows. ``is_hot`` is true for keys with over ``limit``, or None if none has."""
 
-    matches: Column
-    n_rows: int
+    longest: int
     limit: int
+    is_hot: Column | None = None
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows up to which a key is never hot."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether file sizes alone show that one task could take all of ``rows``. Runs no job."""
-    return stored_bytes(rows) <= hot_key_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Count rows per key, reading the key columns only. None if no key is hot."""
-    if is_small(rows):
-        return None
-    spark, least = rows.sparkSession, hot_key_rows(rows.sparkSession)
+def measure_keys(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
+    """Count the rows and, if there are enough for a key to be hot, the rows per key."""
+    conf, n_rows = rows.sparkSession.conf, rows.count()
+    affordable = n_rows * _BYTES_PER_HOT_KEY // int(conf.get(SPLIT_BYTES, str(128 << 20)))
+    limit = max(int(conf.get(HOT_KEY_ROWS, "500000")), affordable)
+    if n_rows <= limit:
+        return KeySizes(n_rows, limit)
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    # The light keys are pooled under null, so that the same pass also tells the size of the whole.
+    # All light keys are pooled under null.
     counts = dict(
         rows.groupBy(F.expr(key_hash).alias("key"))
         .count()
-        .groupBy(F.when(F.col("count") > least, F.col("key")))
-        .agg(F.sum("count").alias("n_rows"))
-        .orderBy(F.desc("n_rows"))
-        .take(MAX_HOT_KEYS)
+        .groupBy(F.when(F.col("count") > limit, F.col("key")))
+        .agg(F.max("count"))
+        .collect()
     )
-    fair_share = sum(counts.values()) // int(spark.conf.get("spark.sql.shuffle.partitions"))
-    limit = min(max(least, fair_share // 4), 10 * least)
-    hot = {key: n_rows for key, n_rows in counts.items() if key is not None and n_rows > limit}
-    if not hot:
-        return None
-    return HotKeys(F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"), sum(hot.values()), limit)
+    hot = ", ".join(f"{key}L" for key in counts if key is not None)
+    return KeySizes(max(counts.values()), limit, F.expr(f"{key_hash} IN ({hot})") if hot else None)
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which a table may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table. Pass one that is materialized, or it is computed for this alone."""
+    sizes = [
+        F.zeroifnull(F.octet_length(F.to_json(name) if "<" in kind else name))
+        for name, kind in table.dtypes
+        if "<" in kind or kind in ("string", "binary")
+    ]
+    n_bytes = table.agg(F.sum(sum(sizes, F.lit(16 * len(table.columns))))).first()[0] or 0
+    return n_bytes <= broadcast_bytes(table.sparkSession)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a table of any size, with a fixed few rows per key, by a shuffle in which no key has one task.
+
+    The rows of a key are dealt over all tasks by their columns ``spread_by``. The table's rows are copied
+    only to the tasks that need them, so a rare key costs one copy and a hot key at most one per task.
+    """
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)).cast("int"))
+    copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def skewed_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a table of any size, with a fixed few rows per key, to rows in which one key may dominate.
+    """Like :func:`salted_join`, but only the hot keys get special treatment and the rest a plain join.
 
-    The table's rows for the at most ``MAX_HOT_KEYS`` hot keys are broadcast and the rest is joined
-    by shuffle, so no task receives all the rows of a hot key.
+    The table's rows for the hot keys are broadcast if they are measured to fit, and salted if not.
     """
-    hot = None if rows.isStreaming else find_hot_keys(rows, keys)
-    if hot is None:
+    is_hot = measure_keys(rows, keys).is_hot
+    if is_hot is None:
         return rows.join(table, list(keys), how)
-    busy = rows.where(hot.matches).join(F.broadcast(table.where(hot.matches)), list(keys), how)
-    return rows.where(~hot.matches).join(table, list(keys), how).unionByName(busy)
+    busy_rows, busy_table = rows.where(is_hot), materialize(table.where(is_hot))
+    if fits_broadcast(busy_table):
+        busy = busy_rows.join(F.broadcast(busy_table), list(keys), how)
+    else:
+        busy = salted_join(busy_rows, busy_table, keys, rows.columns, how)
+    return rows.where(~is_hot).join(table, list(keys), how).unionByName(busy)
 
 
 class Lookup:
     """A table with one row per key, to be joined to rows in which one key may dominate.
 
-    A table that may be large is computed once and measured. If it fits, it is broadcast and the
-    rows stay where they are. If not, it is joined by :func:`skewed_join`.
+    The table is computed once and measured. If it ``fits``, it is broadcast and the rows stay where
+    they are. If not, it is joined by :func:`skewed_join`.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], reused: bool = False):
-        """``reused`` computes even a small table once, for callers that join it several times."""
-        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(64 << 20)))
-        small = stored_bytes(table) * _MEMORY_PER_STORED_BYTE <= limit
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table = table if small and not reused else materialize(table)
-        self._fits = small or _measured_bytes(self.table) <= limit
+        self.table = materialize(table)
+        self.fits = fits_broadcast(self.table)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table to ``rows``; ``how`` is left, inner, left_semi or left_anti."""
-        if self._fits:
+        if self.fits:
             return rows.join(F.broadcast(self.table), self.keys, how)
         return skewed_join(rows, self.table, self.keys, how)
-
-
-def stored_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` is computed from, as Spark knows it without reading any of it."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(number).computeStats().sizeInBytes()) for number in range(sources.size()))
-
-
-def _measured_bytes(table: DataFrame) -> int:
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
-    return table.agg(F.sum(sum(texts, F.lit(16 * len(table.columns))))).first()[0] or 0
