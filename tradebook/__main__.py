@@ -18,6 +18,9 @@ _OPTIONS = {
     "dates": {"nargs": "+", "help": "days to run, YYYY-MM-DD; default: all with orders"},
     "symbols": {"nargs": "+", "help": "symbols to give a column each"},
     "run_tag": {"type": int, "help": "number to record in each manifest"},
+    "every_minutes": {"type": int, "help": "minutes of the session between two valuations"},
+    "state_partitions": {"type": int, "help": "partitions of the streaming state; default: shuffle partitions"},
+    "sessions": {"nargs": "+", "help": "session lengths in minutes, such as Fri=210 or 2025-07-03=210"},
 }
 
 

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebook.days import day_array, trading_days
-from tradebook.functions.clock import SESSION_MINUTES, minutes_since_open, next_bar, session_time
+from tradebook.functions.clock import SESSION_MINUTES, SessionCalendar, minutes_since_open, next_bar, session_time
 from tradebook.functions.prices import is_usable
 from tradebook.operators.marks import SYMBOL_DAY
-from tradebook.operators.skew import find_hot_keys
+from tradebook.operators.skew import measure_keys
 
 
-def quote_spans(quotes: DataFrame, bar_minutes: int = 1, n_bars: int = SESSION_MINUTES) -> DataFrame:
+def quote_spans(quotes: DataFrame, bar_minutes: int = 1, n_bars: Column | int = SESSION_MINUTES) -> DataFrame:
     """The quotes that price a bar, each with the bars it prices: ``first_bar`` to ``last_bar``.
 
     This is the grid without its repetitions. Rows that cannot price anything are reduced to one
@@ -26,21 +26,21 @@ def quote_spans(quotes: DataFrame, bar_minutes: int = 1, n_bars: int = SESSION_M
     # Where a bar has many quotes, they are thinned before a symbol's day is brought to one task.
     if bar_minutes > 1:
         placed = _last_per_bar(placed)
-    elif hot := find_hot_keys(quotes, SYMBOL_DAY):
-        placed = placed.where(~hot.matches).unionByName(_last_per_bar(placed.where(hot.matches)))
+    elif (is_hot := measure_keys(quotes, SYMBOL_DAY).is_hot) is not None:
+        placed = placed.where(~is_hot).unionByName(_last_per_bar(placed.where(is_hot)))
 
     in_order = Window.partitionBy(*SYMBOL_DAY).orderBy("first_bar", "ts", "seq")
     priced = F.col("first_bar") >= 0
     return placed.select(
         *SYMBOL_DAY,
         "first_bar",
-        (F.lead("first_bar", default=n_bars).over(in_order) - 1).alias("last_bar"),
+        (F.coalesce(F.lead("first_bar").over(in_order), F.lit(n_bars)) - 1).alias("last_bar"),
         F.when(priced, F.col("mid")).alias("mid"),
         F.when(priced, F.col("ts")).alias("quote_ts"),
     ).where(F.col("last_bar") >= F.col("first_bar"))
 
 
-def span_returns(quotes: DataFrame, bar_minutes: int = 1, n_bars: int = SESSION_MINUTES) -> DataFrame:
+def span_returns(quotes: DataFrame, bar_minutes: int = 1, n_bars: Column | int = SESSION_MINUTES) -> DataFrame:
     """:func:`quote_spans` with the ``log_return`` of each span's first bar; its other bars return 0.
 
     The return is null where the bar before has no price.
@@ -49,7 +49,7 @@ def span_returns(quotes: DataFrame, bar_minutes: int = 1, n_bars: int = SESSION_
     return quote_spans(quotes, bar_minutes, n_bars).withColumn("log_return", F.ln(F.col("mid") / previous))
 
 
-def session_bars(quotes: DataFrame, bar_minutes: int = 1, n_bars: int = SESSION_MINUTES) -> DataFrame:
+def session_bars(quotes: DataFrame, bar_minutes: int = 1, n_bars: Column | int = SESSION_MINUTES) -> DataFrame:
     """Every ``bar`` of every quoted symbol and day, with ``bar_ts`` and the ``mid`` and ``quote_ts`` that hold.
 
     The last two are null until the day's first usable quote; nothing carries over from another day.
@@ -73,28 +73,25 @@ def session_bars(quotes: DataFrame, bar_minutes: int = 1, n_bars: int = SESSION_
     )
 
 
-def quote_coverage(quotes: DataFrame) -> DataFrame:
+def quote_coverage(quotes: DataFrame, calendar: SessionCalendar = SessionCalendar()) -> DataFrame:
     """For every symbol on every day: its quotes, the session minutes they cover and the longest gap."""
-    minute = F.when(is_usable(), F.floor(minutes_since_open("ts")))
-    placed = quotes.select(*SYMBOL_DAY, "seq", minute.alias("minute")).distinct()
-    # One bit per minute and one word per hour, which tasks can combine before they shuffle.
-    hours = (
-        F.expr(f"bit_or(if(minute BETWEEN {first} AND {first + 59}, shiftleft(1L, int({first + 59} - minute)), 0))")
-        for first in range(0, SESSION_MINUTES, 60)
-    )
-    covered = F.left(F.concat(*(F.lpad(F.bin(hour), 60, "0") for hour in hours)), F.lit(SESSION_MINUTES))
+    placed = quotes.select(*SYMBOL_DAY, "seq", _usable_minute()).distinct()
     quoted = placed.groupBy(*SYMBOL_DAY).agg(
-        F.count("*").alias("n_quotes"),
-        F.count_if(F.col("minute").isNull()).alias("n_unusable"),
-        F.length(F.replace(covered, F.lit("0"))).cast("long").alias("covered_minutes"),
-        F.length(F.array_max(F.split(covered, "1+"))).cast("long").alias("longest_gap"),
+        F.count("*").alias("n_quotes"), F.count_if(F.col("minute").isNull()).alias("n_unusable"), *_coverage(calendar)
     )
     expected = quotes.select("symbol").distinct().withColumn("trade_date", F.explode(day_array(trading_days(quotes))))
-    return expected.join(quoted, ["trade_date", "symbol"], "left").fillna(
-        {"n_quotes": 0, "n_unusable": 0, "covered_minutes": 0, "longest_gap": SESSION_MINUTES}
+    return (
+        expected.join(quoted, ["trade_date", "symbol"], "left")
+        .withColumn("longest_gap", F.coalesce("longest_gap", calendar.minutes()))
+        .fillna(0)
     )
 
 
+def covered_minutes(quotes: DataFrame, calendar: SessionCalendar = SessionCalendar()) -> DataFrame:
+    """``covered_minutes`` and ``longest_gap`` of the session, for each symbol and day that has a row."""
+    return quotes.select(*SYMBOL_DAY, _usable_minute()).groupBy(*SYMBOL_DAY).agg(*_coverage(calendar))
+
+
 def price_matrix(quotes: DataFrame) -> DataFrame:
     """One row per day and minute, with the day's ``symbols`` in byte order and their ``mids``.
 
@@ -146,3 +143,20 @@ def ragged_sheet_rows(sheets: DataFrame) -> DataFrame:
 def _last_per_bar(placed: DataFrame) -> DataFrame:
     last = placed.groupBy("first_bar", *SYMBOL_DAY).agg(F.max(F.struct("ts", "seq", "mid")).alias("quote"))
     return last.select(*SYMBOL_DAY, "first_bar", "quote.*")
+
+
+def _usable_minute() -> Column:
+    return F.when(is_usable(), F.floor(minutes_since_open("ts"))).alias("minute")
+
+
+def _coverage(calendar: SessionCalendar) -> list[Column]:
+    """Aggregates of ``minute``, with one bit per minute and one word per hour, which tasks combine before a shuffle."""
+    hours = (
+        F.expr(f"bit_or(if(minute BETWEEN {first} AND {first + 59}, shiftleft(1L, int({first + 59} - minute)), 0))")
+        for first in range(0, calendar.longest, 60)
+    )
+    covered = F.left(F.concat(*(F.lpad(F.bin(hour), 60, "0") for hour in hours)), calendar.minutes().cast("int"))
+    return [
+        F.length(F.replace(covered, F.lit("0"))).cast("long").alias("covered_minutes"),
+        F.length(F.array_max(F.split(covered, "1+"))).cast("long").alias("longest_gap"),
+    ]

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradebook.functions.clock import SESSION_MINUTES, annualising_factor, session_time
+from tradebook.functions.clock import SESSION_MINUTES, SessionCalendar, annualising_factor, session_time
 from tradebook.functions.prices import DEFAULT_PRICE, DEFAULT_VOLATILITY, is_finite, scale_return
-from tradebook.operators.bars import span_returns
+from tradebook.operators.bars import covered_minutes, span_returns
 from tradebook.operators.marks import SYMBOL_DAY, usable_quotes
 from tradebook.operators.ordered import OrderedGroups, latest, total
 
@@ -64,30 +64,60 @@ def scale_returns(
     )
 
 
-def realised_volatility(quotes: DataFrame) -> DataFrame:
+def realised_volatility(quotes: DataFrame, calendar: SessionCalendar = SessionCalendar()) -> DataFrame:
     """The annualised sample deviation of one-minute returns per symbol and day; null below two returns.
 
     Minutes without a new quote return 0. They are counted rather than generated.
     """
+    return _daily_volatility(span_returns(quotes, 1, calendar.minutes()), calendar)
+
+
+def session_report(
+    quotes: DataFrame, calendar: SessionCalendar = SessionCalendar(), window_minutes: int = 30
+) -> DataFrame:
+    """Volatility and coverage of each quoted symbol and day, over that day's own session.
+
+    ``peak_rolling_vol`` is the highest value that :func:`rolling_volatility` takes. A window gains only at
+    a bar with a new quote, so just the windows that end at such bars are summed.
+    """
+    length = calendar.minutes()
+    trailing = Window.partitionBy(*SYMBOL_DAY).orderBy("first_bar").rangeBetween(1 - window_minutes, 0)
+    spans = span_returns(quotes, 1, length).withColumn("squares", F.sum(F.col("log_return") ** 2).over(trailing))
+    peak = F.sqrt(F.zeroifnull("peak_squares") / window_minutes) * annualising_factor(length)
+    volatility = _daily_volatility(spans, calendar, peak_squares=F.max("squares")).select(
+        *SYMBOL_DAY,
+        length.alias("session_minutes"),
+        "n_returns",
+        "annual_vol",
+        F.when(F.col("n_returns") >= window_minutes, peak).alias("peak_rolling_vol"),
+    )
+    report = volatility.join(covered_minutes(quotes, calendar), list(SYMBOL_DAY))
+    return report.select("trade_date", "symbol", *report.columns[len(SYMBOL_DAY) :])
+
+
+def _daily_volatility(spans: DataFrame, calendar: SessionCalendar, **also: Column) -> DataFrame:
     first_priced = F.min(F.when(F.col("mid").isNotNull(), F.col("first_bar")))
-    moves = span_returns(quotes).groupBy(*SYMBOL_DAY).agg(
-        F.coalesce(SESSION_MINUTES - 1 - first_priced, F.lit(0)).alias("n_returns"),
+    moves = spans.groupBy(*SYMBOL_DAY).agg(
+        F.coalesce(calendar.minutes() - 1 - first_priced, F.lit(0)).alias("n_returns"),
         F.count("log_return").alias("n_moves"),
         F.avg("log_return").alias("mean_move"),
         F.var_pop("log_return").alias("move_variance"),
+        *(aggregate.alias(name) for name, aggregate in also.items()),
     )
     n_returns, n_moves = F.col("n_returns"), F.col("n_moves")
     squared_deviations = n_moves * (F.col("move_variance") + F.col("mean_move") ** 2 * (1 - n_moves / n_returns))
     deviation = F.sqrt(F.coalesce(squared_deviations, F.lit(0.0)) / (n_returns - 1))
-    annual_vol = F.when(n_returns >= 2, deviation * annualising_factor())
-    return moves.select("trade_date", "symbol", "n_returns", annual_vol.alias("annual_vol"))
+    annual_vol = F.when(n_returns >= 2, deviation * annualising_factor(calendar.minutes()))
+    return moves.select("trade_date", "symbol", "n_returns", annual_vol.alias("annual_vol"), *also)
 
 
-def rolling_volatility(quotes: DataFrame, window_minutes: int = 30) -> DataFrame:
+def rolling_volatility(
+    quotes: DataFrame, window_minutes: int = 30, calendar: SessionCalendar = SessionCalendar()
+) -> DataFrame:
     """The annualised root mean square of the last ``window_minutes`` returns, once there are that many."""
     bar = F.col("bar")
     squares = (
-        span_returns(quotes)
+        span_returns(quotes, 1, calendar.minutes())
         .where(F.col("mid").isNotNull())
         .withColumn("bar", F.explode(F.sequence("first_bar", "last_bar")))
         .withColumn("square", F.when(bar == F.col("first_bar"), F.col("log_return") ** 2).otherwise(0.0))
@@ -99,7 +129,7 @@ def rolling_volatility(quotes: DataFrame, window_minutes: int = 30) -> DataFrame
             "trade_date",
             "symbol",
             session_time(bar).alias("bar_ts"),
-            (F.sqrt(mean_square) * annualising_factor()).alias("rolling_vol"),
+            (F.sqrt(mean_square) * annualising_factor(calendar.minutes())).alias("rolling_vol"),
             F.row_number().over(by_bar).alias("n_prices"),
         )
         .where(F.col("n_prices") > window_minutes)

@@ -1,7 +1,11 @@
-"""Jobs on market data: marks, bars, returns, volatility and co-movement."""
+"""Jobs on market data: marks, bars, returns, volatility and co-movement.
+
+``sessions`` lists the days whose session is not the regular 390 minutes, as ``Fri=210`` or ``2025-07-03=210``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradebook.functions.clock import SessionCalendar
 from tradebook.functions.prices import DEFAULT_PRICE, DEFAULT_VOLATILITY
 from tradebook.models import forecasts
 from tradebook.models.evaluation import error_figures
@@ -11,6 +15,8 @@ from tradebook.sources.formats import PARQUET
 from tradebook.sources.inputs import Inputs
 from tradebook.sources.reports import report_figures, report_rows
 
+HALF_DAY_FRIDAYS = ("Fri=210",)
+
 
 def opening_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price at which the daily run fills and values each symbol: its first usable mid of the day."""
@@ -28,9 +34,9 @@ def session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.session_bars(Inputs(spark, data_dir).quotes).drop("bar")
 
 
-def quote_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_coverage(spark: SparkSession, data_dir: str, sessions: list[str] | None = None) -> DataFrame:
     """How much of each day every symbol has usable quotes for; a check to run before the day's jobs."""
-    return bars.quote_coverage(Inputs(spark, data_dir).quotes)
+    return bars.quote_coverage(Inputs(spark, data_dir).quotes, SessionCalendar.parse(sessions))
 
 
 def price_matrix(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
@@ -63,14 +69,22 @@ def scale_returns(
     return returns.scale_returns(Inputs(spark, data_dir).table("stress_shocks"), annual_vol, start_price)
 
 
-def realised_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def realised_volatility(spark: SparkSession, data_dir: str, sessions: list[str] | None = None) -> DataFrame:
     """Each symbol's annualised volatility on each day, from one-minute returns."""
-    return returns.realised_volatility(Inputs(spark, data_dir).quotes)
+    return returns.realised_volatility(Inputs(spark, data_dir).quotes, SessionCalendar.parse(sessions))
 
 
-def rolling_volatility(spark: SparkSession, data_dir: str, window_minutes: int = 30) -> DataFrame:
+def rolling_volatility(
+    spark: SparkSession, data_dir: str, window_minutes: int = 30, sessions: list[str] | None = None
+) -> DataFrame:
     """Each symbol's volatility through the session, over a trailing window."""
-    return returns.rolling_volatility(Inputs(spark, data_dir).quotes, window_minutes)
+    return returns.rolling_volatility(Inputs(spark, data_dir).quotes, window_minutes, SessionCalendar.parse(sessions))
+
+
+def calendar_session_report(spark: SparkSession, data_dir: str, sessions: list[str] | None = None) -> DataFrame:
+    """Each symbol's coverage and volatility under a calendar in which, by default, Fridays are half days."""
+    calendar = SessionCalendar.parse(HALF_DAY_FRIDAYS if sessions is None else sessions)
+    return returns.session_report(Inputs(spark, data_dir).quotes, calendar)
 
 
 def forecast_volatility(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
