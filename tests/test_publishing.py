@@ -1,4 +1,5 @@
 import json
+import shutil
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -9,8 +10,18 @@ from tests.support import DAY, NEXT_DAY, at, table, values, write_tables
 from tradebook import __version__
 from tradebook.__main__ import main
 from tradebook.operators.audits import diff_tables, table_fingerprints
-from tradebook.plans.daily.jobs import backfill, end_of_day, overwrite_late_days, verify_rerun
+from tradebook.operators.editions import audit_store, diff_editions
+from tradebook.plans.daily.jobs import (
+    audit_days,
+    backfill,
+    end_of_day,
+    overwrite_late_days,
+    publish_days,
+    repair_published_days,
+    verify_rerun,
+)
 from tradebook.plans.orders.jobs import export_orders, validate_orders
+from tradebook.sources.archive import read_dataset
 from tradebook.sources.day_store import DayStore
 from tradebook.sources.folder import Folder
 from tradebook.sources.formats import JSON_LINES
@@ -46,10 +57,10 @@ def test_a_day_is_four_datasets_and_a_manifest_and_is_then_guarded(spark, data,
     pnl = end_of_day(spark, data, [str(DAY)], str(root), run_tag=42)
     assert values(pnl, "desk_id", "cash", "num_positions", by="desk_id") == [("D", -6002.0, 1), ("IDLE", 0.0, 0)]
 
-    orders = lines(root, f"orders/*/trade_date={DAY}/*.json")
+    orders = lines(root, f"orders/trade_date={DAY}/*.json")
     assert all('"limit_px":null,"ts_created":"2025-01-02T10:00:00.000000"' in line for line in orders)
     assert any('"symbol":"é"' in line for line in orders)
-    assert lines(root, "positions/*/*/*.csv") == ["desk_id,symbol,shares,cost_basis,realised_pnl", "D,A,60,100.0,0.0"]
+    assert lines(root, "positions/*/*.csv") == ["desk_id,symbol,shares,cost_basis,realised_pnl", "D,A,60,100.0,0.0"]
 
     (path,) = root.glob("manifests/*.json")
     manifest = json.loads(path.read_text())
@@ -128,6 +139,72 @@ def test_late_trades_rewrite_their_day_only(spark, data, root):
     assert files(root, NEXT_DAY) == untouched
 
 
+@pytest.mark.parametrize("repair", [repair_published_days, overwrite_late_days])
+def test_a_repair_keeps_orders_and_replaces_the_rest_in_plain_sight(spark, data, tmp_path, root, repair):
+    early = write_tables(
+        tmp_path / "early",
+        client_orders=[{}, {"desk_id": "IDLE"}],
+        desk_trades=[{}, {"trade_date": NEXT_DAY}],
+        mid_quotes=[{}],
+    )
+    publish_days(spark, early, str(root))
+    store, orders, other_day = DayStore(spark, root), files(root / "orders"), files(root, NEXT_DAY)
+    repair(spark, data, str(root))
+
+    assert files(root / "orders") == orders and files(root, NEXT_DAY) == other_day
+    assert store.manifest(DAY)["rows"] == {"orders": 2, "trades": 2, "positions": 1, "pnl": 2}
+    assert values(spark.read.json(f"{root}/trades"), "seq", by="seq") == [1, 2, 3]
+    pnl = values(store.read("pnl", end=DAY), "desk_id", "cash", "realised_pnl", by="desk_id")
+    assert pnl == [("D", 98.0, 100.0), ("IDLE", 0.0, 0.0)]
+
+    restated = diff_editions(store.replaced_by(store.manifest(DAY)["edition"]), store, ["trades", "positions"], end=DAY)
+    changed, added = restated.orderBy("dataset").collect()
+    assert (added.seq, added.change, added.old_values, changed.change) == (3, "ADDED", None, "CHANGED")
+    assert [json.loads(side)["shares"] for side in (changed.old_values, changed.new_values)] == [100, 0]
+
+
+def test_a_stop_between_any_two_moves_is_completed_by_the_next_run(spark, root, monkeypatch):
+    store, move = DayStore(spark, root), Folder.move
+    store.publish([DAY], {"orders": table(spark, "client_orders", [{}]), "trades": table(spark, "desk_trades", [{}])})
+
+    def move_then_stop(folder, name, target, new_name):
+        move(folder, name, target, new_name)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "move", move_then_stop)
+        with pytest.raises(OSError, match="stopped"):
+            store.publish([DAY], {"trades": table(spark, "desk_trades", [{"seq": 7}])}, overwrite=True, keep=["orders"])
+        assert values(store.read("trades"), "seq") == [1]
+        for days in ([], [], [], [DAY]):
+            with pytest.raises(OSError, match="stopped"):
+                store.finish_pending()
+            assert store.days() == days
+    assert (values(store.read("orders"), "seq"), values(store.read("trades"), "seq")) == ([1], [7])
+
+
+def test_the_audit_finds_lost_doubled_and_cut_files_and_changes_none(spark, data, root):
+    end_of_day(spark, data, out=str(root))
+    assert audit_days(spark, str(root)) == []
+
+    next(root.glob(f"trades/trade_date={DAY}/part-*")).unlink()
+    positions = next(root.glob(f"positions/trade_date={DAY}/part-*"))
+    shutil.copy(positions, positions.with_name("again.csv"))
+    (root / f"manifests/{NEXT_DAY}.json").write_text('{"trade_date": "20')
+    damaged = files(root)
+    faults = audit_store(DayStore(spark, root)).where("status != 'OK'")
+    assert values(faults, "status", "n_manifest", "n_stored", by=["trade_date", "dataset"]) == [
+        ("ROWS_EXTRA", 1, 2),
+        ("ROWS_MISSING", 2, 0),
+        *[("BAD_MANIFEST", None, 1)] * 4,
+    ]
+    assert files(root) == damaged
+    with pytest.raises(ValueError, match="DayStore"):
+        read_dataset(str(root), "trades")
+    with pytest.raises(ValueError, match="not a root of published days"):
+        audit_store(DayStore(spark, data))
+
+
 def test_a_rerun_on_restated_quotes_shows_what_changed(spark, tmp_path, root):
     first = write_tables(tmp_path / "first", client_orders=[{}], mid_quotes=[{}])
     restated = write_tables(tmp_path / "restated", client_orders=[{}], mid_quotes=[{"mid": 100.01}])

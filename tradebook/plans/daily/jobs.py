@@ -2,22 +2,25 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradebook.days import Day, on_days, parse_day, trading_days, within_days
 from tradebook.functions.trading import COMMISSION_PER_SHARE, MINIMUM_COMMISSION
 from tradebook.operators import fills, valuation
 from tradebook.operators.audits import compare_datasets
-from tradebook.operators.ledger import BOOKING_ORDER, POSITION, TIME_ORDER, book_positions
+from tradebook.operators.editions import audit_store, diff_editions
+from tradebook.operators.ledger import POSITION, TIME_ORDER, book_positions
 from tradebook.operators.marks import SYMBOL_DAY, closing_marks, opening_marks
 from tradebook.operators.ordered import OrderedGroups
+from tradebook.operators.orders import latest_versions
 from tradebook.operators.skew import Lookup
-from tradebook.operators.valuation import book_with_cash, mark_positions, value_books
-from tradebook.session import materialize, output_folder
+from tradebook.operators.valuation import DESK_DAY, book_with_cash, mark_positions, value_books
+from tradebook.session import materialize, output_folder, run_together
 from tradebook.sources.day_store import DATASETS, DayStore, count_rows_by_day
-from tradebook.sources.formats import JSON_LINES
+from tradebook.sources.formats import JSON_LINES, PARQUET
 from tradebook.sources.inputs import Inputs
 
 _FIRST_RUN, _SECOND_RUN = 1, 2
@@ -26,11 +29,9 @@ _FIRST_RUN, _SECOND_RUN = 1, 2
 def run_days(orders: DataFrame, quotes: DataFrame, days: list[date]) -> dict[str, DataFrame]:
     """The four datasets of a trading day, for each of ``days``, filled and valued at the open."""
     orders = on_days(orders, days)
-    marks = Lookup(opening_marks(on_days(quotes, days)), SYMBOL_DAY, reused=True)
-    trades = fills.fill_orders(orders, marks)
-    positions = materialize(book_with_cash(trades, OrderedGroups.of(orders, POSITION, BOOKING_ORDER)))
-    pnl = value_books(mark_positions(positions, marks.table), expected=orders)
-    return {"orders": orders, "trades": trades, "positions": positions, "pnl": pnl}
+    marks = Lookup(opening_marks(on_days(quotes, days)), SYMBOL_DAY)
+    trades = materialize(fills.fill_orders(orders, marks))
+    return {"orders": orders, "trades": trades, **_books(trades, marks.table, orders)}
 
 
 def end_of_day(
@@ -70,9 +71,8 @@ def backfill(
     Days are published ``days_per_step`` at a time, so a stop costs at most one step. The stored files
     are the only record of progress, and calling this again resumes a stopped run.
     """
-    finished = set(DayStore(spark, out).days())
     wanted = trading_days(within_days(Inputs(spark, data_dir).orders, start, end))
-    pending = [day for day in wanted if day not in finished]
+    pending = _unpublished(DayStore(spark, out), wanted)
     for first in range(0, len(pending), days_per_step):
         end_of_day(spark, data_dir, pending[first : first + days_per_step], out, run_tag)
     return pending
@@ -90,7 +90,8 @@ def resume_backfill(
     completed, interrupted = days[: len(days) // 2], days[len(days) // 2 :][:1]
     if completed:
         backfill(spark, data_dir, store.root, start, completed[-1], _FIRST_RUN)
-    store.write_edition(interrupted, {"orders": orders})
+    for day in set(interrupted) - set(store.days()):
+        store.install(store.write_edition([day], {"orders": orders}), day, "orders")
 
     restarted = backfill(spark, data_dir, store.root, start, end, _SECOND_RUN)
     completed_by = F.when(F.col("trade_date").isin(restarted), "RESTART").otherwise("FIRST")
@@ -114,38 +115,105 @@ def publish_days(
 ) -> DataFrame:
     """Publish the order log, the venues' trades and their positions and P&L by day; return the manifests."""
     inputs = Inputs(spark, data_dir)
-    orders, trades = inputs.orders, inputs.trades
-    days = trading_days(orders.select("trade_date").union(trades.select("trade_date")))
     store = DayStore(spark, output_folder(spark, out, "days"))
-    if not overwrite:
-        store.require_unpublished(days)
-
-    positions = materialize(book_with_cash(trades))
-    pnl = value_books(mark_positions(positions, opening_marks(inputs.quotes)), expected=orders)
-    datasets = {"orders": orders, "trades": trades.distinct(), "positions": positions, "pnl": pnl}
-    store.publish(days, datasets, run_tag, overwrite)
+    days = _days_of(inputs.orders, inputs.trades)
+    publish_reported(store, inputs.orders, inputs.trades, inputs.quotes, days, run_tag, overwrite)
     counts = (F.col("rows")[name].alias(f"n_{name}") for name in DATASETS)
     return store.manifests().select("trade_date", *counts, "run_tag")
 
 
-def rebook_days(
-    store: DayStore, trades: DataFrame, days: list[date], run_tag: int | None = None, overwrite: bool = False
+def publish_reported(
+    store: DayStore,
+    orders: DataFrame,
+    trades: DataFrame,
+    quotes: DataFrame,
+    days: list[date],
+    run_tag: int | None = None,
+    overwrite: bool = False,
 ) -> None:
-    """Publish the trades and positions of ``days``, reading no other day's trades."""
-    chosen = on_days(trades, days)
-    store.publish(days, {"trades": chosen.distinct(), "positions": book_positions(chosen)}, run_tag, overwrite)
+    """Publish ``days`` from the order log and the trades that venues reported, reading no other day's rows."""
+    if not overwrite:
+        store.require_unpublished(days)
+    orders, trades = on_days(orders, days), on_days(trades, days)
+    books = _books(trades, opening_marks(on_days(quotes, days)), orders)
+    store.publish(days, {"orders": orders, "trades": trades.distinct(), **books}, run_tag, overwrite)
+
+
+def repair_days(store: DayStore, late_trades: DataFrame, quotes: DataFrame | None, run_tag: int | None = None) -> None:
+    """Add trades to the stored days they belong to, creating a day that is absent. Other days are not touched.
+
+    A day keeps its orders and gets new trades, positions, P&L and manifest. A trade that it already holds
+    counts once, so a repair can be repeated. Only days published without P&L can do without ``quotes``.
+    """
+    store.finish_pending()
+    days = trading_days(late_trades)
+    if not days:
+        return
+    orders, stored = (on_days(store.read(name, days[0], days[-1]), days) for name in ("orders", "trades"))
+    trades = materialize(stored.union(late_trades.select(*stored.columns)).distinct())
+    if quotes is None:
+        books = {"positions": book_positions(trades)}
+    else:
+        books = _books(trades, opening_marks(on_days(quotes, days)), orders)
+    store.publish(days, {"trades": trades, **books}, run_tag, overwrite=True, keep=["orders"])
+
+
+def repair_published_days(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Repair the published days under ``out`` from the late trades, and return each desk's day as stored.
+
+    Days that are not yet there are first published from the orders and the trades that came on time.
+    """
+    inputs, store = Inputs(spark, data_dir), DayStore(spark, output_folder(spark, out, "days"))
+    on_time = inputs.trades.where(~_is_late())
+    absent = _unpublished(store, _days_of(inputs.orders, on_time))
+    publish_reported(store, inputs.orders, on_time, inputs.quotes, absent, _FIRST_RUN)
+    repair_days(store, inputs.trades.where(_is_late()), inputs.quotes, _SECOND_RUN)
+
+    pnl = store.read("pnl").join(_rewritten_days(store), "trade_date")
+    for name in ("orders", "trades"):
+        counts = store.read(name).groupBy(*DESK_DAY).agg(F.count("*").alias(f"n_{name}"))
+        pnl = pnl.join(counts, list(DESK_DAY), "left").fillna({f"n_{name}": 0})
+    figures = ("num_positions", "cash", "unreal_pnl", "realised_pnl", "total_pnl", "gross_exposure", "net_pnl")
+    return pnl.select(*DESK_DAY, "rewritten", "n_orders", "n_trades", *figures)
+
+
+def diff_published_days(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Show what restating the days changes, once late rows are in and resent orders replace their first versions.
+
+    The editions are stored in ``<out>/first`` and ``<out>/second``, and the differing rows with their old
+    and new values in ``<out>/differences``.
+    """
+    inputs, root = Inputs(spark, data_dir), output_folder(spark, out, "editions")
+    orders, trades = inputs.orders, inputs.trades
+    first, second, days = DayStore(spark, f"{root}/first"), DayStore(spark, f"{root}/second"), _days_of(orders, trades)
+    standing = latest_versions(orders).unionByName(orders.where(F.col("order_id").isNull()))
+    run_together(
+        spark,
+        partial(publish_reported, first, orders.where(~_is_late()), trades.where(~_is_late()), inputs.quotes, days),
+        partial(publish_reported, second, standing, trades, inputs.quotes, days),
+    )
+    differences = PARQUET.store(diff_editions(first, second), f"{root}/differences", compact=True)
+    return differences.drop("old_values", "new_values")
+
+
+def audit_days(spark: SparkSession, data_dir: str) -> list[str]:
+    """Check the published days in the folder against their manifests, and describe every fault."""
+    faults = audit_store(DayStore(spark, data_dir)).where("status != 'OK'").orderBy("trade_date", "dataset")
+    return ["{} {}: {}; manifest {}, stored {}".format(*fault) for fault in faults.collect()]
 
 
 def overwrite_late_days(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish days from the trades that came on time, then replace only those that a late trade belongs to.
+    """Publish trades and positions from the trades that came on time, then replace the days with a late trade.
 
-    Days already under ``out`` are kept unless they have a late trade. Returns what each day finally holds.
+    Days already under ``out`` are kept unless they have a late trade, and their P&L, if they have any, is
+    then brought up to date too. Returns what each day finally holds.
     """
-    store, trades = DayStore(spark, output_folder(spark, out, "days")), Inputs(spark, data_dir).trades
-    is_late = F.col("received_at").cast("date") > F.col("trade_date")
-    on_time = trades.where(~is_late)
-    rebook_days(store, on_time, sorted(set(trading_days(on_time)) - set(store.days())), _FIRST_RUN)
-    rebook_days(store, trades, trading_days(trades.where(is_late)), _SECOND_RUN, overwrite=True)
+    inputs, store = Inputs(spark, data_dir), DayStore(spark, output_folder(spark, out, "days"))
+    absent = _unpublished(store, trading_days(inputs.trades.where(~_is_late())))
+    has_pnl = any(store.manifest(day)["rows"]["pnl"] for day in store.days())
+    on_time = on_days(inputs.trades.where(~_is_late()), absent)
+    store.publish(absent, {"trades": on_time.distinct(), "positions": book_positions(on_time)}, _FIRST_RUN)
+    repair_days(store, inputs.trades.where(_is_late()), inputs.quotes if has_pnl else None, _SECOND_RUN)
 
     stored_trades = store.read("trades").groupBy("trade_date").agg(F.count("*").alias("n_trades"))
     stored_positions = (
@@ -153,8 +221,7 @@ def overwrite_late_days(spark: SparkSession, data_dir: str, out: str | None = No
         .groupBy("trade_date")
         .agg(F.count("*").alias("n_positions"), F.sum("realised_pnl").alias("realised_pnl"))
     )
-    days = store.manifests().select("trade_date", F.col("run_tag").eqNullSafe(_SECOND_RUN).alias("rewritten"))
-    return days.join(stored_trades, "trade_date").join(stored_positions, "trade_date")
+    return _rewritten_days(store).join(stored_trades, "trade_date").join(stored_positions, "trade_date")
 
 
 def fill_orders(
@@ -188,3 +255,26 @@ def end_of_day_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_books(mark_positions(positions, closing_marks(quotes)), expected=orders, also=[n_trades]).select(
         "trade_date", "desk_id", "n_trades", "cash", "unreal_pnl", "realised_pnl", "gross_exposure", "net_pnl"
     )
+
+
+def _books(trades: DataFrame, marks: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
+    """The positions and the P&L that trades lead to. A desk that only has orders gets zeros."""
+    positions = materialize(book_with_cash(trades))
+    return {"positions": positions, "pnl": value_books(mark_positions(positions, marks), expected=orders)}
+
+
+def _is_late() -> Column:
+    return F.col("received_at").cast("date") > F.col("trade_date")
+
+
+def _days_of(orders: DataFrame, trades: DataFrame) -> list[date]:
+    return trading_days(orders.select("trade_date").union(trades.select("trade_date")))
+
+
+def _unpublished(store: DayStore, days: list[date]) -> list[date]:
+    store.finish_pending()
+    return sorted(set(days) - set(store.days()))
+
+
+def _rewritten_days(store: DayStore) -> DataFrame:
+    return store.manifests().select("trade_date", F.col("run_tag").eqNullSafe(_SECOND_RUN).alias("rewritten"))

@@ -2,14 +2,17 @@
 
 ::
 
-    <root>/orders/edition=<id>/trade_date=<day>/part-*.json      likewise trades
-    <root>/positions/edition=<id>/trade_date=<day>/part-*.csv    likewise pnl
-    <root>/manifests/<day>.<revision>.json
-
-Every publication writes a new *edition*, and a day consists of the edition that its latest manifest
-names. Manifests are written last, so a day appears or is replaced in one step: a run that stops
-leaves it as it was, and none of a replaced day's old rows remain in it. Nothing is ever deleted;
-:meth:`DayStore.obsolete_folders` lists what a retention job may remove. Use one writer at a time.
+    <root>/orders/trade_date=<day>/part-*.json      likewise trades
+    <root>/positions/trade_date=<day>/part-*.csv    likewise pnl
+    <root>/manifests/<day>.json
+    <root>/staging/<edition>/, <root>/pending/      a publication in progress
+    <root>/history/<edition>/                       what that edition replaced, laid out like the root
+
+A dataset's folder holds current rows only, so any reader can take it as a plain partitioned table.
+
+A publication, or *edition*, is written aside first; a run that fails there changes no day. Its manifests
+then go to ``pending``, and day by day the old manifest and folders move out, the new folders in, and the
+new manifest last. If a run stops among those moves, the next one completes them. Use one writer at a time.
 """
 
 import uuid
@@ -48,26 +51,52 @@ class DayStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
-        self._manifests = Folder(spark, f"{self.root}/manifests")
+        self._folder = Folder(spark, root)
+        self.root = self._folder.path
+        self._manifests, self._pending = self._folder / "manifests", self._folder / "pending"
 
     def days(self) -> list[date]:
         """The days that have a manifest. Files without one are the remains of a run that stopped."""
-        return list(self._latest_manifests())
+        return [parse_day(name.removesuffix(".json")) for name in self._manifests.names()]
+
+    def manifest(self, day: Day) -> dict:
+        """One day's manifest."""
+        return self._manifests.read_json(f"{day}.json")
 
     def manifests(self) -> DataFrame:
-        """Each day's current manifest."""
-        paths = [f"{self._manifests.path}/{name}" for name in self._latest_manifests().values()]
+        """Each day's manifest."""
+        paths = self._manifests.paths()
         if not paths:
             return empty_table(self.spark, schemas.MANIFEST)
         return self.spark.read.json(paths, schemas.MANIFEST, multiLine=True)
 
     def read(self, dataset: str, start: Day | None = None, end: Day | None = None) -> DataFrame:
-        """One dataset of the days from ``start`` to ``end`` as a typed table."""
-        file_format, schema = DATASETS[dataset]
-        return file_format.read_folders(
-            self.spark, f"{self.root}/{dataset}", self._folders(dataset, start, end), schema
-        )
+        """One dataset of the finished days from ``start`` to ``end`` as a typed table."""
+        (file_format, schema), (first, last) = DATASETS[dataset], day_range(start, end)
+        days = [day for day in self.days() if first <= day <= last and self.manifest(day)["rows"][dataset]]
+        base = f"{self.root}/{dataset}"
+        return file_format.read_folders(self.spark, base, [f"{base}/trade_date={day}" for day in days], schema)
+
+    def count_files(self) -> DataFrame:
+        """:func:`count_rows_by_day` of what the files really hold, whatever the manifests say."""
+
+        def countable(dataset: str) -> DataFrame:
+            # JSON Lines can be counted without being parsed, while a CSV row may span lines.
+            file_format, schema = (PLAIN_TEXT, _TEXT_LINES) if DATASETS[dataset][0] is JSON_LINES else DATASETS[dataset]
+            folder = self._folder / dataset
+            return file_format.read_folders(self.spark, folder.path, folder.paths(), schema)
+
+        return count_rows_by_day({name: countable(name) for name in DATASETS})
+
+    def has_layout(self) -> bool:
+        """Whether the root is laid out as a store, be it damaged or without days."""
+        entries = (entry for dataset in DATASETS for entry in (self._folder / dataset).names())
+        has_parts = not {"manifests", *DATASETS}.isdisjoint(self._folder.names())
+        return has_parts and all(entry.startswith("trade_date=") for entry in entries)
+
+    def replaced_by(self, edition: str) -> "DayStore":
+        """The manifests and the datasets that an edition replaced."""
+        return DayStore(self.spark, f"{self.root}/history/{edition}")
 
     def require_unpublished(self, days: Iterable[date]) -> None:
         """Raise ``FileExistsError`` if any of ``days`` is already published."""
@@ -76,81 +105,89 @@ class DayStore:
             raise FileExistsError(f"{self.root} already holds {', '.join(map(str, taken))}; pass overwrite to replace")
 
     def publish(
-        self, days: Iterable[Day], datasets: Mapping[
-            str, DataFrame
-        ], run_tag: int | None = None, overwrite: bool = False
+        self,
+        days: Iterable[Day],
+        datasets: Mapping[str, DataFrame],
+        run_tag: int | None = None,
+        overwrite: bool = False,
+        keep: Collection[str] = (),
     ) -> None:
-        """Publish the rows of ``datasets`` that fall on ``days``. A dataset that is not given is empty.
+        """Publish the rows of ``datasets`` that fall on ``days``. The stored files of those in ``keep`` stay.
 
-        A day that is already published fails the call before it writes, unless ``overwrite`` is set
-        and every dataset that the day holds is given.
+        Any other dataset is empty. A day that is already published fails the call before it writes, unless
+        ``overwrite`` is set and every dataset that the day holds is given or kept.
         """
         days = sorted({parse_day(day) for day in days})
-        if overwrite:
-            self._require_whole_replacement(days, datasets)
-        else:
+        self.finish_pending()
+        if not overwrite:
             self.require_unpublished(days)
-        if days:
-            self._write_manifests(days, self.write_edition(days, datasets), run_tag)
-
-    def write_edition(self, days: Iterable[date], datasets: Mapping[str, DataFrame]) -> str:
-        """Write data files only and return their edition. No reader sees them until a manifest names it."""
-        edition, days = f"e{uuid.uuid4().hex}", list(days)
-
-        def write(name: str) -> None:
-            file_format, schema = DATASETS[name]
-            rows = on_days(datasets[name], days).select(*schema.names)
-            file_format.write(rows, self._edition_folder(name, edition), compact=file_format is CSV)
-
-        run_together(self.spark, *(partial(write, name) for name in datasets))
-        return edition
-
-    def obsolete_folders(self) -> list[str]:
-        """The day folders that no current manifest names: replaced days and unfinished runs."""
-        current = {folder for dataset in DATASETS for folder in self._folders(dataset)}
-        editions = [path for dataset in DATASETS for path in Folder(self.spark, f"{self.root}/{dataset}").paths()]
-        return [day for edition in editions for day in Folder(self.spark, edition).paths() if day not in current]
-
-    def _require_whole_replacement(self, days: list[date], given: Collection[str]) -> None:
-        for day, name in self._latest_manifests().items():
-            held = self._manifests.read_json(name)["rows"] if day in days else {}
-            if dropped := [dataset for dataset, n_rows in held.items() if n_rows and dataset not in given]:
+        held = {day: self.manifest(day)["rows"] for day in self.days() if day in days}
+        for day, counts in held.items():
+            if dropped := [name for name, n_rows in counts.items() if n_rows and name not in (*datasets, *keep)]:
                 raise ValueError(f"replacing {day} would leave it without its {' and '.join(dropped)}")
+        self._manifests.create()
+        if not days:
+            return
 
-    def _write_manifests(self, days: list[date], edition: str, run_tag: int | None) -> None:
-        """Count what the files of ``edition`` really hold and make it the current edition of ``days``."""
-        stored = count_rows_by_day({name: self._countable_rows(name, edition) for name in DATASETS})
-        counts = {row["trade_date"]: row.asDict() for row in stored.collect()}
-        previous = self._latest_manifests()
+        edition = self.write_edition(days, datasets)
+        staged = DayStore(self.spark, f"{self.root}/staging/{edition}")
+        written = {row["trade_date"]: row.asDict() for row in staged.count_files().collect()}
         for day in days:
-            revision = int(previous[day].split(".")[1]) + 1 if day in previous else 1
+            kept = {name: held[day][name] for name in keep if day in held}
             manifest = {
                 "trade_date": day.isoformat(),
-                "rows": {name: counts.get(day, {}).get(f"n_{name}", 0) for name in DATASETS},
+                "rows": {name: written.get(day, {}).get(f"n_{name}", 0) for name in DATASETS} | kept,
                 "run_tag": run_tag,
                 "engine_version": __version__,
                 "written_at": datetime.now(timezone.utc).isoformat(),
                 "edition": edition,
+                "kept": list(kept),
             }
-            self._manifests.write_json(f"{day}.{revision:06d}.json", manifest)
+            self._pending.write_json(f"{day}.json", manifest)
+        self.finish_pending()
+
+    def write_edition(self, days: Iterable[date], datasets: Mapping[str, DataFrame]) -> str:
+        """The first step of :meth:`publish`: write data files where no reader looks, and name their edition."""
+        edition, days = f"e{uuid.uuid4().hex}", list(days)
 
-    def _countable_rows(self, dataset: str, edition: str) -> DataFrame:
-        """JSON Lines can be counted without being parsed, while a CSV row may span lines."""
-        file_format, schema = (PLAIN_TEXT, _TEXT_LINES) if DATASETS[dataset][0] is JSON_LINES else DATASETS[dataset]
-        folder = Folder(self.spark, self._edition_folder(dataset, edition))
-        return file_format.read_folders(self.spark, folder.path, folder.paths(), schema)
+        def write(name: str) -> None:
+            file_format, schema = DATASETS[name]
+            rows = on_days(datasets[name], days).select(*schema.names)
+            file_format.write(rows, f"{self.root}/staging/{edition}/{name}", compact=file_format is CSV)
 
-    def _latest_manifests(self) -> dict[date, str]:
-        return {parse_day(name.split(".")[0]): name for name in self._manifests.names()}
+        run_together(self.spark, *(partial(write, name) for name in datasets))
+        return edition
 
-    def _edition_folder(self, dataset: str, edition: str) -> str:
-        return f"{self.root}/{dataset}/edition={edition}"
+    def install(self, edition: str, day: Day, dataset: str, is_empty: bool = False) -> None:
+        """The second step: exchange a day's folder of one dataset for the edition's, unless that is done."""
+        name, current = f"trade_date={day}", self._folder / dataset
+        staged = self._folder / f"staging/{edition}/{dataset}"
+        if not is_empty and not staged.has(name):
+            return
+        if current.has(name):
+            current.move(name, self._folder / f"history/{edition}/{dataset}", name)
+        if not is_empty:
+            staged.move(name, current, name)
+
+    def finish_pending(self) -> None:
+        """Put in place every day that is fully written, also if an earlier run wrote it and then stopped."""
+        for name in self._pending.names():
+            manifest = self._pending.read_json(name)
+            if self._manifests.has(name):
+                self._manifests.move(name, self._folder / f"history/{manifest['edition']}/manifests", name)
+            for dataset, n_rows in manifest["rows"].items():
+                if dataset not in manifest["kept"]:
+                    self.install(manifest["edition"], manifest["trade_date"], dataset, is_empty=n_rows == 0)
+            self._pending.move(name, self._manifests, name)
 
-    def _folders(self, dataset: str, start: Day | None = None, end: Day | None = None) -> list[str]:
-        first, last = day_range(start, end)
-        names = [name for day, name in self._latest_manifests().items() if first <= day <= last]
+    def obsolete_folders(self) -> list[str]:
+        """The day folders of replaced days and of failed runs, for a retention job to decide on."""
+        in_progress = {self._pending.read_json(name)["edition"] for name in self._pending.names()}
         return [
-            f"{self._edition_folder(dataset, manifest['edition'])}/trade_date={manifest['trade_date']}"
-            for manifest in map(self._manifests.read_json, names)
-            if manifest["rows"][dataset]
+            path
+            for area in ("history", "staging")
+            for edition in (self._folder / area).names()
+            if edition not in in_progress
+            for dataset in DATASETS
+            for path in (self._folder / f"{area}/{edition}/{dataset}").paths()
         ]

@@ -1,11 +1,18 @@
 """Listings and small JSON records on any file system that Spark can write to."""
 
+import copy
 import json
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path behind a :attr:`Folder.uri`, for use inside a task."""
+    return fs.FileSystem.from_uri(str(uri).replace("s3a://", "s3://", 1))
+
+
 class Folder:
     """A folder reached through the session's Hadoop configuration. It can add, but never replace or remove."""
 
@@ -14,6 +21,20 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, below: str) -> "Folder":
+        inner = copy.copy(self)
+        inner.path = f"{self.path}/{below}"
+        return inner
+
+    @property
+    def uri(self) -> str:
+        """The path with the scheme that Spark would assume, by which a task can find the folder without Spark."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry of that name."""
+        return self._fs.exists(self._child(name))
+
     def create(self) -> None:
         """Make the folder if it is not there."""
         self._fs.mkdirs(self._hadoop_path(self.path))
@@ -43,11 +64,15 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: dict) -> None:
-        """Store a new record. It appears whole or not at all, as it is written under a hidden name first."""
+        """Store a new record."""
+        self.write_text(name, json.dumps(content, indent=2))
+
+    def write_text(self, name: str, text: str) -> None:
+        """Store a new file. It appears whole or not at all, as it is written under a hidden name first."""
         draft = f"_{uuid.uuid4().hex}"
         stream = self._fs.create(self._child(draft), False)
         try:
-            stream.write(json.dumps(content, indent=2).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
         self.move(draft, self, name)
@@ -57,6 +82,7 @@ class Folder:
         destination = target._child(new_name)
         if self._fs.exists(destination):
             raise FileExistsError(f"{target.path}/{new_name}")
+        target.create()
         if not self._fs.rename(self._child(name), destination):
             raise OSError(f"could not move {self.path}/{name} to {target.path}/{new_name}")
 
