@@ -8,7 +8,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import DAY, NEXT_DAY, arrow_table, assert_same_table, at, run_sql, table, values
+from tests.support import (
+    DAY,
+    NEXT_DAY,
+    arrow_table,
+    assert_same_table,
+    at,
+    rows_written,
+    run_sql,
+    table,
+    values,
+    write_tables,
+)
 from tradebook.operators.marks import opening_marks
 from tradebook.plans.definitions import sql_definition
 from tradebook.plans.live.jobs import stream_live_pnl, stream_order_flow
@@ -173,3 +184,41 @@ def test_a_replay_with_other_batches_or_run_twice_gives_the_same(spark, awkward_
     for _ in range(2):
         assert_same_table(stream_order_flow(spark, awkward_data, str(tmp_path), batches=5), expected)
     assert len(list(tmp_path.glob("flow/commits/*.json"))) == 5
+
+
+def test_a_second_replay_takes_the_rows_that_the_table_has_gained(spark, tmp_path):
+    for n_orders in (3, 6):
+        data = write_tables(tmp_path / f"data{n_orders}", client_orders=[{}] * n_orders)
+        assert values(stream_order_flow(spark, data, f"{tmp_path}/out", batches=2), "n_orders") == [n_orders]
+
+
+@pytest.mark.parametrize("job_type", [LivePositions, LateTradeAlerts])
+def test_an_unseen_trade_with_a_lower_seq_is_reported_once_and_a_repeat_never(harness, job_type):
+    live = harness(job_type, "desk_trades")
+    live.run([{"seq": 1}, {"seq": 5}])
+    live.stop_at("deliveries", [{"seq": 1}, {"seq": 3}, {"seq": 3}, {"seq": 6}])
+    live.run([{"seq": 3}, {"seq": 6}])
+    assert values(live.job.deliveries.out_of_order(), "seq") == [3]
+
+
+def test_a_batch_of_one_trade_writes_one_position(harness, tmp_path):
+    live = harness(LivePositions, "desk_trades")
+    live.run([{"symbol": f"S{nth}"} for nth in range(2000)])
+    positions = live.run([{"seq": 9000, "symbol": "S7"}])
+    assert rows_written(tmp_path / "job/positions") == 2001
+    assert values(positions.where("shares > 100"), "symbol", "shares") == [("S7", 200)]
+
+
+def test_a_late_quote_writes_only_the_fills_that_it_changes(harness, tmp_path):
+    live = harness(LiveFillsAtCurrentMid, "client_orders", "mid_quotes")
+    live.run([{}] + [{"ts_created": at(time)} for time in ("09:40", "11:00")] * 1000, [{}, {"ts": at("10:30")}])
+    fills = live.run([], [{"seq": 3, "ts": at("09:50"), "mid": 99.0}])
+    assert values(fills.where("px_exec != 100"), "seq") == [1]
+    assert rows_written(tmp_path / "job/trades") == 2001 + 2
+
+
+def test_a_mid_day_row_of_the_live_series_knows_only_what_had_happened_by_then(spark, tmp_path):
+    trades = [{"received_at": at("10:00")}, {"ts_exec": at("14:00"), "received_at": at("14:00")}]
+    quotes = [{"ts": at("15:00"), "mid": 105.0}, {"ts": at("12:00"), "mid": 101.0}]
+    series = stream_live_pnl(spark, write_tables(tmp_path / "data", desk_trades=trades, mid_quotes=quotes), batches=2)
+    assert values(series, "as_of", "net_pnl", by="batch_no") == [(at("12:00"), 99.0), (at("15:00"), 998.0)]

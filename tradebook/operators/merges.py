@@ -11,6 +11,7 @@ from tradebook.session import materialize
 from tradebook.sources.archive import DATA_FILES, FOLDER, MANIFEST_FILE, parse_lines
 from tradebook.sources.day_table import DayTable
 from tradebook.sources.json_text import with_document
+from tradebook.sources.keyed_table import KeyedTable
 from tradebook.sources.schemas import DATE, LONG, ORDERS, PNL_LINE, POSITIONS, record
 
 LOADED_POSITIONS = record(POSITIONS, n_trades=LONG, last_load=DATE)
@@ -28,16 +29,19 @@ def merge_trades(table: DayTable, load: str, trades: DataFrame) -> None:
     table.replace(load, booked, days)
 
 
-def merge_orders(table: DayTable, load: str, orders: DataFrame) -> None:
-    """Apply order rows to a ``CURRENT_ORDERS`` table. An id's greatest ``seq`` wins, in any order of loads."""
+def merge_orders(table: KeyedTable, load: str, orders: DataFrame) -> None:
+    """Apply order rows to a ``CURRENT_ORDERS`` table, reading and writing only the ids among them.
 
-    def current(versions: DataFrame) -> DataFrame:
-        return latest_versions(versions, F.min("first_seq").alias("first_seq"), F.sum("n_versions").alias("n_versions"))
-
-    versions = orders.where(F.col("order_id").isNotNull()).select(
+    An id's greatest ``seq`` wins, in any order of loads.
+    """
+    if load in table.loads:
+        return
+    arrived = orders.where(F.col("order_id").isNotNull()).select(
         *ORDERS.names, F.col("seq").alias("first_seq"), F.lit(1).alias("n_versions")
     )
-    table.merge(load, versions, ["order_id"], current)
+    versions = table.find(arrived.select("order_id")).unionByName(arrived)
+    history = (F.min("first_seq").alias("first_seq"), F.sum("n_versions").alias("n_versions"))
+    table.put(load, latest_versions(versions, *history))
 
 
 def merge_runs(table: DayTable, load: str, files: DataFrame) -> None:

@@ -1,14 +1,18 @@
 """Jobs that replay stored tables through the streaming jobs and return where those end up."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tradebook.days import trading_days
+from tradebook.functions.clock import SESSION_MINUTES, wall_time
 from tradebook.operators.marks import opening_marks
 from tradebook.session import output_folder
 from tradebook.sources.inputs import Inputs
 from tradebook.streaming.books import LiveDailyCash, LiveDeskSnapshot, LivePnl, LivePositions
 from tradebook.streaming.fills import LiveFills, LiveFillsAtCurrentMid
 from tradebook.streaming.monitors import LateTradeAlerts, LiveMarks, LiveOrderFeed, LiveOrderFlow
-from tradebook.streaming.replay import BATCHES, replay
+from tradebook.streaming.replay import BATCHES, at_times, at_times_in_order, replay
 
 
 def stream_fills(spark: SparkSession, data_dir: str, out: str | None = None, batches: int = BATCHES) -> DataFrame:
@@ -34,12 +38,17 @@ def stream_positions(spark: SparkSession, data_dir: str, out: str | None = None,
 
 
 def stream_daily_cash(
-    spark: SparkSession, data_dir: str, out: str | None = None, batches: int = BATCHES, lateness_days: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    batches: int = BATCHES,
+    lateness_days: int = 2,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each desk's daily cash from a trade stream, then add the trades that came after their day closed."""
     trades = Inputs(spark, data_dir).trades
     job = LiveDailyCash(spark, output_folder(spark, out, "live"), lateness_days)
-    replay(job, trades, batches=batches)
+    replay(job, trades, batches=batches, state_partitions=state_partitions)
     job.catch_up(trades)
     return job.result()
 
@@ -53,17 +62,34 @@ def stream_desk_snapshot(
     return replay(job, inputs.orders, batches=batches)
 
 
-def stream_live_pnl(spark: SparkSession, data_dir: str, out: str | None = None, batches: int = BATCHES) -> DataFrame:
-    """A running series of each desk's P&L and exposure, revalued whenever trades or quotes arrive."""
+def stream_live_pnl(
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int = BATCHES, every_minutes: int | None = None
+) -> DataFrame:
+    """A running series of each desk's P&L and exposure, revalued whenever trades or quotes arrive.
+
+    Both tables are cut on one clock, trades by arrival and quotes by their own time. A batch ends at every
+    ``every_minutes`` of each session or, without that, in mid-session of evenly spaced days.
+    """
     inputs = Inputs(spark, data_dir)
-    return replay(LivePnl(spark, output_folder(spark, out, "live")), inputs.trades, inputs.quotes, batches=batches)
+    days = trading_days(inputs.trades)
+    if every_minutes:
+        ends = [wall_time(day, end) for day in days for end in range(every_minutes, SESSION_MINUTES + 1, every_minutes)]
+    else:
+        ends = [wall_time(days[len(days) * end // batches], SESSION_MINUTES // 2) for end in range(1, batches) if days]
+    cuts = [partial(at_times_in_order, ends, "received_at"), partial(at_times, ends, "ts")]
+    return replay(LivePnl(spark, output_folder(spark, out, "live")), inputs.trades, inputs.quotes, batches=cuts)
 
 
 def stream_latest_marks(
-    spark: SparkSession, data_dir: str, out: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    batches: int = BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each symbol's current mid from quotes that arrive late, twice or corrected."""
-    return replay(LiveMarks(spark, output_folder(spark, out, "live")), Inputs(spark, data_dir).quotes, batches=batches)
+    job = LiveMarks(spark, output_folder(spark, out, "live"))
+    return replay(job, Inputs(spark, data_dir).quotes, batches=batches, state_partitions=state_partitions)
 
 
 def stream_order_feed(spark: SparkSession, data_dir: str, out: str | None = None, batches: int = BATCHES) -> DataFrame:

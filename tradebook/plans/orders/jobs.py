@@ -15,6 +15,7 @@ from tradebook.session import materialize, output_folder, run_together
 from tradebook.sources.day_table import DayTable
 from tradebook.sources.formats import JSON_LINES, PARQUET
 from tradebook.sources.inputs import Inputs
+from tradebook.sources.keyed_table import KeyedTable
 from tradebook.sources.loads import nightly_loads
 from tradebook.sources.order_feed import accepted_orders, parse_order_feed, rejected_lines
 from tradebook.sources.reports import report_rows
@@ -47,7 +48,7 @@ def ingest_order_feed(spark: SparkSession, data_dir: str, out: str | None = None
 def upsert_orders(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep one current row per order id from nightly loads. Rows without an id go to a quarantine."""
     folder = output_folder(spark, out, "orders")
-    current = DayTable(spark, f"{folder}/orders", CURRENT_ORDERS)
+    current = KeyedTable(spark, f"{folder}/orders", CURRENT_ORDERS, ["order_id"])
     quarantine = DayTable(spark, f"{folder}/quarantine", ORDERS)
     for load, orders in nightly_loads(Inputs(spark, data_dir).orders, skip=set(current.loads) & set(quarantine.loads)):
         run_together(

@@ -12,23 +12,40 @@ at any point neither loses nor doubles a load. Use one writer at a time.
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradebook.days import Day, trading_days
+from tradebook.operators.skew import Lookup
 from tradebook.sources.folder import Folder
 from tradebook.sources.formats import PARQUET
 
 MAX_FOLDERS_PER_DAY = 64
+# Up to this many sought values are handed to the Parquet reader, which skips row groups that lack them.
+_PUSHED_VALUES = 200
 
 
 class DayTable:
-    """The table under ``root`` as it was when opened, plus the loads applied through this object."""
+    """The table under ``root`` as it was when opened, plus the loads applied through this object.
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, day_column: str = "trade_date"):
-        self.spark, self.schema, self.day_column = spark, schema, day_column
+    The files carry a Bloom filter on the column ``indexed``, for :meth:`find`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        day_column: str = "trade_date",
+        indexed: str | None = None,
+    ):
+        self.spark, self.schema, self.day_column, self._indexed = spark, schema, day_column, indexed
+        index = {f"parquet.bloom.filter.enabled#{indexed}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+        self._format = replace(PARQUET, write_options=index) if indexed else PARQUET
         self._data = f"{str(root).rstrip('/')}/data"
         self._commits = Folder(spark, f"{root}/commits")
         commits = self._commits.names()
@@ -39,15 +56,29 @@ class DayTable:
         """The current rows of ``days``, by default of all days. Later loads do not change the result."""
         return PARQUET.read_folders(self.spark, self._data, self._folders(days), self.schema)
 
-    def append(self, load: str, rows: DataFrame) -> None:
+    def find(self, wanted: DataFrame, days: Iterable[Day] | None = None) -> DataFrame:
+        """The rows that match a row of ``wanted`` in all its columns. Few of them cost few reads and no shuffle."""
+        stored = self.read(days)
+        if not self._folders(days):
+            return stored
+        sought = Lookup(wanted.distinct(), wanted.columns)
+        if self._indexed in wanted.columns:
+            values = [row[0] for row in sought.table.select(self._indexed).take(_PUSHED_VALUES + 1)]
+            if len(values) <= _PUSHED_VALUES:
+                stored = stored.where(F.col(self._indexed).isin(list(set(values))))
+        return sought.attach(stored, "left_semi").select(*self.schema.names)
+
+    def append(self, load: str, rows: DataFrame, thin: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Add ``rows``, unless ``load`` is already applied.
 
         Days that appends have scattered over ``MAX_FOLDERS_PER_DAY`` folders are rewritten along
         with them, so that a long-running stream does not leave ever more small files to read.
+        ``thin`` may then drop those of their stored rows that no longer matter.
         """
         scattered = [day for day, versions in self._versions.items() if len(versions) >= MAX_FOLDERS_PER_DAY]
         if scattered:
-            rows = self.read(scattered).unionByName(rows.select(*self.schema.names)).hint("rebalance", self.day_column)
+            stored = thin(self.read(scattered)) if thin else self.read(scattered)
+            rows = stored.unionByName(rows.select(*self.schema.names)).hint("rebalance", self.day_column)
         self.replace(load, rows, scattered)
 
     def replace(self, load: str, rows: DataFrame, days: Iterable[Day] | None = None) -> None:
@@ -56,7 +87,7 @@ class DayTable:
             return
         version = f"v{uuid.uuid4().hex}"
         folder = Folder(self.spark, f"{self._data}/version={version}")
-        PARQUET.write(rows.to(self.schema), folder.path, day_column=self.day_column)
+        self._format.write(rows.to(self.schema), folder.path, day_column=self.day_column)
 
         dropped = set(self._versions if days is None else map(str, days))
         versions = {day: kept for day, kept in self._versions.items() if day not in dropped}

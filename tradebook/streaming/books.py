@@ -1,7 +1,8 @@
 """Live positions, cash and valuations.
 
 Positions are kept in a table instead of per-key streaming state, because state would send all of
-a busy position's trades to one task, while the batch ledger spreads them out.
+a busy position's trades to one task, while the batch ledger spreads them out. A batch looks up, books
+and writes only the positions that it trades.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradebook.days import trading_days
+from tradebook.days import on_days, trading_days
 from tradebook.functions.trading import cash_flow
 from tradebook.operators.fills import fill_orders
 from tradebook.operators.ledger import BOOKING_ORDER, POSITION, book_positions
@@ -22,9 +23,11 @@ from tradebook.operators.ordered import OrderedGroups
 from tradebook.operators.skew import Lookup
 from tradebook.operators.valuation import DESK_DAY, mark_positions, value_books
 from tradebook.session import materialize, run_together
-from tradebook.sources.day_table import DayTable
+from tradebook.sources.keyed_table import KeyedTable
 from tradebook.sources.schemas import DATE, DOUBLE, INPUT_TABLES, LONG, PNL, POSITIONS, TEXT, TIME, record
-from tradebook.streaming.job import TableJob, interleave, rows_of
+from tradebook.streaming.deliveries import Deliveries
+from tradebook.streaming.fills import marks_for
+from tradebook.streaming.job import LiveJob, interleave, rows_of
 
 LIVE_POSITIONS = record(POSITIONS, n_trades=LONG, cash=DOUBLE, last_seq=LONG, last_ts=TIME, batch_no=LONG)
 DAILY_CASH = record(trade_date=DATE, desk_id=TEXT, n_trades=LONG, cash=DOUBLE)
@@ -33,21 +36,23 @@ PNL_SERIES = record(record(batch_no=LONG, as_of=TIME), PNL)
 _TOTALS = {"n_trades": F.sum, "cash": F.sum, "last_seq": F.max, "last_ts": F.max, "batch_no": F.max}
 
 
-class LivePositions(TableJob):
+class LivePositions(LiveJob):
     """Books a trade stream that comes in ``seq`` order, apart from trades that are delivered again.
 
-    After every batch, the positions that it changed are also appended to a change feed.
+    After every batch, the positions that it changed are also appended to a change feed. A new trade
+    that comes after a later one of its position cannot be booked in its place; ``deliveries`` lists it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._positions = self.table("positions", LIVE_POSITIONS)
+        self._positions = self.keyed_table("positions", LIVE_POSITIONS, POSITION)
         self._changes = self.table("changes", LIVE_POSITIONS)
+        self.deliveries = Deliveries(spark, f"{self.root}/deliveries")
 
     def apply(self, batch: DataFrame, load: str) -> None:
         days = trading_days(batch)
-        _book_new_trades(self._positions, load, batch, days)
-        self._changes.append(load, self._positions.read(days).where(F.col("batch_no") == int(load)))
+        _book_new_trades(self._positions, self.deliveries, load, batch, days)
+        self._changes.append(load, self._positions.written(load, days))
 
     def changes(self) -> DataFrame:
         """Every state that a position has had at the end of a batch, with that ``batch_no``."""
@@ -57,28 +62,30 @@ class LivePositions(TableJob):
         return self._positions.read().select(*POSITIONS.names, "n_trades")
 
 
-class LiveDeskSnapshot(TableJob):
+class LiveDeskSnapshot(LiveJob):
     """The whole day without a close: fills an order stream at fixed marks, books it and revalues the desks."""
 
     def __init__(self, spark: SparkSession, root: str, marks: DataFrame):
         super().__init__(spark, root)
-        self._marks = Lookup(marks, SYMBOL_DAY, reused=True)
-        self._positions = self.table("positions", LIVE_POSITIONS)
+        self._marks = Lookup(marks, SYMBOL_DAY)
+        self._positions = self.keyed_table("positions", LIVE_POSITIONS, POSITION)
         self._pnl = self.table("pnl", PNL)
 
     def apply(self, batch: DataFrame, load: str) -> None:
         days = trading_days(batch)
-        groups = OrderedGroups.of(batch, POSITION, BOOKING_ORDER)
-        _book(self._positions, load, fill_orders(batch, self._marks), days, groups)
-        desks = batch.select(*DESK_DAY).union(self._pnl.read(days).select(*DESK_DAY))
-        marked = mark_positions(self._positions.read(days), self._marks.table)
-        self._pnl.replace(load, value_books(marked, expected=desks), days)
+        trades = fill_orders(batch, marks_for(batch, self._marks))
+        opening = self._positions.find(trades.select(*POSITION), days, before=load)
+        _book(self._positions, load, trades, opening, OrderedGroups.of(batch, POSITION, BOOKING_ORDER))
+        desks = batch.select(*DESK_DAY)
+        marked = mark_positions(self._positions.find(desks, days), on_days(self._marks.table, days))
+        others = self._pnl.read(days).join(desks.distinct(), list(DESK_DAY), "left_anti")
+        self._pnl.replace(load, value_books(marked, expected=desks).unionByName(others), days)
 
     def result(self) -> DataFrame:
         return self._pnl.read()
 
 
-class LivePnl(TableJob):
+class LivePnl(LiveJob):
     """Appends a valuation of every desk whose day has a new trade or quote in the batch.
 
     Positions are marked at the latest mid of their day. ``as_of`` is the time of the newest trade
@@ -87,26 +94,27 @@ class LivePnl(TableJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._positions = self.table("positions", LIVE_POSITIONS)
-        self._marks = self.table("marks", INPUT_TABLES["mid_quotes"])
+        self._positions = self.keyed_table("positions", LIVE_POSITIONS, POSITION)
+        self._marks = self.keyed_table("marks", INPUT_TABLES["mid_quotes"], SYMBOL_DAY)
         self._series = self.table("series", PNL_SERIES)
+        self.deliveries = Deliveries(spark, f"{self.root}/deliveries")
 
     def prepare(self, trades: DataFrame, quotes: DataFrame) -> DataFrame:
         return interleave(trade=trades, quote=usable_quotes(quotes))
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        days = trading_days(batch)
+        days, quotes = trading_days(batch), rows_of(batch, "quote")
         latest_quotes = (
-            self._marks.read(days)
-            .unionByName(rows_of(batch, "quote"))
+            self._marks.find(quotes.select(*SYMBOL_DAY), days)
+            .unionByName(quotes)
             .groupBy(*SYMBOL_DAY)
             .agg(F.max(F.struct("ts", "seq", "mid")).alias("quote"))
             .select(*SYMBOL_DAY, "quote.*")
         )
         run_together(
             self.spark,
-            partial(_book_new_trades, self._positions, load, rows_of(batch, "trade"), days),
-            partial(self._marks.replace, load, latest_quotes, days),
+            partial(_book_new_trades, self._positions, self.deliveries, load, rows_of(batch, "trade"), days),
+            partial(self._marks.put, load, latest_quotes),
         )
         marked = mark_positions(self._positions.read(days), self._marks.read(days).withColumnRenamed("mid", "mark"))
         valued = value_books(marked, also=[F.max(F.greatest("last_ts", "ts")).alias("as_of")])
@@ -116,7 +124,7 @@ class LivePnl(TableJob):
         return self._series.read()
 
 
-class LiveDailyCash(TableJob):
+class LiveDailyCash(LiveJob):
     """Keeps each desk's trade count and cash per day from a trade stream in any order.
 
     A day is closed, and its state released, once trades ``lateness_days`` days younger have been
@@ -160,7 +168,7 @@ class LiveDailyCash(TableJob):
         return self._cash.read()
 
 
-def _book(table: DayTable, load: str, trades: DataFrame, days: list[date], groups: OrderedGroups) -> None:
+def _book(table: KeyedTable, load: str, trades: DataFrame, opening: DataFrame, groups: OrderedGroups) -> None:
     entries = trades.withColumns(
         {
             "n_trades": F.lit(1),
@@ -170,14 +178,26 @@ def _book(table: DayTable, load: str, trades: DataFrame, days: list[date], group
             "batch_no": F.lit(int(load)),
         }
     )
-    table.replace(load, book_positions(entries, groups, totals=_TOTALS, opening=table.read(days)), days)
+    table.put(load, book_positions(entries, groups, totals=_TOTALS, opening=opening).where(f"batch_no = {load}"))
+
+
+def _book_new_trades(table: KeyedTable, deliveries: Deliveries, load: str, trades: DataFrame, days: list[date]) -> None:
+    """Book the trades that lie beyond their position's last one, and leave the others to ``deliveries``."""
 
+    def stored_positions() -> Lookup:
+        found = table.find(trades.select(*POSITION), days, before=load)
+        return Lookup(found.withColumnsRenamed({name: f"old_{name}" for name in _TOTALS}), POSITION)
 
-def _book_new_trades(table: DayTable, load: str, trades: DataFrame, days: list[date]) -> None:
-    """Book what is new. In a stream ordered by ``seq``, a trade not beyond its position's last is a repeat."""
-    booked_to = Lookup(table.read(days).select(*POSITION, F.col("last_seq").alias("booked_to")), POSITION)
-    new = booked_to.attach(trades).where(F.col("booked_to").isNull() | (F.col("seq") > F.col("booked_to")))
-    _book(table, load, new, days, OrderedGroups.of(trades, POSITION, BOOKING_ORDER))
+    stored, groups = run_together(
+        trades.sparkSession, stored_positions, partial(OrderedGroups.of, trades, POSITION, BOOKING_ORDER)
+    )
+    placed, in_order = stored.attach(trades), F.expr("old_last_seq IS NULL OR seq > old_last_seq")
+    opening = stored.table.withColumnsRenamed({f"old_{name}": name for name in _TOTALS})
+    run_together(
+        trades.sparkSession,
+        partial(deliveries.note, load, placed, in_order, days),
+        partial(_book, table, load, placed.where(in_order), opening, groups),
+    )
 
 
 def _cash_flows(trades: DataFrame) -> DataFrame:

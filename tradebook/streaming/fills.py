@@ -4,46 +4,50 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tradebook.days import trading_days
+from tradebook.days import on_days, trading_days
 from tradebook.operators.fills import fill_at_current_mid, fill_orders
 from tradebook.operators.marks import SYMBOL_DAY, usable_quotes
 from tradebook.operators.skew import Lookup
-from tradebook.session import run_together
-from tradebook.sources.formats import PARQUET
+from tradebook.session import materialize, run_together
 from tradebook.sources.schemas import INPUT_TABLES, TRADES
-from tradebook.streaming.job import LiveJob, TableJob, interleave, rows_of
+from tradebook.streaming.job import LiveJob, interleave, rows_of
+
+
+def marks_for(batch: DataFrame, marks: Lookup) -> Lookup:
+    """All marks if they can be broadcast, else those of the batch's days. A hot symbol is split either way."""
+    return marks if marks.fits else Lookup(on_days(marks.table, trading_days(batch)), SYMBOL_DAY)
 
 
 class LiveFills(LiveJob):
-    """Fills an order stream at fixed marks. It keeps no state, and Spark's file sink appends each trade once."""
+    """Fills an order stream at fixed marks and appends each trade once."""
 
     def __init__(self, spark: SparkSession, root: str, marks: DataFrame):
         super().__init__(spark, root)
-        self._marks = Lookup(marks, SYMBOL_DAY, reused=True)
+        self._marks = Lookup(marks, SYMBOL_DAY)
+        self._trades = self.table("trades", TRADES)
 
-    def sink(self, orders: DataFrame) -> DataStreamWriter:
-        trades = fill_orders(orders, self._marks)
-        return trades.writeStream.format("parquet").partitionBy("trade_date").option("path", f"{self.root}/trades")
+    def apply(self, batch: DataFrame, load: str) -> None:
+        self._trades.append(load, fill_orders(batch, marks_for(batch, self._marks)))
 
     def result(self) -> DataFrame:
-        return PARQUET.read(self.spark, f"{self.root}/trades", TRADES)
+        return self._trades.read()
 
 
-class LiveFillsAtCurrentMid(TableJob):
+class LiveFillsAtCurrentMid(LiveJob):
     """Fills an order stream against a quote stream, at the mid that held when each order was created.
 
     A quote may come any time after the orders it prices, which no watermark could bound. So both
-    streams are kept in tables, and each batch redoes a symbol's fills from the earliest moment it
-    has news of. That revises or withdraws the fills that a late or corrected quote affects.
+    streams are kept in tables, and each batch redoes a symbol's fills from the earliest moment it has
+    news of, with the quotes since then and the one that held before. Only fills that are new, revised or
+    withdrawn are written.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._orders = self.table("orders", INPUT_TABLES["client_orders"])
         self._quotes = self.table("quotes", INPUT_TABLES["mid_quotes"])
-        self._trades = self.table("trades", TRADES)
+        self._trades = self.keyed_table("trades", TRADES, [*SYMBOL_DAY, "ts_exec", "seq"])
 
     def prepare(self, orders: DataFrame, quotes: DataFrame) -> DataFrame:
         return interleave(order=orders.dropna(subset=["symbol", "ts_created"]), quote=usable_quotes(quotes))
@@ -55,17 +59,32 @@ class LiveFillsAtCurrentMid(TableJob):
         days, news, *_ = run_together(
             self.spark,
             partial(trading_days, batch),
-            partial(Lookup, earliest, SYMBOL_DAY, reused=True),
+            partial(Lookup, earliest, SYMBOL_DAY),
             partial(self._orders.append, load, orders),
             partial(self._quotes.append, load, quotes),
         )
-        since = F.col("since")
-        redone = fill_at_current_mid(
-            news.attach(self._orders.read(days), "inner").where(F.col("ts_created") >= since),
-            news.attach(self._quotes.read(days), "left_semi"),
+
+        def since_news(time: str, rows: DataFrame) -> DataFrame:
+            return news.attach(rows, "inner").where(F.col(time) >= F.col("since")).drop("since")
+
+        carried = (
+            news.attach(self._quotes.read(days), "inner")
+            .where(F.col("ts") < F.col("since"))
+            .groupBy(*SYMBOL_DAY)
+            .agg(F.max(F.struct("ts", "seq", "mid")).alias("quote"))
+            .select(*SYMBOL_DAY, "quote.*")
+        )
+        prices = since_news("ts", self._quotes.read(days)).unionByName(carried)
+        redone = fill_at_current_mid(since_news("ts_created", self._orders.read(days)), prices)
+        stored = self._trades.read(days, partial(since_news, "ts_exec"))
+        differences = materialize(
+            redone.withColumn("sign", F.lit(1))
+            .unionByName(stored.withColumn("sign", F.lit(-1)))
+            .groupBy(*TRADES.names)
+            .agg(F.sum("sign").alias("sign"))
+            .where("sign != 0")
         )
-        settled = news.attach(self._trades.read(days)).where(since.isNull() | (F.col("ts_exec") < since))
-        self._trades.replace(load, settled.drop("since").unionByName(redone), days)
+        self._trades.put(load, differences.where("sign > 0"), removed=differences.where("sign < 0"))
 
     def result(self) -> DataFrame:
         return self._trades.read()

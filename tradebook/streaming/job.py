@@ -1,6 +1,7 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tradebook.sources.day_table import DayTable
+from tradebook.sources.keyed_table import KeyedTable
 
 
 class LiveJob(ABC):
-    """A streaming job whose checkpoint and output live, and must stay, together under ``root``."""
+    """A job that applies each micro-batch to stored tables. They and its checkpoint must stay together in ``root``.
+
+    Spark repeats a batch that was cut short. Each table records the batches it has taken, so the
+    repeat only completes the tables that it had not reached.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -19,31 +25,16 @@ class LiveJob(ABC):
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The query over ``streams`` from any source. The caller picks a trigger and starts it."""
-        return self.sink(*streams).option("checkpointLocation", f"{self.root}/checkpoint")
-
-    @abstractmethod
-    def sink(self, *streams: DataFrame) -> DataStreamWriter:
-        """The query without its checkpoint."""
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The output as it stands."""
+        writer = self.prepare(*streams).writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
+        return writer.outputMode("update").foreachBatch(lambda batch, number: self.apply(batch, str(number)))
 
-
-class TableJob(LiveJob):
-    """A job that applies each micro-batch to stored tables.
-
-    Spark repeats a batch that was cut short. Each table records the batches it has taken, so the
-    repeat only completes the tables that it had not reached.
-    """
-
-    def table(self, name: str, schema: StructType, day_column: str = "trade_date") -> DayTable:
+    def table(self, name: str, schema: StructType, **options: str) -> DayTable:
         """Open one of the job's tables."""
-        return DayTable(self.spark, f"{self.root}/{name}", schema, day_column)
+        return DayTable(self.spark, f"{self.root}/{name}", schema, **options)
 
-    def sink(self, *streams: DataFrame) -> DataStreamWriter:
-        writer = self.prepare(*streams).writeStream.outputMode("update")
-        return writer.foreachBatch(lambda batch, number: self.apply(batch, str(number)))
+    def keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+        """Open one of the job's tables whose rows are replaced by key."""
+        return KeyedTable(self.spark, f"{self.root}/{name}", schema, keys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself."""
@@ -53,6 +44,10 @@ class TableJob(LiveJob):
     def apply(self, batch: DataFrame, load: str) -> None:
         """Apply one micro-batch of the prepared stream. ``load`` is its number as text."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The output as it stands."""
+
 
 def interleave(**streams: DataFrame) -> DataFrame:
     """Several streams as one. A row has its ``trade_date``, and itself in the struct named for its stream."""

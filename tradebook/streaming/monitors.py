@@ -14,7 +14,8 @@ from tradebook.operators.skew import Lookup
 from tradebook.session import materialize, run_together
 from tradebook.sources.order_feed import REJECTED_LINES, accepted_orders, parse_order_feed, rejected_lines
 from tradebook.sources.schemas import DATE, DOUBLE, LONG, ORDERS, TEXT, TIME, record
-from tradebook.streaming.job import TableJob
+from tradebook.streaming.deliveries import Deliveries
+from tradebook.streaming.job import LiveJob
 
 LATEST_MARKS = record(symbol=TEXT, trade_date=DATE, ts=TIME, seq=LONG, mid=DOUBLE)
 ORDER_FLOW = record(
@@ -24,7 +25,7 @@ LATE_TRADES = record(seq=LONG, trade_date=DATE, desk_id=TEXT, trade_id=TEXT, ts_
 DESK_PROGRESS = record(desk_id=TEXT, last_day=DATE, last_seq=LONG, last_time=TIME)
 
 
-class LiveMarks(TableJob):
+class LiveMarks(LiveJob):
     """Keeps each symbol's newest usable quote, in whatever order quotes arrive. State is one row per symbol."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -43,7 +44,7 @@ class LiveMarks(TableJob):
         return self._marks.read()
 
 
-class LiveOrderFlow(TableJob):
+class LiveOrderFlow(LiveJob):
     """Counts each desk's orders per minute.
 
     Every order counts however late, so streaming state could never be released. Each batch's
@@ -74,11 +75,12 @@ class LiveOrderFlow(TableJob):
         return self._flow.read().drop("day")
 
 
-class LateTradeAlerts(TableJob):
+class LateTradeAlerts(LiveJob):
     """Flags trades more than ``limit_minutes`` older than the newest that their desk had already received.
 
     The stream comes in ``seq`` order, apart from trades that are delivered again. A trade counts
     as no newer than its arrival, so a stamp from the future does not make all others look late.
+    A new trade that comes after a greater ``seq`` of its desk is not judged; ``deliveries`` lists it.
     """
 
     def __init__(self, spark: SparkSession, root: str, limit_minutes: int = 15):
@@ -86,6 +88,7 @@ class LateTradeAlerts(TableJob):
         self.limit_minutes = limit_minutes
         self._alerts = self.table("alerts", LATE_TRADES)
         self._progress = self.table("progress", DESK_PROGRESS, day_column="last_day")
+        self.deliveries = Deliveries(spark, f"{self.root}/deliveries")
 
     def prepare(self, trades: DataFrame) -> DataFrame:
         time = F.least("ts_exec", "received_at").alias("time")
@@ -94,15 +97,18 @@ class LateTradeAlerts(TableJob):
     def apply(self, batch: DataFrame, load: str) -> None:
         progress = self._progress.read()
         is_new = F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
-        new = Lookup(progress, ["desk_id"]).attach(batch).where(is_new)
+        placed = Lookup(progress, ["desk_id"]).attach(batch)
+        new = placed.where(is_new)
         groups = OrderedGroups.of(batch, ["desk_id"], ["seq"])
         alerts = (
             groups.running(groups.distinct(new), newest_in_batch=highest(F.col("time"), inclusive=False))
             .withColumn("high_water", F.greatest("last_time", "newest_in_batch"))
             .where(F.col("time") < F.col("high_water") - minutes(self.limit_minutes))
         )
-        # Alerts are stored first: if the job stops in between, the repeat finds the progress it started from.
-        self._alerts.append(load, alerts)
+        # Progress is stored last: if the job stops before, the repeat finds the progress it started from.
+        run_together(
+            self.spark, partial(self._alerts.append, load, alerts), partial(self.deliveries.note, load, placed, is_new)
+        )
 
         reached = progress.union(batch.select("desk_id", "trade_date", "seq", "time"))
         furthest = reached.groupBy("desk_id").agg(*(F.max(name).alias(name) for name in DESK_PROGRESS.names[1:]))
@@ -112,12 +118,12 @@ class LateTradeAlerts(TableJob):
         return self._alerts.read()
 
 
-class LiveOrderFeed(TableJob):
+class LiveOrderFeed(LiveJob):
     """Ingests the raw feed, which comes in ``seq`` order, keeping the first good line of each order id."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._orders = self.table("orders", ORDERS)
+        self._orders = self.table("orders", ORDERS, indexed="order_id")
         self._quarantine = self.table("quarantine", REJECTED_LINES)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -127,9 +133,7 @@ class LiveOrderFeed(TableJob):
         parsed = materialize(batch)
         accepted = accepted_orders(parsed)
         first_lines = accepted.groupBy("order_id").agg(F.min_by(F.struct(*ORDERS.names), "seq").alias("first"))
-        # The stored ids are narrowed to the batch's, which for a small batch takes a scan and no shuffle.
-        batch_ids = Lookup(accepted.select("order_id").distinct(), ["order_id"])
-        known = batch_ids.attach(self._orders.read().select("order_id"), "left_semi")
+        known = self._orders.find(accepted.select("order_id"))
         run_together(
             self.spark,
             partial(self._orders.append, load, first_lines.join(known, "order_id", "left_anti").select("first.*")),

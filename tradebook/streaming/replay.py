@@ -1,70 +1,118 @@
 """Running a streaming job over stored history, to rebuild its output or to rehearse a recovery."""
 
+from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradebook.operators.skew import stored_bytes
+from tradebook.functions.literals import constant
 from tradebook.session import run_together, settings
 from tradebook.sources.folder import Folder
 from tradebook.streaming.job import LiveJob
 
 BATCHES = 3
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_LEAST_PARTITION_BYTES = 1 << 20
+# Gives each row of a table the number of the batch in which it arrives.
+Batching = Callable[[DataFrame], Column]
+
+
+def in_equal_ranges(batches: int, table: DataFrame) -> Column:
+    """Cut a table into ``batches`` consecutive ranges of ``seq``."""
+    lowest, highest = table.agg(F.min("seq"), F.max("seq")).first()
+    width = ((highest or 0) - (lowest or 0) + 1) / batches
+    return F.least(F.floor((F.col("seq").cast("double") - F.lit(lowest)) / width), F.lit(batches - 1))
+
+
+def at_times(times: Sequence[datetime], clock: str, table: DataFrame) -> Column:
+    """Cut a table so that batch ``i`` ends when its column ``clock`` passes ``times[i]``."""
+    return _ends_passed(constant([time.isoformat() for time in times], "array<timestamp_ntz>"), F.col(clock))
+
+
+def at_times_in_order(times: Sequence[datetime], clock: str, table: DataFrame) -> Column:
+    """Like :func:`at_times`, but a row that is due brings all rows with a lower ``seq`` along."""
+    last_seqs = dict(table.groupBy(at_times(times, clock, table)).agg(F.max("seq")).collect())
+    ends = accumulate((last_seqs.get(batch, -(2**63)) for batch in range(len(times))), max)
+    return _ends_passed(constant(list(ends), "array<long>"), F.col("seq"))
+
+
+def _ends_passed(ends: Column, value: Column) -> Column:
+    return F.size(F.filter(ends, lambda end: end < value))
 
 
 class Feed:
-    """A stored table offered as a file stream, in ``batches`` consecutive ranges of ``seq``."""
+    """A stored table offered as a file stream, one batch at a time."""
 
-    def __init__(self, table: DataFrame, folder: str, batches: int):
-        self.table, self.batches = table, batches
+    def __init__(self, table: DataFrame, folder: str):
+        self.table = table
         self._folder = Folder(table.sparkSession, folder)
-        self._inbox = Folder(table.sparkSession, f"{folder}/inbox")
-        if "ready.json" not in self._folder.names():
-            self._stage()
-        self._staged = Folder(table.sparkSession, f"{folder}/{self._folder.read_json('ready.json')['staged']}")
+        self._inbox, self._ready = self._folder / "inbox", self._folder / "ready"
+        self._inbox.create()
+        self._staged = max(self._ready.names(), default="").removesuffix(".json")
+
+    @property
+    def has_begun(self) -> bool:
+        """Whether any rows were ever staged."""
+        return bool(self._staged)
 
     def stream(self) -> DataFrame:
         """The rows delivered so far, as a stream with the table's schema."""
         reader = self.table.sparkSession.readStream.schema(self.table.schema)
         return reader.option("recursiveFileLookup", "true").parquet(self._inbox.path)
 
-    def deliver(self) -> bool:
-        """Release the next batch to the stream, and tell whether more are waiting."""
-        waiting = sorted(self._staged.partition_values(), key=int)
-        if waiting:
-            self._staged.move(f"batch={waiting[0]}", self._inbox, f"batch-{waiting[0]}")
-        return len(waiting) > 1
-
-    def _stage(self) -> None:
-        lowest, highest = self.table.agg(F.min("seq"), F.max("seq")).first()
-        width = ((highest or 0) - (lowest or 0) + 1) / self.batches
-        batch = F.least(F.floor((F.col("seq").cast("double") - F.lit(lowest)) / width), F.lit(self.batches - 1))
-        attempt = f"staged-{len(self._folder.names())}"
-        self.table.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{self._folder.path}/{attempt}")
-        self._inbox.create()
-        self._folder.write_json("ready.json", {"staged": attempt})
+    def stage(self, batching: Batching) -> None:
+        """Lay out as batches the rows that the table has gained. Call it when no batch is waiting."""
+        new = self.table
+        if self.has_begun:
+            reader = self.table.sparkSession.read.schema(self.table.schema).option("recursiveFileLookup", "true")
+            new = new.exceptAll(reader.parquet(self._inbox.path))
+        attempt = f"staged-{len(self._folder.names()):06d}"
+        new.withColumn("batch", batching(new)).write.partitionBy("batch").parquet(f"{self._folder.path}/{attempt}")
+        self._ready.write_json(f"{attempt}.json", {})
+        self._staged = attempt
+
+    def waiting(self) -> list[int]:
+        """The numbers of the batches that are staged and not yet delivered."""
+        return list(map(int, (self._folder / self._staged).partition_values())) if self.has_begun else []
+
+    def deliver(self, number: int) -> None:
+        """Release a batch to the stream, if this feed has one of that number."""
+        if number in self.waiting():
+            (self._folder / self._staged).move(f"batch={number}", self._inbox, f"{self._staged}-{number}")
 
 
-def replay(job: LiveJob, *tables: DataFrame, batches: int = BATCHES) -> DataFrame:
+def replay(
+    job: LiveJob, *tables: DataFrame, batches: int | Sequence[Batching] = BATCHES, state_partitions: int | None = None
+) -> DataFrame:
     """Stream ``tables`` through ``job`` in arrival order and return its result.
 
-    The query stops after every batch and resumes from its checkpoint for the next. Calling this
-    again for the same root goes on where an interrupted replay ended.
+    ``batches`` is a number of equal ranges of ``seq``, or a way of cutting for each table. The query stops
+    after every batch and resumes from its checkpoint for the next. Calling this again for the same root
+    first finishes an interrupted replay and then streams the rows that the tables have gained.
+
+    Spark fixes the number of state partitions at a checkpoint's first batch. It is ``state_partitions``,
+    by default the session's number of shuffle partitions.
     """
-    staging = (partial(Feed, table, f"{job.root}/replay/{number}", batches) for number, table in enumerate(tables))
-    feeds = run_together(job.spark, *staging)
+    feeds = [Feed(table, f"{job.root}/replay/{number}") for number, table in enumerate(tables)]
     writer = job.writer(*(feed.stream() for feed in feeds)).trigger(availableNow=True)
-    # Spark cannot coalesce streaming state, so a short history gets no more partitions than it can fill.
-    enough = 1 + sum(map(stored_bytes, tables)) // _LEAST_PARTITION_BYTES
-    partitions = {_PARTITIONS: min(enough, int(job.spark.conf.get(_PARTITIONS)))}
-    more = True
-    while more:
-        more = any([feed.deliver() for feed in feeds])
-        with settings(job.spark, partitions):
+
+    def run_query() -> None:
+        with settings(job.spark, {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}):
             query = writer.start()
         query.awaitTermination()
+
+    def drain() -> None:
+        for number in sorted({number for feed in feeds for number in feed.waiting()}):
+            for feed in feeds:
+                feed.deliver(number)
+            run_query()
+
+    if any(feed.has_begun for feed in feeds):
+        run_query()
+        drain()
+    cuts = [partial(in_equal_ranges, batches)] * len(feeds) if isinstance(batches, int) else batches
+    run_together(job.spark, *(partial(feed.stage, cut) for feed, cut in zip(feeds, cuts, strict=True)))
+    drain()
     return job.result()
