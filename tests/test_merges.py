@@ -1,11 +1,16 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, NEXT_DAY, at, table, values, write_tables
+from tests.support import DAY, NEXT_DAY, at, rows_written, table, values, write_tables
 from tradebook.operators.merges import CURRENT_ORDERS, PNL_HISTORY, merge_orders, merge_runs
+from tradebook.operators.migration import MigratedArchive
+from tradebook.plans.archive.jobs import migrate_archive
 from tradebook.plans.books.jobs import book_incrementally
 from tradebook.plans.orders.jobs import upsert_orders
 from tradebook.sources.day_table import DayTable
+from tradebook.sources.keyed_table import KeyedTable
 from tradebook.sources.schemas import ORDERS
 
 
@@ -44,7 +49,7 @@ def test_many_appends_do_not_scatter_a_day(spark, tmp_path, monkeypatch):
 @pytest.mark.parametrize("order", ["ab", "bab"])
 def test_the_latest_order_version_wins_in_any_order_of_loads(spark, tmp_path, order):
     loads = {"a": [{"seq": 1}, {"seq": 2}], "b": [{"seq": 5, "qty": None, "trade_date": NEXT_DAY}]}
-    stored = DayTable(spark, tmp_path, CURRENT_ORDERS)
+    stored = KeyedTable(spark, tmp_path, CURRENT_ORDERS, ["order_id"])
     for load in order:
         merge_orders(stored, load, table(spark, "client_orders", loads[load]))
     assert values(stored.read(), "seq", "trade_date", "qty", "first_seq", "n_versions") == [(5, NEXT_DAY, None, 1, 3)]
@@ -81,3 +86,45 @@ def test_only_a_later_finished_run_replaces_a_day(spark, tmp_path):
     assert merge(3, "desk_id,cash\nX,4", manifest="{") == [("X", 3.0), ("Y", 2.0)]
     assert merge(4, "desk_id,cash\n") == []
     assert merge(2, "desk_id,cash\nX,5") == []
+
+
+def test_a_keyed_table_keeps_replacements_and_removals_through_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tradebook.sources.day_table.MAX_FOLDERS_PER_DAY", 2)
+    stored = KeyedTable(spark, tmp_path, ORDERS, ["order_id"])
+    stored.put("0", table(spark, "client_orders", [{"order_id": name} for name in "opq"]))
+    stored.put("1", table(spark, "client_orders", [{"qty": 1}]), removed=stored.read().where("order_id < 'q'"))
+    stored.put("2", table(spark, "client_orders", [{"qty": 2}]))
+    assert values(stored.read(), "order_id", "qty", by="order_id") == [("o", 2), ("q", 100)]
+    assert values(stored.find(stored.written("2").select("order_id"), before="2"), "qty") == [1]
+
+
+def test_one_resent_order_writes_one_row(spark, tmp_path):
+    stored = KeyedTable(spark, tmp_path, CURRENT_ORDERS, ["order_id"])
+    merge_orders(stored, "day", table(spark, "client_orders", [{"order_id": f"o{nth}"} for nth in range(2000)]))
+    merge_orders(stored, "resent", table(spark, "client_orders", [{"seq": 9000, "order_id": "o7", "qty": 5}]))
+    assert rows_written(tmp_path) == 2001
+    assert values(stored.read().where("n_versions > 1"), "order_id", "qty", "first_seq") == [("o7", 5, 8)]
+
+
+def test_migration_loads_the_latest_sound_run_and_then_only_what_is_new(spark, tmp_path):
+    def folder(run_no: int, orders: str, stated: int = 1) -> list[dict]:
+        manifest = {"trade_date": str(DAY), "rows": {"orders": stated, "trades": 0, "positions": 1, "pnl": 1}}
+        texts = {"orders.jsonl": orders, "trades.jsonl": "", "meta.json": json.dumps(manifest)}
+        texts |= {"positions.csv": "\r\nshares,symbol\r\n-4,A", "pnl.csv": "desk_id,cash\nD,2.5\n"}
+        return [{"run_no": run_no, "file_name": name, "file_text": text} for name, text in texts.items()]
+
+    # Made-up folders. The third has a cut line and the fourth a wrong count.
+    files = folder(1, '{"qty":1}') + folder(2, '{"qty":2}') + folder(3, '{"qty":') + folder(4, '{"qty":4}', stated=2)
+    root, data = tmp_path / "out", write_tables(tmp_path / "data", day_files=files)
+    assert values(migrate_archive(spark, data, str(root)), "outcome", "ordered_qty", "net_shares", "cash", by="run_no") == [
+        ("SUPERSEDED", 0, 0, 0.0),
+        ("LOADED", 2, -4, 2.5),
+        ("REJECTED", 0, 0, 0.0),
+        ("REJECTED", 0, 0, 0.0),
+    ]
+    archive = MigratedArchive(spark, str(root))
+    assert values(archive.quarantine.read(), "reason", by="run_no") == ["BROKEN_LINE", "COUNT_MISMATCH"]
+    archive.update(table(spark, "day_files", files))
+    assert rows_written(root / "orders") == 1
+    archive.update(table(spark, "day_files", files + folder(5, '{"qty":5}')))
+    assert values(archive.tables["orders"].read(), "run_no", "qty") == [(5, 5)]

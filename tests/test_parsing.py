@@ -9,7 +9,7 @@ import pytest
 from tests.support import DAY, NEXT_DAY, at, table, values, write_tables
 from tradebook.operators.audits import audit_manifests, folder_fingerprints
 from tradebook.plans.orders.jobs import ingest_order_feed
-from tradebook.sources.archive import read_dataset, scan_day_folders, unread_parts
+from tradebook.sources.archive import read_and_account, read_dataset, scan_day_folders
 from tradebook.sources.order_feed import parse_order_feed
 
 LINES = {
@@ -119,7 +119,7 @@ def test_day_folders_on_disk_read_as_typed_tables(spark, on_disk):
 def test_what_is_not_read_is_reported(spark, on_disk):
     files = scan_day_folders(spark, on_disk)
     for dataset, broken in (("trades", '{"symbol":'), ("positions", "1,2,3")):
-        assert values(unread_parts(files, dataset), "problem", "folder_name", "line_text", by="problem") == [
+        assert values(read_and_account(files, dataset)[1], "problem", "folder_name", "line_text", by="problem") == [
             ("BAD_NAME", "old copy+100%", None),
             ("BROKEN_LINE", str(DAY), broken),
         ]

@@ -61,7 +61,8 @@ def folder_fingerprints(files: DataFrame) -> DataFrame:
 
     Equal digests prove that a rerun is byte-identical; ``same_as_first`` says whether it is.
     """
-    in_order = files.repartition(*FOLDER).sortWithinPartitions(*FOLDER, "file_name")
+    hashed = files.withColumn("file_text", F.when(F.col("file_name") != MANIFEST_FILE, F.col("file_text")))
+    in_order = hashed.repartition(*FOLDER).sortWithinPartitions(*FOLDER, "file_name")
     digests = in_order.mapInArrow(_hash_folders, _FOLDER_DIGESTS)
     return _compare_with_first_run(digests, OrderedGroups.of(files, _BOOK_DAY, ["run_no"]))
 

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradebook.days import Day
+from tradebook.functions.sums import money_sum
 from tradebook.operators import audits
 from tradebook.operators.merges import PNL_HISTORY, merge_runs
+from tradebook.operators.migration import RUN, MigratedArchive
 from tradebook.session import output_folder
-from tradebook.sources.archive import read_dataset, unread_parts
+from tradebook.sources.archive import FOLDER, read_and_account
 from tradebook.sources.day_table import DayTable
 from tradebook.sources.inputs import Inputs
 from tradebook.sources.reports import report_rows
@@ -50,6 +52,26 @@ def merge_latest_runs(spark: SparkSession, data_dir: str, out: str | None = None
     return desks.select("book_id", "trade_date", "desk_id", "run_no", *PNL_LINE.names[1:])
 
 
+def migrate_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load each book's latest sound run of every day into typed tables under ``out``, and account for all folders.
+
+    Each folder is listed with its outcome, and with row counts and control totals taken from the new tables.
+    """
+    archive = MigratedArchive(spark, output_folder(spark, out, "migrated"))
+    folders = archive.update(Inputs(spark, data_dir).day_files)
+    controls = {
+        "orders": ("ordered_qty", F.sum("qty")),
+        "trades": ("traded_value", money_sum(F.col("px_exec") * F.col("qty_exec"))),
+        "positions": ("net_shares", F.sum("shares")),
+        "pnl": ("cash", money_sum(F.col("cash"))),
+    }
+    for dataset, (name, total) in controls.items():
+        runs = archive.tables[dataset].read().groupBy(*RUN.names)
+        folders = folders.join(runs.agg(F.count("*").alias(f"n_{dataset}"), total.alias(name)), RUN.names, "left")
+    figures = [*(f"n_{dataset}" for dataset in controls), *(name for name, _ in controls.values())]
+    return folders.select(*FOLDER, "outcome", *(F.zeroifnull(name).alias(name) for name in figures))
+
+
 def audit_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every folder is whole and holds the rows that its manifest states."""
     return audits.audit_manifests(Inputs(spark, data_dir).day_files)
@@ -83,6 +105,6 @@ def audit_day_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_and_report(
     spark: SparkSession, data_dir: str, dataset: str, start: Day | None, end: Day | None, out: str | None
 ) -> DataFrame:
-    files = Inputs(spark, data_dir).day_files
-    report_rows(unread_parts(files, dataset, start, end), output_folder(spark, out, "archive"), f"unread_{dataset}")
-    return read_dataset(files, dataset, start, end)
+    rows, unread = read_and_account(Inputs(spark, data_dir).day_files, dataset, start, end)
+    report_rows(unread, output_folder(spark, out, "archive"), f"unread_{dataset}")
+    return rows

@@ -4,12 +4,21 @@ A whole folder is named for its day and holds two JSON Lines files, two CSV file
 The archive is a table with one row per file; :func:`scan_day_folders` makes one from folders on disk.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradebook.days import Day, within_days
 from tradebook.functions.parsing import parse_text, real_date, split_lines
+from tradebook.session import materialize
 from tradebook.sources import schemas
+from tradebook.sources.day_store import DayStore
+from tradebook.sources.folder import Folder, open_store
 from tradebook.sources.json_text import evaluate_once, with_fields
 
 # The file names of a day folder.
@@ -17,7 +26,7 @@ DATA_FILES = {"orders": "orders.jsonl", "trades": "trades.jsonl", "positions": "
 MANIFEST_FILE = "meta.json"
 
 FOLDER = ("book_id", "run_no", "folder_name")
-_LINE_SCHEMAS = {
+LINE_SCHEMAS = {
     "orders": schemas.ORDER_LINE,
     "trades": schemas.TRADE_LINE,
     "positions": schemas.POSITION_LINE,
@@ -25,34 +34,52 @@ _LINE_SCHEMAS = {
 }
 
 
-def scan_day_folders(spark: SparkSession, root: str, book_id: int = 0, run_no: int = 1) -> DataFrame:
+def scan_day_folders(
+    spark: SparkSession, root: str, book_id: int = 0, run_no: int = 1, with_empty_files: bool = True
+) -> DataFrame:
     """The day folders below ``root`` in the shape of the archive table.
 
-    Parent folders named ``book_id=<n>`` and ``run_no=<n>`` take the place of the two defaults.
+    Parent folders named ``book_id=<n>`` and ``run_no=<n>`` take the place of the two defaults. A root that
+    the daily jobs published has another layout and is refused.
     """
+    if DayStore(spark, root).has_layout():
+        raise ValueError(f"{root} holds published days and no day folders; read it with DayStore")
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    texts = found.select(F.col("_metadata.file_path").alias("uri"), F.col("content").cast("string").alias("file_text"))
-    # A scan yields no row for an empty file, but an empty dataset is not a missing one.
-    listed = spark.createDataFrame([(uri,) for uri in found.inputFiles()], "uri string")
-    path = F.url_decode(F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B"))).alias("path")
-    empty = listed.select(path, F.lit("").alias("file_text")).join(texts.select(path), "path", "left_anti")
+    uri_path = F.replace(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B"))
+    files = found.select(F.url_decode(uri_path).alias("path"), F.col("content").cast("string").alias("file_text"))
+    if with_empty_files:
+        # A scan yields no row for an empty file, but an empty dataset is not a missing one.
+        folder = Folder(spark, root)
+        tops = spark.createDataFrame(pa.table({"name": pa.array(folder.names(), pa.string())}))
+        empty = tops.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
+            partial(_list_empty_files, folder.uri), "path string"
+        )
+        files = files.union(empty.withColumn("file_text", F.lit("")))
 
     def numbered(name: str, default: int) -> Column:
         return F.coalesce(F.regexp_extract("path", rf"/{name}=(\d+)/", 1).try_cast("long"), F.lit(default)).alias(name)
 
-    return (
-        texts.select(path, "file_text")
-        .unionByName(empty)
-        .select(
-            numbered("book_id", book_id),
-            numbered("run_no", run_no),
-            F.element_at(F.split("path", "/"), -2).alias("folder_name"),
-            F.element_at(F.split("path", "/"), -1).alias("file_name"),
-            "file_text",
-        )
+    return files.select(
+        numbered("book_id", book_id),
+        numbered("run_no", run_no),
+        F.element_at(F.split("path", "/"), -2).alias("folder_name"),
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        "file_text",
     )
 
 
+def _list_empty_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk the named entries of ``root`` one folder at a time, skipping hidden names as Spark does."""
+    store, base = open_store(root)
+    for name in chain.from_iterable(batch["name"].to_pylist() for batch in batches):
+        pending = [[f"{base}/{name}"]]
+        while pending:
+            entries = [each for each in store.get_file_info(pending.pop()) if not each.base_name.startswith((".", "_"))]
+            pending += [fs.FileSelector(each.path) for each in entries if each.type == fs.FileType.Directory]
+            if empty := [each.path for each in entries if each.is_file and each.size == 0]:
+                yield pa.record_batch({"path": empty})
+
+
 def parse_lines(files: DataFrame, dataset: str) -> DataFrame:
     """Every non-empty data line of one dataset in any folder, with ``line_no``, ``is_whole`` and its fields.
 
@@ -60,7 +87,7 @@ def parse_lines(files: DataFrame, dataset: str) -> DataFrame:
     """
     if dataset not in DATA_FILES:
         raise ValueError(f"dataset must be one of {list(DATA_FILES)}, not {dataset!r}")
-    schema, line = _LINE_SCHEMAS[dataset], F.col("line_text")
+    schema, line = LINE_SCHEMAS[dataset], F.col("line_text")
     # For a plain explode Spark would add an emptiness filter that splits every file again.
     lines = (
         files.where(F.col("file_name") == DATA_FILES[dataset])
@@ -86,25 +113,33 @@ def read_dataset(files: DataFrame | str, dataset: str, start: Day | None = None,
     for a day from ``start`` to ``end`` are skipped before anything in them is parsed.
     """
     if not isinstance(files, DataFrame):
-        files = scan_day_folders(SparkSession.active(), str(files))
-    day = real_date("folder_name")
-    dated = within_days(files, start, end, "folder_name").where(day.isNotNull())
-    return (
-        parse_lines(dated, dataset)
-        .where("is_whole")
-        .select("book_id", "run_no", day.alias("trade_date"), "line_no", *_LINE_SCHEMAS[dataset].names)
-    )
+        files = scan_day_folders(SparkSession.active(), str(files), with_empty_files=False)
+    return _whole_lines(_dated_lines(files, dataset, start, end), dataset)
 
 
-def unread_parts(files: DataFrame, dataset: str, start: Day | None = None, end: Day | None = None) -> DataFrame:
-    """What :func:`read_dataset` leaves out, as a ``problem``: each BROKEN_LINE and each folder with a BAD_NAME."""
-    is_dated = real_date("folder_name").isNotNull()
-    in_range = within_days(files, start, end, "folder_name").where(is_dated)
-    broken = parse_lines(in_range, dataset).where(~F.col("is_whole"))
-    misnamed = files.where(~is_dated).select(*FOLDER, F.lit("BAD_NAME").alias("problem")).distinct()
-    return broken.select(*FOLDER, F.lit("BROKEN_LINE").alias("problem"), "line_no", "line_text").unionByName(
-        misnamed, allowMissingColumns=True
-    )
+def read_and_account(
+    files: DataFrame, dataset: str, start: Day | None = None, end: Day | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`read_dataset` and, from the same parse, what it leaves out.
+
+    That is a ``problem`` for each BROKEN_LINE and for each folder with a BAD_NAME.
+    """
+    is_broken = ~F.col("is_whole")
+    lines = _dated_lines(files, dataset, start, end)
+    lines = materialize(lines.withColumn("line_text", F.when(is_broken, F.col("line_text"))))
+    broken = lines.where(is_broken).select(*FOLDER, F.lit("BROKEN_LINE").alias("problem"), "line_no", "line_text")
+    misnamed = files.where(real_date("folder_name").isNull()).select(*FOLDER, F.lit("BAD_NAME").alias("problem"))
+    return _whole_lines(lines, dataset), broken.unionByName(misnamed.distinct(), allowMissingColumns=True)
+
+
+def _dated_lines(files: DataFrame, dataset: str, start: Day | None, end: Day | None) -> DataFrame:
+    in_range = within_days(files, start, end, "folder_name").where(real_date("folder_name").isNotNull())
+    return parse_lines(in_range, dataset)
+
+
+def _whole_lines(lines: DataFrame, dataset: str) -> DataFrame:
+    day = real_date("folder_name").alias("trade_date")
+    return lines.where("is_whole").select("book_id", "run_no", day, "line_no", *LINE_SCHEMAS[dataset].names)
 
 
 def _cell(name: str) -> Column:
