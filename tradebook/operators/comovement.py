@@ -1,21 +1,25 @@
 """How symbols move together, judged by their half-hourly returns over all days."""
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradebook.days import day_array, trading_days
 from tradebook.functions.clock import SESSION_MINUTES
+from tradebook.functions.literals import constant
 from tradebook.operators.bars import span_returns
 from tradebook.session import materialize
 
 SYMBOLS_PER_BAND = 2048
 
+_DIRECTIONS_PER_PASS = 32
+_RESIDUAL = 1e-12
+
 
 def return_profiles(quotes: DataFrame, bar_minutes: int = 30) -> DataFrame:
     """Each symbol's returns as one centred unit vector, ``profile``, so a dot product is a correlation.
@@ -68,20 +72,14 @@ def correlated_symbols(profiles: DataFrame, top: int = 5, symbols_per_band: int
 def market_factor(profiles: DataFrame) -> DataFrame:
     """Each symbol's ``loading`` on the leading eigenvector of the correlation matrix, and its ``explained_share``.
 
-    Loadings have unit length and a positive sum. The factor is found as a series over time, where
-    the matrix is as wide as the calendar rather than the market, and symbols are projected on it.
+    Loadings have unit length and a positive sum. The factor is found as a series over time, and symbols
+    are projected on it. No matrix of symbols by symbols or of times by times is ever formed.
     """
     if profiles.isEmpty():
         return profiles.select("symbol", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained_share"))
-    # PCA removes the mean of its rows. Adding each row's mirror image makes that mean zero.
-    mirrored = profiles.select(F.explode(F.array("profile", F.transform("profile", lambda x: -x))).alias("profile"))
-    vector = array_to_vector(F.col("profile")).alias("vector")
-    model = PCA(k=1, inputCol="vector", outputCol="projection").fit(mirrored.select(vector))
-
-    score = F.col("score")
-    scores = model.transform(profiles.select("symbol", vector)).withColumn(
-        "score", vector_to_array(F.col("projection"))[0]
-    )
+    factor = constant(_leading_direction(profiles.select("profile")).tolist(), "array<double>")
+    terms, score = F.zip_with("profile", factor, lambda own, common: own * common), F.col("score")
+    scores = profiles.select("symbol", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("score"))
     n_symbols, eigenvalue, direction = scores.agg(F.count("*"), F.sum(score * score), F.sum(score)).first()
     return scores.select(
         "symbol",
@@ -90,6 +88,35 @@ def market_factor(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _leading_direction(profiles: DataFrame) -> np.ndarray:
+    """The unit vector along which the profiles spread most, by block Lanczos iteration.
+
+    Each pass multiplies a few directions by the profiles and back, on the executors. The driver keeps
+    only those directions and picks their best combination, until that is an eigenvector.
+    """
+    length = len(profiles.first()[0])
+    basis = images = np.empty((length, 0))
+    proposed = np.random.default_rng(0).normal(size=(length, _DIRECTIONS_PER_PASS))
+    while True:
+        directions = np.linalg.qr(np.hstack([basis, proposed]))[0][:, basis.shape[1] :]
+        cells = profiles.mapInArrow(partial(_there_and_back, directions), "cell long, value double")
+        sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+        proposed = sums["value"].to_numpy().reshape(directions.shape)
+        basis, images = np.hstack([basis, directions]), np.hstack([images, proposed])
+        values, mixes = np.linalg.eigh(basis.T @ images)
+        best = basis @ mixes[:, -1]
+        if basis.shape[1] == length or np.linalg.norm(images @ mixes[:, -1] / values[-1] - best) <= _RESIDUAL:
+            return best
+
+
+def _there_and_back(directions: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(directions.shape)
+    for batch in batches:
+        profiles = batch["profile"].flatten().to_numpy().reshape(len(batch), len(directions))
+        total += profiles.T @ (profiles @ directions)
+    yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+
 def _dense(entries: Column, length: int) -> Column:
     """Sorted (index, log_return) entries as an array of ``length`` with zeros between them."""
 

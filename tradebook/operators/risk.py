@@ -91,14 +91,20 @@ def scenario_pnl(
     """
     path_total = F.aggregate(F.array_compact("shocks"), F.lit(0.0), lambda so_far, shock: so_far + shock)
     moves = shocks.select("scenario_id", "symbol", F.expm1(scale_return(path_total, annual_vol)).alias("move"))
-    # Every desk also holds cash, a null symbol that no scenario moves. It gives the desk a result
-    # of 0 in the scenarios that touch none of its symbols.
-    moves = moves.unionByName(shocks.select("scenario_id").distinct(), allowMissingColumns=True)
-    holdings = market_values(trades, marks).unionByName(trades.select(*DESK_DAY).distinct(), allowMissingColumns=True)
+    earned = (
+        market_values(trades, marks)
+        .join(moves, "symbol")
+        .select(*DESK_DAY, "scenario_id", (F.col("market_value") * F.col("move")).alias("pnl"))
+    )
+    # A desk earns 0 in the scenarios that touch none of its symbols. Each day gets its own list of
+    # scenarios, so that these rows, one per row of the result, are made day by day.
+    desks = trades.select(*DESK_DAY).distinct()
+    scenarios = shocks.select("scenario_id").distinct()
+    untouched = desks.join(scenarios.withColumn("trade_date", F.explode(day_array(trading_days(trades)))), "trade_date")
     return (
-        holdings.join(moves, holdings["symbol"].eqNullSafe(moves["symbol"]))
+        earned.unionByName(untouched.withColumn("pnl", F.lit(0.0)))
         .groupBy(*DESK_DAY, "scenario_id")
-        .agg(F.coalesce(F.sum(F.col("market_value") * F.col("move")), F.lit(0.0)).alias("pnl"))
+        .agg(F.sum("pnl").alias("pnl"))
     )
 
 
