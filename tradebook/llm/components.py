@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradebook.llm.salting import salted_join
 from tradebook.llm.scratch import Scratch
+from tradebook.operators.skew import salted_join
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
             handed_over.alias("moved"),
         )
         links = scratch.table(
-            salted_join(hooked, lowest.toDF("parent", "grandparent"), "parent", "node", "left")
+            salted_join(hooked, lowest.toDF("parent", "grandparent"), ["parent"], ["node"], "left")
             .groupBy("node", F.coalesce("grandparent", "parent").alias("parent"))
             .agg(F.bool_or(F.col("moved") | F.col("grandparent").isNotNull()).alias("moved"))
         )

@@ -26,9 +26,9 @@ from tradebook.llm.batches import owners, run_starts
 from tradebook.llm.components import connected_components
 from tradebook.llm.expressions import record
 from tradebook.llm.prefixes import PrefixScheme
-from tradebook.llm.salting import salted_join
 from tradebook.llm.scratch import Scratch
 from tradebook.llm.shingles import signed_sets
+from tradebook.operators.skew import salted_join
 from tradebook.session import materialize
 
 # A document weighs at least this many shingles in a tile, which bounds the tile's documents too.
@@ -80,7 +80,7 @@ def _originals(candidates: DataFrame) -> DataFrame:
     identity = F.when(has_own_shingles, F.col("doc_id").cast("string")).otherwise(F.sha2("shared", 256))
     keyed = candidates.select("doc_id", identity.alias("identity"))
     firsts = keyed.groupBy("identity").agg(F.min("doc_id").alias("original"))
-    return salted_join(keyed, firsts, "identity", "doc_id").select("doc_id", "original")
+    return salted_join(keyed, firsts, ["identity"], ["doc_id"]).select("doc_id", "original")
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
         .where("pivot < last")
         .drop("last")
     )
-    return salted_join(postings, pivots, "signature", "doc_id").select("pivot", "doc_id", "weight").distinct()
+    return salted_join(postings, pivots, ["signature"], ["doc_id"]).select("pivot", "doc_id", "weight").distinct()
 
 
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def _first_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     )
     deals = F.array(*(_seat(F.lit(deal), _dealt_to("n_columns", deal), True) for deal in (0, 1)))
     seats = F.slice(deals, 1, F.when(F.col("n_columns") > 1, 2).otherwise(1))
-    return salted_join(first, sizes, "pivot", "doc_id").select("doc_id", "pivot", seats.alias("seats"))
+    return salted_join(first, sizes, ["pivot"], ["doc_id"]).select("doc_id", "pivot", seats.alias("seats"))
 
 
 def _stray_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
@@ -141,7 +141,7 @@ def _stray_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     as_member = F.transform(other_rows, lambda row: _seat(row, _dealt_to("n_columns", 1), False))
     as_stray = F.transform(F.sequence(F.lit(0), F.col("n_columns") - 1), lambda column: _seat(own_row, column, True))
     seats = F.when(own_row.isNull(), as_member).otherwise(F.concat(as_member, as_stray))
-    return salted_join(members, grids, "pivot", "doc_id").select("doc_id", "pivot", seats.alias("seats"))
+    return salted_join(members, grids, ["pivot"], ["doc_id"]).select("doc_id", "pivot", seats.alias("seats"))
 
 
 def _verify(seated: DataFrame, sets: DataFrame, scheme: PrefixScheme) -> DataFrame:

@@ -21,8 +21,8 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        file_system, root = _resolve(self._spark, self._root)
-        file_system.delete(root, True)
+        root = self._spark._jvm.org.apache.hadoop.fs.Path(self._root)
+        root.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(root, True)
 
     def new_path(self) -> str:
         """A path in the folder that is not yet taken."""
@@ -34,14 +34,3 @@ class Scratch:
         with settings(self._spark, _RELEASE_SHUFFLES):
             rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
-
-
-def full_uri(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme that Spark would assume, so that a task finds the same place without Spark."""
-    file_system, resolved = _resolve(spark, path)
-    return file_system.makeQualified(resolved).toUri().toASCIIString()
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple:
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradebook.llm.expressions import find_matches, let, record, text_or_empty
-from tradebook.llm.salting import salted_join
 from tradebook.llm.scratch import Scratch
+from tradebook.operators.skew import salted_join
 from tradebook.session import materialize
 
 
@@ -93,7 +93,7 @@ def scan_secrets(
         verdict = F.when(is_example, "example").when(F.col("looks_live"), "live").otherwise("placeholder")
         finding = F.struct("start", "end", "kind", "base", "digest", "n_owners", "n_repositories", "verdict")
         findings = (
-            salted_join(found, _ownership(found), "digest", "row")
+            salted_join(found, _ownership(found), ["digest"], ["row"])
             .withColumn("verdict", verdict)
             .where(F.col("base") | (F.col("verdict") == "live"))
             .groupBy("row")

@@ -28,9 +28,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradebook.llm.batches import bounded_slices, pack, whole_text
-from tradebook.llm.scratch import full_uri
 from tradebook.llm.tokenizing import TextEncoder
-from tradebook.sources.folder import Folder
+from tradebook.sources.folder import Folder, open_store
 
 NULL_ID = -(2**63)
 _SHARD = "shard long, name string, id_bytes long, n_docs long, n_tokens long"
@@ -48,7 +47,7 @@ class Shard:
     @classmethod
     def open(cls, root: str, name: str, id_bytes: int) -> "Shard":
         """Map the files of a manifest's row into memory. A store that cannot be mapped is read instead."""
-        store, folder = _store(root)
+        store, folder = open_store(root)
         open_file = pa.memory_map if isinstance(store, fs.LocalFileSystem) else store.open_input_file
 
         def load(suffix: str, dtype: str) -> np.ndarray:
@@ -91,7 +90,7 @@ def write_token_files(
     shards = (
         texts.repartitionByRange(n_shards, *order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_write_shard, full_uri(spark, folder.path), encoder, end_id), _SHARD)
+        .mapInArrow(partial(_write_shard, folder.uri, encoder, end_id), _SHARD)
     )
     base = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     shards.withColumn("base", base).write.parquet(f"{folder.path}/manifest")
@@ -109,21 +108,17 @@ def read_token_files(spark: SparkSession, root: str) -> DataFrame:
     """
     manifest = read_manifest(spark, root)
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(
-        partial(_read_shards, full_uri(spark, str(root))), "doc_id long, start long, n_tokens long, ids binary"
+        partial(_read_shards, Folder(spark, root).uri), "doc_id long, start long, n_tokens long, ids binary"
     )
 
 
-def _store(root: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(str(root).replace("s3a://", "s3://", 1))
-
-
 def _write_shard(
     root: str, encoder: TextEncoder, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     first = next(batches, None)
     if first is None:
         return
-    store, folder = _store(root)
+    store, folder = open_store(root)
     shard = TaskContext.get().partitionId()
     name, id_bytes = f"shard-{shard:06d}-{uuid.uuid4().hex}", 2 if max(encoder.n_ids, end_id + 1) <= 2**16 else 4
     n_docs = n_tokens = 0
