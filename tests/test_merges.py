@@ -116,7 +116,8 @@ def test_migration_loads_the_latest_sound_run_and_then_only_what_is_new(spark, t
     # Made-up folders. The third has a cut line and the fourth a wrong count.
     files = folder(1, '{"qty":1}') + folder(2, '{"qty":2}') + folder(3, '{"qty":') + folder(4, '{"qty":4}', stated=2)
     root, data = tmp_path / "out", write_tables(tmp_path / "data", day_files=files)
-    assert values(migrate_archive(spark, data, str(root)), "outcome", "ordered_qty", "net_shares", "cash", by="run_no") == [
+    folders = migrate_archive(spark, data, str(root))
+    assert values(folders, "outcome", "ordered_qty", "net_shares", "cash", by="run_no") == [
         ("SUPERSEDED", 0, 0, 0.0),
         ("LOADED", 2, -4, 2.5),
         ("REJECTED", 0, 0, 0.0),

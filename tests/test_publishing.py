@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import DAY, NEXT_DAY, at, table, values, write_tables
 from tradebook import __version__
-from tradebook.__main__ import main
+from tradebook.command_line import main
 from tradebook.operators.audits import diff_tables, table_fingerprints
 from tradebook.operators.editions import audit_store, diff_editions
 from tradebook.plans.daily.jobs import (

@@ -22,9 +22,9 @@ def trade(order_id: str | None, side: str, qty: int, price: float, clock: str, *
 
 
 def day_folder(run_no: int, trades: str, positions: str, cash: int) -> list[dict]:
-    pnl = f"desk_id,cash,unreal_pnl,realised_pnl,total_pnl,num_positions\nD,{cash},0,0,{cash},1"
     texts = {"trades.jsonl": trades, "positions.csv": f"symbol,shares,cost_basis,realised_pnl\n{positions}"}
-    return [{"run_no": run_no, "file_name": name, "file_text": text} for name, text in (texts | {"pnl.csv": pnl}).items()]
+    texts["pnl.csv"] = f"desk_id,cash,unreal_pnl,realised_pnl,total_pnl,num_positions\nD,{cash},0,0,{cash},1"
+    return [{"run_no": run_no, "file_name": name, "file_text": text} for name, text in texts.items()]
 
 
 ARCHIVED_TRADE = '{"symbol":"A","side":"BUY","qty_exec":2,"px_exec":5.0,"fee":1.0}'
@@ -189,10 +189,13 @@ def test_each_validation_rule_has_its_own_case(spark, tmp_path):
     assert values(JOBS["validate_orders"](spark, data), "seq", "rule", by="seq") == list(enumerate(cases, 1))[1:]
 
 
-@pytest.mark.parametrize("sessions, length, moves, gap", [([], 390, [1.02, 110 / 102], 269), (["Thu=210"], 210, [1.02], 149)])
+@pytest.mark.parametrize(
+    "sessions, length, moves, gap", [([], 390, [1.02, 110 / 102], 269), (["Thu=210"], 210, [1.02], 149)]
+)
 def test_a_half_day_has_neither_invented_returns_nor_a_false_gap(spark, data, sessions, length, moves, gap):
     def first_day(name: str, *columns: str) -> list:
-        return values(JOBS[name](spark, data, sessions=sessions).where(f"symbol = 'A' AND trade_date = '{DAY}'"), *columns)
+        result = JOBS[name](spark, data, sessions=sessions)
+        return values(result.where(f"symbol = 'A' AND trade_date = '{DAY}'"), *columns)
 
     returns, yearly = [*map(math.log, moves), *[0.0] * (length - 1 - len(moves))], math.sqrt(252 * length)
     volatility, peak = (length - 1, stdev(returns) * yearly), max(returns) / math.sqrt(30) * yearly

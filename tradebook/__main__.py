@@ -1,74 +1,6 @@
 """Run any job from a shell: ``python -m tradebook <job> <data_dir> [options]``."""
 
-import argparse
-import inspect
-import logging
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-
-from tradebook.plans.catalog import all_jobs, table_jobs
-from tradebook.session import build_session
-
-# The options that have no default to show what they take.
-_OPTIONS = {
-    "out": {"help": "folder to write below; default: a new one below spark.checkpoint.dir"},
-    "start": {"help": "first day, YYYY-MM-DD"},
-    "end": {"help": "last day, YYYY-MM-DD"},
-    "dates": {"nargs": "+", "help": "days to run, YYYY-MM-DD; default: all with orders"},
-    "symbols": {"nargs": "+", "help": "symbols to give a column each"},
-    "run_tag": {"type": int, "help": "number to record in each manifest"},
-    "every_minutes": {"type": int, "help": "minutes of the session between two valuations"},
-    "state_partitions": {"type": int, "help": "partitions of the streaming state; default: shuffle partitions"},
-    "sessions": {"nargs": "+", "help": "session lengths in minutes, such as Fri=210 or 2025-07-03=210"},
-}
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """One command per job, with an option for each of the job's further parameters."""
-    parser = argparse.ArgumentParser(prog="tradebook", description="Order, trade and P&L jobs on Spark.")
-    commands = parser.add_subparsers(metavar="job", required=True)
-    returning_tables = table_jobs()
-    for name, job in all_jobs().items():
-        text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.set_defaults(job=job, save=None)
-        command.add_argument("data_dir", help="folder that holds the input tables")
-        if name in returning_tables:
-            command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save = options.pop("job"), options.pop("save")
-    logging.basicConfig(format="%(name)s: %(message)s")
-    logging.getLogger("tradebook").setLevel(logging.INFO)
-    try:
-        result = job(build_session(), **options)
-    except (ValueError, FileExistsError) as refusal:
-        raise SystemExit(f"tradebook: {refusal}") from refusal
-    if not isinstance(result, DataFrame):
-        print(*result, sep="\n")
-    elif save:
-        result.write.parquet(save)
-    else:
-        result.show()
-
-
-def _option(parameter: inspect.Parameter) -> dict:
-    default = parameter.default
-    if default is parameter.empty:
-        return {"required": True}
-    if default is False:
-        return {"action": "store_true"}
-    if default is None:
-        return _OPTIONS.get(parameter.name, {})
-    return {"default": default, "type": type(default), "help": "default: %(default)s"}
-
+from tradebook.command_line import main
 
 if __name__ == "__main__":
     main()

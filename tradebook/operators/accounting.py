@@ -42,7 +42,8 @@ class Accounting:
     def sql(self, outcome: str) -> str:
         """The ``basis``, ``gain`` or ``carry`` of the case that applies."""
         restore = Case("trade.brought IS NOT NULL", basis="trade.px_exec", gain="trade.brought", carry="NULL")
-        return f"CASE {' '.join(f'WHEN {case.when} THEN {getattr(case, outcome)}' for case in (restore, *self.cases))} END"
+        branches = (f"WHEN {case.when} THEN {getattr(case, outcome)}" for case in (restore, *self.cases))
+        return f"CASE {' '.join(branches)} END"
 
     @property
     def booked(self) -> str:

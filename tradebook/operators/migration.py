@@ -24,7 +24,9 @@ class MigratedArchive:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self.tables = {name: DayTable(spark, f"{root}/{name}", record(RUN, line)) for name, line in LINE_SCHEMAS.items()}
+        self.tables = {
+            name: DayTable(spark, f"{root}/{name}", record(RUN, line)) for name, line in LINE_SCHEMAS.items()
+        }
         self.quarantine = DayTable(spark, f"{root}/quarantine", REJECTED_FOLDERS, day_column="reason")
         self._runs = DayTable(spark, f"{root}/runs", RUN)
 

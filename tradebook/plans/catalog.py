@@ -3,23 +3,35 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 SUBJECTS = ("daily", "orders", "books", "risk", "execution", "market", "clients", "archive", "live")
 
 
-def all_jobs() -> dict[str, Callable]:
-    """Every public function of the subjects' ``jobs`` modules that starts from a data folder."""
-    modules = (import_module(f"tradebook.plans.{subject}.jobs") for subject in SUBJECTS)
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define and that start from a data folder."""
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
     }
 
 
+def all_jobs() -> dict[str, Callable]:
+    """The jobs of all subjects."""
+    return jobs_in(*(import_module(f"tradebook.plans.{subject}.jobs") for subject in SUBJECTS))
+
+
+def returns_table(job: Callable) -> bool:
+    """Whether a job's result is a DataFrame rather than a list."""
+    return inspect.signature(job).return_annotation is DataFrame
+
+
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs that return a table."""
-    return {name: job for name, job in all_jobs().items() if inspect.signature(job).return_annotation is DataFrame}
+    return {name: job for name, job in all_jobs().items() if returns_table(job)}

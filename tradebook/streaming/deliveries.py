@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tradebook.days import Day
