@@ -69,7 +69,8 @@ def test_a_twentieth_is_enough_and_no_match_spans_two_documents(spark):
 
 def test_a_stored_index_answers_block_by_block(spark, tmp_path):
     PhraseIndex.build(documents(spark, ["One two three four", "four, one two"]), tmp_path / "index", segment_bytes=8)
-    found = PhraseIndex(spark, tmp_path / "index").search(benchmark(spark, [(1, "one two three"), (2, "four")]), 2, 0, 1)
+    items = benchmark(spark, [(1, "one two three"), (2, "four")])
+    found = PhraseIndex(spark, tmp_path / "index").search(items, width=2, block_bytes=1)
     assert in_any_order(found.select("doc_id", "item_id", "start", "end").collect()) == in_any_order(
         [(0, "1", 0, 3), (0, "2", 3, 4), (1, "1", 1, 3), (1, "2", 0, 1)]
     )

@@ -95,4 +95,5 @@ def test_a_shuffled_chain_and_a_star_each_become_one_component(spark):
 
 
 def test_the_job_equals_all_pairs(spark, small_data):
-    assert in_any_order(group_near_duplicates(spark, small_data).collect()) == all_pairs_groups(stored(small_data), 4, 85)
+    result = group_near_duplicates(spark, small_data).collect()
+    assert in_any_order(result) == all_pairs_groups(stored(small_data), 4, 85)

@@ -49,7 +49,7 @@ def model(spark):
 
 def test_strict_spans_equal_plain_patterns(spark, tiny_data, tmp_path):
     chance = random.Random(0)
-    pieces = ["a", "@", ".", "b.c", "_", "+1", " ", "-", "(0)", "255.", "256.", "007.", "4111", "1111", "0000", "😀", "\n"]
+    pieces = [*"a@._ -😀\n", "b.c", "+1", "(0)", "255.", "256.", "007.", "4111", "1111", "0000"]
     noise = ["".join(chance.choices(pieces, k=60)) for _ in range(300)]
     texts = ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", *noise, *(row["text"] for row in stored(tiny_data))]
     rows = filled([*texts, *odd_rows()])

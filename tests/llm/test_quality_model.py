@@ -53,4 +53,5 @@ def test_the_job_is_accurate_on_held_out_documents(spark, small_data):
     held_out = [row for row in stored(small_data, "labels") if result[row["doc_id"]].held_out]
     assert len(result) == len(stored(small_data))
     for quality in (0, 1):
-        assert np.mean([result[row["doc_id"]].predicted == quality for row in held_out if row["quality"] == quality]) > 0.9
+        right = [result[row["doc_id"]].predicted == quality for row in held_out if row["quality"] == quality]
+        assert np.mean(right) > 0.9

@@ -26,7 +26,7 @@ def test_measures_of_odd_texts_match_a_plain_loop(spark):
 
 def test_failing_lines_go_and_the_rest_is_untouched(spark):
     first, second = prose(1, 27), prose(2, 27)
-    failing = ["Home | News | Shop | Contact", "» Read more", "© Acme. All rights reserved.", "no end here", "Wow!!! $$$."]
+    failing = ["Home | News | Shop", "» Read more", "© Acme. All rights reserved.", "no end here", "Wow!!! $$$."]
     text = "\n".join([failing[0], first, "", *failing[1:], "", second, first])
     row = apply_quality_rules(documents(spark, [text])).first()
     assert row.clean_text == f"{first}\n\n\n{second}"

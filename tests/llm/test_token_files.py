@@ -7,7 +7,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, filled, in_any_order, odd_rows, prose, stored
-from tradebook.llm.jobs import TOKENIZER_FILE, export_token_ids, load_encoder
+from tradebook.llm.inputs import TOKENIZER_FILE, load_encoder
+from tradebook.llm.jobs import export_token_ids
 from tradebook.llm.token_files import Shard, read_manifest, read_token_files, write_token_files
 from tradebook.llm.tokenizing import TextEncoder
 
@@ -23,7 +24,8 @@ def plain_ids(name: str, rows: list[dict], end_id: int) -> list[list[int]]:
 
 @pytest.mark.parametrize("name, by_word, end_id", [(TOKENIZER_FILE, True, 1), ("byte_bpe_50k.json", False, 70_000)])
 def test_odd_rows_read_back_as_the_tokenizer_encodes_them(spark, tmp_path, name, by_word, end_id):
-    rows = filled(["It 's  what\n'll be<|endoftext|>x 12,5", "a b\x1cc\u0085d", prose(1, 500), *odd_rows()])
+    tricky = ["It 's  what\n'll be<|endoftext|>x 12,5", "a ~ b~ ~c", "a b\x1cc\u0085d"]
+    rows = filled([*tricky, prose(1, 500), *odd_rows()])
     encoder, root = TextEncoder.from_file(vocabulary(name)), str(tmp_path / "token files")
     assert encoder.by_word is by_word
     write_token_files(documents(spark, rows), root, encoder, end_id)

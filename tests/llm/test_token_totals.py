@@ -4,7 +4,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, filled, in_any_order, odd_rows, stored
-from tradebook.llm.jobs import load_encoder, total_tokens
+from tradebook.llm.inputs import load_encoder
+from tradebook.llm.jobs import total_tokens
 from tradebook.llm.token_totals import TokenTotals, count_tokens, deleted, inserted, revised
 from tradebook.sources.folder import Folder
 

@@ -1,6 +1,5 @@
 """The corpus operators as jobs on a folder with the tables ``documents``, ``labels`` and ``benchmark``."""
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from tradebook.llm import personal_candidates, secret_scan
 from tradebook.llm.decontamination import find_contamination
 from tradebook.llm.expressions import count_where, span_listing
+from tradebook.llm.inputs import load_encoder, read_table
 from tradebook.llm.jaccard_join import jaccard_groups
 from tradebook.llm.mixing import cycling_weights, mix_sources
 from tradebook.llm.personal_data import find_personal_data, fit_span_model
@@ -17,23 +17,11 @@ from tradebook.llm.quality_model import fit_quality_model, score_quality
 from tradebook.llm.quality_rules import apply_quality_rules
 from tradebook.llm.token_files import read_token_files, write_token_files
 from tradebook.llm.token_totals import TokenTotals, count_tokens, deleted, estimate_tokens, inserted, revised
-from tradebook.llm.tokenizing import TextEncoder
 from tradebook.llm.toxicity import fit_toxicity_model, score_toxicity
 from tradebook.session import materialize, output_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 END_ID = 1
-TOKENIZER_FILE = "word_bpe_49k.json"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def load_encoder(tokenizer: str | None = None) -> TextEncoder:
-    """The tokenizer in the given file, by default ``TOKENIZER_FILE`` in the folder ``$TOKENIZER_DIR``."""
-    return TextEncoder.from_file(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
