@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradebook.llm.decontamination import find_contamination
+from tradebook.llm.inputs import read_table
 from tradebook.llm.jaccard_join import jaccard_groups
-from tradebook.llm.jobs import SOURCE_WEIGHTS, export_documents, read_table
+from tradebook.llm.jobs import SOURCE_WEIGHTS, export_documents
 from tradebook.llm.mixing import cycling_weights, mix_sources, repeat_documents
 from tradebook.llm.quality_rules import apply_quality_rules
 from tradebook.session import output_folder
