@@ -25,17 +25,18 @@ READINGS = {
     "@": "a", "$": "s", "+": "t", "|": "il", "€": "e", "!": "il", "*": "aeiou",
     "а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x",
 }
-# These stand for a letter only if one follows. At the end of a word they are punctuation.
+# At the end of a word these are always punctuation.
 _INNER_ONLY = "!*"
 _SEPARATORS = " .-_*"
 
 # The channel: the negative log-probability of each way to write something.
-_SUBSTITUTE = 1.5
-_SIGN_AT_WORD_END = 3.0
+_SUBSTITUTE = 1.0
+_SIGN_AT_WORD_END = 5.0
+_UNMARKED_WORD_GAP = 4.0
 _SIGN_INSIDE_WORD = 8.0
 _SPACE_OUT = 0.3
 _BREAK_UP = 4.0
-_DOUBLE = 3.5
+_DOUBLE = 4.5
 _STRETCH = 2.0
 _STRETCH_FURTHER = 0.1
 
@@ -77,14 +78,15 @@ class CharacterModel:
 
     @classmethod
     def fit(cls, docs: DataFrame) -> "CharacterModel":
-        """Count the 4-grams of every whole text, and smooth them by Witten-Bell interpolation.
-
-        The alphabet bounds the counts that are collected to about a million rows. With no text at all,
-        every symbol is equally likely.
-        """
+        """Count the 4-grams of every whole text. The alphabet bounds what is collected to a million rows."""
         partial_counts = docs.select(whole_text()).mapInArrow(_count_grams, "gram long, n long")
         totals = partial_counts.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.bincount(totals["gram"].to_numpy(), totals["n"].to_numpy(), _N_STATES * _N_SYMBOLS)
+        return cls.from_counts(totals["gram"].to_numpy(), totals["n"].to_numpy())
+
+    @classmethod
+    def from_counts(cls, grams: np.ndarray, n_seen: np.ndarray) -> "CharacterModel":
+        """Smooth counts by Witten-Bell interpolation. Without any, every symbol is equally likely."""
+        counts = np.bincount(grams, n_seen, _N_STATES * _N_SYMBOLS)
         probabilities = np.full(_N_SYMBOLS, 1 / _N_SYMBOLS)
         for order in range(1, _ORDER + 1):
             seen = counts.reshape(-1, *[_N_SYMBOLS] * order).sum(axis=0)
@@ -153,7 +155,8 @@ class _Marks:
     def of(cls, written: np.ndarray) -> "_Marks":
         roles = _ROLES.take(written, mode="clip")
         letter, sign, inner, separator = (roles & role > 0 for role in (_LETTER, _SIGN, _INNER, _SEPARATOR))
-        sign |= inner & (_next(letter | sign) | _next(inner & _next(letter)))
+        gap = separator & ~inner
+        sign |= inner & (_next(letter | sign) | _next(inner & _next(letter)) | _previous(gap) & _next(gap))
         glyph = letter | sign
         lone = glyph & ~_previous(letter) & ~_next(letter)
         spacing = separator & _previous(lone) & _next(lone)
@@ -188,7 +191,11 @@ class _Marks:
         def near(marks: np.ndarray, offset: int) -> np.ndarray:
             return marks.take(places + offset, mode="clip")
 
-        costs[:, 0] = np.select([sign & near(self.letter, 1), sign], [_SIGN_INSIDE_WORD, _SIGN_AT_WORD_END], 0)
+        keeping = [
+            (sign & near(self.letter, 1), _SIGN_INSIDE_WORD),
+            (sign, _SIGN_AT_WORD_END),
+            (self.spacing[places], _UNMARKED_WORD_GAP),
+        ]
         dropping = [
             (self.spacing[places], _SPACE_OUT),
             (repeat & near(self.repeat, -1) & near(self.repeat, -2), _STRETCH_FURTHER),
@@ -196,7 +203,7 @@ class _Marks:
             (repeat, _DOUBLE),
             (self.breaking[places], _BREAK_UP),
         ]
-        costs[:, 1] = np.select(*zip(*dropping), np.inf)
+        costs[:, 0], costs[:, 1] = np.select(*zip(*keeping), 0), np.select(*zip(*dropping), np.inf)
         for character, letters in READINGS.items():
             arcs = np.flatnonzero(sign & (written == ord(character))), slice(2, 2 + len(letters))
             outputs[arcs], costs[arcs] = [ord(letter) for letter in letters], _SUBSTITUTE
