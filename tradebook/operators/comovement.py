@@ -91,8 +91,8 @@ def market_factor(profiles: DataFrame) -> DataFrame:
 def _leading_direction(profiles: DataFrame) -> np.ndarray:
     """The unit vector along which the profiles spread most, by block Lanczos iteration.
 
-    Each pass multiplies a few directions by the profiles and back, on the executors. The driver keeps
-    only those directions and picks their best combination, until that is an eigenvector.
+    Each pass multiplies a few directions by the profiles and back, on the executors. Only those
+    directions are kept, and more are added until their best combination is an eigenvector.
     """
     length = len(profiles.first()[0])
     basis = images = np.empty((length, 0))

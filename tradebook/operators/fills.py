@@ -83,7 +83,7 @@ def fill_orders(
     per_share: Column | float = COMMISSION_PER_SHARE,
     minimum: Column | float = MINIMUM_COMMISSION,
 ) -> DataFrame:
-    """Fill a table or a stream of orders at one mark per symbol and day."""
+    """Fill orders at one mark per symbol and day. ``LiveFills`` does the same for a stream."""
     return execute(attach_mark(orders, marks, "inner"), F.col("mark"), per_share, minimum)
 
 
