@@ -28,7 +28,7 @@ from tradebook.llm.expressions import record
 from tradebook.llm.prefixes import PrefixScheme
 from tradebook.llm.scratch import Scratch
 from tradebook.llm.shingles import signed_sets
-from tradebook.operators.skew import salted_join
+from tradebook.operators.skew import Lookup, salted_join
 from tradebook.session import materialize
 
 # A document weighs at least this many shingles in a tile, which bounds the tile's documents too.
@@ -62,8 +62,8 @@ def jaccard_groups(
         sets = scratch.table(signed_sets(docs, width, scheme))
         candidates = sets.where(F.col("shared").isNotNull() & F.col("doc_id").isNotNull())
         originals = scratch.table(_originals(candidates))
-        distinct = candidates.join(originals.where("doc_id = original"), "doc_id", "left_semi")
-        members = scratch.table(_neighbourhoods(distinct))
+        compared = Lookup(originals.where("doc_id = original").select("doc_id"), ["doc_id"])
+        members = scratch.table(_neighbourhoods(compared.attach(candidates, "left_semi")))
 
         first_links = _verify(_first_tiles(members, tile_shingles), candidates, scheme)
         groups = connected_components(first_links, scratch)
@@ -147,7 +147,8 @@ def _stray_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
 def _verify(seated: DataFrame, sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """The links (``node``, ``parent``) that span the groups of similar documents within each tile."""
     return (
-        seated.join(sets.select("doc_id", "n_shingles", "shared"), "doc_id")
+        Lookup(seated, ["doc_id"])
+        .attach(sets.select("doc_id", "n_shingles", "shared"), "inner")
         .select("pivot", F.inline("seats"), "doc_id", "n_shingles", "shared")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, "doc_id")
