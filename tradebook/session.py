@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Incremental and streaming jobs build and compile the same plans for every load.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no artifacts, and with one class loader all streaming queries share that compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
