@@ -1,8 +1,10 @@
 import os
+import random
 import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -37,6 +39,14 @@ def test_odd_rows_read_back_as_the_tokenizer_encodes_them(spark, tmp_path, name,
     assert [row.start for row in read] == [0, *accumulate(row.n_tokens for row in read[:-1])]
 
 
+def test_encoding_by_word_equals_encoding_whole_texts():
+    chance = random.Random(0)
+    parts = [*"aZéßÿİΣ.,!?'~7 \n\t\x00\x1c\xa0\u0301\u2003😀", "'s", "'LL", "word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    rows = filled("".join(chance.choices([*parts, *" " * 8], k=chance.randrange(30))) for _ in range(5000))
+    ((_, ids, bounds),) = load_encoder().encode([pa.RecordBatch.from_pylist(rows)])
+    assert [[*own.tolist(), 1] for own in np.split(ids, bounds[1:-1])] == plain_ids(TOKENIZER_FILE, rows, 1)
+
+
 def test_shards_are_flat_arrays_and_damage_is_noticed(spark, tmp_path):
     rows, root = filled([prose(number, 30) for number in range(40)]), str(tmp_path)
     write_token_files(documents(spark, rows), root, load_encoder(), 1)

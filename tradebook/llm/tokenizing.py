@@ -2,29 +2,36 @@
 
 import hashlib
 import os
+import string
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tradebook.llm.batches import Words, bounded_batches, unpack
+from tradebook.llm.batches import Words, bounded_batches, pack, unpack
 
-_REMEMBERED_WORDS = 1_000_000
-_TEXTS_PER_CALL = 2048
-_SPACING_PROBE = " It's 2 o'clock,  Émile said.\n\n(Twice)\tor   10 000 times! "
+_REMEMBERED_WORDS = 1 << 19
+_TEXTS_PER_CALL = 256
+_WORDS_PER_TEXT = 64
+_WORD_END = "~"
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_STOPS = ".,;:!?"
+_PROBE = f" It's 2 o'clock,  Émile said.\n\n(Twice)\tor   10 times! {_LATIN_LETTERS}{_STOPS} {string.ascii_lowercase}"
 
 
 @dataclass(frozen=True)
 class TextEncoder:
     """A tokenizer that travels with the tasks, so executors need no copy of its file.
 
-    ``version`` names the file and its content. ``by_word`` says that white space only separates tokens,
-    so that a task can encode each distinct word once and get the ids of the whole text.
+    ``version`` names the file and its content. ``by_word`` says that the tokenizer ignores case and
+    white space and parts words from stops. A task then encodes each distinct word only once. A probe
+    text must show that this gives the very same ids; any other tokenizer is given whole texts.
     """
 
     definition: str
@@ -38,7 +45,7 @@ class TextEncoder:
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = _load(definition)
         version = f"{Path(path).stem}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
-        return cls(definition, version, max(tokenizer.get_vocab().values()) + 1, _ignores_spacing(tokenizer))
+        return cls(definition, version, max(tokenizer.get_vocab().values()) + 1, _works_by_word(tokenizer))
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Batches of bounded size, each with the ids of its texts end to end and their bounds.
@@ -49,7 +56,7 @@ class TextEncoder:
         tokenizer, known = _load(self.definition), {}
         for batch in bounded_batches(batches):
             if self.by_word:
-                yield batch, *_encode_by_word(tokenizer, Words.split(batch["text"]), known)
+                yield batch, *_encode_by_word(tokenizer, batch["text"], known)
             else:
                 encoded = _encode_each(tokenizer, batch["text"].to_pylist())
                 yield batch, *unpack(pa.array(encoded, pa.large_binary()), np.uint32)
@@ -62,11 +69,12 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
+def _works_by_word(tokenizer: Tokenizer) -> bool:
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if tokenizer.pre_tokenizer is None or any(content.split() != [content] for content in added):
+    could_be_cut = (content.split() != [content] or not content.strip(_LATIN_LETTERS + _STOPS) for content in added)
+    if tokenizer.pre_tokenizer is None or any(could_be_cut):
         return False
-    return _encode_each(tokenizer, [_SPACING_PROBE]) == [b"".join(_encode_each(tokenizer, _SPACING_PROBE.split()))]
+    return [_encode_by_word(tokenizer, pa.array([_PROBE]), {})[0].tobytes()] == _encode_each(tokenizer, [_PROBE])
 
 
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
@@ -77,11 +85,49 @@ def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
     ]
 
 
-def _encode_by_word(tokenizer: Tokenizer, words: Words, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    spellings = words.spellings()
-    unknown = [word for word in spellings if word not in known]
-    learnt = dict(zip(unknown, _encode_each(tokenizer, unknown)))
-    encoded = pa.array([learnt[word] if word in learnt else known[word] for word in spellings], pa.large_binary())
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """Like :func:`_encode_each`, but with many words to a text, since the library's cost is mostly per text.
+
+    A mark follows each word. Where its id does not occur exactly once per word, they are encoded singly.
+    """
+    lots = [words[start : start + _WORDS_PER_TEXT] for start in range(0, len(words), _WORDS_PER_TEXT)]
+    mark, *texts = _encode_each(tokenizer, [_WORD_END, *(f" {_WORD_END} ".join([*lot, ""]) for lot in lots)])
+    encoded, width = [], array("I").itemsize
+    for lot, text in zip(lots, texts):
+        ends = np.flatnonzero(np.frombuffer(text, np.uint32) == array("I", mark)) * width if len(mark) == width else []
+        if len(ends) == len(lot):
+            encoded += [text[previous + width : end] for previous, end in pairwise([-width, *ends.tolist()])]
+        else:
+            encoded += _encode_each(tokenizer, lot)
+    return encoded
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    words = Words.split(texts)
+    pieces = _pieces(words.vocabulary)
+    spellings = pieces.spellings()
+    encoded = list(map(known.get, spellings))
+    unknown = [spelling for spelling, ids in zip(spellings, encoded) if ids is None]
+
+    # A run of small ASCII letters needs neither normalising nor splitting, and goes straight to the model.
+    plain, tokenize = (piece for piece in unknown if not piece.strip(string.ascii_lowercase)), tokenizer.model.tokenize
+    learnt = {piece: array("I", [token.id for token in tokenize(piece)]).tobytes() for piece in plain}
+    others = [piece for piece in unknown if piece not in learnt]
+    learnt.update(zip(others, _encode_words(tokenizer, others)))
     known.update(islice(learnt.items(), _REMEMBERED_WORDS - len(known)))
-    ids, word_bounds = unpack(encoded.take(words.codes), np.uint32)
+
+    encoded = [learnt[spelling] if ids is None else ids for spelling, ids in zip(spellings, encoded)]
+    return _spell_out(words, pack(*_spell_out(pieces, pa.array(encoded, pa.binary()))))
+
+
+def _pieces(words: pa.Array) -> Words:
+    """Each word by itself, but one of Latin letters in lower case and apart from the stops that end it."""
+    letters, stops = pc.ascii_rtrim(words, _STOPS), pc.utf8_ltrim(words, _LATIN_LETTERS)
+    is_simple = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(stops)), pc.binary_length(words))
+    parted = pc.binary_join_element_wise(pc.utf8_lower(letters), stops, pa.scalar(" ", words.type))
+    return Words.split(pc.if_else(is_simple, parted, words))
+
+
+def _spell_out(words: Words, encoded_vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    ids, word_bounds = unpack(encoded_vocabulary.take(words.codes), np.uint32)
     return ids, word_bounds[words.bounds]
