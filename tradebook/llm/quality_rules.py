@@ -3,7 +3,7 @@
 Everything is a column expression on the document's own row, so there is no shuffle and no hot group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -119,21 +119,34 @@ def _measure(text: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """The number of words in 3-word windows that occur more than once. Sorting brings equal windows together."""
-    windows = F.transform(
-        F.slice(words, 3, F.size(words)),
-        lambda third, i: record(phrase=F.concat_ws(" ", words[i], words[i + 1], third), start=i),
+    """The number of words in 3-word windows that occur more than once.
+
+    Sorting brings equal windows together. They are first sorted as plain numbers, a hash above the window's
+    place, and only those that share a hash are then compared as text.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
+
+    hashed = F.transform(
+        F.sequence(F.lit(0), F.size(words) - 3),
+        lambda start: F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start),
     )
+    suspects = F.transform(_repeated(hashed, lambda key: F.shiftright(key, 32)), lambda key: key.bitwiseAND(2**31 - 1))
+    spelt = F.transform(suspects, lambda start: record(phrase=F.concat_ws(" ", *window(start)), start=start))
+    starts = _repeated(spelt, lambda each: each["phrase"])["start"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
+
 
-    def repeated(ordered: Column) -> Column:
+def _repeated(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements that share their ``key``, by which they sort first, with another one."""
+
+    def beside_an_equal(ordered: Column) -> Column:
         return F.filter(
-            ordered,
-            lambda own, i: (own["phrase"] == F.get(ordered, i - 1)["phrase"])
-            | (own["phrase"] == F.get(ordered, i + 1)["phrase"]),
+            ordered, lambda own, i: (key(own) == key(F.get(ordered, i - 1))) | (key(own) == key(F.get(ordered, i + 1)))
         )
 
-    starts = let(F.sort_array(windows), repeated)["start"]
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
+    return let(F.sort_array(values), beside_an_equal)
 
 
 def _clean(text: Column, rules: QualityRules) -> Column:
