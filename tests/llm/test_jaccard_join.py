@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -13,23 +14,33 @@ from tradebook.llm.prefixes import PrefixScheme
 from tradebook.llm.scratch import Scratch
 
 
+def shingles(text: str | None, width: int) -> set:
+    words = words_of(ascii_lower(text))
+    return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+
+
+def are_linked(first: set, second: set, percent: int) -> bool:
+    common = len(first & second)
+    return common > 0 and 100 * common >= percent * (len(first) + len(second) - common)
+
+
 def all_pairs_groups(rows: list[dict], width: int, percent: int) -> list[tuple]:
-    def shingles(text: str | None) -> set:
-        words = words_of(ascii_lower(text))
-        return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+    """Each row's id, number of shingles, component and number of links."""
 
     def root(node: int | None) -> int | None:
         while node in parents:
             node = parents[node]
         return node
 
-    sets, parents = [(row["doc_id"], shingles(row["text"])) for row in rows], {}
-    for (one, first), (other, second) in combinations([each for each in sets if each[0] is not None], 2):
-        common = len(first & second)
-        if common and 100 * common >= percent * (len(first) + len(second) - common) and root(one) != root(other):
-            lower, higher = sorted([root(one), root(other)])
-            parents[higher] = lower
-    return in_any_order((doc_id, len(own), root(doc_id)) for doc_id, own in sets)
+    ids, sets = [row["doc_id"] for row in rows], [shingles(row["text"], width) for row in rows]
+    parents, n_links = {}, Counter()
+    for one, other in combinations([number for number, doc_id in enumerate(ids) if doc_id is not None], 2):
+        if are_linked(sets[one], sets[other], percent):
+            n_links.update([one, other])
+            lower, higher = sorted([root(ids[one]), root(ids[other])])
+            if lower < higher:
+                parents[higher] = lower
+    return [(doc_id, len(sets[number]), root(doc_id), n_links[number]) for number, doc_id in enumerate(ids)]
 
 
 def edited(text: str, n_edits: int, chance: random.Random) -> str:
@@ -62,7 +73,7 @@ def test_frequent_tokens_sign_only_in_combination():
         assert bool(first & second) is meet
 
 
-def test_groups_equal_all_pairs_when_neighbourhoods_span_many_tiles(spark):
+def test_groups_and_link_counts_equal_all_pairs_when_neighbourhoods_span_many_tiles(spark):
     chance, banner = random.Random(0), prose("banner", 80)
     chain = [prose("chain", 150)]
     for _ in range(25):
@@ -77,13 +88,16 @@ def test_groups_equal_all_pairs_when_neighbourhoods_span_many_tiles(spark):
         edited(prose("long", 60_000), 500, chance),
     ]
     chance.shuffle(texts)
-    rows = filled([*texts, *odd_rows()])
-    result = jaccard_groups(documents(spark, rows), class_levels=(2, 5), tile_shingles=16 * 2048)
-    assert in_any_order(result.collect()) == all_pairs_groups(rows, 5, 80)
+    one_id = [{"doc_id": 8000, "text": text} for text in (prose("same", 50), chain[0], None)]
+    rows = filled([*texts, *one_id, {"doc_id": None, "text": chain[0]}, *odd_rows()])
+    result = jaccard_groups(documents(spark, rows), class_levels=(2, 5), tile_shingles=16 * 2048, count_links=True)
+    found = result.select("doc_id", "n_shingles", "component_id", "n_links").collect()
+    assert in_any_order(found) == in_any_order(all_pairs_groups(rows, 5, 80))
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert jaccard_groups(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table_gives_no_rows(spark, count_links):
+    assert jaccard_groups(documents(spark, []), count_links=count_links).collect() == []
 
 
 def test_a_shuffled_chain_and_a_star_each_become_one_component(spark):
@@ -96,4 +110,4 @@ def test_a_shuffled_chain_and_a_star_each_become_one_component(spark):
 
 def test_the_job_equals_all_pairs(spark, small_data):
     result = group_near_duplicates(spark, small_data).collect()
-    assert in_any_order(result) == all_pairs_groups(stored(small_data), 4, 85)
+    assert in_any_order(result) == in_any_order(row[:3] for row in all_pairs_groups(stored(small_data), 4, 85))

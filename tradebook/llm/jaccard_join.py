@@ -9,33 +9,27 @@ most, never its pairs. It takes two passes:
    dealt into two of its tiles. This joins up a group of near copies of any size at linear cost.
 2. Where a neighbourhood still holds several groups, every *stray*, a document outside its largest
    group, is compared with all of it. No other pair could connect anything new.
+
+Counting each document's links is a third pass, made on request, which does compare all of a neighbourhood.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradebook.llm.batches import owners, run_starts
 from tradebook.llm.components import connected_components
 from tradebook.llm.expressions import record
 from tradebook.llm.prefixes import PrefixScheme
 from tradebook.llm.scratch import Scratch
 from tradebook.llm.shingles import signed_sets
+from tradebook.llm.tiles import link_counts, map_tiles, spanning_links
 from tradebook.operators.skew import Lookup, salted_join
 from tradebook.session import materialize
 
 # A document weighs at least this many shingles in a tile, which bounds the tile's documents too.
 _LEAST_WEIGHT = 2048
-_MATRIX_COLUMNS = 4096
-_LINKS_PER_BATCH = 1 << 16
-_TILE = ("pivot", "row", "column")
 
 
 def jaccard_groups(
@@ -44,6 +38,7 @@ def jaccard_groups(
     threshold: float = 0.8,
     class_levels: tuple[int, ...] = (5, 10),
     tile_shingles: int = 1 << 20,
+    count_links: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, for every row.
 
@@ -52,6 +47,10 @@ def jaccard_groups(
     least ``threshold``, shingles being compared by 64-bit hash. ``class_levels`` (see
     :class:`PrefixScheme`) and ``tile_shingles`` affect the cost only.
 
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links with, its own repeats
+    included. Exact copies are compared once for all, but near copies then cost arithmetic that is
+    quadratic in their number, though in tiles of bounded size and without a row per pair.
+
     A null text, or one without words, links with nothing. Rows that share an id are one node with the
     links of all of them. A row with a null id links with nothing and has a null component.
     """
@@ -71,6 +70,8 @@ def jaccard_groups(
         stray_links = _verify(_stray_tiles(grouped_members, tile_shingles), candidates, scheme)
         copy_links = originals.where("doc_id != original").toDF("node", "parent")
         groups = connected_components(groups.union(stray_links).union(copy_links), scratch)
+        if count_links:
+            return materialize(_with_component(_with_link_counts(sets, scheme, tile_shingles, scratch), groups))
         return materialize(_with_component(sets.select("doc_id", "n_shingles"), groups))
 
 
@@ -105,7 +106,7 @@ def _dealt_to(n_tiles: str, deal: int) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(deal)), F.col(n_tiles))
 
 
-def _seat(row: Column, column: Column, is_probe: bool) -> Column:
+def _seat(row: Column, column: Column, is_probe: Column | bool) -> Column:
     """A document's place in a tile. Probes are compared with all of the tile, the others only with probes."""
     return record(row=row.cast("long"), column=column, is_probe=F.lit(is_probe))
 
@@ -146,54 +147,41 @@ def _stray_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
 
 def _verify(seated: DataFrame, sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """The links (``node``, ``parent``) that span the groups of similar documents within each tile."""
-    return (
-        Lookup(seated, ["doc_id"])
-        .attach(sets.select("doc_id", "n_shingles", "shared"), "inner")
-        .select("pivot", F.inline("seats"), "doc_id", "n_shingles", "shared")
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE, "doc_id")
-        .mapInArrow(partial(_link_tiles, scheme), "node long, parent long")
+    return map_tiles(_with_sets(seated, sets), partial(spanning_links, scheme), ("node", "parent"))
+
+
+def _with_sets(seated: DataFrame, sets: DataFrame) -> DataFrame:
+    """One row for each of a document's ``seats``, with its shingles."""
+    attached = Lookup(seated, ["doc_id"]).attach(sets.select("doc_id", "n_shingles", "shared"), "inner")
+    return attached.select("*", F.inline("seats")).drop("seats")
+
+
+def _with_link_counts(sets: DataFrame, scheme: PrefixScheme, tile_shingles: int, scratch: Scratch) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``n_links``. Rows are numbered anew, so that those with one id count apart."""
+    rows = scratch.table(sets.withColumns({"given_id": F.col("doc_id"), "doc_id": F.monotonically_increasing_id()}))
+    candidates = rows.where(F.col("shared").isNotNull() & F.col("given_id").isNotNull())
+    originals = scratch.table(_originals(candidates))
+    copies = Lookup(originals.groupBy("original").count().toDF("doc_id", "n_copies"), ["doc_id"])
+    members = scratch.table(_neighbourhoods(copies.attach(candidates, "left_semi")))
+    seats = _with_sets(copies.attach(_all_tiles(members, tile_shingles), "inner"), candidates)
+    counts = (
+        map_tiles(seats, partial(link_counts, scheme), ("original", "n_links"))
+        .union(copies.table.select("doc_id", F.col("n_copies") - 1))
+        .groupBy("original")
+        .agg(F.sum("n_links").alias("n_links"))
     )
+    counted = rows.join(salted_join(originals, counts, ["original"], ["doc_id"]), "doc_id", "left")
+    return counted.select(F.col("given_id").alias("doc_id"), "n_shingles", F.zeroifnull("n_links").alias("n_links"))
 
 
-def _link_tiles(scheme: PrefixScheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"node": pa.int64(), "parent": pa.int64()})
-    nodes, parents = [], []
-    for _, seats in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter(*_TILE)):
-        doc_ids, sizes, is_probe, shared = zip(*map(itemgetter("doc_id", "n_shingles", "is_probe", "shared"), seats))
-        doc_ids, sizes, probes = np.array(doc_ids), np.array(sizes), np.flatnonzero(is_probe)
-        common = _overlaps([np.frombuffer(packed, np.uint64) for packed in shared], probes)
-        roots = doc_ids[_first_reachable(scheme.are_similar(common, sizes[probes, None] + sizes - common), probes)]
-        nodes += doc_ids[roots < doc_ids].tolist()
-        parents += roots[roots < doc_ids].tolist()
-        if len(nodes) >= _LINKS_PER_BATCH:
-            yield pa.record_batch([nodes, parents], schema=schema)
-            nodes, parents = [], []
-    yield pa.record_batch([nodes, parents], schema=schema)
-
-
-def _overlaps(sets: list[np.ndarray], probes: np.ndarray) -> np.ndarray:
-    """The number of tokens that each probe has in common with each set, as products of 0/1 matrices."""
-    tokens = np.concatenate(sets)
-    order = np.argsort(tokens)
-    rows, columns = owners([len(each) for each in sets])[order], np.cumsum(run_starts(tokens[order])) - 1
-    common = np.zeros((len(probes), len(sets)), np.int64)
-    for first in range(0, columns[-1] + 1, _MATRIX_COLUMNS):
-        part = slice(*np.searchsorted(columns, [first, first + _MATRIX_COLUMNS]))
-        holds = np.zeros((len(sets), columns[part][-1] + 1 - first), np.float32)
-        holds[rows[part], columns[part] - first] = 1
-        common += (holds[probes] @ holds.T).astype(np.int64)
-    return common
-
-
-def _first_reachable(linked: np.ndarray, probes: np.ndarray) -> np.ndarray:
-    """For each document of a tile, the first one that it is connected to, given each probe's links."""
-    rows, right = np.nonzero(linked)
-    left, roots = probes[rows], np.arange(linked.shape[1])
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    return roots
+def _all_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Half of a square grid for each neighbourhood, in which any two members are paired by exactly one tile."""
+    grids = members.groupBy("pivot").agg(F.ceil(F.sum("weight") / tile_shingles).alias("n_rows"))
+    own = _dealt_to("n_rows", 0)
+    seats = F.transform(
+        F.sequence(F.lit(0), F.col("n_rows") - 1),
+        lambda other: _seat(F.least(own, other), F.greatest(own, other), own <= other),
+    )
+    pivots = F.collect_list("pivot").over(Window.partitionBy("doc_id").orderBy("pivot"))
+    placed = salted_join(members, grids, ["pivot"], ["doc_id"])
+    return placed.select("doc_id", "pivot", pivots.alias("pivots"), seats.alias("seats"))

@@ -85,9 +85,14 @@ def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def group_near_duplicates(spark: SparkSession, data_dir: str, width: int = 4, threshold: float = 0.85) -> DataFrame:
-    """Give every document the smallest id among those that chains of near copies connect it to."""
-    return jaccard_groups(read_table(spark, data_dir, "documents"), width, threshold)
+def group_near_duplicates(
+    spark: SparkSession, data_dir: str, width: int = 4, threshold: float = 0.85, count_links: bool = False
+) -> DataFrame:
+    """Give every document the smallest id among those that chains of near copies connect it to.
+
+    ``count_links`` also says how many documents each is itself a near copy of.
+    """
+    return jaccard_groups(read_table(spark, data_dir, "documents"), width, threshold, count_links=count_links)
 
 
 def report_contamination(spark: SparkSession, data_dir: str, width: int = 13, slop: int = 0) -> DataFrame:
