@@ -8,13 +8,14 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, values
+from tests.support import assert_same_table, at, table, values
 from tradebook.operators.ordered import OrderedGroups, earliest, highest, latest, total
-from tradebook.operators.resting import first_at_or_below
+from tradebook.operators.resting import first_at_or_below, resting_limit_fills
 from tradebook.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS, SPLIT_BYTES, Lookup, fits_broadcast, measure_keys
 from tradebook.session import settings
 
 N_ROWS = 30_000
+SMALL_TASKS = {"spark.tradebook.taskRows": 50}
 
 
 @pytest.fixture
@@ -88,6 +89,20 @@ def test_a_heap_of_copies_is_combined_before_it_is_shuffled(rows):
     assert distinct.count() == 20_001
 
 
+def falling_quotes() -> list[dict]:
+    """A hundred symbols that fall from 100 by 1 a minute, ten quotes each."""
+    return [{"symbol": f"S{n}", "ts": at(f"10:0{step}"), "mid": 100.0 - step} for n in range(100) for step in range(10)]
+
+
+def test_more_quotes_give_the_search_for_fills_more_tasks(spark, either_way):
+    limits = [{"symbol": f"S{n}", "order_type": "LMT", "limit_px": 95.5} for n in range(100)]
+    orders, quotes = table(spark, "client_orders", limits), table(spark, "mid_quotes", falling_quotes())
+    with settings(spark, SMALL_TASKS):
+        fills = resting_limit_fills(orders, quotes).withColumn("task", F.spark_partition_id()).collect()
+    assert [(fill.fill_ts, fill.fill_px) for fill in fills] == [(at("10:05"), 95.0)] * 100
+    assert len({fill.task for fill in fills}) > 16
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("limit, hot_keys_fit", [(1000, True), (0, False)])
 def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(spark, rows, how, limit, hot_keys_fit):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tradebook.functions.literals import constant
-from tradebook.operators.skew import fits_broadcast, measure_keys
+from tradebook.operators.skew import fits_broadcast, measure_keys, tasks_for
 from tradebook.session import materialize
 
 # A key that is just hot gets this many slices on average, and a busier one more in proportion.
@@ -77,7 +77,7 @@ class OrderedGroups:
 
     No group has more than ``longest`` rows. ``is_hot`` is true for the rows of hot groups, and
     ``cut_levels`` is the search tree of the cuts. ``has_heavy_ties`` says that a slice's worth of rows
-    share one place in the order.
+    share one place in the order. ``n_tasks`` is set if the rows are too many to leave that number to Spark.
     """
 
     keys: Sequence[str]
@@ -86,6 +86,7 @@ class OrderedGroups:
     is_hot: Column | None = None
     cut_levels: Sequence[Column] = ()
     has_heavy_ties: bool = False
+    n_tasks: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -96,13 +97,14 @@ class OrderedGroups:
         from ``rows`` that has the same key and order columns.
         """
         sizes = measure_keys(rows, keys)
+        n_tasks = tasks_for(rows.sparkSession, sizes.n_rows)
         if sizes.is_hot is None:
-            return cls(keys, order, sizes.longest)
+            return cls(keys, order, sizes.longest, n_tasks=n_tasks)
         positions = rows.where(sizes.is_hot).select(_position(keys, order).alias("position"))
         cuts, has_heavy_ties = _draw_cuts(positions, sizes.limit // _SLICES_PER_HOT_KEY + 1)
         cut_type = ArrayType(positions.schema["position"].dataType)
         levels = [constant(level, cut_type) for level in _search_tree(cuts)]
-        return cls(keys, order, sizes.longest, sizes.is_hot, levels, has_heavy_ties)
+        return cls(keys, order, sizes.longest, sizes.is_hot, levels, has_heavy_ties, n_tasks)
 
     @property
     def is_split(self) -> bool:
@@ -144,6 +146,10 @@ class OrderedGroups:
             rows = rows.withColumn(self.slice_column, 2 * number + passed)
         return rows.drop("hot_position")
 
+    def spread(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Deal ``rows`` over ``n_tasks``, by default by part. Spark skips this if they already lie that way."""
+        return rows.repartition(self.n_tasks, *(by or self.parts)) if self.n_tasks else rows
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle ``rows`` by part, so that an aggregation and the window after it share one shuffle.
 
@@ -151,7 +157,9 @@ class OrderedGroups:
         place for the aggregation to combine before it shuffles them.
         """
         rows = self.with_slice(rows)
-        return rows if self.has_heavy_ties else rows.repartition(*self.parts)
+        if self.has_heavy_ties:
+            return rows
+        return self.spread(rows) if self.n_tasks else rows.repartition(*self.parts)
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """``rows`` with repeated rows counted once."""

@@ -37,8 +37,10 @@ def resting_limit_fills(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     searches = groups.with_slice(limits).withColumn("earlier_mid", F.lit(None).cast("double"))
     if groups.is_split:
         searches = _look_beyond_slice(searches, prices, groups)
+    searches, prices = groups.spread(searches), groups.spread(prices)
     found = searches.groupBy(*groups.parts).cogroup(prices.groupBy(*groups.parts)).applyInArrow(_search, _FOUND)
     if groups.is_split:
+        found = groups.spread(found, by=["seq"])
         found = found.groupBy(*_ORDER).agg(
             F.max("mid").alias("mid"),
             F.min("fill_ts").alias("fill_ts"),

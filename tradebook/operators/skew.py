@@ -1,6 +1,6 @@
 """Finding the keys that are too busy for one task, and joining in spite of them.
 
-Every choice rests on counted rows or measured bytes. Three session settings steer them:
+Every choice rests on counted rows or measured bytes. Four session settings steer them:
 
 ``spark.tradebook.hotKeyRows``
     A key with more rows than this is *hot* and is spread over several tasks.
@@ -9,8 +9,11 @@ Every choice rests on counted rows or measured bytes. Three session settings ste
     On a table so large that the list might outgrow it, the limit for hot keys rises until it cannot.
 ``spark.tradebook.broadcastBytes``
     The largest lookup table that is sent to every executor.
+``spark.tradebook.taskRows``
+    How many rows of ordered groups a task gets on average. More rows make more tasks.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +25,7 @@ from tradebook.session import materialize
 HOT_KEY_ROWS = "spark.tradebook.hotKeyRows"
 SPLIT_BYTES = "spark.tradebook.splitBytes"
 BROADCAST_BYTES = "spark.tradebook.broadcastBytes"
+TASK_ROWS = "spark.tradebook.taskRows"
 
 # What a just-hot key takes in the list: its hash, and a few cuts of fixed-width columns.
 _BYTES_PER_HOT_KEY = 512
@@ -29,8 +33,12 @@ _BYTES_PER_HOT_KEY = 512
 
 @dataclass(frozen=True)
 class KeySizes:
-    """No key has more than ``longest`` rows. ``is_hot`` is true for keys with over ``limit``, or None if none has."""
+    """No key has more than ``longest`` of the ``n_rows``.
 
+    ``is_hot`` is true for keys with over ``limit``, or None if none has.
+    """
+
+    n_rows: int
     longest: int
     limit: int
     is_hot: Column | None = None
@@ -42,7 +50,7 @@ def measure_keys(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
     affordable = n_rows * _BYTES_PER_HOT_KEY // int(conf.get(SPLIT_BYTES, str(128 << 20)))
     limit = max(int(conf.get(HOT_KEY_ROWS, "500000")), affordable)
     if n_rows <= limit:
-        return KeySizes(n_rows, limit)
+        return KeySizes(n_rows, n_rows, limit)
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     # All light keys are pooled under null.
     counts = dict(
@@ -53,7 +61,17 @@ def measure_keys(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
         .collect()
     )
     hot = ", ".join(f"{key}L" for key in counts if key is not None)
-    return KeySizes(max(counts.values()), limit, F.expr(f"{key_hash} IN ({hot})") if hot else None)
+    return KeySizes(n_rows, max(counts.values()), limit, F.expr(f"{key_hash} IN ({hot})") if hot else None)
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
+    """The number of tasks to share ``n_rows``, or None if they are few enough for any number that Spark picks.
+
+    Spark sizes tasks by compressed bytes and makes no more than the session's shuffle partitions, which
+    leaves millions of narrow rows to be held in the memory of each.
+    """
+    needed = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS, "250000")))
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else None
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
