@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, at, table, values
+from tests.support import assert_close, assert_same_table, at, table, values
 from tradebook.operators.ordered import OrderedGroups, earliest, highest, latest, total
 from tradebook.operators.resting import first_at_or_below, resting_limit_fills
+from tradebook.operators.returns import log_returns
 from tradebook.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS, SPLIT_BYTES, Lookup, fits_broadcast, measure_keys
 from tradebook.session import settings
 
@@ -103,6 +104,22 @@ def test_more_quotes_give_the_search_for_fills_more_tasks(spark, either_way):
     assert len({fill.task for fill in fills}) > 16
 
 
+@pytest.mark.parametrize("n_corrections", [0, 1000])
+def test_more_quotes_give_log_returns_more_tasks(spark, n_corrections):
+    quotes = table(spark, "mid_quotes", falling_quotes() + falling_quotes()[:1] * n_corrections)
+    with settings(spark, {**SMALL_TASKS, HOT_KEY_ROWS: 100}):
+        returns = log_returns(quotes).withColumn("task", F.spark_partition_id()).collect()
+    assert len(returns) == 1000
+    assert_close(sum(each.log_return or 0.0 for each in returns), 100 * np.log(0.91))
+    assert len({each.task for each in returns}) > 16
+
+
+def test_corrections_and_returns_share_one_shuffle_over_many_tasks(spark):
+    with settings(spark, SMALL_TASKS):
+        returns = log_returns(table(spark, "mid_quotes", falling_quotes()))
+        assert returns._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("limit, hot_keys_fit", [(1000, True), (0, False)])
 def test_a_lookup_too_large_to_broadcast_equals_a_plain_join(spark, rows, how, limit, hot_keys_fit):

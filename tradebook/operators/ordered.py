@@ -174,8 +174,9 @@ class OrderedGroups:
             )
             for name, each in columns.items()
         }
+        within_parts = self.spread(rows).withColumns(own)
         if not self.is_split:
-            return rows.withColumns(own)
+            return within_parts
 
         place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         summaries = (
@@ -190,7 +191,7 @@ class OrderedGroups:
             *(each.accumulate(F.col(name)).over(earlier_slices).alias(name) for name, each in columns.items())
         )
         return (
-            self._join_slices(rows.withColumns(own), summaries.select(*self.parts, carried.alias("carried")))
+            self._join_slices(within_parts, summaries.select(*self.parts, carried.alias("carried")))
             .withColumns({name: each.combine(F.col("carried")[name], F.col(name)) for name, each in columns.items()})
             .drop("carried")
         )
