@@ -84,6 +84,22 @@ def rows_written(folder: Path) -> int:
     return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
 
 
+def plan_total(rows: DataFrame, operator: str, metric: str) -> int:
+    """Run ``rows``, and add up one metric over the operators of that name in the plan that ran."""
+
+    def total(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return total(node.plan())
+        own, children = node.metrics().apply(metric).value() if name == operator else 0, node.children()
+        return own + sum(total(children.apply(nth)) for nth in range(children.size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:

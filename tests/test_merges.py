@@ -3,7 +3,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, NEXT_DAY, at, rows_written, table, values, write_tables
+from tests.support import DAY, NEXT_DAY, at, plan_total, rows_written, table, values, write_tables
 from tradebook.operators.merges import CURRENT_ORDERS, PNL_HISTORY, merge_orders, merge_runs
 from tradebook.operators.migration import MigratedArchive
 from tradebook.plans.archive.jobs import migrate_archive
@@ -11,7 +11,7 @@ from tradebook.plans.books.jobs import book_incrementally
 from tradebook.plans.orders.jobs import upsert_orders
 from tradebook.sources.day_table import DayTable
 from tradebook.sources.keyed_table import KeyedTable
-from tradebook.sources.schemas import ORDERS
+from tradebook.sources.schemas import DATE, ORDERS, TEXT, record
 
 
 def test_a_load_is_applied_once_and_only_if_it_finishes(spark, tmp_path):
@@ -106,6 +106,18 @@ def test_one_resent_order_writes_one_row(spark, tmp_path):
     assert values(stored.read().where("n_versions > 1"), "order_id", "qty", "first_seq") == [("o7", 5, 8)]
 
 
+@pytest.mark.parametrize("n_stored, n_broadcast", [(300, 300), (25_000, 0)])
+def test_the_ids_of_a_large_load_are_not_broadcast(spark, tmp_path, n_stored, n_broadcast):
+    def long_ids(first: int, end: int):
+        return spark.range(first, end).select(F.lpad(F.col("id").cast("string"), 400, "x").alias("order_id"))
+
+    stored = DayTable(spark, tmp_path, record(order_id=TEXT, trade_date=DATE), indexed="order_id")
+    stored.append("1", long_ids(-10, n_stored).withColumn("trade_date", F.lit(DAY)))
+    found = stored.find(long_ids(0, 30_000)).select(F.replace("order_id", F.lit("x")).cast("long"))
+    assert plan_total(found, "BroadcastExchange", "numOutputRows") == n_broadcast
+    assert sorted(number for (number,) in found.collect()) == list(range(n_stored))
+
+
 def test_migration_loads_the_latest_sound_run_and_then_only_what_is_new(spark, tmp_path):
     def folder(run_no: int, orders: str, stated: int = 1) -> list[dict]:
         manifest = {"trade_date": str(DAY), "rows": {"orders": stated, "trades": 0, "positions": 1, "pnl": 1}}

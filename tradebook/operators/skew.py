@@ -79,15 +79,18 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table. Pass one that is materialized, or it is computed for this alone."""
+def fits_broadcast(table: DataFrame, max_bytes: float = math.inf) -> bool:
+    """Measure a table. Pass one that is materialized, or it is computed for this alone.
+
+    ``max_bytes`` can lower the session's limit.
+    """
     sizes = [
         F.zeroifnull(F.octet_length(F.to_json(name) if "<" in kind else name))
         for name, kind in table.dtypes
         if "<" in kind or kind in ("string", "binary")
     ]
     n_bytes = table.agg(F.sum(sum(sizes, F.lit(16 * len(table.columns))))).first()[0] or 0
-    return n_bytes <= broadcast_bytes(table.sparkSession)
+    return n_bytes <= min(max_bytes, broadcast_bytes(table.sparkSession))
 
 
 def salted_join(

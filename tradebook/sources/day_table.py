@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradebook.days import Day, trading_days
-from tradebook.operators.skew import Lookup
+from tradebook.operators.skew import fits_broadcast, skewed_join
+from tradebook.session import materialize
 from tradebook.sources.folder import Folder
 from tradebook.sources.formats import PARQUET
 
 MAX_FOLDERS_PER_DAY = 64
 # Up to this many sought values are handed to the Parquet reader, which skips row groups that lack them.
 _PUSHED_VALUES = 200
+# Every load searches anew, so a search sends less through the driver than a lookup that serves a whole job.
+_SEARCH_BROADCAST_BYTES = 8 << 20
 
 
 class DayTable:
@@ -57,16 +60,26 @@ class DayTable:
         return PARQUET.read_folders(self.spark, self._data, self._folders(days), self.schema)
 
     def find(self, wanted: DataFrame, days: Iterable[Day] | None = None) -> DataFrame:
-        """The rows that match a row of ``wanted`` in all its columns. Few of them cost few reads and no shuffle."""
-        stored = self.read(days)
+        """The rows that match a row of ``wanted`` in all its columns. Few of them cost few reads and no shuffle.
+
+        Many are first narrowed to those that the table may hold, by a shuffle of the stored keys' hashes.
+        The stored rows themselves are shuffled only if that still leaves many.
+        """
+        stored, keys = self.read(days), wanted.columns
         if not self._folders(days):
             return stored
-        sought = Lookup(wanted.distinct(), wanted.columns)
-        if self._indexed in wanted.columns:
-            values = [row[0] for row in sought.table.select(self._indexed).take(_PUSHED_VALUES + 1)]
+        sought = materialize(wanted.distinct())
+        are_few = fits_broadcast(sought, _SEARCH_BROADCAST_BYTES)
+        if not are_few:
+            sought = materialize(_possibly_stored(sought, stored))
+            are_few = fits_broadcast(sought, _SEARCH_BROADCAST_BYTES)
+        if self._indexed in keys:
+            values = [row[0] for row in sought.select(self._indexed).take(_PUSHED_VALUES + 1)]
             if len(values) <= _PUSHED_VALUES:
                 stored = stored.where(F.col(self._indexed).isin(list(set(values))))
-        return sought.attach(stored, "left_semi").select(*self.schema.names)
+        if are_few:
+            return stored.join(F.broadcast(sought), keys, "left_semi").select(*self.schema.names)
+        return skewed_join(stored, sought.hint("merge"), keys, "left_semi").select(*self.schema.names)
 
     def append(self, load: str, rows: DataFrame, thin: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Add ``rows``, unless ``load`` is already applied.
@@ -134,3 +147,10 @@ class DayTable:
             for day in (self._versions if days is None else map(str, days))
             for version in self._versions.get(day, [])
         ]
+
+
+def _possibly_stored(sought: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``sought`` keys that have the hash of a stored key: all that are stored, and hardly any other."""
+    key_hash = F.xxhash64(*(F.col(name).try_cast(stored.schema[name].dataType) for name in sought.columns))
+    held = stored.select(key_hash.alias("key_hash")).distinct()
+    return sought.withColumn("key_hash", key_hash).join(held.hint("merge"), "key_hash", "left_semi").drop("key_hash")
