@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, NEXT_DAY, at, table, values, write_tables
+from tests.support import DAY, NEXT_DAY, assert_same_table, at, plan_total, table, values, write_tables
 from tradebook import __version__
 from tradebook.command_line import main
 from tradebook.operators.audits import diff_tables, table_fingerprints
 from tradebook.operators.editions import audit_store, diff_editions
+from tradebook.operators.orders import latest_versions
+from tradebook.operators.repeats import merge_repeats
 from tradebook.plans.daily.jobs import (
     audit_days,
     backfill,
@@ -213,6 +215,48 @@ def test_a_rerun_on_restated_quotes_shows_what_changed(spark, tmp_path, root):
     assert compared == {"orders": True, "trades": False, "positions": False, "pnl": False}
 
 
+def diff_orders(spark, root: Path, old: list[dict], new: list[dict]):
+    stores = DayStore(spark, root / "old"), DayStore(spark, root / "new")
+    for store, orders in zip(stores, (old, new)):
+        store.publish([DAY], {"orders": table(spark, "client_orders", orders)})
+    return diff_editions(*stores, ["orders"])
+
+
+def test_a_diff_does_not_shuffle_unchanged_orders(spark, root):
+    orders = [{"order_id": f"{nth:01000}"} for nth in range(500)]
+    differences = diff_orders(spark, root, orders, [{**orders[0], "qty": 7}, *orders[1:]])
+    assert plan_total(differences, "Exchange", "dataSize") < 200 * len(orders)
+    assert [(row.seq, row.change) for row in differences.collect()] == [(1, "CHANGED")]
+
+
+def test_a_diff_sees_moved_nulls_and_repeated_or_null_keys(spark, root, either_way):
+    both = [{"seq": 1}, {"seq": 2}, {"seq": 2}, {"seq": 3}, {"seq": None}]
+    old = [{"seq": 4, "order_id": None, "client_id": "x"}, {"seq": 5, "limit_px": 1.0}, {"seq": 6}, {"seq": 6}]
+    new = [{"seq": 4, "order_id": "x", "client_id": None}, {"seq": 5, "limit_px": 1.0005}, {"seq": 3, "qty": 7}]
+    assert values(diff_orders(spark, root, both + old, both + new), "seq", "change", by=["seq", "change"]) == [
+        (None, "ADDED"),
+        (None, "REMOVED"),
+        (3, "CHANGED"),
+        (4, "CHANGED"),
+        (6, "REMOVED"),
+        (6, "REMOVED"),
+    ]
+
+
+@pytest.fixture
+def resent_orders(spark):
+    return table(spark, "client_orders", [{"order_id": f"{nth % 495:01000}"} for nth in range(500)])
+
+
+def test_merging_only_repeats_equals_merging_all(resent_orders, either_way):
+    expected = latest_versions(resent_orders).select(*resent_orders.columns)
+    assert_same_table(merge_repeats(resent_orders, ["order_id"], latest_versions), expected)
+
+
+def test_orders_sent_once_are_not_shuffled(resent_orders):
+    assert plan_total(merge_repeats(resent_orders, ["order_id"], latest_versions), "Exchange", "dataSize") < 20_000
+
+
 def test_fingerprints_and_diffs_ignore_order_but_count_copies(spark):
     first = spark.createDataFrame([(DAY, "a"), (DAY, None), (DAY, "a")], "trade_date date, text string")
     other = spark.createDataFrame([(DAY, "a"), (DAY, None), (DAY, None)], first.schema)

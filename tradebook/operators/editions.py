@@ -1,8 +1,8 @@
 """Checks on a store of published days: do its files match its manifests, and what did republishing restate?"""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from py4j.protocol import Py4JJavaError
@@ -13,11 +13,15 @@ from pyspark.sql.types import StructField
 from tradebook.days import Day
 from tradebook.functions.literals import constant
 from tradebook.operators.audits import AMOUNT_TOLERANCE
+from tradebook.operators.skew import Lookup
+from tradebook.session import run_together
 from tradebook.sources.day_store import DATASETS, DayStore
 from tradebook.sources.schemas import DOUBLE, LONG, TEXT
 
 _MATCHED_BY = {"orders": ["seq"], "trades": ["seq"], "positions": ["desk_id", "symbol"], "pnl": ["desk_id"]}
 _KEY_TYPES = {"seq": LONG, "desk_id": TEXT, "symbol": TEXT}
+# Datasets whose rows are so wide that reading them twice is better than shuffling them.
+_WIDE = ("orders", "trades")
 
 
 def audit_store(store: DayStore) -> DataFrame:
@@ -59,7 +63,8 @@ def diff_editions(
     """The rows that ``second`` has ADDED, REMOVED or CHANGED, with their ``old_values`` and ``new_values`` as JSON.
 
     Orders and trades are matched by ``seq``, positions by desk and symbol, and P&L by desk. Amounts
-    within ``tolerance`` are the same.
+    within ``tolerance`` are the same. Orders and trades with equal digests in both editions are taken
+    as unchanged, and the others compared value by value.
     """
     _require_store(first)
     _require_store(second)
@@ -73,9 +78,12 @@ def diff_editions(
     def differences(dataset: str) -> DataFrame:
         keys = ["trade_date", *_MATCHED_BY[dataset]]
         fields = [field for field in DATASETS[dataset][1] if field.name not in keys]
+        editions = [store.read(dataset, start, end) for store in (first, second)]
+        if dataset in _WIDE:
+            editions = _without_unchanged(editions, keys)
         before, after = (
-            store.read(dataset, start, end).select(*keys, F.struct(*(field.name for field in fields)).alias(side))
-            for store, side in ((first, "old"), (second, "new"))
+            rows.select(*keys, F.struct(*(field.name for field in fields)).alias(side))
+            for rows, side in zip(editions, ("old", "new"))
         )
         is_same = reduce(and_, map(agrees, fields))
         return before.join(after, keys, "full").select(
@@ -86,7 +94,31 @@ def diff_editions(
             *(F.to_json(side, {"ignoreNullFields": "false"}).alias(f"{side}_values") for side in ("old", "new")),
         )
 
-    return reduce(DataFrame.union, map(differences, datasets)).where(F.col("change").isNotNull())
+    compared = run_together(first.spark, *(partial(differences, dataset) for dataset in datasets))
+    return reduce(DataFrame.union, compared).where(F.col("change").isNotNull())
+
+
+def _without_unchanged(editions: Sequence[DataFrame], keys: Sequence[str]) -> Sequence[DataFrame]:
+    """Two editions of a dataset, less the keys that have one row in each, with the same 128-bit digest.
+
+    Only hashes are shuffled to find them. If the other keys are too many to broadcast, all rows stay.
+    """
+    key_hash, columns = F.xxhash64(*keys).alias("key_hash"), editions[0].columns
+    # A hash skips nulls, so their places are hashed too.
+    halves = {f"half_{n}": F.xxhash64(F.lit(n), *columns, *map(F.isnull, columns)) for n in range(2)}
+    # A row with a null key matches nothing, and so is counted for neither edition.
+    can_match = reduce(and_, map(F.isnotnull, keys))
+    old, new = (
+        rows.withColumns(halves).select(key_hash, F.when(can_match, sign).alias("sign"), *halves)
+        for rows, sign in zip(editions, (-1, 1))
+    )
+    is_pair = (F.count("*") == 2) & F.sum("sign").eqNullSafe(0)
+    is_unchanged = reduce(and_, (F.bit_xor(half) == 0 for half in halves), is_pair)
+    judged = old.union(new).groupBy("key_hash").agg(is_unchanged.alias("is_unchanged"))
+    restated = Lookup(judged.where("NOT is_unchanged").select("key_hash"), ["key_hash"])
+    if not restated.fits:
+        return editions
+    return [restated.attach(rows.select("*", key_hash), "left_semi").select(*columns) for rows in editions]
 
 
 def _require_store(store: DayStore) -> None:

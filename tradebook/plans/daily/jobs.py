@@ -16,6 +16,7 @@ from tradebook.operators.ledger import POSITION, TIME_ORDER, book_positions
 from tradebook.operators.marks import SYMBOL_DAY, closing_marks, opening_marks
 from tradebook.operators.ordered import OrderedGroups
 from tradebook.operators.orders import latest_versions
+from tradebook.operators.repeats import merge_repeats
 from tradebook.operators.skew import Lookup
 from tradebook.operators.valuation import DESK_DAY, book_with_cash, mark_positions, value_books
 from tradebook.session import materialize, output_folder, run_together
@@ -136,7 +137,8 @@ def publish_reported(
         store.require_unpublished(days)
     orders, trades = on_days(orders, days), on_days(trades, days)
     books = _books(trades, opening_marks(on_days(quotes, days)), orders)
-    store.publish(days, {"orders": orders, "trades": trades.distinct(), **books}, run_tag, overwrite)
+    distinct_trades = merge_repeats(trades, ["seq"], lambda repeated: repeated.distinct())
+    store.publish(days, {"orders": orders, "trades": distinct_trades, **books}, run_tag, overwrite)
 
 
 def repair_days(store: DayStore, late_trades: DataFrame, quotes: DataFrame | None, run_tag: int | None = None) -> None:
@@ -186,7 +188,8 @@ def diff_published_days(spark: SparkSession, data_dir: str, out: str | None = No
     inputs, root = Inputs(spark, data_dir), output_folder(spark, out, "editions")
     orders, trades = inputs.orders, inputs.trades
     first, second, days = DayStore(spark, f"{root}/first"), DayStore(spark, f"{root}/second"), _days_of(orders, trades)
-    standing = latest_versions(orders).unionByName(orders.where(F.col("order_id").isNull()))
+    has_id = F.col("order_id").isNotNull()
+    standing = merge_repeats(orders.where(has_id), ["order_id"], latest_versions).unionByName(orders.where(~has_id))
     run_together(
         spark,
         partial(publish_reported, first, orders.where(~_is_late()), trades.where(~_is_late()), inputs.quotes, days),
