@@ -141,3 +141,21 @@ def test_migration_loads_the_latest_sound_run_and_then_only_what_is_new(spark, t
     assert rows_written(root / "orders") == 1
     archive.update(table(spark, "day_files", files + folder(5, '{"qty":5}')))
     assert values(archive.tables["orders"].read(), "run_no", "qty") == [(5, 5)]
+
+
+def test_migration_broadcasts_neither_lines_nor_folders(spark, tmp_path, monkeypatch):
+    # A made-up folder with one line in each file.
+    manifest = {"trade_date": str(DAY), "rows": {"orders": 1, "trades": 1, "positions": 1, "pnl": 1}}
+    texts = {"orders.jsonl": '{"qty":3}', "trades.jsonl": "{}", "meta.json": json.dumps(manifest)}
+    texts |= {"positions.csv": "shares\n4", "pnl.csv": "cash\n5"}
+    files = [{"file_name": name, "file_text": text} for name, text in texts.items()]
+    broadcast, replace = [], DayTable.replace
+
+    def measure_and_replace(stored, load, rows, days=None):
+        broadcast.append(plan_total(rows, "BroadcastExchange", "numOutputRows"))
+        replace(stored, load, rows, days)
+
+    monkeypatch.setattr(DayTable, "replace", measure_and_replace)
+    folders = migrate_archive(spark, write_tables(tmp_path / "data", day_files=files), f"{tmp_path}/out")
+    assert {*broadcast, plan_total(folders, "BroadcastExchange", "numOutputRows")} == {0}
+    assert values(folders, "outcome", "ordered_qty", "n_trades", "net_shares", "cash") == [("LOADED", 3, 1, 4, 5.0)]

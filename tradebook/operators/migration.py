@@ -1,4 +1,8 @@
-"""Moving the archive's small day folders into four typed tables."""
+"""Moving the archive's small day folders into four typed tables.
+
+Spark judges what is parsed from the archive by the size of its compressed files, and would broadcast
+whole datasets. So the joins here ask for a shuffle.
+"""
 
 import uuid
 from functools import partial
@@ -49,7 +53,10 @@ class MigratedArchive:
         self.quarantine.replace(load, folders.where("outcome = 'REJECTED'"))
         if days:
             due = on_days(loaded, days).select(*FOLDER, "trade_date")
-            rows = {name: lines[name].join(due, list(FOLDER)).hint("rebalance", "trade_date") for name in lines}
+            rows = {
+                name: parsed.join(due.hint("shuffle_hash"), list(FOLDER)).hint("rebalance", "trade_date")
+                for name, parsed in lines.items()
+            }
             run_together(self._spark, *(partial(self.tables[name].replace, load, rows[name], days) for name in rows))
             self._runs.replace(load, due, days)
         return folders
@@ -61,7 +68,7 @@ def _outcomes(files: DataFrame, datasets: list[DataFrame]) -> DataFrame:
         broken = broken.union(lines.where("NOT is_whole").select(*FOLDER))
     folders = materialize(
         audit_manifests(files)
-        .join(broken.distinct().withColumn("fault", F.lit("BROKEN_LINE")), list(FOLDER), "left")
+        .join(broken.distinct().withColumn("fault", F.lit("BROKEN_LINE")).hint("merge"), list(FOLDER), "left")
         .select(
             *FOLDER,
             real_date("folder_name").alias("trade_date"),
@@ -71,4 +78,5 @@ def _outcomes(files: DataFrame, datasets: list[DataFrame]) -> DataFrame:
     book_day, is_sound = ["book_id", "folder_name"], F.col("reason").isNull()
     latest = folders.where(is_sound).groupBy(*book_day).agg(F.max("run_no").alias("latest"))
     outcome = F.when(~is_sound, "REJECTED").when(F.col("run_no") == F.col("latest"), "LOADED").otherwise("SUPERSEDED")
-    return skewed_join(folders, latest, book_day, "left").select(*folders.columns, outcome.alias("outcome"))
+    with_latest = skewed_join(folders, latest.hint("merge"), book_day, "left")
+    return with_latest.select(*folders.columns, outcome.alias("outcome"))

@@ -67,7 +67,8 @@ def migrate_archive(spark: SparkSession, data_dir: str, out: str | None = None)
     }
     for dataset, (name, total) in controls.items():
         runs = archive.tables[dataset].read().groupBy(*RUN.names)
-        folders = folders.join(runs.agg(F.count("*").alias(f"n_{dataset}"), total.alias(name)), RUN.names, "left")
+        totals = runs.agg(F.count("*").alias(f"n_{dataset}"), total.alias(name))
+        folders = folders.join(totals.hint("merge"), RUN.names, "left")
     figures = [*(f"n_{dataset}" for dataset in controls), *(name for name, _ in controls.values())]
     return folders.select(*FOLDER, "outcome", *(F.zeroifnull(name).alias(name) for name in figures))
 
