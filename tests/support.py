@@ -8,7 +8,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tradebook.operators.ledger import STRETCH_TRADES
@@ -100,6 +102,16 @@ def plan_total(rows: DataFrame, operator: str, metric: str) -> int:
     return total(rows._jdf.queryExecution().executedPlan())
 
 
+def counted(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """``rows``, each of which adds one to ``reads`` whenever it is read."""
+
+    def count() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()())
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:

@@ -14,15 +14,21 @@ from tests.support import (
     arrow_table,
     assert_same_table,
     at,
+    counted,
     rows_written,
     run_sql,
     table,
     values,
     write_tables,
 )
+from tradebook.operators.fills import fill_at_current_mid
 from tradebook.operators.marks import opening_marks
+from tradebook.operators.ordered import OrderedGroups
+from tradebook.operators.skew import HOT_KEY_ROWS
 from tradebook.plans.definitions import sql_definition
 from tradebook.plans.live.jobs import stream_live_pnl, stream_order_flow
+from tradebook.session import settings
+from tradebook.sources.day_table import DayTable
 from tradebook.sources.folder import Folder
 from tradebook.sources.schemas import INPUT_TABLES
 from tradebook.streaming.books import LiveDailyCash, LiveDeskSnapshot, LivePnl, LivePositions
@@ -217,6 +223,53 @@ def test_a_late_quote_writes_only_the_fills_that_it_changes(harness, tmp_path):
     assert rows_written(tmp_path / "job/trades") == 2001 + 2
 
 
+def test_live_fills_read_a_batch_thrice_and_earlier_quotes_twice(spark, harness, monkeypatch):
+    live = harness(LiveFillsAtCurrentMid, "client_orders", "mid_quotes")
+    live.run([], [{}] * 10)
+    reads, read = spark.sparkContext.accumulator(0), DayTable.read
+
+    def counting_quotes(stored, days=None):
+        rows = read(stored, days)
+        return counted(rows, reads) if "mid" in rows.columns else rows
+
+    monkeypatch.setattr(DayTable, "read", counting_quotes)
+    assert values(live.run([{}], [{"seq": 11, "ts": at("10:30"), "mid": 7.0}]), "px_exec") == [100.0]
+    assert reads.value <= 2 * 10 + 1
+    assert sum(progress.numInputRows for progress in live.query.recentProgress) <= 3 * 2
+
+
+def test_a_late_quote_splits_a_symbol_that_is_hot_only_with_its_stored_rows(spark, harness, monkeypatch):
+    live = harness(LiveFillsAtCurrentMid, "client_orders", "mid_quotes")
+    seen, running = [], OrderedGroups.running
+
+    def noting(groups, rows, **columns):
+        seen.append((groups.longest, groups.is_split))
+        return running(groups, rows, **columns)
+
+    monkeypatch.setattr(OrderedGroups, "running", noting)
+    with settings(spark, {HOT_KEY_ROWS: 22}):
+        live.run([{}] * 20, [{}, {"ts": at("11:00")}])
+        fills = live.run([], [{"seq": 3, "ts": at("09:45"), "mid": 99.0}])
+    assert seen == [(22, False), (23, True)]
+    assert values(fills, "px_exec") == [99.0] * 20
+
+
+def test_live_fills_equal_batch_fills_on_null_repeated_and_unusable_rows(spark, harness, either_way):
+    live = harness(LiveFillsAtCurrentMid, "client_orders", "mid_quotes")
+    orders = [{"seq": 1, "ts_created": at("09:40")}, {"seq": 2, "symbol": None}, {"seq": 3, "ts_created": None}]
+    quotes = [{"seq": 1}, {"seq": 1}, {"seq": 2, "symbol": None}, {"seq": 3, "ts": None}, {"seq": 4, "symbol": ""}]
+    later_orders = [{"seq": 4}, {"seq": 4}, {"seq": 5, "symbol": ""}, {"seq": 6, "symbol": "B"}]
+    unusable = [{"seq": 5, "ts": at("09:50"), "mid": None}]
+    live.run(orders, quotes)
+    live.stop_at("orders", later_orders, [], after_commit=True)
+    expected = fill_at_current_mid(
+        table(spark, "client_orders", [orders[0], *later_orders]), table(spark, "mid_quotes", quotes + unusable)
+    )
+    fills = live.run([], unusable)
+    assert values(fills, "seq", by="seq") == [1, 4, 5]
+    assert_same_table(fills, expected)
+
+
 def test_a_mid_day_row_of_the_live_series_knows_only_what_had_happened_by_then(spark, tmp_path):
     trades = [{"received_at": at("10:00")}, {"ts_exec": at("14:00"), "received_at": at("14:00")}]
     quotes = [{"ts": at("15:00"), "mid": 105.0}, {"ts": at("12:00"), "mid": 101.0}]

stream_fills_current_mid: summarise each batch and its days once

Symptom: Every micro-batch was scanned five times, and the stored quotes of its days six times.
Evidence: 4.0 million orders and quotes cost 57.6 million rows read. The as-of timeline was built three times per batch, twice only to count it.
Fix: One pass over the batch and one over the rows stored before it now give the days, earliest moments, carried quotes and group sizes. The as-of join takes those sizes instead of counting again, and still splits hot symbols.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 923 -> 922 s, shuffle 2.41 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 10.98 -> 6.07 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3848 -> 3541 s, shuffle 16.17 -> 16.15 GB, spill 2.70 -> 2.47 GB, read 74.76 -> 41.37 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 1216 -> 1216 MB; with hot keys, at 1 GB of input CPU 1064 -> 909 s, shuffle 2.70 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 12.63 -> 6.94 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -16,7 +16,7 @@ from tradebook.functions.trading import (
     fill_status,
 )
 from tradebook.operators.marks import SYMBOL_DAY, attach_current_mid, attach_mark
-from tradebook.operators.skew import Lookup
+from tradebook.operators.skew import KeySizes, Lookup
 
 PEG_OFFSET = 0.001
 
@@ -87,9 +87,9 @@ def fill_orders(
     return execute(attach_mark(orders, marks, "inner"), F.col("mark"), per_share, minimum)
 
 
-def fill_at_current_mid(orders: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Fill each order at the mid that held when it was created."""
-    return execute(attach_current_mid(orders, quotes, "ts_created"), F.col("mid"))
+def fill_at_current_mid(orders: DataFrame, quotes: DataFrame, sizes: KeySizes | None = None) -> DataFrame:
+    """Fill each order at the mid that held when it was created. For ``sizes``, see ``attach_current_mid``."""
+    return execute(attach_current_mid(orders, quotes, "ts_created", sizes), F.col("mid"))
 
 
 def unpriced_orders(orders: DataFrame, quotes: DataFrame) -> DataFrame:

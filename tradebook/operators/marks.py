@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradebook.functions.prices import is_usable
 from tradebook.operators.ordered import OrderedGroups, latest
-from tradebook.operators.skew import Lookup
+from tradebook.operators.skew import KeySizes, Lookup
 
 # The symbol comes first because sorts compare the leading column fastest and it varies the most.
 SYMBOL_DAY = ("symbol", "trade_date")
@@ -48,7 +48,7 @@ def daily_marks(quotes: DataFrame) -> DataFrame:
     )
 
 
-def attach_current_mid(events: DataFrame, quotes: DataFrame, at: str) -> DataFrame:
+def attach_current_mid(events: DataFrame, quotes: DataFrame, at: str, sizes: KeySizes | None = None) -> DataFrame:
     """An as-of join: add the ``mid`` and ``quote_ts`` that held at each event's time ``at``.
 
     That is the latest usable quote of the event's symbol and day at or before it, a correction
@@ -56,7 +56,8 @@ def attach_current_mid(events: DataFrame, quotes: DataFrame, at: str) -> DataFra
     those equal in it and in their time are copies and count once.
 
     Events and quotes are merged into one timeline along which the price is carried forward, so
-    the work is a sort and never a comparison of every event with every quote.
+    the work is a sort and never a comparison of every event with every quote. ``sizes`` are the
+    numbers of events and quotes together per symbol and day, if they are already known.
     """
     prices = usable_quotes(quotes).select(
         *SYMBOL_DAY, F.col("ts").alias("moment"), F.lit(False).alias("is_event"), "seq", F.col("mid").alias("quoted")
@@ -64,7 +65,7 @@ def attach_current_mid(events: DataFrame, quotes: DataFrame, at: str) -> DataFra
     timeline = events.withColumns({"moment": F.col(at), "is_event": F.lit(True)}).unionByName(
         prices, allowMissingColumns=True
     )
-    groups = OrderedGroups.of(timeline, SYMBOL_DAY, ("moment", "is_event", "seq"))
+    groups = OrderedGroups.of(timeline, SYMBOL_DAY, ("moment", "is_event", "seq"), sizes)
     if groups.has_heavy_ties:
         timeline = timeline.distinct()
     carried = groups.running(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tradebook.functions.literals import constant
-from tradebook.operators.skew import fits_broadcast, measure_keys, tasks_for
+from tradebook.operators.skew import KeySizes, fits_broadcast, measure_keys, tasks_for
 from tradebook.session import materialize
 
 # A key that is just hot gets this many slices on average, and a busier one more in proportion.
@@ -89,14 +89,18 @@ class OrderedGroups:
     n_tasks: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: KeySizes | None = None
+    ) -> "OrderedGroups":
         """Find the hot groups of ``rows`` and choose where to cut them.
 
         A place in the order is a cut if its hash says so. The cuts therefore follow from the rows alone,
         whatever their files and the cluster. They become constants, and also serve any table derived
         from ``rows`` that has the same key and order columns.
+
+        ``sizes`` spares counting the rows, if the groups' sizes or upper bounds on them are already known.
         """
-        sizes = measure_keys(rows, keys)
+        sizes = sizes or measure_keys(rows, keys)
         n_tasks = tasks_for(rows.sparkSession, sizes.n_rows)
         if sizes.is_hot is None:
             return cls(keys, order, sizes.longest, n_tasks=n_tasks)

@@ -44,9 +44,13 @@ class KeySizes:
     is_hot: Column | None = None
 
 
-def measure_keys(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
-    """Count the rows and, if there are enough for a key to be hot, the rows per key."""
-    conf, n_rows = rows.sparkSession.conf, rows.count()
+def measure_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> KeySizes:
+    """Count the rows and, if there are enough for a key to be hot, the rows per key.
+
+    A table can also be measured from a summary, each row of which stands for as many as its column ``weight`` says.
+    """
+    count = F.count("*") if weight is None else F.sum(weight)
+    conf, n_rows = rows.sparkSession.conf, rows.agg(count).first()[0] or 0
     affordable = n_rows * _BYTES_PER_HOT_KEY // int(conf.get(SPLIT_BYTES, str(128 << 20)))
     limit = max(int(conf.get(HOT_KEY_ROWS, "500000")), affordable)
     if n_rows <= limit:
@@ -55,7 +59,7 @@ def measure_keys(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
     # All light keys are pooled under null.
     counts = dict(
         rows.groupBy(F.expr(key_hash).alias("key"))
-        .count()
+        .agg(count.alias("count"))
         .groupBy(F.when(F.col("count") > limit, F.col("key")))
         .agg(F.max("count"))
         .collect()

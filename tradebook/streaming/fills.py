@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradebook.days import on_days, trading_days
 from tradebook.operators.fills import fill_at_current_mid, fill_orders
 from tradebook.operators.marks import SYMBOL_DAY, usable_quotes
-from tradebook.operators.skew import Lookup
+from tradebook.operators.skew import Lookup, measure_keys
 from tradebook.session import materialize, run_together
 from tradebook.sources.schemas import INPUT_TABLES, TRADES
 from tradebook.streaming.job import LiveJob, interleave, rows_of
@@ -53,29 +53,25 @@ class LiveFillsAtCurrentMid(LiveJob):
         return interleave(order=orders.dropna(subset=["symbol", "ts_created"]), quote=usable_quotes(quotes))
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        orders, quotes = rows_of(batch, "order"), rows_of(batch, "quote")
-        moments = orders.select(*SYMBOL_DAY, F.col("ts_created").alias("ts")).union(quotes.select(*SYMBOL_DAY, "ts"))
-        earliest = moments.groupBy(*SYMBOL_DAY).agg(F.min("ts").alias("since"))
-        days, news, *_ = run_together(
+        news = Lookup(_news_in(batch), SYMBOL_DAY)
+        days = trading_days(news.table)
+        # Done before the batch is stored, since none of its quotes can precede the news.
+        earlier = materialize(_summarise_stored(self._orders.read(days), self._quotes.read(days), news))
+        run_together(
             self.spark,
-            partial(trading_days, batch),
-            partial(Lookup, earliest, SYMBOL_DAY),
-            partial(self._orders.append, load, orders),
-            partial(self._quotes.append, load, quotes),
+            partial(self._orders.append, load, rows_of(batch, "order")),
+            partial(self._quotes.append, load, rows_of(batch, "quote")),
         )
 
         def since_news(time: str, rows: DataFrame) -> DataFrame:
-            return news.attach(rows, "inner").where(F.col(time) >= F.col("since")).drop("since")
-
-        carried = (
-            news.attach(self._quotes.read(days), "inner")
-            .where(F.col("ts") < F.col("since"))
-            .groupBy(*SYMBOL_DAY)
-            .agg(F.max(F.struct("ts", "seq", "mid")).alias("quote"))
-            .select(*SYMBOL_DAY, "quote.*")
-        )
+            return news.attach(rows, "inner").where(F.col(time) >= F.col("since")).drop("since", "n_rows")
+
+        # A repeated batch may be counted on both sides, which only overstates the sizes.
+        counts = news.table.select(*SYMBOL_DAY, "n_rows").union(earlier.select(*SYMBOL_DAY, "n_rows"))
+        sizes = measure_keys(counts, SYMBOL_DAY, weight="n_rows")
+        carried = earlier.where(F.col("carried").isNotNull()).select(*SYMBOL_DAY, "carried.*")
         prices = since_news("ts", self._quotes.read(days)).unionByName(carried)
-        redone = fill_at_current_mid(since_news("ts_created", self._orders.read(days)), prices)
+        redone = fill_at_current_mid(since_news("ts_created", self._orders.read(days)), prices, sizes)
         stored = self._trades.read(days, partial(since_news, "ts_exec"))
         differences = materialize(
             redone.withColumn("sign", F.lit(1))
@@ -88,3 +84,28 @@ class LiveFillsAtCurrentMid(LiveJob):
 
     def result(self) -> DataFrame:
         return self._trades.read()
+
+
+def _news_in(batch: DataFrame) -> DataFrame:
+    """Per symbol and day of a batch: its ``n_rows`` of orders and quotes, and ``since``, their earliest moment."""
+    symbol, moment = F.coalesce("order.symbol", "quote.symbol"), F.coalesce("order.ts_created", "quote.ts")
+    return (
+        batch.withColumn("symbol", symbol)
+        .groupBy(*SYMBOL_DAY)
+        .agg(F.min(moment).alias("since"), F.count(moment).alias("n_rows"))
+    )
+
+
+def _summarise_stored(orders: DataFrame, quotes: DataFrame, news: Lookup) -> DataFrame:
+    """Per symbol and day with news: ``carried``, the quote that held before it, and the ``n_rows`` to go over again.
+
+    Those are that quote and the orders and quotes since the news.
+    """
+    moments = orders.select(*SYMBOL_DAY, F.col("ts_created").alias("ts"))
+    is_before = F.col("ts") < F.col("since")
+    carried = F.max(F.when(is_before & F.col("mid").isNotNull(), F.struct("ts", "seq", "mid")))
+    return (
+        news.attach(quotes.unionByName(moments, allowMissingColumns=True), "inner")
+        .groupBy(*SYMBOL_DAY)
+        .agg(carried.alias("carried"), (F.count_if(~is_before) + carried.isNotNull().cast("long")).alias("n_rows"))
+    )
