@@ -1,21 +1,23 @@
 import json
 import shutil
+from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, NEXT_DAY, assert_same_table, at, plan_total, table, values, write_tables
+from tests.support import DAY, NEXT_DAY, assert_same_table, at, counted, plan_total, table, values, write_tables
 from tradebook import __version__
 from tradebook.command_line import main
 from tradebook.operators.audits import diff_tables, table_fingerprints
 from tradebook.operators.editions import audit_store, diff_editions
 from tradebook.operators.orders import latest_versions
-from tradebook.operators.repeats import merge_repeats
+from tradebook.operators.repeats import merge_repeats, recurring_keys
 from tradebook.plans.daily.jobs import (
     audit_days,
     backfill,
+    diff_published_days,
     end_of_day,
     overwrite_late_days,
     publish_days,
@@ -27,6 +29,7 @@ from tradebook.sources.archive import read_dataset
 from tradebook.sources.day_store import DayStore
 from tradebook.sources.folder import Folder
 from tradebook.sources.formats import JSON_LINES
+from tradebook.sources.inputs import Inputs
 from tradebook.sources.schemas import ORDERS
 
 
@@ -47,6 +50,14 @@ def root(tmp_path) -> Path:
     return tmp_path / "out"
 
 
+@pytest.fixture
+def reads(spark, monkeypatch):
+    """The number of rows read from each input table so far."""
+    counts, read = defaultdict(lambda: spark.sparkContext.accumulator(0)), Inputs.table
+    monkeypatch.setattr(Inputs, "table", lambda inputs, name: counted(read(inputs, name), counts[name]))
+    return counts
+
+
 def files(root: Path, containing: object = "") -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in root.rglob("*") if path.is_file() and str(containing) in str(path)}
 
@@ -243,6 +254,35 @@ def test_a_diff_sees_moved_nulls_and_repeated_or_null_keys(spark, root, either_w
     ]
 
 
+def test_a_diff_reads_again_only_the_days_that_differ(spark, root):
+    stores = DayStore(spark, root / "old"), DayStore(spark, root / "new")
+    for store, qty in zip(stores, (1, 2)):
+        orders = table(spark, "client_orders", [{"qty": qty}, *[{"trade_date": NEXT_DAY}] * 50])
+        store.publish([DAY, NEXT_DAY], {"orders": orders})
+    differences = diff_editions(*stores, ["orders"])
+    assert plan_total(differences, "Scan json ", "numOutputRows") == 2
+    assert values(differences, "seq", "change") == [(1, "CHANGED")]
+
+
+def test_two_editions_share_marks_and_counts_also_with_null_and_repeated_rows(spark, tmp_path, root, reads):
+    late = {"seq": 2, "received_at": at("09:00", NEXT_DAY)}
+    data = write_tables(
+        tmp_path / "data",
+        client_orders=[{}, late, {"order_id": None}, {"order_id": None}],
+        desk_trades=[{"seq": 1, "order_id": None}, {"seq": 1, "order_id": None}, late, late],
+        mid_quotes=[{"mid": None}, {"symbol": None}, {}],
+    )
+    assert values(diff_published_days(spark, data, str(root)), "dataset", "seq", "change", by=["dataset", "seq"]) == [
+        ("orders", 1, "REMOVED"),
+        ("orders", 2, "ADDED"),
+        ("pnl", None, "CHANGED"),
+        ("positions", None, "CHANGED"),
+        ("trades", 2, "ADDED"),
+    ]
+    assert reads["mid_quotes"].value == 3
+    assert reads["desk_trades"].value <= 9 * 4
+
+
 @pytest.fixture
 def resent_orders(spark):
     return table(spark, "client_orders", [{"order_id": f"{nth % 495:01000}"} for nth in range(500)])
@@ -253,6 +293,12 @@ def test_merging_only_repeats_equals_merging_all(resent_orders, either_way):
     assert_same_table(merge_repeats(resent_orders, ["order_id"], latest_versions), expected)
 
 
+def test_the_recurring_keys_of_a_table_serve_a_part_of_it(resent_orders, either_way):
+    part, recurring = resent_orders.where("seq > 2"), recurring_keys(resent_orders, ["order_id"])
+    expected = latest_versions(part).select(*part.columns)
+    assert_same_table(merge_repeats(part, ["order_id"], latest_versions, recurring), expected)
+
+
 def test_orders_sent_once_are_not_shuffled(resent_orders):
     assert plan_total(merge_repeats(resent_orders, ["order_id"], latest_versions), "Exchange", "dataSize") < 20_000
 

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tradebook.days import Day
+from tradebook.days import Day, on_days, trading_days
 from tradebook.functions.literals import constant
 from tradebook.operators.audits import AMOUNT_TOLERANCE
 from tradebook.operators.skew import Lookup
-from tradebook.session import run_together
+from tradebook.session import materialize, run_together
 from tradebook.sources.day_store import DATASETS, DayStore
 from tradebook.sources.schemas import DOUBLE, LONG, TEXT
 
@@ -22,6 +22,8 @@ _MATCHED_BY = {"orders": ["seq"], "trades": ["seq"], "positions": ["desk_id", "s
 _KEY_TYPES = {"seq": LONG, "desk_id": TEXT, "symbol": TEXT}
 # Datasets whose rows are so wide that reading them twice is better than shuffling them.
 _WIDE = ("orders", "trades")
+# What a row adds to its key's tally. Only one row from each edition makes it 5.
+_OLD, _NEW = 2, 3
 
 
 def audit_store(store: DayStore) -> DataFrame:
@@ -101,24 +103,27 @@ def diff_editions(
 def _without_unchanged(editions: Sequence[DataFrame], keys: Sequence[str]) -> Sequence[DataFrame]:
     """Two editions of a dataset, less the keys that have one row in each, with the same 128-bit digest.
 
-    Only hashes are shuffled to find them. If the other keys are too many to broadcast, all rows stay.
+    Only keys and digests are shuffled to find them, and only the days that have other keys are read again.
+    If those keys are too many to broadcast, all rows of their days stay.
     """
     key_hash, columns = F.xxhash64(*keys).alias("key_hash"), editions[0].columns
     # A hash skips nulls, so their places are hashed too.
     halves = {f"half_{n}": F.xxhash64(F.lit(n), *columns, *map(F.isnull, columns)) for n in range(2)}
-    # A row with a null key matches nothing, and so is counted for neither edition.
-    can_match = reduce(and_, map(F.isnotnull, keys))
     old, new = (
-        rows.withColumns(halves).select(key_hash, F.when(can_match, sign).alias("sign"), *halves)
-        for rows, sign in zip(editions, (-1, 1))
+        rows.withColumns(halves).select(*keys, F.lit(tally).alias("tally"), *halves)
+        for rows, tally in zip(editions, (_OLD, _NEW))
     )
-    is_pair = (F.count("*") == 2) & F.sum("sign").eqNullSafe(0)
+    # A row with a null key matches nothing.
+    is_pair = reduce(and_, map(F.isnotnull, keys), F.sum("tally") == _OLD + _NEW)
     is_unchanged = reduce(and_, (F.bit_xor(half) == 0 for half in halves), is_pair)
-    judged = old.union(new).groupBy("key_hash").agg(is_unchanged.alias("is_unchanged"))
-    restated = Lookup(judged.where("NOT is_unchanged").select("key_hash"), ["key_hash"])
-    if not restated.fits:
+    judged = old.union(new).groupBy(*keys).agg(is_unchanged.alias("is_unchanged"))
+    restated = materialize(judged.where("NOT is_unchanged").select("trade_date", key_hash))
+
+    days, sought = trading_days(restated), Lookup(restated.select("key_hash"), ["key_hash"])
+    editions = [on_days(rows, days) for rows in editions]
+    if not sought.fits:
         return editions
-    return [restated.attach(rows.select("*", key_hash), "left_semi").select(*columns) for rows in editions]
+    return [sought.attach(rows.select("*", key_hash), "left_semi").select(*columns) for rows in editions]
 
 
 def _require_store(store: DayStore) -> None:

@@ -1,11 +1,16 @@
 """Prices to trade and value at: a day's open and close, and the mid that held at a given moment."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradebook.days import on_days
 from tradebook.functions.prices import is_usable
 from tradebook.operators.ordered import OrderedGroups, latest
 from tradebook.operators.skew import KeySizes, Lookup
+from tradebook.session import materialize
 
 # The symbol comes first because sorts compare the leading column fastest and it varies the most.
 SYMBOL_DAY = ("symbol", "trade_date")
@@ -21,6 +26,19 @@ def opening_marks(quotes: DataFrame) -> DataFrame:
     return usable_quotes(quotes).groupBy(*SYMBOL_DAY).agg(F.min_by("mid", F.struct("ts", "seq")).alias("mark"))
 
 
+class MarkedQuotes:
+    """Quotes whose opening marks on ``days`` are worked out once, for several steps to share."""
+
+    def __init__(self, quotes: DataFrame, days: Iterable[date]):
+        self._quotes, self._days = quotes, set(days)
+        self._marks = materialize(opening_marks(on_days(quotes, self._days)))
+
+    def opening_marks(self, days: Iterable[date]) -> DataFrame:
+        """The marks of any ``days``. Quotes are read only for those that are not yet worked out."""
+        days = set(days)
+        return on_days(self._marks, days).unionByName(opening_marks(on_days(self._quotes, days - self._days)))
+
+
 def closing_marks(quotes: DataFrame) -> DataFrame:
     """``mark`` per symbol and day: the last usable mid by time, then by arrival."""
     return usable_quotes(quotes).groupBy(*SYMBOL_DAY).agg(F.max_by("mid", F.struct("ts", "seq")).alias("mark"))

@@ -8,15 +8,25 @@ from pyspark.sql import functions as F
 from tradebook.operators.skew import Lookup
 
 
-def merge_repeats(rows: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def recurring_keys(rows: DataFrame, keys: Sequence[str]) -> Lookup:
+    """The hashes of ``keys`` that more than one row has."""
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    return Lookup(counts.where("count > 1").drop("count"), ["key_hash"])
+
+
+def merge_repeats(
+    rows: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame], recurring: Lookup | None = None
+) -> DataFrame:
     """``merge(rows)``, for a merge that combines only rows of equal ``keys`` and leaves a key's only row as it is.
 
     The keys' hashes are counted first, and just the rows whose hash recurs go through ``merge``. Keys that
     share a hash by chance cost work but change no result. If the recurring hashes are too many to
     broadcast, all rows go through it.
+
+    ``recurring`` spares the count. It is :func:`recurring_keys` of any table that includes all of ``rows``.
     """
     hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
-    recurring = Lookup(hashed.groupBy("key_hash").count().where("count > 1").drop("count"), ["key_hash"])
+    recurring = recurring or recurring_keys(rows, keys)
     if not recurring.fits:
         return merge(rows).select(*rows.columns)
     single, repeated = (recurring.attach(hashed, how).select(*rows.columns) for how in ("left_anti", "left_semi"))

@@ -12,11 +12,11 @@ from tradebook.functions.trading import COMMISSION_PER_SHARE, MINIMUM_COMMISSION
 from tradebook.operators import fills, valuation
 from tradebook.operators.audits import compare_datasets
 from tradebook.operators.editions import audit_store, diff_editions
-from tradebook.operators.ledger import POSITION, TIME_ORDER, book_positions
-from tradebook.operators.marks import SYMBOL_DAY, closing_marks, opening_marks
+from tradebook.operators.ledger import BOOKING_ORDER, POSITION, TIME_ORDER, book_positions
+from tradebook.operators.marks import SYMBOL_DAY, MarkedQuotes, closing_marks, opening_marks
 from tradebook.operators.ordered import OrderedGroups
 from tradebook.operators.orders import latest_versions
-from tradebook.operators.repeats import merge_repeats
+from tradebook.operators.repeats import merge_repeats, recurring_keys
 from tradebook.operators.skew import Lookup
 from tradebook.operators.valuation import DESK_DAY, book_with_cash, mark_positions, value_books
 from tradebook.session import materialize, output_folder, run_together
@@ -127,17 +127,22 @@ def publish_reported(
     store: DayStore,
     orders: DataFrame,
     trades: DataFrame,
-    quotes: DataFrame,
+    quotes: DataFrame | MarkedQuotes,
     days: list[date],
     run_tag: int | None = None,
     overwrite: bool = False,
+    groups: OrderedGroups | None = None,
+    recurring: Lookup | None = None,
 ) -> None:
-    """Publish ``days`` from the order log and the trades that venues reported, reading no other day's rows."""
+    """Publish ``days`` from the order log and the trades that venues reported, reading no other day's rows.
+
+    Publications that draw on one table of trades can share its ``groups`` of positions and its ``recurring`` ``seq``.
+    """
     if not overwrite:
         store.require_unpublished(days)
     orders, trades = on_days(orders, days), on_days(trades, days)
-    books = _books(trades, opening_marks(on_days(quotes, days)), orders)
-    distinct_trades = merge_repeats(trades, ["seq"], lambda repeated: repeated.distinct())
+    books = _books(trades, _marks_on(quotes, days), orders, groups)
+    distinct_trades = merge_repeats(trades, ["seq"], lambda repeated: repeated.distinct(), recurring)
     store.publish(days, {"orders": orders, "trades": distinct_trades, **books}, run_tag, overwrite)
 
 
@@ -190,10 +195,17 @@ def diff_published_days(spark: SparkSession, data_dir: str, out: str | None = No
     first, second, days = DayStore(spark, f"{root}/first"), DayStore(spark, f"{root}/second"), _days_of(orders, trades)
     has_id = F.col("order_id").isNotNull()
     standing = merge_repeats(orders.where(has_id), ["order_id"], latest_versions).unionByName(orders.where(~has_id))
+    quotes, groups, recurring = run_together(
+        spark,
+        partial(MarkedQuotes, inputs.quotes, days),
+        partial(OrderedGroups.of, trades, POSITION, BOOKING_ORDER),
+        partial(recurring_keys, trades, ["seq"]),
+    )
+    publish = partial(publish_reported, groups=groups, recurring=recurring)
     run_together(
         spark,
-        partial(publish_reported, first, orders.where(~_is_late()), trades.where(~_is_late()), inputs.quotes, days),
-        partial(publish_reported, second, standing, trades, inputs.quotes, days),
+        partial(publish, first, orders.where(~_is_late()), trades.where(~_is_late()), quotes, days),
+        partial(publish, second, standing, trades, quotes, days),
     )
     differences = PARQUET.store(diff_editions(first, second), f"{root}/differences", compact=True)
     return differences.drop("old_values", "new_values")
@@ -260,12 +272,18 @@ def end_of_day_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _books(trades: DataFrame, marks: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
+def _books(
+    trades: DataFrame, marks: DataFrame, orders: DataFrame, groups: OrderedGroups | None = None
+) -> dict[str, DataFrame]:
     """The positions and the P&L that trades lead to. A desk that only has orders gets zeros."""
-    positions = materialize(book_with_cash(trades))
+    positions = materialize(book_with_cash(trades, groups))
     return {"positions": positions, "pnl": value_books(mark_positions(positions, marks), expected=orders)}
 
 
+def _marks_on(quotes: DataFrame | MarkedQuotes, days: list[date]) -> DataFrame:
+    return quotes.opening_marks(days) if isinstance(quotes, MarkedQuotes) else opening_marks(on_days(quotes, days))
+
+
 def _is_late() -> Column:
     return F.col("received_at").cast("date") > F.col("trade_date")
 
