@@ -3,6 +3,7 @@ import shutil
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tradebook import __version__
 from tradebook.command_line import main
 from tradebook.operators.audits import diff_tables, table_fingerprints
 from tradebook.operators.editions import audit_store, diff_editions
+from tradebook.operators.ordered import OrderedGroups
 from tradebook.operators.orders import latest_versions
 from tradebook.operators.repeats import merge_repeats, recurring_keys
 from tradebook.plans.daily.jobs import (
@@ -176,6 +178,27 @@ def test_a_repair_keeps_orders_and_replaces_the_rest_in_plain_sight(spark, data,
     assert [json.loads(side)["shares"] for side in (changed.old_values, changed.new_values)] == [100, 0]
 
 
+def test_a_repair_reuses_the_marks_and_counts_just_made_and_finds_its_trades_once(spark, data, root, reads):
+    with mock.patch.object(OrderedGroups, "of", wraps=OrderedGroups.of) as measure:
+        repaired = repair_published_days(spark, data, str(root)).where("rewritten")
+    assert values(repaired, "n_trades", by="desk_id") == [2, 0]
+    assert measure.call_count == 1
+    assert reads["mid_quotes"].value == 2
+    assert reads["desk_trades"].value <= 8 * 3
+
+
+def test_a_repair_marks_a_day_of_late_trades_only_despite_null_and_repeated_rows(spark, tmp_path, root):
+    late = {"order_id": None, "received_at": at("09:00", NEXT_DAY + timedelta(1))}
+    data = write_tables(
+        tmp_path / "data",
+        desk_trades=[{}, {**late, "symbol": "UNQUOTED"}, *[{**late, "seq": 3, "trade_date": NEXT_DAY}] * 2],
+        mid_quotes=[{"mid": None}, {"symbol": None}, {"mid": 101.0}, {"trade_date": NEXT_DAY, "mid": 102.0}],
+    )
+    for _ in range(2):
+        pnl = repair_published_days(spark, data, str(root))
+        assert values(pnl, "n_trades", "unreal_pnl", by="trade_date") == [(2, 100.0), (1, 200.0)]
+
+
 def test_a_stop_between_any_two_moves_is_completed_by_the_next_run(spark, root, monkeypatch):
     store, move = DayStore(spark, root), Folder.move
     store.publish([DAY], {"orders": table(spark, "client_orders", [{}]), "trades": table(spark, "desk_trades", [{}])})

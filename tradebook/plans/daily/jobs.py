@@ -146,22 +146,30 @@ def publish_reported(
     store.publish(days, {"orders": orders, "trades": distinct_trades, **books}, run_tag, overwrite)
 
 
-def repair_days(store: DayStore, late_trades: DataFrame, quotes: DataFrame | None, run_tag: int | None = None) -> None:
+def repair_days(
+    store: DayStore,
+    late_trades: DataFrame,
+    quotes: DataFrame | MarkedQuotes | None,
+    run_tag: int | None = None,
+    groups: OrderedGroups | None = None,
+) -> None:
     """Add trades to the stored days they belong to, creating a day that is absent. Other days are not touched.
 
     A day keeps its orders and gets new trades, positions, P&L and manifest. A trade that it already holds
     counts once, so a repair can be repeated. Only days published without P&L can do without ``quotes``.
+    ``groups`` spares measuring the positions, and must cover the stored trades as well as the late ones.
     """
     store.finish_pending()
+    late_trades = materialize(late_trades)
     days = trading_days(late_trades)
     if not days:
         return
     orders, stored = (on_days(store.read(name, days[0], days[-1]), days) for name in ("orders", "trades"))
     trades = materialize(stored.union(late_trades.select(*stored.columns)).distinct())
     if quotes is None:
-        books = {"positions": book_positions(trades)}
+        books = {"positions": book_positions(trades, groups)}
     else:
-        books = _books(trades, opening_marks(on_days(quotes, days)), orders)
+        books = _books(trades, _marks_on(quotes, days), orders, groups)
     store.publish(days, {"trades": trades, **books}, run_tag, overwrite=True, keep=["orders"])
 
 
@@ -173,8 +181,11 @@ def repair_published_days(spark: SparkSession, data_dir: str, out: str | None =
     inputs, store = Inputs(spark, data_dir), DayStore(spark, output_folder(spark, out, "days"))
     on_time = inputs.trades.where(~_is_late())
     absent = _unpublished(store, _days_of(inputs.orders, on_time))
-    publish_reported(store, inputs.orders, on_time, inputs.quotes, absent, _FIRST_RUN)
-    repair_days(store, inputs.trades.where(_is_late()), inputs.quotes, _SECOND_RUN)
+    quotes = MarkedQuotes(inputs.quotes, absent)
+    # Days stored by an earlier run may hold trades that the input lacks, so then each step measures its own.
+    groups = None if store.days() else OrderedGroups.of(inputs.trades, POSITION, BOOKING_ORDER)
+    publish_reported(store, inputs.orders, on_time, quotes, absent, _FIRST_RUN, groups=groups)
+    repair_days(store, inputs.trades.where(_is_late()), quotes, _SECOND_RUN, groups)
 
     pnl = store.read("pnl").join(_rewritten_days(store), "trade_date")
     for name in ("orders", "trades"):
